@@ -1,0 +1,24 @@
+"""Placing a value among a bounded list of cut points that an earlier job has computed."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def pack_cuts(cuts: Column) -> Column:
+    """An array of cut points of any type as one (text, count) pair, to be collected and given to `cuts_below`."""
+    return F.struct(F.to_json(cuts, _EXACT_TIMES), F.size(cuts))
+
+
+def cuts_below(value: Column, value_type: DataType, packed: tuple[str, int]) -> Column:
+    """How many of the cut points are less than the value, found by binary search; 0 for null."""
+    text, count = packed
+    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(value_type), _EXACT_TIMES))
+    strides = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
