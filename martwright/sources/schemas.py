@@ -21,7 +21,7 @@ TIMESTAMP = TimestampNTZType()
 def declare(*inherited: StructField, **columns: DataType) -> StructType:
     """A schema of the inherited fields followed by the named columns, all nullable."""
     types = {field.name: field.dataType for field in inherited} | columns
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    return StructType([StructField(name, data_type) for name, data_type in types.items()]).toNullable()
 
 
 def text_widths(schema: StructType) -> dict[str, int]:
