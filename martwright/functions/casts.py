@@ -9,7 +9,6 @@ from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, Varc
 from martwright.functions.labels import first_match
 
 OUTCOMES = ("intact", "missing", "malformed", "overflowed", "rounded", "too_long")
-FAULTS = ("malformed", "overflowed", "too_long")
 
 # The spellings that warehouses use when they export dates, amounts and flags as text.
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
@@ -20,9 +19,10 @@ NO = r"(?i:false|f|0)"
 
 
 class Conversion(NamedTuple):
-    """A converted value, and which of `OUTCOMES` the conversion had."""
+    """A converted value, whether more than rounding was lost, and which of `OUTCOMES` the conversion had."""
 
     value: Column
+    is_fault: Column
     outcome: Column
 
 
@@ -42,8 +42,9 @@ def convert_text(text: Column, data_type: DataType) -> Conversion:
     Only the spellings above are accepted. Spark's own cast would also take '2024-03' or '1e3'.
     """
     if isinstance(data_type, VarcharType):
-        losses = [("missing", text.isNull()), ("too_long", F.length(text) > data_type.length)]
-        return Conversion(cast_declared(text, data_type), first_match(losses, "intact"))
+        too_long = F.length(text) > data_type.length
+        outcome = first_match([("missing", text.isNull()), ("too_long", too_long)], "intact")
+        return Conversion(cast_declared(text, data_type), too_long, outcome)
 
     text = F.trim(text)
     match data_type:
@@ -63,7 +64,8 @@ def convert_text(text: Column, data_type: DataType) -> Conversion:
             ]
         case _:
             raise ValueError(f"no text form is defined for {data_type.simpleString()}")
-    return Conversion(value, first_match([("missing", text.isNull() | (text == "")), *losses], "intact"))
+    missing = text.isNull() | (text == "")
+    return Conversion(value, ~missing & value.isNull(), first_match([("missing", missing), *losses], "intact"))
 
 
 def _spelled(text: Column, pattern: str) -> Column:

@@ -1,56 +1,88 @@
-"""Reading the JSON payloads of clickstream events. A bad payload gives nulls, never an error."""
+"""Reading the JSON payloads of clickstream events. A bad payload gives nulls, never an error.
+
+Spark's JSON parsers stop after the first value and ignore whatever follows it. So a payload is parsed as
+the first element of a pair whose second holds the payload's own hash, its seal. The seal comes out intact
+only if the payload was exactly one value.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The text attributes of an event, and the amount of money, with their paths in the payload.
+# The text attributes of an event and its amount of money, with their paths in the payload.
 TEXT_PATHS = {
-    "device_os": "$.device.os",
-    "app_version": "$.device.app_version",
-    "page_url": "$.page.url",
-    "experiment_bucket": "$.experiment.bucket",
+    "device_os": "device.os",
+    "app_version": "device.app_version",
+    "page_url": "page.url",
+    "experiment_bucket": "experiment.bucket",
 }
-VALUE_PATH = "$.commerce.value"
+VALUE_PATH = "commerce.value"
 VALUE_TYPE = "decimal(18,2)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The amount is read as a VARIANT because text would pass through a double and lose cents.
+_USUAL_SHAPE = """
+    pair array<struct<
+        device: struct<os: string, app_version: string>,
+        page: struct<url: string>,
+        experiment: struct<bucket: string>,
+        commerce: struct<value: variant>,
+        seal: bigint
+    >>,
+    misfit string
+"""
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# A member whose value is a plain string. Read with its quotes the other way round, such text is invalid
+# JSON both with and without the string's content.
+_PLAIN_MEMBER = r'": ?"[\w/][^"\\\x00-\x1f]*+"'
 
-def parse_json(text: Column) -> Column:
-    """The text as a VARIANT, or null unless all of it is exactly one JSON value.
 
-    Spark's parsers stop after the first value and ignore whatever follows. So the text is parsed as the
-    first element of a pair whose second is the text's own hash: that comes out intact only if nothing
-    stood in between.
-    """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.from_json(wrapped, "array<variant>", _STRICT_JSON)
-    return F.when(F.get(pair, 1).try_cast("bigint") == seal, F.get(pair, 0))
+def parse_json(text: Column) -> Column:
+    """The text as a VARIANT, or null unless all of it is exactly one JSON value."""
+    sealed = F.try_parse_json(_sealed(text))
+    is_intact = F.try_variant_get(sealed, "$.pair[1].seal", "bigint") == F.xxhash64(text)
+    return F.when(is_intact, F.variant_get(sealed, "$.pair[0]", "variant"))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether all of the text is one JSON object; false for null."""
-    return parse_json(text).isNotNull() & text.rlike(r"\A\s*\{")
+    seal = F.try_variant_get(F.try_parse_json(_sealed(text)), "$.pair[1].seal", "bigint")
+    return seal.eqNullSafe(F.xxhash64(text)) & text.rlike(r"\A\s*\{")
 
 
-def _commerce_value(document: Column, text: Column) -> Column:
-    value = F.try_variant_get(document, VALUE_PATH, "variant")
-    # A VARIANT keeps a number with an exponent as a double; these few are read again, digit by digit.
-    reread = F.from_json(text, f"commerce struct<value: {VALUE_TYPE}>")["commerce"]["value"]
-    # Going through text keeps true and false from counting as 1 and 0.
-    return F.when(F.schema_of_variant(value) == "DOUBLE", reread).otherwise(value.cast("string").try_cast(VALUE_TYPE))
+def json_outline(text: Column) -> Column:
+    """The text with its plain string values emptied. Keys, value types and validity stay as they were."""
+    return F.regexp_replace(text, _PLAIN_MEMBER, '":""')
 
 
 def flatten_payload(events: DataFrame) -> DataFrame:
     """Replace `event_payload` with `payload_valid`, the text attributes and `commerce_value`.
 
-    Each payload is parsed once, and attributes that a query does not use are pruned from its plan.
+    Payloads are parsed straight into the usual shape, which costs half as much as picking values out of
+    a VARIANT. Only those that do not fit, being broken or oddly shaped, are read again the general way.
     """
-    text, document = F.col("event_payload"), F.col("_document")
-    columns = {
-        "payload_valid": document.isNotNull(),
-        **{name: F.try_variant_get(document, path, "string") for name, path in TEXT_PATHS.items()},
-        "commerce_value": _commerce_value(document, text),
-    }
-    return events.withColumn("_document", parse_json(text)).withColumns(columns).drop("_document", "event_payload")
+    text, fits, general, value = F.col("event_payload"), F.col("_fits"), F.col("_general"), F.col("_value")
+
+    def at(path: str, data_type: str) -> Column:
+        usual = F.expr(f"_usual.pair[0].{path}")
+        return F.when(fits, usual).otherwise(F.try_variant_get(general, f"$.{path}", data_type))
+
+    # A VARIANT keeps a number with an exponent as a double. These few are put in quotes and read again.
+    quoted = F.try_parse_json(F.regexp_replace(text, r'("value"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"'))
+    exact = F.when(F.schema_of_variant(value) == "DOUBLE", F.variant_get(quoted, f"$.{VALUE_PATH}", "variant"))
+    return (
+        events.withColumn("_usual", F.from_json(_sealed(text), _USUAL_SHAPE, _STRICT))
+        .withColumn("_fits", F.expr("_usual.misfit IS NULL AND get(_usual.pair, 1).seal <=> xxhash64(event_payload)"))
+        .withColumn("_general", parse_json(F.when(~fits, text)))
+        .withColumn("_value", at(VALUE_PATH, "variant"))
+        .select(
+            *events.drop("event_payload").columns,
+            (fits | general.isNotNull()).alias("payload_valid"),
+            *(at(path, "string").alias(name) for name, path in TEXT_PATHS.items()),
+            # Going through text keeps true and false from counting as 1 and 0.
+            exact.otherwise(value).cast("string").try_cast(VALUE_TYPE).alias("commerce_value"),
+        )
+    )
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))

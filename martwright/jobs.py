@@ -1,19 +1,34 @@
-"""Finding the library's jobs, and the SQL that states their results."""
+"""The list of jobs that the command line offers, and the SQL that states their results."""
 
 import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from martwright import plans, streaming
-
 Job = Callable[..., DataFrame]
+AnyJob = TypeVar("AnyJob", bound=Job)
+
+_JOBS: dict[str, Job] = {}
+
+
+def job(function: AnyJob) -> AnyJob:
+    """List a function as a job. Its first parameter is the session; the others become command-line options."""
+    _JOBS[function.__name__] = function
+    return function
+
+
+def all_jobs() -> dict[str, Job]:
+    for package in map(import_module, ("martwright.plans", "martwright.streaming")):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
+    return dict(sorted(_JOBS.items()))
 
 
-def sql_statement(job: Job) -> str | None:
+def sql_statement(function: Job) -> str | None:
     """The job's result for its default arguments as DuckDB SQL over the input tables, if SQL can state it."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -1,14 +1,13 @@
 """Holding rows against a declared schema: what fits, what is lost, and in which columns."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.casts import FAULTS, OUTCOMES, convert_text
+from martwright.functions.aggregates import total
+from martwright.functions.casts import OUTCOMES, Conversion, convert_text
 from martwright.functions.labels import names_where
+from martwright.operators.reshape import report
 from martwright.sources.schemas import text_widths
 
 
@@ -19,35 +18,25 @@ def over_wide_columns(schema: StructType) -> Column:
 
 def faulty_columns(schema: StructType) -> Column:
     """The names of a text row's columns that lose their value in conversion, joined with commas."""
-    outcomes = ((column.name, convert_text(F.col(column.name), column.dataType).outcome) for column in schema)
-    return names_where((name, outcome.isin(*FAULTS)) for name, outcome in outcomes)
+    return names_where((name, conversion.is_fault) for name, conversion in _conversions(schema).items())
 
 
 def convert_rows(text_rows: DataFrame, schema: StructType) -> DataFrame:
     """Convert the schema's columns from text. What cannot be converted is null; over-wide text is cut."""
-    return text_rows.withColumns({column.name: convert_text(F.col(column.name), column.dataType).value for column in schema})
+    return text_rows.withColumns({name: conversion.value for name, conversion in _conversions(schema).items()})
 
 
 def conversion_losses(text_rows: DataFrame, schema: StructType) -> DataFrame:
     """Count, for each column, the values with each outcome of conversion, in one scan."""
-    outcomes = [convert_text(F.col(column.name), column.dataType).outcome.alias(column.name) for column in schema]
+    outcomes = [conversion.outcome.alias(name) for name, conversion in _conversions(schema).items()]
     combinations = text_rows.groupBy(*outcomes).agg(F.count("*").alias("_rows"))
 
-    def tally(name: str) -> Column:
-        counts = (f"coalesce(sum(_rows) FILTER (WHERE `{name}` = '{outcome}'), 0) AS {outcome}" for outcome in OUTCOMES)
-        return F.struct(F.lit(name).alias("column_name"), *map(F.expr, counts))
-
-    return combinations.agg(F.array(*map(tally, schema.names)).alias("_columns")).select(F.inline("_columns"))
+    def tally(name: str, outcome: str) -> Column:
+        return total(F.when(F.col(name) == outcome, F.col("_rows")))
 
+    lines = ({"column_name": name} | {outcome: tally(name, outcome) for outcome in OUTCOMES} for name in schema.names)
+    return report(combinations, lines)
 
-def inherited_scan(tables: Mapping[str, DataFrame], label: str = "source_table") -> DataFrame:
-    """The rows of a parent, which comes first, and of any number of children, in the parent's columns.
 
-    A child may add columns, but is refused if it lacks one of the parent's or gives it another type.
-    """
-    parent = next(iter(tables.values()))
-    for name, child in tables.items():
-        if unmatched := [column for column, data_type in parent.dtypes if (column, data_type) not in child.dtypes]:
-            raise ValueError(f"{name} does not inherit the columns {', '.join(unmatched)}")
-    scans = (table.select(*parent.columns, F.lit(name).alias(label)) for name, table in tables.items())
-    return reduce(DataFrame.unionByName, scans)
+def _conversions(schema: StructType) -> dict[str, Conversion]:
+    return {column.name: convert_text(F.col(column.name), column.dataType) for column in schema}

@@ -63,7 +63,11 @@ def subtree_totals(members: DataFrame, value: str) -> DataFrame:
     `reach` links above. Handing the figures up to that ancestor doubles the levels that everyone covers.
     """
     total_type = members.agg(F.sum(value)).schema[0].dataType
-    figures = [F.sum("size").alias("size"), F.max("levels").alias("levels"), F.sum("total").cast(total_type).alias("total")]
+    figures = [
+        F.sum("size").alias("size"),
+        F.max("levels").alias("levels"),
+        F.sum("total").cast(total_type).alias("total"),
+    ]
     walk = members.select(
         "member",
         F.col("parent").alias("ancestor"),

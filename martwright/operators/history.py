@@ -14,7 +14,7 @@ from martwright.operators.merge import Match, replace_matching
 from martwright.operators.windows import SlicedWindow, lag, lead
 from martwright.sources.schemas import TIMESTAMP, declare
 from martwright.sources.scratch import materialize
-from martwright.sources.table import Mark, Table
+from martwright.sources.table import Table
 
 
 def with_period(*columns: StructField) -> StructType:
@@ -86,16 +86,19 @@ class ChangeLog:
 
         replace_matching(history, self._reach(batch), rebuilt)
 
-    def merge_late(self, history: Table, batch: DataFrame, log: DataFrame, mark: Mark = None) -> None:
+    def merge_late(self, history: Table, batch: DataFrame, log: DataFrame) -> None:
         """Merge changes of any time. `log` holds all changes so far, the batch included.
 
         The history alone would not do: a change that altered nothing starts to matter when a late one
         lands before it.
         """
+        if not history.version:
+            history.replace(self.versions(log))
+            return
         reach = self._reach(batch)
         affected = log.join(reach.probe, F.col(self.key) == F.col("_batch_key"), "left_semi")
         rebuilt = reach.matching(self._periods(materialize(self._states(affected))))
-        replace_matching(history, reach, lambda replaced: rebuilt, mark)
+        replace_matching(history, reach, lambda replaced: rebuilt)
 
     def _reach(self, batch: DataFrame) -> Match:
         """The versions that a batch can alter: those that had not ended before their key's first change in it."""

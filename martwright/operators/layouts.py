@@ -4,28 +4,29 @@ No layout changes, adds or drops a row, and none sends all rows of one value to
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.partitions import hash_partition, period_partition
-from martwright.functions.search import cuts_below, pack_cuts
+from martwright.operators.cuts import pack_cuts, with_cuts_below
 from martwright.session import shuffle_partitions
-from martwright.sources.files import Files
 from martwright.sources.scratch import materialize
 from martwright.sources.table import LOT, Layout, Table
 
 MAX_CLUSTER_COLUMNS = 4
 TARGET_FILE_BYTES = 256 << 20
+SMALLEST_FILE_BYTES = 4 << 20
 MAX_RANK_BITS = 12
 SAMPLES_PER_RANK = 32
 
 
-def files_for(spark: SparkSession, path: str, at_least: int = 1) -> int:
-    """How many files of the target size the data at `path` fills."""
-    return max(at_least, math.ceil(Files(spark, path).size(path) / TARGET_FILE_BYTES))
+def files_for(spark: SparkSession, size: int, at_least: int = 1) -> int:
+    """How many files to make of `size` bytes: of the target size, or smaller where cores would else be idle."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, size // SMALLEST_FILE_BYTES)
+    return max(math.ceil(size / TARGET_FILE_BYTES), to_fill_cores, at_least)
 
 
 def with_lot(rows: DataFrame) -> DataFrame:
@@ -43,9 +44,16 @@ def with_lot(rows: DataFrame) -> DataFrame:
         return rows.withColumn(LOT, F.xxhash64(*rows.columns))
 
 
-def partitioned(name: str, derive: Column | None = None) -> Layout:
-    """One folder per value. Spark merges the writes of small partitions and splits those of large ones."""
-    return Layout(name, derive, lambda rows: rows.hint("rebalance", name))
+def partitioned(name: str, derive: Column | None = None, writers: int = 1) -> Layout:
+    """One folder per value. Spark merges the writes of small partitions and splits those of large ones.
+
+    Where there are only a few values, more `writers` per value keep the cores busy at any size.
+    """
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(LOT, F.spark_partition_id() % writers).hint("rebalance", name, LOT)
+
+    return Layout(name, derive, arrange)
 
 
 def clustered(
@@ -86,13 +94,14 @@ def interleaved(columns: Sequence[str], files: int) -> Layout:
     bits = min(math.ceil(math.log2(files) / len(columns)) + 2, MAX_RANK_BITS)
 
     def arrange(rows: DataFrame) -> DataFrame:
-        ranks = {f"_rank_{index}": rank for index, rank in enumerate(_sampled_ranks(rows, columns, 1 << bits))}
+        ranks = {f"_rank_{index}": name for index, name in enumerate(columns)}
         spread_bits = (
             f"shiftleft(bigint(bit_get({rank}, {bit})), {bit * len(ranks) + index})"
             for bit in range(bits)
             for index, rank in enumerate(ranks)
         )
-        on_curve = rows.withColumns(ranks).withColumn("_curve", F.expr(" | ".join(spread_bits))).drop(*ranks)
+        ranked = _with_sampled_ranks(with_lot(rows), ranks, 1 << bits)
+        on_curve = ranked.withColumn("_curve", F.expr(" | ".join(spread_bits))).drop(*ranks)
         return _in_ranges(on_curve, [F.asc("_curve"), *map(F.asc, columns)], files).drop("_curve")
 
     return Layout(arrange=arrange)
@@ -130,8 +139,8 @@ def distributed(style: str, slices: int, key: str | None = None) -> Layout:
 
 def compact(table: Table, order: Sequence[str], max_files: int | None = None) -> Table:
     """Rewrite an unpartitioned table as files of the target size, sorted within and across files."""
-    files = math.ceil(table.size() / TARGET_FILE_BYTES)
-    layout = clustered(order, max(1, min(files, max_files or files)), nulls_last=True)
+    files = files_for(table.spark, table.size())
+    layout = clustered(order, min(files, max_files or files), nulls_last=True)
     return Table(table.spark, table.path, table.schema, layout, table.version).replace(table.read())
 
 
@@ -140,12 +149,12 @@ def with_file_position(stored: DataFrame) -> DataFrame:
     names = sorted({path.rpartition("/")[2] for path in stored.inputFiles()}, key=lambda name: (len(name), name))
     if not names:
         return stored.withColumns({"file_no": F.lit(None).cast("int"), "row_no": F.lit(None).cast("bigint")})
-    listing = F.posexplode(F.split(F.lit("/".join(names)), "/")).alias("_index", "_name")
+    listing = stored.sparkSession.tvf.posexplode(F.split(F.lit("/".join(names)), "/")).toDF("_index", "_name")
     origin = stored.metadataColumn("_metadata")
+    placed = stored.withColumns({"_name": origin["file_name"], "row_no": origin["row_index"] + 1})
     # The listing has one short row per file, less than Spark already holds to plan the scan.
-    return stored.join(F.broadcast(stored.sparkSession.range(1).select(listing)), origin["file_name"] == F.col("_name")).select(
-        *stored.columns, (F.col("_index") + 1).alias("file_no"), (origin["row_index"] + 1).alias("row_no")
-    )
+    numbered = placed.join(F.broadcast(listing), "_name").withColumn("file_no", F.col("_index") + 1)
+    return numbered.select(*stored.columns, "file_no", "row_no")
 
 
 def _check_cluster_columns(columns: Sequence[str]) -> None:
@@ -158,14 +167,16 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column], files: int | None) -> D
     return ranges.drop(LOT).sortWithinPartitions(*order)
 
 
-def _sampled_ranks(rows: DataFrame, columns: Sequence[str], levels: int) -> list[Column]:
-    """For each column, an expression that maps its values in order onto 0 to `levels` - 1, about evenly."""
-    sample = rows.sample(min(1.0, SAMPLES_PER_RANK * levels / max(rows.count(), 1)), seed=0)
-    in_order = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+def _with_sampled_ranks(rows: DataFrame, ranks: Mapping[str, str], levels: int) -> DataFrame:
+    """Add each named rank, which maps its column's values in order and about evenly onto 0 to `levels` - 1."""
 
     def quantiles(values: Column) -> Column:
-        steps = F.sequence(F.lit(1), F.lit(levels - 1))
-        return F.array_compact(F.transform(steps, lambda step: F.get(values, (step / levels * F.size(values)).cast("int"))))
+        positions = F.transform(F.sequence(F.lit(1), F.lit(levels - 1)), lambda level: level / levels * F.size(values))
+        return F.array_compact(F.transform(positions, lambda position: F.get(values, position.cast("int"))))
 
-    cuts = in_order.select(*(pack_cuts(quantiles(F.col(name))).alias(name) for name in columns)).first()
-    return [cuts_below(F.col(name), rows.schema[name].dataType, cuts[name]) for name in columns]
+    sample = rows.sample(min(1.0, SAMPLES_PER_RANK * levels / max(rows.count(), 1)), seed=0)
+    in_order = sample.agg(*(F.sort_array(F.collect_list(column)).alias(rank) for rank, column in ranks.items()))
+    cuts = in_order.select(*(pack_cuts(quantiles(F.col(rank))).alias(rank) for rank in ranks)).first()
+    for rank, column in ranks.items():
+        rows = with_cuts_below(rows, rank, F.col(column), cuts[rank])
+    return rows

@@ -26,6 +26,10 @@ class Match:
     def others(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.probe, self.conditions, "left_anti")
 
+    def partitions(self, table: Table) -> list[str | None]:
+        """The table's partitions that hold a matching row. Only the compared columns are read."""
+        return table.partitions_of(self.matching(table.read())) if table.version else []
+
 
 def key_match(batch: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Match:
     """Match the rows whose key occurs in `batch`. A null matches nothing, as in SQL, unless `null_safe`."""
@@ -44,7 +48,7 @@ def replace_matching(
     table: Table, match: Match, replacement: Callable[[DataFrame], DataFrame], mark: Mark = None
 ) -> None:
     """Take the matching rows out of the table and put in what `replacement` makes of them."""
-    touched = table.partitions_of(match.matching(table.read())) if table.version else []
+    touched = match.partitions(table)
     stored = table.read(touched)
     table.replace_partitions(touched, match.others(stored).unionByName(replacement(match.matching(stored))), mark)
 
@@ -64,7 +68,8 @@ def newest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
 def upsert_newest(table: Table, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
     """Keep the newest row of each non-null key. The order of batches, and replays, make no difference."""
     keyed = batch.dropna(subset=list(keys))
-    replace_matching(table, key_match(keyed, keys), lambda stored: newest(stored.unionByName(keyed), keys, precedence))
+    touched = key_match(keyed, keys).partitions(table)
+    table.replace_partitions(touched, newest(table.read(touched).unionByName(keyed), keys, precedence))
 
 
 def refresh_groups(summary: DataFrame, base: DataFrame, groups: DataFrame, figures: Sequence[Column]) -> DataFrame:

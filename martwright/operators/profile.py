@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.aggregates import total
 from martwright.functions.labels import first_match
-from martwright.functions.payload import parse_json
-from martwright.operators.reconcile import total
+from martwright.functions.payload import json_outline, parse_json
+from martwright.operators.reshape import report
 from martwright.sources.scratch import materialize
 
 TRACKED_VALUES = 4096
@@ -30,30 +31,26 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(F.count("*").alias("_copies"))
     row_count = F.call_function("div", total("_copies"), F.lit(len(rows.columns)))
 
-    def describe(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            row_count.alias("row_count"),
-            (row_count - total(F.when(F.col(name).isNotNull(), F.col("_copies")))).alias("null_count"),
-            F.count(name).alias("distinct_count"),
-            F.min(name).cast("string").alias("min_value"),
-            F.max(name).cast("string").alias("max_value"),
-        )
+    def describe(name: str) -> dict[str, Column | str]:
+        return {
+            "column_name": name,
+            "row_count": row_count,
+            "null_count": row_count - total(F.when(F.col(name).isNotNull(), F.col("_copies"))),
+            "distinct_count": F.count(name),
+            "min_value": F.min(name).cast("string"),
+            "max_value": F.max(name).cast("string"),
+        }
 
-    return values.agg(F.array(*map(describe, rows.columns)).alias("_columns")).select(F.inline("_columns"))
+    return report(values, map(describe, rows.columns))
 
 
 def rule_failures(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Count in one scan the rows that fail each named rule, given as the SQL condition for a failure."""
-    results = (
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count_if(F.expr(failure)).alias("failed_rows"),
-            F.count("*").alias("checked_rows"),
-        )
+    lines = (
+        {"rule_name": name, "failed_rows": F.count_if(F.expr(failure)), "checked_rows": F.count("*")}
         for name, failure in rules.items()
     )
-    return rows.agg(F.array(*results).alias("_rules")).select(F.inline("_rules"))
+    return report(rows, lines)
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -81,21 +78,19 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 def json_paths(rows: DataFrame, text: str, time: str) -> DataFrame:
     """Count the rows that have a value of each type at each path of a JSON column, and say when they were seen.
 
-    Objects are walked to any depth; arrays are not entered. A pass opens a few levels and groups what it
-    finds. Only the objects that are nested deeper still, without their repeats, go on to another pass.
+    Objects are walked to any depth; arrays are not entered. Rows that differ only in their string values
+    are counted together and parsed once. A pass opens a few levels and groups what it finds, and only the
+    objects that are nested deeper still go on to another pass.
     """
     seen = [
         F.sum("event_count").alias("event_count"),
         F.min("first_seen_ts").alias("first_seen_ts"),
         F.max("last_seen_ts").alias("last_seen_ts"),
     ]
-    nodes = rows.select(
-        F.lit("$").alias("json_path"),
-        parse_json(F.col(text)).alias("_node"),
-        F.lit(1).alias("event_count"),
-        F.col(time).alias("first_seen_ts"),
-        F.col(time).alias("last_seen_ts"),
+    outlines = rows.groupBy(json_outline(F.col(text)).alias("_outline")).agg(
+        F.count("*").alias("event_count"), F.min(time).alias("first_seen_ts"), F.max(time).alias("last_seen_ts")
     )
+    nodes = outlines.withColumns({"json_path": F.lit("$"), "_node": parse_json(F.col("_outline"))}).drop("_outline")
     leaves = []
     while True:
         for _ in range(JSON_LEVELS_PER_PASS):

@@ -4,23 +4,16 @@ Tables are stacked and grouped rather than joined. That takes one shuffle, treat
 and folds the copies of a hot row or key into a count before they are sent anywhere.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.aggregates import total
 from martwright.functions.labels import first_match, names_where
-
-
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all tables, matched by column name, after a first column that names each row's table."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
-
-
-def total(value: str | Column) -> Column:
-    """A sum that is 0 when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+from martwright.operators.reshape import stack
 
 
 def occurrences(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -60,15 +53,17 @@ def compare_by_key(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
         "changed",
     )
     changed = names_where((name, ~F.col("_source")[name].eqNullSafe(F.col("_copy")[name])) for name in values)
-    return sides.withColumn("verdict", verdict).select(
-        key, "source_rows", "copy_rows", "verdict", F.when(F.col("verdict") == "changed", changed).alias("changed_columns")
+    return (
+        sides.withColumn("verdict", verdict)
+        .withColumn("changed_columns", F.when(F.col("verdict") == "changed", changed))
+        .drop("_source", "_copy")
     )
 
 
 def join_effects(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """Count how many child rows a join on all given columns would lose or multiply, without running the join."""
     children, parents = F.col("_children"), F.col("_parents")
-    keyed = reduce(Column.__and__, (F.col(name).isNotNull() for name in child_keys.columns))
+    keyed = reduce(and_, (F.col(name).isNotNull() for name in child_keys.columns))
     return occurrences({"_children": child_keys, "_parents": parent_keys.dropna()}).agg(
         total(children).alias("child_rows"),
         total(F.when(~keyed, children)).alias("null_key_rows"),

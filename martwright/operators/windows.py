@@ -15,15 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions.search import cuts_below, pack_cuts
+from martwright.operators.cuts import pack_cuts, with_cuts_below
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize
 
 SLICE = "_slice"
-UNCUT = -1
 
 MIN_SLICE_ROWS_SETTING = "spark.martwright.window.minSliceRows"
-MIN_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
@@ -132,19 +131,20 @@ class SlicedWindow:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]):
         self.keys, self.order = list(keys), [_column(term) for term in order]
         self._key_hash = F.xxhash64(F.lit(0), *self.keys)
-        self._order_key = F.struct(*(term.alias(f"term_{index}") for index, term in enumerate(self.order)))
+        self._terms = [term.alias(f"term_{index}") for index, term in enumerate(self.order)]
         self.row_count = rows.count()
 
-        cuts = self._sample_cuts(rows)
-        self.cut_count = cuts.size if cuts else 0
-        if not self.cut_count:
-            self.rows = rows.withColumn(SLICE, F.lit(UNCUT))
-        elif cuts.among_ties:
+        plan = self._sample_cuts(rows)
+        self.is_cut = bool(plan and plan.cuts.size)
+        if not self.is_cut:
+            self.rows = rows.withColumn(SLICE, F.lit(0))
+        elif plan.cuts_ties:
             # Tied rows can only be dealt out by lot. The lots are written down so that every pass agrees.
-            drawn = materialize(rows.withColumn("_lot", F.rand()))
-            self.rows = drawn.withColumn(SLICE, self._slice(drawn, cuts, F.col("_lot"))).drop("_lot")
+            drawn = materialize(rows.withColumn("_draw", F.rand()))
+            self.rows = self._with_slice(drawn, plan, F.col("_draw")).drop("_draw")
         else:
-            self.rows = rows.withColumn(SLICE, self._slice(rows, cuts, F.lit(0.0)))
+            self.rows = self._with_slice(rows, plan, F.lit(0.0))
+        self._is_hot = self._key_hash.isin(plan.hot_keys) if self.is_cut else None
 
     def add(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
         """Add one column for each named function."""
@@ -152,11 +152,11 @@ class SlicedWindow:
         within = {name: f"_within_{name}" for name in functions}
         across = {name: f"_across_{name}" for name in functions}
         result = rows.withColumns({within[name]: function.within(in_slice) for name, function in functions.items()})
-        if self.cut_count:
+        if self.is_cut:
             carried = self._carried(rows, {across[name]: function for name, function in functions.items()})
             own_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*self.keys, SLICE)]
             # There is one row per slice of a cut key, so at most twice MAX_SLICES.
-            result = result.join(F.broadcast(carried), own_slice, "left")
+            result = result.join(F.broadcast(materialize(carried)), own_slice, "left")
         else:
             result = result.withColumns(dict.fromkeys(across.values(), F.lit(None)))
         values = (f.combine(F.col(within[name]), F.col(across[name])).alias(name) for name, f in functions.items())
@@ -164,9 +164,9 @@ class SlicedWindow:
 
     def _carried(self, rows: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
         summaries = (
-            rows.where(F.col(SLICE) != UNCUT)
+            rows.where(self._is_hot)
             .groupBy(*self.keys, SLICE)
-            .agg(*(function.summary(self._order_key).alias(name) for name, function in functions.items()))
+            .agg(*(function.summary(F.struct(*self._terms)).alias(name) for name, function in functions.items()))
         )
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         return summaries.select(
@@ -175,7 +175,7 @@ class SlicedWindow:
         )
 
     def _place(self, lot: Column) -> Column:
-        return F.struct(self._key_hash.alias("key"), self._order_key.alias("terms"), lot.alias("lot"))
+        return F.struct(self._key_hash.alias("key"), *self._terms, lot.alias("lot"))
 
     def _sample_cuts(self, rows: DataFrame) -> Row | None:
         """Cut a sorted sample of bounded size into equal runs, and keep the cuts that end a run of one key."""
@@ -196,15 +196,12 @@ class SlicedWindow:
             sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
             .select(F.filter(places, ends_run_of_one_key).alias("cuts"))
             .select(
-                pack_cuts(cuts).alias("places"),
-                F.size(cuts).alias("size"),
+                pack_cuts(cuts).alias("cuts"),
                 F.array_distinct(cuts["key"]).alias("hot_keys"),
-                (F.size(without_lots) < F.size(cuts)).alias("among_ties"),
+                (F.size(without_lots) < F.size(cuts)).alias("cuts_ties"),
             )
             .first()
         )
 
-    def _slice(self, rows: DataFrame, cuts: Row, lot: Column) -> Column:
-        place = self._place(lot)
-        number = cuts_below(place, rows.select(place).schema[0].dataType, cuts.places)
-        return F.when(self._key_hash.isin(cuts.hot_keys), number).otherwise(UNCUT)
+    def _with_slice(self, rows: DataFrame, plan: Row, lot: Column) -> DataFrame:
+        return with_cuts_below(rows, SLICE, F.when(self._key_hash.isin(plan.hot_keys), self._place(lot)), plan.cuts)

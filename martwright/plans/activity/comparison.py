@@ -6,7 +6,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.reconcile import total
+from martwright.functions.aggregates import total
+from martwright.jobs import job
+from martwright.operators.reshape import report
 from martwright.plans import REPORT_TS
 from martwright.plans.activity.variants import DAYS, INSTANT, MONTHS, Variant, activity_since
 from martwright.sources.inputs import read_input
@@ -14,6 +16,7 @@ from martwright.sources.inputs import read_input
 COMPARED = {"days": DAYS, "instant": INSTANT, "months": MONTHS}
 
 
+@job
 def activity_variant_comparison(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
     """Count, for each pair of variants, the rows that both hold and the rows that only one does.
 
@@ -36,15 +39,14 @@ def activity_variant_comparison(spark: SparkSession, data_dir: str, run_ts: date
         .agg(*(F.count_if(F.col("variant") == number).alias(name) for number, name in enumerate(COMPARED)))
     )
 
-    def overlap(left: str, right: str) -> Column:
+    def overlap(left: str, right: str) -> dict[str, Column | str]:
         common = total(F.least(left, right))
-        return F.struct(
-            F.lit(left).alias("left_variant"),
-            F.lit(right).alias("right_variant"),
-            common.alias("common_rows"),
-            (total(left) - common).alias("left_only_rows"),
-            (total(right) - common).alias("right_only_rows"),
-        )
-
-    pairs = F.array(*(overlap(left, right) for left, right in combinations(sorted(COMPARED), 2)))
-    return copies.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+        return {
+            "left_variant": left,
+            "right_variant": right,
+            "common_rows": common,
+            "left_only_rows": total(left) - common,
+            "right_only_rows": total(right) - common,
+        }
+
+    return report(copies, (overlap(*pair) for pair in combinations(sorted(COMPARED), 2)))

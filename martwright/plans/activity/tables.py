@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import months_before
+from martwright.jobs import job
 from martwright.operators.history import is_open, reload_keyless, with_period
 from martwright.operators.layouts import clustered, for_lookups, with_lot
 from martwright.plans import REPORT_TS
-from martwright.plans.activity.variants import ACTIVITY, BOUNDED_MONTHS, DAYS, INSTANT, MONTHS, Variant
+from martwright.plans.activity.variants import (
+    ACTIVITY,
+    BOUNDED_MONTHS,
+    CLUSTERED_MONTHS,
+    DAYS,
+    INSTANT,
+    MONTHS,
+    Variant,
+)
 from martwright.sources.catalog import Database
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import scratch_folder
@@ -18,6 +27,7 @@ from martwright.sources.table import Table
 TABLE = "customer_analytics"
 
 
+@job
 def customer_activity_days(
     spark: SparkSession,
     data_dir: str,
@@ -26,12 +36,10 @@ def customer_activity_days(
     database: str | None = None,
 ) -> DataFrame:
     """Rebuild the activity table from the last 90 days of events, in even files clustered by customer."""
-    rows = _activity(spark, data_dir, DAYS, run_ts)
-    catalog = Database(spark, target, database)
-    catalog.replace_as(TABLE, rows, clustered(["customer_id"]))
-    return catalog.read(TABLE)
+    return _rebuild(Database(spark, target, database), data_dir, DAYS, run_ts)
 
 
+@job
 def customer_activity_months(
     spark: SparkSession,
     data_dir: str,
@@ -40,12 +48,22 @@ def customer_activity_months(
     database: str | None = None,
 ) -> DataFrame:
     """Rebuild the activity table from three calendar months, partitioned by day and clustered by customer."""
-    rows = _activity(spark, data_dir, MONTHS, run_ts)
-    catalog = Database(spark, target, database)
-    catalog.replace_as(TABLE, rows, clustered(["customer_id"], partition="event_date"))
-    return catalog.read(TABLE).select(*ACTIVITY.names)
+    return _rebuild(Database(spark, target, database), data_dir, MONTHS, run_ts, partition="event_date")
+
+
+@job
+def customer_activity_clustered_months(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = REPORT_TS,
+    target: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Rebuild the activity table from three calendar months, with revenue in cents and clustered by customer only."""
+    return _rebuild(Database(spark, target, database), data_dir, CLUSTERED_MONTHS, run_ts)
 
 
+@job
 def customer_activity_instant(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +78,7 @@ def customer_activity_instant(
     return _load_declared(Database(spark, target, database), data_dir, INSTANT, run_ts)
 
 
+@job
 def customer_activity_bounded_months(
     spark: SparkSession,
     data_dir: str,
@@ -71,6 +90,7 @@ def customer_activity_bounded_months(
     return _load_declared(Database(spark, target, database), data_dir, BOUNDED_MONTHS, run_ts)
 
 
+@job
 def load_versioned_activity(spark: SparkSession, data_dir: str, run_ts: datetime, target: str) -> DataFrame:
     """Reload the system-versioned activity table, keeping what it held as closed rows.
 
@@ -78,12 +98,14 @@ def load_versioned_activity(spark: SparkSession, data_dir: str, run_ts: datetime
     of months and then of customers, so that lookups by date and by customer both skip most of them.
     """
     rows = _activity(spark, data_dir, INSTANT, run_ts)
-    layout = clustered([F.trunc("event_date", "month"), "customer_id", "event_date"], partition="is_open", derive=is_open())
+    order = [F.trunc("event_date", "month"), "customer_id", "event_date"]
+    layout = clustered(order, partition="is_open", derive=is_open())
     history = Table(spark, target, with_period(*ACTIVITY), layout)
     reload_keyless(history, rows, run_ts)
     return history.read()
 
 
+@job
 def customer_activity_versioned(
     spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS, target: str | None = None
 ) -> DataFrame:
@@ -98,6 +120,14 @@ def _activity(spark: SparkSession, data_dir: str, variant: Variant, run_ts: date
     return variant.rows(customers, with_lot(events), run_ts)
 
 
+def _rebuild(
+    catalog: Database, data_dir: str, variant: Variant, run_ts: datetime, partition: str | None = None
+) -> DataFrame:
+    rows = _activity(catalog.spark, data_dir, variant, run_ts)
+    catalog.replace_as(TABLE, rows, clustered(["customer_id"], partition=partition))
+    return catalog.read(TABLE).select(*ACTIVITY.names)
+
+
 def _load_declared(catalog: Database, data_dir: str, variant: Variant, run_ts: datetime) -> DataFrame:
     rows = _activity(catalog.spark, data_dir, variant, run_ts)
     catalog.create_and_load(TABLE, variant.schema, rows, for_lookups("customer_id", "event_date", "event_month"))

@@ -64,4 +64,5 @@ class Variant:
 DAYS = Variant(lambda run_ts: run_ts.date() - timedelta(days=90), ACTIVITY, lenient=True)
 MONTHS = Variant(lambda run_ts: months_before(run_ts, 3).date(), declare(*ACTIVITY, revenue=DecimalType(38, 9)))
 INSTANT = Variant(lambda run_ts: first_midnight_from(months_before(run_ts, 3)), BOUNDED_ACTIVITY)
+CLUSTERED_MONTHS = Variant(MONTHS.first_day, ACTIVITY)
 BOUNDED_MONTHS = Variant(MONTHS.first_day, BOUNDED_ACTIVITY)

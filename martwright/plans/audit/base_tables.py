@@ -5,17 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.conform import over_wide_columns
 from martwright.operators.profile import column_statistics
-from martwright.operators.reconcile import stack
+from martwright.operators.reshape import stack
 from martwright.session import concurrently
 from martwright.sources.catalog import Database
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import BASE_TABLES
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Layout, Table
 
 
+@job
 def base_tables_load(
     spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -42,7 +43,8 @@ def base_tables_load(
     return stack(dict(zip(inputs, concurrently(spark, [partial(load, name) for name in inputs]))), "table_name")
 
 
+@job
 def table_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store exact row, null and distinct counts and the extremes of every column of the base tables."""
     statistics = {name: column_statistics(read_input(spark, data_dir, name)) for name in BASE_TABLES}
-    return Table(spark, target or scratch_folder(spark)).replace(stack(statistics, "table_name")).read()
+    return Table(spark, target).replace(stack(statistics, "table_name")).read()

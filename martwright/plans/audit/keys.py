@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import first_match
+from martwright.jobs import job
 from martwright.operators.profile import frequent_values
-from martwright.operators.reconcile import join_effects, stack
+from martwright.operators.reconcile import join_effects
+from martwright.operators.reshape import stack
 from martwright.plans.products.sales import line_value
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import BASE_TABLES
@@ -28,6 +30,7 @@ DISTRIBUTION_KEYS = {
 }
 
 
+@job
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for each relationship, how many rows a join would lose or multiply."""
     tables = {name: read_input(spark, data_dir, name) for name in (*BASE_TABLES, "bi_fx_rates")}
@@ -39,15 +42,20 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(effects, "relationship")
 
 
+@job
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find the key values so frequent that they would unbalance a table distributed by that key.
 
     Every value with `min_share` of its table's rows is reported; values a little below it may be.
     """
-    hot = {name: frequent_values(read_input(spark, data_dir, name), key, min_share) for name, key in DISTRIBUTION_KEYS.items()}
+    hot = {
+        name: frequent_values(read_input(spark, data_dir, name), key, min_share)
+        for name, key in DISTRIBUTION_KEYS.items()
+    }
     return stack(hot, "table_name")
 
 
+@job
 def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose charged total is not borne out by their lines."""
     is_complete = F.count_if(F.col("quantity").isNull() | F.col("unit_price").isNull()) == 0

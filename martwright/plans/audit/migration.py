@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from martwright.jobs import job
 from martwright.operators.conform import conversion_losses, convert_rows, faulty_columns
 from martwright.operators.reconcile import compare_by_key, row_differences
 from martwright.session import concurrently
@@ -19,7 +20,10 @@ class ConversionFault(ValueError):
     """A strict load met a value that its declared type cannot hold."""
 
 
-def migrated_orders_load(spark: SparkSession, data_dir: str, strict: bool = False, target: str | None = None) -> DataFrame:
+@job
+def migrated_orders_load(
+    spark: SparkSession, data_dir: str, strict: bool = False, target: str | None = None
+) -> DataFrame:
     """Convert the exported orders to their declared types, and quarantine the rows that lose a value.
 
     The quarantine keeps the original text. With `strict`, any fault fails the load before it writes.
@@ -34,19 +38,23 @@ def migrated_orders_load(spark: SparkSession, data_dir: str, strict: bool = Fals
     typed = Table(spark, f"{target}/orders", without_widths(TYPED_ORDERS))
     quarantine = Table(spark, f"{target}/quarantine")
     concurrently(spark, [lambda: typed.replace(convert_rows(sound, TYPED_ORDERS)), lambda: quarantine.replace(faulty)])
-    return typed.read().withColumn("faulty_columns", F.lit("")).unionByName(convert_rows(quarantine.read(), TYPED_ORDERS))
+    salvaged = convert_rows(quarantine.read(), TYPED_ORDERS)
+    return typed.read().withColumn("faulty_columns", F.lit("")).unionByName(salvaged)
 
 
+@job
 def migrated_orders_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per column, the exported values lost to overflow, rounding, bad form or width."""
     return conversion_losses(read_input(spark, data_dir, "migrated_orders"), TYPED_ORDERS)
 
 
+@job
 def orders_reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row that the copy holds more or less often than its source."""
     return row_differences(*_source_and_copy(spark, data_dir))
 
 
+@job
 def orders_reconcile_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the copy with its source order by order, and name the columns that differ."""
     return compare_by_key(*_source_and_copy(spark, data_dir), "order_id")

@@ -5,24 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.reconcile import total
+from martwright.functions.aggregates import total
+from martwright.jobs import job
 from martwright.operators.sketches import daily_sketches, trailing_distinct
 from martwright.plans import REPORT_DATE
 from martwright.plans.clickstream.events import recent_events
 from martwright.sources.inputs import read_input
-from martwright.sources.scratch import materialize, scratch_folder
+from martwright.sources.scratch import materialize
 from martwright.sources.table import Table
 
 ACTIVE_PERIODS = {"users_1d": 1, "users_7d": 7, "users_30d": 30}
 
 
+@job
 def approx_active_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a sketch of each day's users, and estimate daily, 7-day and 30-day active users from these."""
     events = read_input(spark, data_dir, "bi_raw_events").select("user_id", F.to_date("event_ts").alias("event_date"))
-    sketches = Table(spark, target or scratch_folder(spark)).replace(daily_sketches(events, "event_date", "user_id"))
-    return trailing_distinct(sketches.read(), "event_date", ACTIVE_PERIODS).withColumnRenamed("row_count", "event_count")
+    sketches = Table(spark, target).replace(daily_sketches(events, "event_date", "user_id"))
+    estimates = trailing_distinct(sketches.read(), "event_date", ACTIVE_PERIODS)
+    return estimates.withColumnRenamed("row_count", "event_count")
 
 
+@job
 def experiment_bucket_results(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, control: str = "control"
 ) -> DataFrame:

@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
 from martwright.functions.payload import flatten_payload
+from martwright.jobs import job
 from martwright.operators.profile import json_paths
 from martwright.operators.sessions import GAP_MINUTES, label_sessions
-from martwright.sources.inputs import read_input
+from martwright.sources.inputs import read_input, read_spread
 
 LOOKBACK = timedelta(days=30)
 
 
 def recent_events(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     """The events from 30 days before `run_date` on, with their payloads flattened."""
-    events = read_input(spark, data_dir, "bi_raw_events")
+    events = read_spread(spark, data_dir, "bi_raw_events")
     return flatten_payload(events.where(F.col("event_ts") >= instant(run_date - LOOKBACK)))
 
 
+@job
 def clickstream_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the JSON payload of every event into typed columns."""
-    return flatten_payload(read_input(spark, data_dir, "bi_raw_events"))
+    return flatten_payload(read_spread(spark, data_dir, "bi_raw_events"))
 
 
+@job
 def clickstream_sessionize(spark: SparkSession, data_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Label every event with its position and session in its user's whole history."""
     events = read_input(spark, data_dir, "bi_raw_events").drop("event_payload")
@@ -32,6 +35,7 @@ def clickstream_sessionize(spark: SparkSession, data_dir: str, gap_minutes: int
     return labelled.select("user_id", "rn", "event_id", "event_ts", "event_type", "is_new_session", "session_seq")
 
 
+@job
 def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which JSON paths and value types the payloads hold, and when each was seen."""
     return json_paths(read_input(spark, data_dir, "bi_raw_events"), "event_payload", "event_ts")

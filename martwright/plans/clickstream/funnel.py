@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.aggregates import set_union, total
 from martwright.functions.labels import ENTRY_STAGE, FUNNEL_STAGES, funnel_stage
-from martwright.operators.reconcile import total
+from martwright.jobs import job
 from martwright.operators.sessions import GAP_MINUTES, START, Measure, merge_parts, session_parts
 from martwright.plans import REPORT_DATE
 from martwright.plans.clickstream.events import recent_events
@@ -18,15 +19,12 @@ FLAGS = {"did_add_to_cart": "add_to_cart_events", "did_checkout": "checkout_even
 def funnel_measures() -> dict[str, Measure]:
     """What is known about a session. Its device, version and bucket are the greatest that its events name."""
 
-    def distinct_elements(name: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(name)))
-
     def revenue(name: str) -> Column:
         return F.sum(name).cast("decimal(28,2)")
 
     return {
         "events_in_session": Measure(F.count("*"), F.sum),
-        "event_types": Measure(F.collect_set("event_type"), distinct_elements),
+        "event_types": Measure(F.collect_set("event_type"), set_union),
         "device_os": Measure(F.max("device_os"), F.max),
         "app_version": Measure(F.max("app_version"), F.max),
         "experiment_bucket": Measure(F.max("experiment_bucket"), F.max),
@@ -42,6 +40,7 @@ def with_funnel_stage(sessions: DataFrame) -> DataFrame:
     return counted.withColumnRenamed("event_types", "distinct_event_types").withColumn("funnel_stage", funnel_stage())
 
 
+@job
 def session_funnel(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:
@@ -54,18 +53,19 @@ def session_funnel(
     return with_funnel_stage(flagged).orderBy(by_user, START)
 
 
+@job
 def daily_funnel_conversion(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:
     """Count sessions at each funnel stage, with conversion rate and revenue, per day and operating system."""
-    measures = funnel_measures()
+    measures, stages = funnel_measures(), [*FUNNEL_STAGES, ENTRY_STAGE]
     parts = session_parts(recent_events(spark, data_dir, run_date), "user_id", "event_ts", measures, gap_minutes)
     return (
         with_funnel_stage(merge_parts(parts, "user_id", measures, gap_minutes))
         .groupBy(F.to_date(START).alias("session_date"), "device_os")
         .agg(
             F.count("*").alias("session_count"),
-            *(F.count_if(F.col("funnel_stage") == stage).alias(stage.lower()) for stage in (*FUNNEL_STAGES, ENTRY_STAGE)),
+            *(F.count_if(F.col("funnel_stage") == stage).alias(stage.lower()) for stage in stages),
             F.sum("session_revenue").alias("total_revenue"),
         )
         .withColumn("conversion_rate", F.col("purchased") / F.col("session_count"))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.windows import SlicedWindow, first_known, last_known, nulls_last
 from martwright.plans.activity.variants import DEFAULT_SOURCE
 from martwright.sources.inputs import read_input
 
 
+@job
 def customer_source_lists(spark: SparkSession, data_dir: str, separator: str = "|") -> DataFrame:
     """List each customer's marketing sources as one text, in the order first seen.
 
@@ -27,6 +29,7 @@ def customer_source_lists(spark: SparkSession, data_dir: str, separator: str = "
     )
 
 
+@job
 def purchase_first_last_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each purchase to the first and to the latest source known for its customer by then."""
     is_purchase = F.col("event_type") == "purchase"

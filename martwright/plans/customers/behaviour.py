@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.windows import SlicedWindow, lead, nulls_last
 from martwright.plans import REPORT_TS
 from martwright.plans.activity.variants import DAYS, is_activity_since
 from martwright.sources.inputs import read_input
 
 
+@job
 def customer_overview(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
     """Give one row per customer, inactive ones included, that combines orders, recent events and clicks.
 
@@ -44,6 +46,7 @@ def customer_overview(spark: SparkSession, data_dir: str, run_ts: datetime = REP
     )
 
 
+@job
 def customer_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every order with the same customer's next order and the days until it."""
     orders = read_input(spark, data_dir, "bi_orders").select("customer_id", "order_id", "order_ts")
@@ -54,6 +57,7 @@ def customer_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of each signup month orders in each later month, and what it spends."""
     members = (

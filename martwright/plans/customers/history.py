@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
 from martwright.functions.partitions import period_partition
+from martwright.jobs import job
 from martwright.operators.asof import asof_join
 from martwright.operators.history import ChangeLog, as_of, with_period
 from martwright.operators.layouts import partitioned
 from martwright.plans import REPORT_TS
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import CUSTOMER_CHANGES
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Table
 
 ACCOUNT_LOG = ChangeLog(
@@ -26,23 +26,25 @@ ACCOUNT_LOG = ChangeLog(
 )
 
 
-def history_table(spark: SparkSession, path: str) -> Table:
+def history_table(spark: SparkSession, path: str | None) -> Table:
     """The stored history, partitioned by the year in which a version ended. Merges leave past years alone."""
     schema = with_period(*(CUSTOMER_CHANGES[name] for name in (ACCOUNT_LOG.key, *ACCOUNT_LOG.values)))
     return Table(spark, path, schema, partitioned("end_year", period_partition("valid_to", "year")))
 
 
+@job
 def customer_history(
     spark: SparkSession, data_dir: str, split_at: datetime = datetime(2024, 1, 1), target: str | None = None
 ) -> DataFrame:
     """Build the versioned customer table from the changes before `split_at`, then merge the rest into it."""
     changes, is_earlier = read_input(spark, data_dir, "customer_changes"), F.col("changed_at") < instant(split_at)
-    history = history_table(spark, target or scratch_folder(spark))
+    history = history_table(spark, target)
     history.replace(ACCOUNT_LOG.versions(changes.where(is_earlier)))
     ACCOUNT_LOG.merge_next(history, changes.where(~is_earlier))
     return history.read()
 
 
+@job
 def customers_as_of(
     spark: SparkSession,
     data_dir: str,
@@ -50,17 +52,22 @@ def customers_as_of(
     target: str | None = None,
 ) -> DataFrame:
     """Store the versioned customer table and read it as it was at each of the given moments."""
-    history = history_table(spark, target or scratch_folder(spark))
+    history = history_table(spark, target)
     history.replace(ACCOUNT_LOG.versions(read_input(spark, data_dir, "customer_changes")))
     return as_of(history.read(), moments)
 
 
+@job
 def revenue_by_historic_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly revenue by the segment that each customer had at the moment of ordering."""
     orders = read_input(spark, data_dir, "bi_orders").dropna(subset="order_ts")
     exists = ~F.expr(ACCOUNT_LOG.is_delete)
     accounts = read_input(spark, data_dir, "customer_changes").select(
-        "customer_id", "changed_at", "change_id", exists.alias("exists"), F.when(exists, F.col("segment")).alias("segment")
+        "customer_id",
+        "changed_at",
+        "change_id",
+        exists.alias("exists"),
+        F.when(exists, F.col("segment")).alias("segment"),
     )
     return (
         asof_join(orders, accounts, ["customer_id"], "order_ts", "changed_at", tiebreak=["change_id"])

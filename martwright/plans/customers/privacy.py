@@ -5,14 +5,15 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.encryption import decrypt_columns, encrypt_columns
-from martwright.sources.inputs import read_input
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.inputs import read_spread
 from martwright.sources.table import Table
 
 PERSONAL_COLUMNS = ("name", "email")
 
 
+@job
 def customers_column_encryption(
     spark: SparkSession, data_dir: str, key: bytes | None = None, target: str | None = None
 ) -> DataFrame:
@@ -23,8 +24,8 @@ def customers_column_encryption(
     if target and not key:
         raise ValueError("a table that is kept needs a key that is kept too")
     key = key or secrets.token_bytes(32)
-    protected = encrypt_columns(read_input(spark, data_dir, "raw_customers"), PERSONAL_COLUMNS, key)
-    stored = Table(spark, target or scratch_folder(spark)).replace(protected).read()
+    protected = encrypt_columns(read_spread(spark, data_dir, "raw_customers"), PERSONAL_COLUMNS, key)
+    stored = Table(spark, target).replace(protected).read()
     # Spark breaks Base64 text into lines.
     ciphers = {f"{name}_cipher": F.replace(F.base64(name), F.lit("\r\n")) for name in PERSONAL_COLUMNS}
     return decrypt_columns(stored.withColumns(ciphers), PERSONAL_COLUMNS, key)

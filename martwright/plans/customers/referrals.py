@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.hierarchy import find_roots, single_parents, subtree_totals
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize
 
 
+@job
 def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer their root referrer and level, and flag those whose referrers run in a ring."""
     return find_roots(_members(spark, data_dir)).select(
@@ -18,6 +20,7 @@ def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def referral_downline_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the spend of everyone whom a customer brought in, directly or through others."""
     spend = (

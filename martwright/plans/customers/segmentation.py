@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import BASE_SEGMENT, SPEND_SEGMENTS, spend_segment
+from martwright.jobs import job
 from martwright.operators.layouts import clustered
 from martwright.operators.ranking import tile_of, with_rank_by_count
 from martwright.operators.windows import SlicedWindow, lag, nulls_last, row_number, running_sum
@@ -49,7 +50,9 @@ def purchase_figures(customers: DataFrame, orders: DataFrame, items: DataFrame)
         )
     )
     accounts = customers.groupBy("customer_id", "name").agg(F.count("*").alias("copies"))
-    weighted = {name: (F.col(name) * F.col("copies")).cast("decimal(20,2)") for name in ("spent_per_order", "spent_per_line")}
+    weighted = {
+        name: (F.col(name) * F.col("copies")).cast("decimal(20,2)") for name in ("spent_per_order", "spent_per_line")
+    }
     return accounts.join(per_customer, "customer_id").withColumns(weighted).drop("copies")
 
 
@@ -97,6 +100,7 @@ def segment_customers(figures: DataFrame) -> DataFrame:
     )
 
 
+@job
 def customer_segmentation(
     spark: SparkSession,
     data_dir: str,
@@ -111,6 +115,7 @@ def customer_segmentation(
     return catalog.read(TABLE)
 
 
+@job
 def customer_segmentation_orders_once(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Segment customers with each order counted once, beside the segment they get when it counts per line."""
     figures = _read_figures(spark, data_dir, run_date).withColumnRenamed("spent_per_order", "total_spent")
@@ -125,6 +130,7 @@ def customer_segmentation_orders_once(spark: SparkSession, data_dir: str, run_da
     return per_order.select(*columns, "spend_quartile", "customer_segment", "segment_per_line")
 
 
+@job
 def approx_spend_quartiles(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Assign spend quartiles from three approximate cut points, without sorting the customers."""
     orders = recent_orders(spark, data_dir, run_date).dropna(subset="total_amount")
@@ -145,4 +151,5 @@ def _by_spend(customers: DataFrame, spend: str) -> SlicedWindow:
 
 def _with_segment(ranked: DataFrame, customer_count: int) -> DataFrame:
     quartile = tile_of(F.col("position"), customer_count, QUARTILES)
-    return ranked.withColumns({"spend_quartile": quartile, "customer_segment": spend_segment(quartile, F.col("total_orders"))})
+    segment = spend_segment(F.col("spend_quartile"), F.col("total_orders"))
+    return ranked.withColumn("spend_quartile", quartile).withColumn("customer_segment", segment)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
+from martwright.jobs import job
 from martwright.plans.models.training import fit_classifier, probability_of_yes, save_model
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize, scratch_folder
@@ -19,10 +20,10 @@ PRIOR_ROWS = 2
 FEATURES = {
     "log_recency": "log1p(days_since_last_order)",
     "root_recency": "sqrt(days_since_last_order)",
-    "log_order_rate": "log(past_orders / (days_since_first_order + 60))",
+    "log_order_rate": "log(past_orders / (active_days + days_since_last_order + 60))",
     "log_faded_orders": "log1p(faded_orders)",
     "log_recent_orders": "log1p(recent_orders)",
-    "log_missed_orders": "log1p(days_since_last_order * past_orders / (days_since_first_order - days_since_last_order + 60))",
+    "log_missed_orders": "log1p(days_since_last_order * past_orders / (active_days + 60))",
 }
 
 
@@ -36,7 +37,7 @@ def customers_at(orders: DataFrame, cutoff: date) -> DataFrame:
         .agg(
             F.count(past_age).alias("past_orders"),
             F.min(past_age).alias("days_since_last_order"),
-            F.max(past_age).alias("days_since_first_order"),
+            (F.max(past_age) - F.min(past_age)).alias("active_days"),
             F.count_if(past_age <= HORIZON_DAYS).alias("recent_orders"),
             # Decimals add up to the same sum in any order, which keeps scores repeatable.
             F.sum(F.exp(-past_age / HORIZON_DAYS).cast("decimal(8,7)")).alias("faded_orders"),
@@ -47,6 +48,7 @@ def customers_at(orders: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+@job
 def churn_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1), target: str | None = None
 ) -> DataFrame:
@@ -57,7 +59,8 @@ def churn_risk_model(
     """
     orders = read_input(spark, data_dir, "bi_orders")
     examples = materialize(customers_at(orders, cutoff - timedelta(HORIZON_DAYS)).select(*FEATURES, "churned"))
-    fitted = fit_classifier(examples, VectorAssembler(inputCols=list(FEATURES), outputCol="features"), "churned", PRIOR_ROWS)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    fitted = fit_classifier(examples, assembler, "churned", PRIOR_ROWS)
     scored = save_model(spark, fitted, target or scratch_folder(spark)).transform(customers_at(orders, cutoff))
     return scored.select(
         "customer_id",

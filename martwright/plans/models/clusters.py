@@ -8,7 +8,8 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.reconcile import total
+from martwright.functions.aggregates import total
+from martwright.jobs import job
 from martwright.plans import REPORT_DATE
 from martwright.plans.customers.segmentation import recent_orders
 from martwright.plans.models.training import constant_model, save_model
@@ -47,6 +48,7 @@ def fit_clusters(points: DataFrame, clusters: int) -> PipelineModel:
     return PipelineModel([*model.stages, SQLTransformer(statement=numbering)])
 
 
+@job
 def customer_spend_clusters(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, clusters: int = 4, target: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
+from martwright.jobs import job
 from martwright.operators.sessions import START, Measure, merge_parts, session_parts
 from martwright.plans import REPORT_DATE
 from martwright.plans.clickstream.events import recent_events
@@ -54,6 +55,7 @@ def session_openings(events: DataFrame) -> DataFrame:
     ).drop("event_ts")
 
 
+@job
 def session_purchase_model(
     spark: SparkSession,
     data_dir: str,

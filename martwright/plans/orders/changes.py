@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from martwright.functions.dates import instant
+from martwright.jobs import job
 from martwright.operators.merge import delete_where, key_match, refresh_groups, upsert, upsert_newest
 from martwright.plans.orders import CANCELLED
 from martwright.plans.orders.etl import MONTH_START_RUN
@@ -78,9 +79,11 @@ class SummarizedOrders:
         touched = materialize(with_snapshot_date(deleted.unionByName(batch)).select(*SNAPSHOT_KEYS).distinct())
         months = self.orders.partitions_of(touched.withColumnRenamed("snapshot_date", "order_ts"))
         base = with_snapshot_date(self.orders.read(months))
-        self.summary.replace(refresh_groups(self.summary.read(), base, touched, snapshot_figures()), self.orders.version)
+        refreshed = refresh_groups(self.summary.read(), base, touched, snapshot_figures())
+        self.summary.replace(refreshed, self.orders.version)
 
 
+@job
 def orders_upsert_latest(
     spark: SparkSession, data_dir: str, split_at: datetime = MONTH_START_RUN, target: str | None = None
 ) -> DataFrame:
@@ -93,16 +96,18 @@ def orders_upsert_latest(
     return current.orders.read()
 
 
+@job
 def orders_delete_where(
     spark: SparkSession, data_dir: str, before: date = date(2024, 5, 1), target: str | None = None
 ) -> DataFrame:
     """Store the source orders, then delete the cancelled versions of orders placed before a date."""
-    table = Table(spark, target or scratch_folder(spark), ORDER_VERSIONS, by_order_month())
+    table = Table(spark, target, ORDER_VERSIONS, by_order_month())
     table.replace(read_input(spark, data_dir, "src_orders"))
     delete_where(table, (F.col("order_status") == CANCELLED) & (F.col("order_ts") < instant(before)))
     return table.read()
 
 
+@job
 def orders_snapshot_restatement(
     spark: SparkSession, data_dir: str, split_at: datetime = datetime(2024, 5, 15, 2), target: str | None = None
 ) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans.orders.mart import OrdersMart, known_at
+from martwright.jobs import job
+from martwright.plans.orders.mart import OrdersMart, check_quality, known_at, refresh_snapshot, snapshot_table
 from martwright.sources.inputs import input_path, read_input, require_landed
 from martwright.sources.lock import exclusive_run
 from martwright.sources.scratch import scratch_folder
@@ -41,6 +43,16 @@ def with_retries(attempt: Callable[[], None], retries: int, delay_seconds: float
             time.sleep(delay_seconds)
 
 
+@contextmanager
+def locked_mart(spark: SparkSession, target: str, upstream: Sequence[str]) -> Iterator[OrdersMart]:
+    """Open the mart for one run. Fails, changing nothing, unless `upstream` has landed and no other run is on."""
+    for path in upstream:
+        require_landed(spark, path)
+    with exclusive_run(spark, f"{target}/lock"):
+        yield OrdersMart(spark, target)
+
+
+@job
 def run_daily_orders(
     spark: SparkSession,
     data_dir: str,
@@ -50,25 +62,22 @@ def run_daily_orders(
     upstream: Sequence[str] = (),
     retries: int = RETRIES,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
-    *,
-    open_mart: Callable[[SparkSession, str], OrdersMart] = OrdersMart,
 ) -> DataFrame:
     """Run the orders job for one day, and return its quality summary with the day's snapshot.
 
-    Nothing changes unless the source and every `upstream` path have landed and no other run is under way.
-    Each attempt opens the mart anew, so a retry or a restart goes on from stored state alone.
+    The source and every `upstream` path must have landed. Each attempt opens the mart anew, so a retry or
+    a restart goes on from stored state alone.
     """
 
     def attempt() -> None:
-        for path in (input_path(data_dir, "src_orders"), *upstream):
-            require_landed(spark, path)
-        with exclusive_run(spark, f"{target}/lock"):
-            open_mart(spark, target).run(read_input(spark, data_dir, "src_orders"), run_ts, previous_run_ts)
+        with locked_mart(spark, target, [input_path(data_dir, "src_orders"), *upstream]) as mart:
+            mart.run(read_input(spark, data_dir, "src_orders"), run_ts, previous_run_ts)
 
     with_retries(attempt, retries, retry_delay_seconds)
     return _run_report(OrdersMart(spark, target), [run_ts.date()])
 
 
+@job
 def orders_etl(
     spark: SparkSession,
     data_dir: str,
@@ -83,6 +92,7 @@ def orders_etl(
     return _run_report(OrdersMart(spark, target))
 
 
+@job
 def orders_full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -98,8 +108,13 @@ def orders_full_refresh(
     return mart.orders.read()
 
 
+@job
 def orders_incremental_refresh(
-    spark: SparkSession, data_dir: str, first_run_ts: datetime = MONTH_START_RUN, days: int = 3, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_run_ts: datetime = MONTH_START_RUN,
+    days: int = 3,
+    target: str | None = None,
 ) -> DataFrame:
     """Fill the mart in a first run, then upsert on each following day what changed since the day before."""
     source, mart = _open(spark, data_dir, target)
@@ -109,29 +124,24 @@ def orders_incremental_refresh(
     return mart.orders.read()
 
 
-def orders_quality_check(
-    spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_MONTH_START_RUN, target: str | None = None
-) -> DataFrame:
-    """Load the whole mart and count its rows that have no order id or a negative amount."""
-    source, mart = _open(spark, data_dir, target)
-    mart.load_full(source, run_ts)
-    mart.check_quality(run_ts, "full")
-    return mart.run_log.read([run_ts.date()]).select("invalid_rows")
+@job
+def orders_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of a fully loaded mart, which are the source's, that have no order id or a negative amount."""
+    return check_quality(read_input(spark, data_dir, "src_orders")).select("invalid_rows")
 
 
+@job
 def orders_daily_snapshot(
     spark: SparkSession,
     data_dir: str,
     days: Sequence[date] = (date(2024, 5, 1), date(2024, 5, 2), date(2024, 5, 1)),
-    run_ts: datetime = NEXT_MONTH_START_RUN,
     target: str | None = None,
 ) -> DataFrame:
-    """Load the whole mart and refresh the snapshot of each given day. A day that comes twice doubles nothing."""
-    source, mart = _open(spark, data_dir, target)
-    mart.load_full(source, run_ts)
+    """Refresh the snapshot of each given day from all source orders. A day that comes twice doubles nothing."""
+    orders, snapshot = read_input(spark, data_dir, "src_orders"), snapshot_table(spark, target)
     for day in days:
-        mart.refresh_snapshot(day)
-    return mart.snapshot.read()
+        refresh_snapshot(snapshot, orders, day)
+    return snapshot.read()
 
 
 def _open(spark: SparkSession, data_dir: str, target: str | None) -> tuple[DataFrame, OrdersMart]:

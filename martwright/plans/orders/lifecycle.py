@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.ranking import lower_medians
 from martwright.operators.windows import SlicedWindow, lag, lead
 from martwright.sources.inputs import read_input
@@ -27,6 +28,7 @@ def status_moves(versions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often orders move from one status to another, and how long each move takes."""
     moves = materialize(status_moves(read_input(spark, data_dir, "src_orders")))

@@ -68,6 +68,24 @@ def summarize_days(orders: DataFrame) -> DataFrame:
     return with_snapshot_date(orders).groupBy(*SNAPSHOT_KEYS).agg(*snapshot_figures())
 
 
+def snapshot_table(spark: SparkSession, path: str | None) -> Table:
+    return Table(spark, path, SNAPSHOT, Layout("snapshot_date"))
+
+
+def refresh_snapshot(snapshot: Table, orders: DataFrame, day: date) -> None:
+    """Replace one day's snapshot rows. They are removed even if the day has no orders any more."""
+    snapshot.replace_partitions([day], summarize_days(orders.where(during("order_ts", day, day + timedelta(days=1)))))
+
+
+def check_quality(orders: DataFrame) -> DataFrame:
+    """Log and return the one row (mart_rows, invalid_rows). Invalid rows never fail a run."""
+    mart_rows, invalid_rows = orders.agg(F.count("*"), F.count_if(F.expr(INVALID_ROW))).first()
+    level = logging.WARNING if invalid_rows else logging.INFO
+    logger.log(level, "%d of the mart's %d rows are invalid", invalid_rows, mart_rows)
+    summary = "SELECT bigint(?) AS mart_rows, bigint(?) AS invalid_rows"
+    return orders.sparkSession.sql(summary, [mart_rows, invalid_rows])
+
+
 class OrdersMart:
     """The stored tables under one folder. Every step is all-or-nothing and safe to run again."""
 
@@ -75,7 +93,7 @@ class OrdersMart:
         self.spark = spark
         self.staging = Table(spark, f"{folder}/staging", ORDER_VERSIONS)
         self.orders = Table(spark, f"{folder}/orders", MART, by_order_month())
-        self.snapshot = Table(spark, f"{folder}/daily_snapshot", SNAPSHOT, Layout("snapshot_date"))
+        self.snapshot = snapshot_table(spark, f"{folder}/daily_snapshot")
         self.run_log = Table(spark, f"{folder}/run_log", RUN_LOG, Layout("run_date", F.to_date("run_ts")))
 
     def run(self, source: DataFrame, run_ts: datetime, previous_run_ts: datetime | None) -> None:
@@ -87,8 +105,9 @@ class OrdersMart:
             self.load_full(source.where(known_at(run_ts.replace(microsecond=0))), run_ts)
         else:
             self.load_changes(source, run_ts, previous_run_ts)
+        # Once a later run has changed the mart, this run's figures can no longer be taken.
         if self.orders.mark == run_ts.isoformat():
-            concurrently(self.spark, [lambda: self.check_quality(run_ts, mode), lambda: self.refresh_snapshot(run_ts.date())])
+            self._summarize(run_ts, mode)
 
     def load_full(self, source: DataFrame, run_ts: datetime) -> None:
         """Stage all source rows and make them the mart's whole content."""
@@ -104,17 +123,15 @@ class OrdersMart:
             window = during("updated_at", previous_run_ts.replace(microsecond=0), run_ts.replace(microsecond=0))
             upsert(self.orders, self._staged(source.where(window), run_ts), ["order_id"], run_ts.isoformat())
 
-    def check_quality(self, run_ts: datetime, mode: str) -> None:
-        """Count the mart's invalid rows into the log and the run log. They never fail the run."""
-        counts = self.orders.read().agg(F.count("*"), F.count_if(F.expr(INVALID_ROW))).first()
-        logger.info("Run of %s (%s): %d rows in the mart, %d of them invalid", run_ts, mode, *counts)
-        summary = self.spark.range(0, 1, numPartitions=1).select(instant(run_ts), *map(F.lit, (mode, *counts)))
-        self.run_log.replace_partitions([run_ts.date()], summary.toDF(*RUN_LOG.names))
-
-    def refresh_snapshot(self, day: date) -> None:
-        """Replace one day's snapshot rows. They are removed even if the day has no orders any more."""
-        orders = self.orders.read([day.replace(day=1)]).where(during("order_ts", day, day + timedelta(days=1)))
-        self.snapshot.replace_partitions([day], summarize_days(orders))
+    def _summarize(self, run_ts: datetime, mode: str) -> None:
+        day = run_ts.date()
+
+        def log_run() -> None:
+            stamp = {"run_ts": instant(run_ts), "load_mode": F.lit(mode)}
+            self.run_log.replace_partitions([day], check_quality(self.orders.read()).withColumns(stamp))
+
+        this_month = self.orders.read([day.replace(day=1)])
+        concurrently(self.spark, [log_run, lambda: refresh_snapshot(self.snapshot, this_month, day)])
 
     def _staged(self, rows: DataFrame, run_ts: datetime) -> DataFrame:
         return self.staging.replace(rows).read().withColumn("load_ts", instant(run_ts)).select(*MART.names)

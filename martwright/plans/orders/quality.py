@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from martwright.functions.dates import instant
+from martwright.jobs import job
 from martwright.operators.merge import upsert
 from martwright.operators.profile import rule_failures
 from martwright.plans.orders.etl import NEXT_MONTH_START_RUN
 from martwright.plans.orders.mart import INVALID_ROW
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import TEXT, TIMESTAMP, declare
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Table
 
 METRICS = declare(rule_name=TEXT, failed_rows=LongType(), checked_rows=LongType(), run_ts=TIMESTAMP)
@@ -28,6 +28,7 @@ SOURCE_RULES = {
 }
 
 
+@job
 def orders_quality_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +38,6 @@ def orders_quality_metrics(
 ) -> DataFrame:
     """Count each rule's failures into a metrics table, in place of those of the same run, and return the table."""
     failures = rule_failures(read_input(spark, data_dir, "src_orders"), rules).withColumn("run_ts", instant(run_ts))
-    metrics = Table(spark, target or scratch_folder(spark), METRICS)
+    metrics = Table(spark, target, METRICS)
     upsert(metrics, failures, ["run_ts"])
     return metrics.read()

@@ -1,11 +1,14 @@
 """A recovery drill: interrupt the daily job at its two most delicate points and let it restart."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.orders.etl import MONTH_START_RUN, daily_runs, run_daily_orders
+from martwright.jobs import job
+from martwright.plans.orders.etl import MONTH_START_RUN, RETRIES, daily_runs, locked_mart, with_retries
 from martwright.plans.orders.mart import OrdersMart
+from martwright.sources.inputs import input_path, read_input
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Mark, Table
 
@@ -24,6 +27,7 @@ class InterruptedTable(Table):
         raise Interrupted(f"stopped while changing {self.path}")
 
 
+@job
 def orders_etl_restart(
     spark: SparkSession,
     data_dir: str,
@@ -36,16 +40,16 @@ def orders_etl_restart(
 
     The first stop comes while the mart is being changed, the second after that but before the snapshot.
     """
-    target = target or scratch_folder(spark)
-    stops = iter(["orders", "snapshot"])
-
-    def open_with_next_stop(spark: SparkSession, folder: str) -> OrdersMart:
-        mart = OrdersMart(spark, folder)
-        if table := next(stops, None):
-            setattr(mart, table, InterruptedTable(getattr(mart, table)))
-        return mart
-
-    for run_ts, previous_run_ts in daily_runs(first_run_ts, days):
-        open_mart = open_with_next_stop if run_ts == stopped_run_ts else OrdersMart
-        run_daily_orders(spark, data_dir, target, run_ts, previous_run_ts, retry_delay_seconds=0, open_mart=open_mart)
+    source, target = read_input(spark, data_dir, "src_orders"), target or scratch_folder(spark)
+    stops = ["orders", "snapshot"]
+
+    def attempt(run_ts: datetime, previous_run_ts: datetime | None) -> None:
+        with locked_mart(spark, target, [input_path(data_dir, "src_orders")]) as mart:
+            if run_ts == stopped_run_ts and stops:
+                table = stops.pop(0)
+                setattr(mart, table, InterruptedTable(getattr(mart, table)))
+            mart.run(source, run_ts, previous_run_ts)
+
+    for run in daily_runs(first_run_ts, days):
+        with_retries(partial(attempt, *run), RETRIES, delay_seconds=0)
     return OrdersMart(spark, target).orders.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.sources.inputs import read_input
 
 # The layout of a shipping label, in characters.
@@ -12,6 +13,7 @@ LABEL_SEPARATOR = " | "
 ORDER_PREFIX_LENGTH = 3
 
 
+@job
 def order_product_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect each order's products into a sorted array, with its line count and total quantity.
 
@@ -25,7 +27,7 @@ def order_product_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
     products = F.sort_array(F.collect_list(F.when(F.col("product_id").isNotNull(), F.struct("product_id", "lines"))))
-    repeated = F.transform(products, lambda product: F.array_repeat(product["product_id"], product["lines"].cast("int")))
+    repeated = F.transform(products, lambda entry: F.array_repeat(entry["product_id"], entry["lines"].cast("int")))
     return per_product.groupBy("order_id").agg(
         F.flatten(repeated).alias("product_ids"),
         F.sum("lines").alias("line_count"),
@@ -33,6 +35,7 @@ def order_product_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def order_shipping_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compose a bounded label of name, address and country for every order; null if any of them is unknown."""
     customers = read_input(spark, data_dir, "raw_customers").select(

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.ranking import top_ranks
 from martwright.plans import REPORT_DATE
 from martwright.plans.orders import CANCELLED
@@ -17,6 +18,7 @@ def line_value() -> Column:
     return F.col("quantity") * F.col("unit_price") * (1 - F.coalesce("discount", F.lit(0).cast("decimal(5,2)")))
 
 
+@job
 def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Find the best-selling products of each category in each month, by discounted revenue.
 
@@ -29,7 +31,8 @@ def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> D
         .groupBy("order_id")
         .agg(F.trunc(F.min("order_date"), "month").alias("order_month"))
     )
-    categories = read_input(spark, data_dir, "raw_products").groupBy("product_id").agg(F.max("category").alias("category"))
+    products = read_input(spark, data_dir, "raw_products")
+    categories = products.groupBy("product_id").agg(F.max("category").alias("category"))
     sales = materialize(
         read_input(spark, data_dir, "raw_order_items")
         .dropna(subset=["product_id", "quantity", "unit_price"])
@@ -48,11 +51,12 @@ def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> D
     )
 
 
+@job
 def product_stock_cover(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, days: int = 90) -> DataFrame:
     """Estimate how many days each product's stock lasts at the rate at which it sold in the last `days`."""
-    standing_orders = read_input(spark, data_dir, "raw_orders").where(
-        F.col("order_date").between(run_date - timedelta(days=days - 1), run_date) & ~F.col("status").eqNullSafe(CANCELLED)
-    )
+    is_recent = F.col("order_date").between(run_date - timedelta(days=days - 1), run_date)
+    is_cancelled = F.col("status").eqNullSafe(CANCELLED)
+    standing_orders = read_input(spark, data_dir, "raw_orders").where(is_recent & ~is_cancelled)
     sold = (
         read_input(spark, data_dir, "raw_order_items")
         .join(standing_orders.select("order_id").distinct(), "order_id", "left_semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.asof import asof_join
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize
@@ -57,6 +58,7 @@ def at_last_known_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+@job
 def orders_usd_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every order at the last known rate, so that missing or repeated rates do not distort revenue."""
     orders = read_input(spark, data_dir, "bi_orders").select("order_id", "order_ts", "currency_code", "order_amount")

@@ -7,9 +7,10 @@ more rows to a window than the calendar has days.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.aggregates import total
 from martwright.functions.labels import ENTRY_TIER, loyalty_tier
+from martwright.jobs import job
 from martwright.operators.ranking import top_ranks
-from martwright.operators.reconcile import total
 from martwright.plans.orders import CANCELLED
 from martwright.plans.revenue.currency import read_dollar_orders
 
@@ -40,8 +41,11 @@ def best_revenue_days(dollar_orders: DataFrame, top: int) -> DataFrame:
 
 def daily_revenue(dollar_orders: DataFrame) -> DataFrame:
     """Revenue per known customer and day, a missing amount counting as 0."""
-    known = dollar_orders.dropna(subset=["customer_id", "order_ts"])
-    return known.groupBy("customer_id", F.col("order_day").alias("order_date")).agg(total("amount_usd").alias("revenue_usd"))
+    return (
+        dollar_orders.dropna(subset=["customer_id", "order_ts"])
+        .groupBy("customer_id", F.col("order_day").alias("order_date"))
+        .agg(total("amount_usd").alias("revenue_usd"))
+    )
 
 
 def customer_totals(dollar_orders: DataFrame) -> DataFrame:
@@ -57,11 +61,13 @@ def customer_totals(dollar_orders: DataFrame) -> DataFrame:
     )
 
 
+@job
 def customer_lifetime_revenue(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Report each customer's best revenue days with running revenue, loyalty tier and churn flag."""
     return best_revenue_days(read_dollar_orders(spark, data_dir), top)
 
 
+@job
 def customer_revenue_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give daily revenue with its total over seven calendar days and over the neighbouring order days."""
     timeline = Window.partitionBy("customer_id").orderBy("day_number")
@@ -74,6 +80,7 @@ def customer_revenue_rolling_week(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+@job
 def loyalty_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which a customer moved up or down a loyalty tier."""
     timeline = Window.partitionBy("customer_id").orderBy("change_date")
@@ -88,6 +95,7 @@ def loyalty_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """List the customers with the highest lifetime revenue in dollars; ties go to the lesser id."""
     order = [F.desc("revenue_usd"), F.asc("customer_id")]
@@ -102,11 +110,19 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, top: int = 100)
 
 
 def _day_figures(dollar_orders: DataFrame) -> DataFrame:
+    """Cancelled ids are made distinct on their own: a distinct count beside the sums would shuffle all orders twice."""
     is_cancelled = F.col("order_status") == CANCELLED
-    return dollar_orders.groupBy("customer_id", F.col("order_day").cast("timestamp_ntz").alias("order_date")).agg(
-        F.sum("bookings").alias("orders_count"),
-        F.sum("amount_usd").alias("revenue_usd"),
-        F.sum(F.when(is_cancelled, F.col("amount_usd")).otherwise(0)).alias("cancelled_usd"),
-        F.count_distinct(F.when(is_cancelled, F.col("order_id"))).alias("cancelled_orders"),
-        F.max("order_ts").alias("last_order_ts"),
+    cancellations = dollar_orders.where(is_cancelled).select("customer_id", "order_day", "order_id").distinct()
+    return (
+        dollar_orders.withColumn("cancelled_usd", F.when(is_cancelled, F.col("amount_usd")).otherwise(0))
+        .drop("order_id")
+        .unionByName(cancellations, allowMissingColumns=True)
+        .groupBy("customer_id", F.col("order_day").cast("timestamp_ntz").alias("order_date"))
+        .agg(
+            F.sum("bookings").alias("orders_count"),
+            F.sum("amount_usd").alias("revenue_usd"),
+            F.sum("cancelled_usd").alias("cancelled_usd"),
+            F.count("order_id").alias("cancelled_orders"),
+            F.max("order_ts").alias("last_order_ts"),
+        )
     )

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.jobs import job
 from martwright.operators.layouts import compact, even_files, with_file_position
 from martwright.session import shuffle_partitions
 from martwright.sources.inputs import read_input
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Layout, Table
 
 DEFAULT_FILES_PER_TABLE = 200
@@ -16,6 +16,7 @@ MIN_FILE_LIMIT = 100
 MIN_FILES_MERGED = 4
 
 
+@job
 def clickstream_even_files(
     spark: SparkSession, data_dir: str, max_rows: int | None = None, target: str | None = None
 ) -> DataFrame:
@@ -26,7 +27,7 @@ def clickstream_even_files(
     events = read_input(spark, data_dir, "bi_raw_events")
     max_rows = max_rows or max(MIN_FILE_LIMIT, math.ceil(events.count() / DEFAULT_FILES_PER_TABLE))
     layout = even_files("event_date", F.to_date("event_ts"), max_rows)
-    stored = Table(spark, target or scratch_folder(spark), layout=layout).replace(events).scan()
+    stored = Table(spark, target, layout=layout).replace(events).scan()
     files = stored.groupBy("event_date", F.col("_metadata.file_path")).agg(F.count("*").alias("file_rows"))
     return files.groupBy("event_date").agg(
         F.sum("file_rows").alias("row_count"),
@@ -36,6 +37,7 @@ def clickstream_even_files(
     )
 
 
+@job
 def orders_compaction(spark: SparkSession, data_dir: str, fragments: int = 64, target: str | None = None) -> DataFrame:
     """Store the source orders as many small, unordered files, then compact them into few, sorted by time."""
     source = read_input(spark, data_dir, "src_orders")
@@ -43,7 +45,7 @@ def orders_compaction(spark: SparkSession, data_dir: str, fragments: int = 64, t
         arrange=lambda rows: rows.repartition(shuffle_partitions(spark)),
         options={"maxRecordsPerFile": max(1, source.count() // fragments)},
     )
-    table = Table(spark, target or scratch_folder(spark), layout=scattered).replace(source)
+    table = Table(spark, target, layout=scattered).replace(source)
     files_before = table.read().select("_metadata.file_path").distinct().count()
     compacted = compact(table, ["order_ts"], math.ceil(files_before / MIN_FILES_MERGED))
     return with_file_position(compacted.read().withColumn("files_before", F.lit(files_before)))

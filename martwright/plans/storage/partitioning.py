@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.partitions import list_partition, period_partition, range_partition
-from martwright.operators.conform import inherited_scan
+from martwright.functions.partitions import hash_partition, list_partition, period_partition, range_partition
+from martwright.jobs import job
 from martwright.operators.layouts import distributed, partitioned
-from martwright.operators.reconcile import occurrences, stack
+from martwright.operators.reconcile import occurrences
+from martwright.operators.reshape import inherited_scan, stack
 from martwright.plans.orders.mart import known_at
 from martwright.session import concurrently
 from martwright.sources.catalog import Database
@@ -18,6 +19,9 @@ from martwright.sources.inputs import read_input
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Layout, Table
 
+# These tables have a handful of partitions, so several tasks share each.
+WRITERS = 8
+
 ORDER_DATE_BOUNDS = (date(2023, 1, 1), date(2023, 7, 1), date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1))
 QUANTITY_BOUNDS = tuple(range(0, 101, 5))
 SALES_REGIONS = {
@@ -27,13 +31,14 @@ SALES_REGIONS = {
 }
 
 
+@job
 def events_partition_by_month(
     spark: SparkSession, data_dir: str, grain: str = "month", target: str | None = None
 ) -> DataFrame:
     """Store customer events by calendar month, or another grain, and describe each partition."""
     period = f"event_{grain}"
-    layout = partitioned(period, period_partition("event_date", grain))
-    table = Table(spark, target or scratch_folder(spark), layout=layout).replace(read_input(spark, data_dir, "raw_events"))
+    layout = partitioned(period, period_partition("event_date", grain), WRITERS)
+    table = Table(spark, target, layout=layout).replace(read_input(spark, data_dir, "raw_events"))
     return table.scan().groupBy(period).agg(
         F.count("*").alias("row_count"),
         F.min("event_date").alias("first_date"),
@@ -42,6 +47,7 @@ def events_partition_by_month(
     )
 
 
+@job
 def orders_partition_by_range(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +59,8 @@ def orders_partition_by_range(
     target = target or scratch_folder(spark)
 
     def store(name: str, column: str, bounds: Sequence) -> tuple[str, DataFrame]:
-        table = Table(spark, f"{target}/{name}", layout=partitioned("range_start", range_partition(column, bounds)))
+        layout = partitioned("range_start", range_partition(column, bounds), WRITERS)
+        table = Table(spark, f"{target}/{name}", layout=layout)
         ranges = table.replace(read_input(spark, data_dir, name)).scan().groupBy("range_start")
         return name, ranges.agg(
             F.count("*").alias("row_count"),
@@ -68,15 +75,17 @@ def orders_partition_by_range(
     return stack(dict(concurrently(spark, steps)), "table_name")
 
 
+@job
 def customers_partition_by_list(
     spark: SparkSession, data_dir: str, lists: Mapping[str, Sequence[str]] = SALES_REGIONS, target: str | None = None
 ) -> DataFrame:
     """Store customers in partitions defined by named lists of countries, with a default for all others."""
-    layout = partitioned("partition_name", list_partition("country", lists))
-    table = Table(spark, target or scratch_folder(spark), layout=layout)
+    layout = partitioned("partition_name", list_partition("country", lists), WRITERS)
+    table = Table(spark, target, layout=layout)
     return table.replace(read_input(spark, data_dir, "raw_customers")).scan()
 
 
+@job
 def orders_partition_by_hash(
     spark: SparkSession, data_dir: str, partitions: int = 16, target: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -85,9 +94,11 @@ def orders_partition_by_hash(
     A join of the two stored tables runs one task per bucket, so choose `partitions` for the data's size.
     """
     catalog = Database(spark, target, database)
+    by_bucket = partitioned("bucket", hash_partition("order_id", partitions), WRITERS)
 
     def store(name: str) -> DataFrame:
-        catalog.replace_bucketed(name, read_input(spark, data_dir, name), "order_id", partitions)
+        rows = by_bucket.apply(read_input(spark, data_dir, name)).drop("bucket")
+        catalog.replace_bucketed(name, rows, "order_id", partitions)
         # Spark ends the name of a bucket's file with the bucket's number.
         bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
         return catalog.read(name).select("order_id", bucket.alias("partition_no"))
@@ -102,6 +113,7 @@ def land_load(spark: SparkSession, target: str, rows: DataFrame, load_date: date
     return table.replace_partitions([load_date], rows.withColumn("load_date", F.lit(load_date)))
 
 
+@job
 def orders_partition_by_ingestion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the source orders as three loads partitioned by load date, and then run the second load again."""
     source, target = read_input(spark, data_dir, "src_orders"), target or scratch_folder(spark)
@@ -114,15 +126,18 @@ def orders_partition_by_ingestion(spark: SparkSession, data_dir: str, target: st
     return land_load(spark, target, *second).read()
 
 
-def orders_distribution_styles(spark: SparkSession, data_dir: str, slices: int = 8, target: str | None = None) -> DataFrame:
+@job
+def orders_distribution_styles(
+    spark: SparkSession, data_dir: str, slices: int = 8, target: str | None = None
+) -> DataFrame:
     """Spread orders over slices evenly and by customer, copy the rates to all, and report each slice's load."""
     target = target or scratch_folder(spark)
     all_slices = spark.range(0, slices, numPartitions=1).select(F.col("id").cast("int").alias("slice_no"))
 
     def place(style: str, name: str, key: str) -> tuple[str, DataFrame]:
         table = Table(spark, f"{target}/{style}", layout=distributed(style, slices, key))
-        placed = table.replace(read_input(spark, data_dir, name)).scan()
-        loads = placed.groupBy("slice_no").agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count"))
+        by_slice = table.replace(read_input(spark, data_dir, name)).scan().groupBy("slice_no")
+        loads = by_slice.agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count"))
         return style, all_slices.join(loads, "slice_no", "left").fillna(0)
 
     steps = [
@@ -133,6 +148,7 @@ def orders_distribution_styles(spark: SparkSession, data_dir: str, slices: int =
     return stack(dict(concurrently(spark, steps)), "style")
 
 
+@job
 def orders_inherited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the orders table together with its child, the table of order versions, in the parent's columns."""
     return inherited_scan({name: read_input(spark, data_dir, name) for name in ("bi_orders", "src_orders")})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.partitions import period_partition
+from martwright.jobs import job
 from martwright.operators.layouts import (
     clustered,
     files_for,
@@ -15,12 +16,12 @@ from martwright.operators.layouts import (
     sorted_within_files,
     with_file_position,
 )
-from martwright.operators.reconcile import stack
-from martwright.sources.inputs import input_path, read_input
-from martwright.sources.scratch import scratch_folder
+from martwright.operators.reshape import stack
+from martwright.sources.inputs import input_size, read_input
 from martwright.sources.table import Layout, Table
 
 
+@job
 def clickstream_cluster_by_user(
     spark: SparkSession,
     data_dir: str,
@@ -29,10 +30,11 @@ def clickstream_cluster_by_user(
     target: str | None = None,
 ) -> DataFrame:
     """Rewrite the clickstream into evenly filled files by user and time. A busy user spans neighbouring files."""
-    layout = clustered(columns, files_for(spark, input_path(data_dir, "bi_raw_events"), min_files))
+    layout = clustered(columns, files_for(spark, input_size(spark, data_dir, "bi_raw_events"), min_files))
     return with_file_position(_store(spark, data_dir, "bi_raw_events", layout, target)).drop("row_no")
 
 
+@job
 def orders_compound_sort(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +45,7 @@ def orders_compound_sort(
     return with_file_position(_store(spark, data_dir, "bi_orders", sorted_within_files(columns), target))
 
 
+@job
 def orders_interleaved_sort(
     spark: SparkSession,
     data_dir: str,
@@ -51,10 +54,11 @@ def orders_interleaved_sort(
     target: str | None = None,
 ) -> DataFrame:
     """Store orders in an interleaved order, so that a filter on any one of the columns can skip files."""
-    layout = interleaved(columns, files_for(spark, input_path(data_dir, "bi_orders"), min_files))
+    layout = interleaved(columns, files_for(spark, input_size(spark, data_dir, "bi_orders"), min_files))
     return with_file_position(_store(spark, data_dir, "bi_orders", layout, target)).drop("row_no")
 
 
+@job
 def events_indexed_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -76,5 +80,5 @@ def events_indexed_lookup(
 
 
 def _store(spark: SparkSession, data_dir: str, name: str, layout: Layout, target: str | None) -> DataFrame:
-    table = Table(spark, target or scratch_folder(spark), layout=layout)
+    table = Table(spark, target, layout=layout)
     return table.replace(read_input(spark, data_dir, name)).scan()

@@ -8,7 +8,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.functions.partitions import hash_partition
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Layout
 
@@ -44,13 +43,9 @@ class Database:
             writer.saveAsTable(draft, format="parquet", partitionBy=layout.partition)
 
     def replace_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> None:
-        """Create or replace a table in hash buckets. Tables bucketed alike join on `key` without a shuffle.
-
-        Rebalancing lets several tasks write one bucket, so that no task has to hold a hot key's bucket.
-        """
+        """Create or replace a table in hash buckets. Tables bucketed alike join on `key` without a shuffle."""
         with self._rebuilding(table) as (draft, location):
-            placed = rows.withColumn("_bucket", hash_partition(key, buckets)).hint("rebalance", "_bucket")
-            placed.drop("_bucket").write.bucketBy(buckets, key).saveAsTable(draft, format="parquet", path=location)
+            rows.write.bucketBy(buckets, key).saveAsTable(draft, format="parquet", path=location)
 
     def create_and_load(self, table: str, schema: StructType, rows: DataFrame, layout: Layout | None = None) -> None:
         """Create an empty table with declared types and insert `rows` by column position.
@@ -63,7 +58,8 @@ class Database:
         columns = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
         partitioning = f"PARTITIONED BY (`{layout.partition}`)" if layout.partition else ""
         with self._rebuilding(table) as (draft, location):
-            self.spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {partitioning} LOCATION {_quoted(location)}")
+            storage = f"USING parquet {partitioning} LOCATION {_quoted(location)}"
+            self.spark.sql(f"CREATE TABLE {draft} ({columns}) {storage}")
             # Spark moves a partition column to the end of the table.
             placed.select(*self.spark.table(draft).columns).write.insertInto(draft)
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from martwright.sources.files import Files
 from martwright.sources.schemas import declare
+from martwright.sources.scratch import scratch_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # An optional column by which a layout may spread equal rows over tasks. It is never stored.
@@ -62,21 +63,21 @@ class Layout:
 class Table:
     """A stored table, as it was when opened plus the changes made through this object.
 
-    A table that was never written is empty. Without a `schema` it takes that of the first rows written.
-    Each change may carry a `mark`, such as a run time or batch number, that is stored with it and tells a
-    restarted job how far it had come.
+    A table that was never written is empty. Without a `schema` it takes that of the first rows written,
+    and without a `path` it lies in scratch space. Each change may carry a `mark`, such as a run time or a
+    batch number, that is stored with it and tells a restarted job how far it had come.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | None,
         schema: StructType | None = None,
         layout: Layout | None = None,
         version: int | None = None,
     ):
-        self.spark, self.path, self.layout = spark, path, layout or Layout()
-        self._files = Files(spark, path)
+        self.spark, self.path, self.layout = spark, path or scratch_folder(spark), layout or Layout()
+        self._files = Files(spark, self.path)
         self.version = self._files.count(self._note_path("*")) if version is None else version
         self.schema, self.mark, self._folders = schema, None, []
         if self.version:
@@ -103,7 +104,7 @@ class Table:
         """The rows of all or the given partitions, in the table's own columns."""
         return self.scan(partitions).select(*self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions in which `rows` fall. A table without partitions counts as the one partition None."""
         if self.layout.partition is None:
             return [None]
@@ -114,8 +115,9 @@ class Table:
         """Make `rows` the whole content. Columns are matched by name and converted to the table's types."""
         return self._publish(self._write(rows), mark)
 
-    def append(self, rows: DataFrame, mark: Mark = None) -> "Table":
-        return self.replace_partitions((), rows, mark)
+    def append_once(self, rows: DataFrame, mark: Mark) -> "Table":
+        """Add `rows`, unless the table has reached their mark already."""
+        return self if self.has_reached(mark) else self.replace_partitions((), rows, mark)
 
     def replace_partitions(self, partitions: Collection, rows: DataFrame, mark: Mark = None) -> "Table":
         """Empty the given partitions, then add `rows` to whichever partitions they belong to."""

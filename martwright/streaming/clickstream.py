@@ -6,26 +6,26 @@ watermark may close a day.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from martwright.functions.dates import instant
 from martwright.functions.labels import first_match
 from martwright.functions.payload import flatten_payload, is_json_object
+from martwright.jobs import job
 from martwright.operators.layouts import partitioned
-from martwright.operators.merge import key_match
 from martwright.operators.sessions import END, GAP_MINUTES, START, merge_parts, session_parts
+from martwright.plans import REPORT_DATE
 from martwright.plans.clickstream.funnel import funnel_measures, with_funnel_stage
 from martwright.session import concurrently
 from martwright.sources.inputs import mark_landed, stream_input
 from martwright.sources.schemas import CLICKSTREAM, DATE, TEXT, declare
-from martwright.sources.scratch import cached
+from martwright.sources.scratch import cached, scratch_folder
 from martwright.sources.table import Table
-from martwright.streaming.runner import DELIVERIES, apply_batches, replay
+from martwright.streaming.runner import DELIVERIES, catch_up, replay
 
 # Rows that agree in these columns are deliveries of one event.
 EVENT_IDENTITY = ("event_id", "user_id", "event_ts")
@@ -40,16 +40,16 @@ class ClickstreamLanding:
         self.arrivals = Table(spark, f"{folder}/arrivals", declare(event_date=DATE, row_count=LongType()))
 
     def land(self, checked: DataFrame, number: int) -> None:
-        """Store a batch whose unusable rows have an `outcome`. A table that has the batch already is skipped."""
-        usable = checked.where("outcome IS NULL").drop("outcome")
-        same_days = self.events.read(self.events.partitions_of(usable) if self.events.version else [])
-        additions = {
-            self.events: key_match(same_days, EVENT_IDENTITY, null_safe=True).others(usable.dropDuplicates(list(EVENT_IDENTITY))),
-            self.quarantine: checked.where("outcome IS NOT NULL"),
-            self.arrivals: _count_by_day(usable),
-        }
-        pending = [partial(table.append, rows, number) for table, rows in additions.items() if not table.has_reached(number)]
-        concurrently(self.events.spark, pending)
+        """Store a batch whose unusable rows have an `outcome`. A table that has the batch already skips it."""
+        with cached(checked):
+            usable = checked.where("outcome IS NULL").drop("outcome")
+            additions = {
+                self.events: self._first_deliveries(usable),
+                self.quarantine: checked.where("outcome IS NOT NULL"),
+                self.arrivals: _count_by_day(usable),
+            }
+            steps = [partial(table.append_once, rows, number) for table, rows in additions.items()]
+            concurrently(self.events.spark, steps)
 
     def outcomes(self) -> DataFrame:
         """Rows per day and outcome. The usable rows that arrived but did not land were duplicates."""
@@ -60,27 +60,51 @@ class ClickstreamLanding:
             .unionByName(landed.withColumns({"outcome": F.lit("duplicate"), "row_count": -F.col("row_count")}))
             .unionByName(_count_by_day(self.quarantine.read(), "outcome"))
         )
-        return entries.groupBy("event_date", "outcome").agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
+        totals = entries.groupBy("event_date", "outcome").agg(F.sum("row_count").alias("row_count"))
+        return totals.where("row_count > 0")
+
+    def _first_deliveries(self, usable: DataFrame) -> DataFrame:
+        """One row for each event that has not landed yet. One grouping finds repeats both old and new."""
+        landed = self.events.read(self.events.partitions_of(usable)).select(*EVENT_IDENTITY)
+        return (
+            usable.select(*EVENT_IDENTITY, F.struct("event_type", "event_payload").alias("content"))
+            .unionByName(landed, allowMissingColumns=True)
+            .groupBy(*EVENT_IDENTITY)
+            .agg(F.first("content").alias("content"), F.every(F.col("content").isNotNull()).alias("is_new"))
+            .where("is_new")
+            .select(*EVENT_IDENTITY, "content.*")
+        )
+
+
+def landed_path(target: str, day: date) -> str:
+    """The path that a job waits on if it needs the clickstream to be complete through `day`."""
+    return f"{target}/landed/{day}"
 
 
-def update_clickstream_landing(spark: SparkSession, landing: str, target: str) -> DataFrame:
-    """Land newly arrived events by day, once each, and then mark `target` as complete for jobs that wait on it."""
+@job
+def update_clickstream_landing(
+    spark: SparkSession, landing: str, target: str, completes: date | None = None
+) -> DataFrame:
+    """Land newly arrived events by day, once each. If that `completes` a day, mark the day as landed."""
     faults = [
         ("no_event_id", F.col("event_id").isNull()),
         ("no_event_ts", F.col("event_ts").isNull()),
         ("bad_payload", ~is_json_object(F.col("event_payload"))),
     ]
     tables = ClickstreamLanding(spark, target)
-    apply_batches(stream_input(spark, landing, "bi_raw_events").withColumn("outcome", first_match(faults)), tables.land, target)
-    mark_landed(spark, target)
+    checked = stream_input(spark, landing, "bi_raw_events").withColumn("outcome", first_match(faults))
+    catch_up(checked, tables.land, target)
+    if completes:
+        mark_landed(spark, landed_path(target, completes))
     return tables.outcomes()
 
 
+@job
 def update_session_funnel(spark: SparkSession, landing: str, target: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Extend the stored sessions with newly arrived events. A late event may join two sessions into one."""
     measures = funnel_measures()
     to_parts = partial(session_parts, user="user_id", time="event_ts", measures=measures, gap_minutes=gap_minutes)
-    events = flatten_payload(stream_input(spark, landing, "bi_raw_events")).drop("event_id", "payload_valid", "page_url")
+    events = flatten_payload(stream_input(spark, landing, "bi_raw_events").drop("event_id"))
     layout = partitioned("session_date", F.to_date(START))
     sessions = Table(spark, f"{target}/sessions", declare(*to_parts(events).schema), layout)
 
@@ -88,22 +112,31 @@ def update_session_funnel(spark: SparkSession, landing: str, target: str, gap_mi
         if sessions.has_reached(number):
             return
         with cached(to_parts(batch)) as parts:
-            days = [date.fromisoformat(day) for day in sessions.partitions_of(parts)] if sessions.version else []
+            days = sessions.partitions_of(parts) if sessions.version else []
             touched = sessions.partitions_of(sessions.read().where(_within_gap_of(days, gap_minutes))) if days else []
             merged = merge_parts(sessions.read(touched).unionByName(parts), "user_id", measures, gap_minutes)
             sessions.replace_partitions(touched, merged, number)
 
-    apply_batches(events, extend, target)
+    catch_up(events, extend, target)
     return with_funnel_stage(sessions.read())
 
 
+@job
 def stream_clickstream_landing(
-    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = REPORT_DATE,
+    target: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Replay the raw clickstream into a table by day, dropping redeliveries and quarantining unusable rows."""
-    return replay(spark, data_dir, "bi_raw_events", update_clickstream_landing, target, deliveries)
+    target = target or scratch_folder(spark)
+    outcomes = replay(spark, data_dir, "bi_raw_events", update_clickstream_landing, target, deliveries)
+    mark_landed(spark, landed_path(target, run_date))
+    return outcomes
 
 
+@job
 def stream_session_funnel(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -115,9 +148,9 @@ def _count_by_day(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(F.to_date("event_ts").alias("event_date"), *keys).agg(F.count("*").alias("row_count"))
 
 
-def _within_gap_of(days: Sequence[date], gap_minutes: int) -> Column:
+def _within_gap_of(days: Sequence[str], gap_minutes: int) -> Column:
     """Whether an event on one of `days` could extend a session. The first test lets the scan skip old files."""
-    reach = timedelta(minutes=gap_minutes + 1)
-    days_in_reach = F.sequence(F.to_date(F.col(START) - F.lit(reach)), F.to_date(F.col(END) + F.lit(reach)))
-    ends_late_enough = F.col(END) + F.lit(reach) >= instant(datetime.combine(min(days), time.min))
-    return ends_late_enough & F.arrays_overlap(days_in_reach, F.lit(list(days)))
+    reach, dates = F.lit(timedelta(minutes=gap_minutes + 1)), F.split(F.lit(",".join(days)), ",").cast("array<date>")
+    ends_late_enough = F.col(END) >= F.array_min(dates).cast("timestamp_ntz") - reach
+    days_in_reach = F.sequence(F.to_date(F.col(START) - reach), F.to_date(F.col(END) + reach))
+    return ends_late_enough & F.arrays_overlap(days_in_reach, dates)

@@ -5,31 +5,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.jobs import job
 from martwright.operators.layouts import partitioned
 from martwright.plans import REPORT_TS
 from martwright.plans.activity.variants import ACTIVITY, DAYS
 from martwright.plans.customers.history import ACCOUNT_LOG, history_table
 from martwright.sources.inputs import read_input, stream_input
 from martwright.sources.schemas import CUSTOMER_CHANGES
+from martwright.sources.scratch import cached
 from martwright.sources.table import Table
-from martwright.streaming.runner import DELIVERIES, apply_batches, replay
+from martwright.streaming.runner import DELIVERIES, catch_up, replay
 
 
+@job
 def update_customer_activity(
     spark: SparkSession, landing: str, target: str, data_dir: str, run_ts: datetime = REPORT_TS
 ) -> DataFrame:
     """Append newly landed events of the last 90 days to the activity table, named from the customers in `data_dir`."""
     activity = Table(spark, f"{target}/activity", ACTIVITY, partitioned("event_date"))
-
-    def append_once(rows: DataFrame, number: int) -> None:
-        if not activity.has_reached(number):
-            activity.append(rows, number)
-
     customers = read_input(spark, data_dir, "raw_customers")
-    apply_batches(DAYS.rows(customers, stream_input(spark, landing, "raw_events"), run_ts), append_once, target)
+    catch_up(DAYS.rows(customers, stream_input(spark, landing, "raw_events"), run_ts), activity.append_once, target)
     return activity.read()
 
 
+@job
 def update_customer_history(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Merge newly landed account changes into the history, where a late one may split, join or remove versions.
 
@@ -38,14 +37,15 @@ def update_customer_history(spark: SparkSession, landing: str, target: str) -> D
     log, history = Table(spark, f"{target}/changes", CUSTOMER_CHANGES), history_table(spark, f"{target}/history")
 
     def merge(changes: DataFrame, number: int) -> None:
-        if not log.has_reached(number):
-            log.append(changes, number)
-        ACCOUNT_LOG.merge_late(history, changes, log.read())
+        with cached(changes):
+            log.append_once(changes, number)
+            ACCOUNT_LOG.merge_late(history, changes, log.read())
 
-    apply_batches(stream_input(spark, landing, "customer_changes"), merge, target)
+    catch_up(stream_input(spark, landing, "customer_changes"), merge, target)
     return history.read()
 
 
+@job
 def stream_customer_activity(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +58,7 @@ def stream_customer_activity(
     return replay(spark, data_dir, "raw_events", update, target, deliveries)
 
 
+@job
 def stream_customer_history(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

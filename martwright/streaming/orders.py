@@ -1,5 +1,6 @@
 """Tables kept current from a stream of orders."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import loyalty_tier
 from martwright.functions.partitions import period_partition
+from martwright.jobs import job
 from martwright.operators.merge import upsert
 from martwright.plans.orders.changes import CurrentOrders
 from martwright.plans.orders.mart import SNAPSHOT, SNAPSHOT_KEYS, summarize_days
@@ -14,18 +16,25 @@ from martwright.plans.revenue.currency import in_dollars
 from martwright.plans.revenue.lifetime import customer_totals
 from martwright.sources.inputs import read_input, stream_input
 from martwright.sources.schemas import declare
+from martwright.sources.scratch import cached
 from martwright.sources.table import Layout, Table
-from martwright.streaming.runner import DELIVERIES, apply_batches, replay
+from martwright.streaming.runner import DELIVERIES, catch_up, replay
 
 
+@job
 def update_current_orders(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Upsert newly landed order versions. A version that comes late never replaces a newer one."""
     current = CurrentOrders(spark, target)
-    versions = stream_input(spark, landing, "src_orders")
-    apply_batches(versions, lambda batch, number: current.merge(batch, str(number)), target)
+
+    def merge(versions: DataFrame, number: int) -> None:
+        with cached(versions):
+            current.merge(versions, str(number))
+
+    catch_up(stream_input(spark, landing, "src_orders"), merge, target)
     return current.orders.read()
 
 
+@job
 def update_daily_snapshot(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Add newly landed orders to the snapshot, restating every day and country that receives one.
 
@@ -33,11 +42,10 @@ def update_daily_snapshot(spark: SparkSession, landing: str, target: str) -> Dat
     """
     layout = Layout("snapshot_year", period_partition("snapshot_date", "year"))
     snapshot = Table(spark, f"{target}/daily_snapshot", SNAPSHOT, layout)
-    days = summarize_days(stream_input(spark, landing, "bi_orders"))
-    apply_batches(days, lambda updated, number: upsert(snapshot, updated, SNAPSHOT_KEYS, null_safe=True), target)
-    return snapshot.read()
+    return _mirror(summarize_days(stream_input(spark, landing, "bi_orders")), SNAPSHOT_KEYS, snapshot, target)
 
 
+@job
 def update_loyalty_tiers(spark: SparkSession, landing: str, target: str, data_dir: str) -> DataFrame:
     """Add newly landed orders to their customers' dollar revenue and tier, at the rates in `data_dir`.
 
@@ -47,10 +55,10 @@ def update_loyalty_tiers(spark: SparkSession, landing: str, target: str, data_di
     standings = customer_totals(orders).withColumn("loyalty_segment", loyalty_tier(F.col("lifetime_revenue_usd")))
     layout = Layout("last_order_year", period_partition("last_order_ts", "year"))
     tiers = Table(spark, f"{target}/loyalty_tiers", declare(*standings.schema), layout)
-    apply_batches(standings, lambda updated, number: upsert(tiers, updated, ["customer_id"]), target)
-    return tiers.read()
+    return _mirror(standings, ["customer_id"], tiers, target)
 
 
+@job
 def stream_orders_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -58,6 +66,7 @@ def stream_orders_upsert(
     return replay(spark, data_dir, "src_orders", update_current_orders, target, deliveries)
 
 
+@job
 def stream_daily_snapshot(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -65,8 +74,20 @@ def stream_daily_snapshot(
     return replay(spark, data_dir, "bi_orders", update_daily_snapshot, target, deliveries)
 
 
+@job
 def stream_loyalty_tiers(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay the orders as a stream into a table of each customer's lifetime revenue and loyalty tier."""
     return replay(spark, data_dir, "bi_orders", partial(update_loyalty_tiers, data_dir=data_dir), target, deliveries)
+
+
+def _mirror(aggregate: DataFrame, keys: Sequence[str], table: Table, target: str) -> DataFrame:
+    """Upsert the groups that each batch updates. They carry whole totals, so a repeated batch adds nothing."""
+
+    def store(updated: DataFrame, number: int) -> None:
+        with cached(updated):
+            upsert(table, updated, keys, null_safe=True)
+
+    catch_up(aggregate, store, target)
+    return table.read()

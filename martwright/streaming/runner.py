@@ -4,32 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.sources.files import Files
 from martwright.sources.inputs import LANDED_MARKER, read_input
-from martwright.sources.scratch import cached, scratch_folder
+from martwright.sources.scratch import scratch_folder
 
 DELIVERIES = 2
 FOLDERS_PER_DELIVERY = 2
 
 
-def catch_up(writer: DataStreamWriter, target: str) -> None:
-    """Process all that has arrived since the checkpoint kept in `target`, then stop."""
-    writer.option("checkpointLocation", f"{target}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+def catch_up(stream: DataFrame, apply: Callable[[DataFrame, int], None], target: str) -> None:
+    """Hand each batch of new or updated rows, with its number, to `apply`, and stop when nothing is left.
 
-
-def apply_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], target: str) -> None:
-    """Catch up by handing each batch of new or updated rows, with its number, to `apply`.
-
-    After a crash Spark hands over the last batch again, so `apply` has to be safe to repeat.
+    The checkpoint is kept in `target`. After a crash Spark hands over the last batch again, so `apply`
+    has to be safe to repeat.
     """
-
-    def apply_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            apply(batch, number)
-
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply_cached), target)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{target}/checkpoint").awaitTermination()
 
 
 def replay(
