@@ -34,7 +34,7 @@ def customer_points(orders: DataFrame, run_date: date) -> DataFrame:
 
 def fit_clusters(points: DataFrame, clusters: int) -> PipelineModel:
     """Fit the scaling and the k-means centres. The model numbers clusters from 1 by falling mean spend."""
-    if points.isEmpty():
+    if not any(points.agg(*(F.min(name) < F.max(name) for name in COORDINATES)).first()):
         return constant_model("cluster_id", "1")
     stages = [
         VectorAssembler(inputCols=list(COORDINATES), outputCol="point"),

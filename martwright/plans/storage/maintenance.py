@@ -28,7 +28,7 @@ def clickstream_even_files(
     max_rows = max_rows or max(MIN_FILE_LIMIT, math.ceil(events.count() / DEFAULT_FILES_PER_TABLE))
     layout = even_files("event_date", F.to_date("event_ts"), max_rows)
     stored = Table(spark, target, layout=layout).replace(events).scan()
-    files = stored.groupBy("event_date", F.col("_metadata.file_path")).agg(F.count("*").alias("file_rows"))
+    files = stored.groupBy("event_date", F.input_file_name()).agg(F.count("*").alias("file_rows"))
     return files.groupBy("event_date").agg(
         F.sum("file_rows").alias("row_count"),
         F.count("*").alias("file_count"),

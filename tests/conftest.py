@@ -1,12 +1,14 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from martwright.operators.windows import MIN_SLICE_ROWS_SETTING
 from martwright.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from martwright.sources.table import Table
+from tests.awkward import awkward_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +17,10 @@ def spark(tmp_path_factory):
         "martwright tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -37,6 +41,16 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")
@@ -63,3 +77,22 @@ def setting(spark):
 def tiny_slices(setting):
     """Make a key of a few dozen rows count as hot."""
     setting(MIN_SLICE_ROWS_SETTING, "5")
+
+
+@pytest.fixture
+def stop_changes(monkeypatch):
+    """Expect a block to stop when it has written new files for the table at a path but not yet published them."""
+    publish = Table._publish
+
+    @contextmanager
+    def stopping(path):
+        def publish_others(table, *change):
+            if table.path == path:
+                raise InterruptedError(path)
+            return publish(table, *change)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "_publish", publish_others)
+            yield
+
+    return stopping

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from martwright.jobs import sql_statement
 from martwright.sources.schemas import INPUTS, without_widths
@@ -16,6 +17,13 @@ from martwright.sources.schemas import INPUTS, without_widths
 at = datetime.fromisoformat
 
 
+def frame(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow spares the tests Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def write_rows(path, name, rows):
     """Write rows, given as dicts, in the schema of the named input. Columns that a row leaves out are null."""
     schema = to_arrow_schema(without_widths(INPUTS[name]))
@@ -69,6 +77,13 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scan_metric(rows, name):
+    """Run a DataFrame without shuffles, and add up a metric over its scans."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply(name).value() for index in range(scans.size()))
+
+
 def data_files(rows):
     """The local files that a DataFrame reads, in the order of their names."""
     return sorted(Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())

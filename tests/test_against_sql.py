@@ -1,31 +1,31 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.jobs import all_jobs, sql_statement
-from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_inputs
-
-pytestmark = pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_statement(job)])
+from martwright.operators.windows import MIN_SLICE_ROWS_SETTING
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
-def test_on_sample_tables(spark, data_dir, job):
-    assert_matches_sql(job, job(spark, data_dir), data_dir)
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir):
+    """The outcomes of the selected tests. Small jobs mostly wait on planning, so they run side by side."""
+    cutting = spark.newSession()
+    cutting.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+    setups = {"sample": (spark, data_dir), "awkward": (cutting, awkward_dir), "empty": (spark, empty_dir)}
 
+    def compare(job, tables):
+        session, folder = setups[tables]
+        assert_matches_sql(job, job(session, folder), folder)
 
-def test_on_awkward_tables_with_hot_keys_cut(spark, awkward_dir, tiny_slices, job):
-    assert_matches_sql(job, job(spark, awkward_dir), awkward_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job, job(spark, empty_dir), empty_dir)
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_statement(job)])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_equals_its_sql(comparisons, request, tables, job):
+    comparisons[request.node.name].result()
