@@ -31,9 +31,13 @@ _USUAL_SHAPE = """
 """
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-# A member whose value is a plain string. Read with its quotes the other way round, such text is invalid
-# JSON both with and without the string's content.
-_PLAIN_MEMBER = r'": ?"[\w/][^"\\\x00-\x1f]*+"'
+# Members whose value is a plain string or number. Where such text has its quotes the other way round,
+# it is invalid JSON whatever the value is.
+_STRING_MEMBER = r'": ?"[\w/][^"\\\x00-\x1f]*+"'
+_NUMBER_MEMBER = r'":(?<=\w":) ?-?[1-9]\d*+(\.\d++)?(?=[,}])'
+
+# The exponent is bounded because rounding 1e-99999999 to cents would stall a task.
+_NUMERIC = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\s*\z"
 
 
 def parse_json(text: Column) -> Column:
@@ -50,8 +54,8 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_outline(text: Column) -> Column:
-    """The text with its plain string values emptied. Keys, value types and validity stay as they were."""
-    return F.regexp_replace(text, _PLAIN_MEMBER, '":""')
+    """The text with its plain strings and numbers blanked. Keys, value types and validity stay as they were."""
+    return F.regexp_replace(F.regexp_replace(text, _STRING_MEMBER, '":""'), _NUMBER_MEMBER, '":0')
 
 
 def flatten_payload(events: DataFrame) -> DataFrame:
@@ -74,12 +78,12 @@ def flatten_payload(events: DataFrame) -> DataFrame:
         .withColumn("_fits", F.expr("_usual.misfit IS NULL AND get(_usual.pair, 1).seal <=> xxhash64(event_payload)"))
         .withColumn("_general", parse_json(F.when(~fits, text)))
         .withColumn("_value", at(VALUE_PATH, "variant"))
+        .withColumn("_amount", exact.otherwise(value).cast("string"))
         .select(
             *events.drop("event_payload").columns,
             (fits | general.isNotNull()).alias("payload_valid"),
             *(at(path, "string").alias(name) for name, path in TEXT_PATHS.items()),
-            # Going through text keeps true and false from counting as 1 and 0.
-            exact.otherwise(value).cast("string").try_cast(VALUE_TYPE).alias("commerce_value"),
+            F.when(F.col("_amount").rlike(_NUMERIC), F.col("_amount").try_cast(VALUE_TYPE)).alias("commerce_value"),
         )
     )
 

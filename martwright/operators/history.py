@@ -61,6 +61,8 @@ class ChangeLog:
     sequence: a number that orders changes of one time; only the last of them counts.
     values: the whole state after the change.
     is_delete: SQL condition for the changes that remove the key.
+
+    Repeated changes, and changes that alter nothing, leave no trace in the history.
     """
 
     key: str
@@ -69,41 +71,45 @@ class ChangeLog:
     values: Sequence[str]
     is_delete: str
 
-    def versions(self, changes: DataFrame) -> DataFrame:
-        """The history that a whole log describes. Repeats and changes that alter nothing leave no trace."""
-        return self._periods(self._states(changes))
-
     def merge_next(self, history: Table, batch: DataFrame) -> None:
-        """Merge changes that follow those merged so far. Merging the latest batch again changes nothing."""
+        """Merge changes that follow those merged so far. Merging the latest batch again changes nothing.
+
+        Only the versions that had not ended before their key's first change in the batch are rebuilt.
+        """
 
         def rebuilt(reopened: DataFrame) -> DataFrame:
-            # A stored version stands for two changes, and both give way to the batch at the same time.
-            opening = F.struct(F.col("valid_from").alias("_at"), F.lit(-1).alias("_rank"), self._state())
-            closing = F.struct(F.col("valid_to").alias("_at"), F.lit(-2).alias("_rank"), F.lit(None).alias("_state"))
-            edges = F.when(is_open(), F.array(opening)).otherwise(F.array(opening, closing))
-            stored = reopened.select(self.key, F.inline(edges))
-            return self._periods(materialize(self._states(batch).unionByName(stored, allowMissingColumns=True)))
+            states = self._states(batch).unionByName(self._edges(reopened), allowMissingColumns=True)
+            return self._periods(materialize(states))
 
-        replace_matching(history, self._reach(batch), rebuilt)
+        if history.version:
+            replace_matching(history, self._since_first_change(batch, "valid_to"), rebuilt)
+        else:
+            history.replace(self._periods(self._states(batch)))
 
     def merge_late(self, history: Table, batch: DataFrame, log: DataFrame) -> None:
-        """Merge changes of any time. `log` holds all changes so far, the batch included.
+        """Merge changes of any time, by replaying each key's `log` from its first change in the batch.
 
-        The history alone would not do: a change that altered nothing starts to matter when a late one
-        lands before it.
+        The log holds all changes so far, the batch included. The history alone would not do: a change that
+        altered nothing starts to matter when a late one lands before it.
         """
-        if not history.version:
-            history.replace(self.versions(log))
-            return
-        reach = self._reach(batch)
-        affected = log.join(reach.probe, F.col(self.key) == F.col("_batch_key"), "left_semi")
-        rebuilt = reach.matching(self._periods(materialize(self._states(affected))))
-        replace_matching(history, reach, lambda replaced: rebuilt)
-
-    def _reach(self, batch: DataFrame) -> Match:
-        """The versions that a batch can alter: those that had not ended before their key's first change in it."""
+        if history.version:
+            batch = materialize(self._since_first_change(batch, self.time).matching(log))
+        self.merge_next(history, batch)
+
+    def _since_first_change(self, batch: DataFrame, time: str) -> Match:
+        """Match the rows whose `time` is not before their key's first change in the batch."""
         firsts = batch.groupBy(F.col(self.key).alias("_batch_key")).agg(F.min(self.time).alias("_since"))
-        return Match(firsts, [F.col(self.key) == F.col("_batch_key"), F.col("valid_to") >= F.col("_since")])
+        # The bound for the whole batch adds nothing to the result, but lets a scan skip older files.
+        earliest = batch.agg(F.min(self.time)).first()[0] or END_OF_TIME
+        bounds = [F.col(time) >= F.col("_since"), F.col(time) >= instant(earliest)]
+        return Match(firsts, [F.col(self.key) == F.col("_batch_key"), *bounds])
+
+    def _edges(self, versions: DataFrame) -> DataFrame:
+        """The changes that stored versions stand for. They rank below logged changes of the same time."""
+        opening = F.struct(F.col("valid_from").alias("_at"), F.lit(-1).alias("_rank"), self._state())
+        closing = F.struct(F.col("valid_to").alias("_at"), F.lit(-2).alias("_rank"), F.lit(None).alias("_state"))
+        edges = F.when(is_open(), F.array(opening)).otherwise(F.array(opening, closing))
+        return versions.select(self.key, F.inline(edges))
 
     def _state(self) -> Column:
         return F.struct(*self.values).alias("_state")

@@ -6,6 +6,7 @@ No layout changes, adds or drops a row, and none sends all rows of one value to
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,10 +139,10 @@ def distributed(style: str, slices: int, key: str | None = None) -> Layout:
 
 
 def compact(table: Table, order: Sequence[str], max_files: int | None = None) -> Table:
-    """Rewrite an unpartitioned table as files of the target size, sorted within and across files."""
+    """Rewrite a table as files of a useful size, sorted within and across the files of each partition."""
     files = files_for(table.spark, table.size())
-    layout = clustered(order, min(files, max_files or files), nulls_last=True)
-    return Table(table.spark, table.path, table.schema, layout, table.version).replace(table.read())
+    layout = clustered(order, min(files, max_files or files), table.layout.partition, nulls_last=True)
+    return Table(table.spark, table.path, table.schema, layout, table.version).replace(table.scan())
 
 
 def with_file_position(stored: DataFrame) -> DataFrame:
@@ -149,12 +150,12 @@ def with_file_position(stored: DataFrame) -> DataFrame:
     names = sorted({path.rpartition("/")[2] for path in stored.inputFiles()}, key=lambda name: (len(name), name))
     if not names:
         return stored.withColumns({"file_no": F.lit(None).cast("int"), "row_no": F.lit(None).cast("bigint")})
-    listing = stored.sparkSession.tvf.posexplode(F.split(F.lit("/".join(names)), "/")).toDF("_index", "_name")
+    listing = stored.sparkSession.createDataFrame(
+        pa.table({"_name": names, "file_no": pa.array(range(1, len(names) + 1), pa.int32())})
+    )
     origin = stored.metadataColumn("_metadata")
     placed = stored.withColumns({"_name": origin["file_name"], "row_no": origin["row_index"] + 1})
-    # The listing has one short row per file, less than Spark already holds to plan the scan.
-    numbered = placed.join(F.broadcast(listing), "_name").withColumn("file_no", F.col("_index") + 1)
-    return numbered.select(*stored.columns, "file_no", "row_no")
+    return placed.join(listing, "_name").select(*stored.columns, "file_no", "row_no")
 
 
 def _check_cluster_columns(columns: Sequence[str]) -> None:

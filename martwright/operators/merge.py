@@ -10,21 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import as_lookup
 from martwright.sources.table import Mark, Table
 
 
 @dataclass(frozen=True)
 class Match:
-    """Tells the rows for which some row of `probe` meets all `conditions` from the others."""
+    """Tells the rows for which some row of `probe`, which has one per key, meets all `conditions` from the others."""
 
     probe: DataFrame
     conditions: list[Column]
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.probe, self.conditions, "left_semi")
+        return rows.join(as_lookup(self.probe), self.conditions, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.probe, self.conditions, "left_anti")
+        return rows.join(as_lookup(self.probe), self.conditions, "left_anti")
 
     def partitions(self, table: Table) -> list[str | None]:
         """The table's partitions that hold a matching row. Only the compared columns are read."""

@@ -78,30 +78,32 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 def json_paths(rows: DataFrame, text: str, time: str) -> DataFrame:
     """Count the rows that have a value of each type at each path of a JSON column, and say when they were seen.
 
-    Objects are walked to any depth; arrays are not entered. Rows that differ only in their string values
+    Objects are walked to any depth; arrays are not entered. Rows that differ only in their plain values
     are counted together and parsed once. A pass opens a few levels and groups what it finds, and only the
     objects that are nested deeper still go on to another pass.
     """
-    seen = [
-        F.sum("event_count").alias("event_count"),
-        F.min("first_seen_ts").alias("first_seen_ts"),
-        F.max("last_seen_ts").alias("last_seen_ts"),
-    ]
     outlines = rows.groupBy(json_outline(F.col(text)).alias("_outline")).agg(
-        F.count("*").alias("event_count"), F.min(time).alias("first_seen_ts"), F.max(time).alias("last_seen_ts")
+        F.struct(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")).alias("_seen")
     )
-    nodes = outlines.withColumns({"json_path": F.lit("$"), "_node": parse_json(F.col("_outline"))}).drop("_outline")
-    leaves = []
-    while True:
+    outline = F.col("_outline")
+    nodes = outlines.select(
+        F.md5(outline).alias("_outline_id"), "_seen", F.lit("$").alias("json_path"), parse_json(outline).alias("_node")
+    )
+    passes = []
+    while not passes or not nodes.isEmpty():
         for _ in range(JSON_LEVELS_PER_PASS):
             nodes = _open_objects(nodes)
-        as_text = nodes.withColumn("_text", F.to_json("_node")).withColumn("value_type", _json_type(F.col("_text")))
-        unopened = F.when(F.col("value_type") == "object", F.col("_text")).alias("_unopened")
-        found = materialize(as_text.groupBy("json_path", "value_type", unopened).agg(*seen))
-        leaves.append(found.where("_unopened IS NULL"))
-        nodes = found.where("_unopened IS NOT NULL").withColumn("_node", F.parse_json("_unopened"))
-        if nodes.isEmpty():
-            return reduce(DataFrame.unionByName, leaves).groupBy("json_path", "value_type").agg(*seen)
+        typed = nodes.withColumn("value_type", _json_type(F.to_json("_node")))
+        passes.append(materialize(typed.withColumn("_node", F.when(F.col("value_type") == "object", F.col("_node")))))
+        nodes = passes[-1].where("value_type = 'object'")
+
+    # A key that contains a dot can give one payload the same path twice.
+    leaves = reduce(DataFrame.unionByName, passes).where("value_type <> 'object'").drop("_node").distinct()
+    return leaves.groupBy("json_path", "value_type").agg(
+        F.sum("_seen.rows").alias("event_count"),
+        F.min("_seen.first").alias("first_seen_ts"),
+        F.max("_seen.last").alias("last_seen_ts"),
+    )
 
 
 def _open_objects(nodes: DataFrame) -> DataFrame:

@@ -20,11 +20,12 @@ COMPARED = {"days": DAYS, "instant": INSTANT, "months": MONTHS}
 def activity_variant_comparison(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
     """Count, for each pair of variants, the rows that both hold and the rows that only one does.
 
-    Customers and events are joined once, over the longest period; each row is then shaped by every
-    variant that keeps it.
+    Customers and events are joined once, over the longest period, with repeated customer rows as a weight.
+    Each row is then shaped by every variant that keeps it.
     """
     earliest = min(variant.first_day(run_ts) for variant in COMPARED.values())
     customers, events = read_input(spark, data_dir, "raw_customers"), read_input(spark, data_dir, "raw_events")
+    accounts = customers.groupBy("customer_id", "name").agg(F.count("*").alias("weight"))
 
     def shaped(variant: Variant) -> Column:
         # Revenue has the same value in every variant, so it is compared in its own, narrow type.
@@ -32,11 +33,11 @@ def activity_variant_comparison(spark: SparkSession, data_dir: str, run_ts: date
         return F.when(F.col("event_date") >= variant.first_day(run_ts), row)
 
     copies = (
-        activity_since(customers, events, earliest, run_ts)
-        .select(F.posexplode(F.array(*map(shaped, COMPARED.values()))).alias("variant", "row"))
+        activity_since(accounts, events, earliest, run_ts)
+        .select("weight", F.posexplode(F.array(*map(shaped, COMPARED.values()))).alias("variant", "row"))
         .dropna(subset="row")
         .groupBy("row.customer_id", "row.name", "row.event_type", "row.event_date", "row.revenue", "row.source")
-        .agg(*(F.count_if(F.col("variant") == number).alias(name) for number, name in enumerate(COMPARED)))
+        .agg(*(total(F.expr(f"if(variant = {index}, weight, 0)")).alias(name) for index, name in enumerate(COMPARED)))
     )
 
     def overlap(left: str, right: str) -> dict[str, Column | str]:

@@ -39,7 +39,7 @@ def activity_since(customers: DataFrame, events: DataFrame, first_day: date, run
     """Each activity event from `first_day` on, once for every customer row with its id. Works on streams too."""
     return (
         events.where(is_activity_since(first_day))
-        .join(customers.select("customer_id", "name"), "customer_id")
+        .join(customers, "customer_id")
         .withColumns({"processed_date": instant(run_ts), "source": F.coalesce("source", F.lit(DEFAULT_SOURCE))})
     )
 

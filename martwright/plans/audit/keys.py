@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import first_match
 from martwright.jobs import job
+from martwright.operators.joins import as_lookup
 from martwright.operators.profile import frequent_values
 from martwright.operators.reconcile import join_effects
 from martwright.operators.reshape import stack
@@ -71,7 +72,7 @@ def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_input(spark, data_dir, "raw_orders")
         .select("order_id", "total_amount")
-        .join(lines, "order_id", "left")
+        .join(as_lookup(lines), "order_id", "left")
         .fillna(0, "line_count")
         .withColumn("difference", F.col("total_amount") - F.col("lines_total"))
         .withColumn("finding", first_match(findings))

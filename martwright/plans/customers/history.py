@@ -39,7 +39,7 @@ def customer_history(
     """Build the versioned customer table from the changes before `split_at`, then merge the rest into it."""
     changes, is_earlier = read_input(spark, data_dir, "customer_changes"), F.col("changed_at") < instant(split_at)
     history = history_table(spark, target)
-    history.replace(ACCOUNT_LOG.versions(changes.where(is_earlier)))
+    ACCOUNT_LOG.merge_next(history, changes.where(is_earlier))
     ACCOUNT_LOG.merge_next(history, changes.where(~is_earlier))
     return history.read()
 
@@ -53,7 +53,7 @@ def customers_as_of(
 ) -> DataFrame:
     """Store the versioned customer table and read it as it was at each of the given moments."""
     history = history_table(spark, target)
-    history.replace(ACCOUNT_LOG.versions(read_input(spark, data_dir, "customer_changes")))
+    ACCOUNT_LOG.merge_next(history, read_input(spark, data_dir, "customer_changes"))
     return as_of(history.read(), moments)
 
 

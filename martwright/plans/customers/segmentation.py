@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import BASE_SEGMENT, SPEND_SEGMENTS, spend_segment
 from martwright.jobs import job
+from martwright.operators.joins import as_lookup
 from martwright.operators.layouts import clustered
 from martwright.operators.ranking import tile_of, with_rank_by_count
 from martwright.operators.windows import SlicedWindow, lag, nulls_last, row_number, running_sum
@@ -38,7 +39,7 @@ def purchase_figures(customers: DataFrame, orders: DataFrame, items: DataFrame)
         F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.count("quantity").alias("counted_lines")
     )
     per_customer = (
-        orders.join(lines, "order_id", "left")
+        orders.join(as_lookup(lines), "order_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
@@ -53,7 +54,7 @@ def purchase_figures(customers: DataFrame, orders: DataFrame, items: DataFrame)
     weighted = {
         name: (F.col(name) * F.col("copies")).cast("decimal(20,2)") for name in ("spent_per_order", "spent_per_line")
     }
-    return accounts.join(per_customer, "customer_id").withColumns(weighted).drop("copies")
+    return accounts.join(as_lookup(per_customer), "customer_id").withColumns(weighted).drop("copies")
 
 
 def segment_customers(figures: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """How orders move through their statuses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.jobs import job
@@ -12,8 +12,8 @@ from martwright.sources.scratch import materialize
 MOVE = ["from_status", "to_status"]
 
 
-def status_moves(versions: DataFrame) -> DataFrame:
-    """Each change of an order's status, with the whole seconds that the order had spent in the old one.
+def status_changes(versions: DataFrame) -> DataFrame:
+    """Each time an order took on a status, with the status it left, if any, and the whole seconds spent in that.
 
     Of an order's versions at one instant only the greatest status counts.
     """
@@ -21,17 +21,16 @@ def status_moves(versions: DataFrame) -> DataFrame:
     life = SlicedWindow(known, ["order_id"], ["updated_at", "to_status"])
     lasting = life.add(life.rows, next_at=lead("updated_at")).where("next_at IS DISTINCT FROM updated_at")
     stays = life.add(lasting, from_status=lag("to_status")).where("from_status IS DISTINCT FROM to_status")
-    return (
-        life.add(stays, since=lag("updated_at"))
-        .dropna(subset="from_status")
-        .select("order_id", *MOVE, F.timestamp_diff("SECOND", "since", "updated_at").alias("seconds"))
+    return life.add(stays, since=lag("updated_at")).select(
+        "order_id", "updated_at", *MOVE, F.timestamp_diff("SECOND", "since", "updated_at").alias("seconds")
     )
 
 
 @job
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often orders move from one status to another, and how long each move takes."""
-    moves = materialize(status_moves(read_input(spark, data_dir, "src_orders")))
+    changes = status_changes(read_input(spark, data_dir, "src_orders"))
+    moves = materialize(changes.dropna(subset="from_status").drop("updated_at"))
     return (
         moves.groupBy(*MOVE)
         .agg(
@@ -43,3 +42,24 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(lower_medians(moves, MOVE, "seconds", "median_seconds"), MOVE)
         .select(*MOVE, "move_count", "order_count", "mean_seconds", "median_seconds", "max_seconds")
     )
+
+
+@job
+def order_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders that enter and leave each status per day, and those that are in it when the day ends.
+
+    The backlog is a running total of the daily movements, so no order is repeated for the days it waits.
+    """
+    timeline = Window.partitionBy("order_status").orderBy("status_date")
+    return (
+        status_changes(read_input(spark, data_dir, "src_orders"))
+        .withColumn("status_date", F.to_date("updated_at"))
+        .unpivot("status_date", MOVE, "side", "order_status")
+        .dropna(subset="order_status")
+        .groupBy("status_date", "order_status")
+        .agg(
+            F.count_if(F.col("side") == "to_status").alias("entries"),
+            F.count_if(F.col("side") == "from_status").alias("exits"),
+        )
+        .withColumn("backlog", F.sum(F.col("entries") - F.col("exits")).over(timeline))
+    )

@@ -1,17 +1,18 @@
-"""Quality metrics of the orders source, kept run by run."""
+"""The quality of the orders source: which rules its rows fail, and how late they come."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from martwright.functions.dates import instant
 from martwright.jobs import job
 from martwright.operators.merge import upsert
 from martwright.operators.profile import rule_failures
-from martwright.plans.orders.etl import NEXT_MONTH_START_RUN
-from martwright.plans.orders.mart import INVALID_ROW
+from martwright.plans.orders.etl import MONTH_START_RUN, NEXT_MONTH_START_RUN
+from martwright.plans.orders.mart import INVALID_ROW, with_snapshot_date
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import TEXT, TIMESTAMP, declare
 from martwright.sources.table import Table
@@ -41,3 +42,27 @@ def orders_quality_metrics(
     metrics = Table(spark, target, METRICS)
     upsert(metrics, failures, ["run_ts"])
     return metrics.read()
+
+
+@job
+def orders_snapshot_shortfall(spark: SparkSession, data_dir: str, run_hour: int = MONTH_START_RUN.hour) -> DataFrame:
+    """Show how much of each day's orders a snapshot holds if taken by that day's run, the next one, or a week later.
+
+    The daily job takes a day's snapshot in the small hours of that same day and never restates it. This
+    tells how long a snapshot would have to wait to be nearly complete.
+    """
+
+    def seen_after(days: int) -> Column:
+        run_ts = F.timestamp_add("HOUR", F.lit(24 * days + run_hour), F.col("snapshot_date").cast("timestamp_ntz"))
+        return F.count_if(F.col("updated_at").isNull() | (F.col("updated_at") < run_ts))
+
+    return (
+        with_snapshot_date(read_input(spark, data_dir, "src_orders"))
+        .groupBy("snapshot_date")
+        .agg(
+            seen_after(0).alias("rows_same_day"),
+            seen_after(1).alias("rows_next_day"),
+            seen_after(7).alias("rows_after_week"),
+            F.count("*").alias("rows_final"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.jobs import job
+from martwright.operators.joins import as_lookup
 from martwright.operators.ranking import top_ranks
 from martwright.plans import REPORT_DATE
 from martwright.plans.orders import CANCELLED
@@ -36,7 +37,7 @@ def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> D
     sales = materialize(
         read_input(spark, data_dir, "raw_order_items")
         .dropna(subset=["product_id", "quantity", "unit_price"])
-        .join(order_months, "order_id")
+        .join(as_lookup(order_months), "order_id")
         .groupBy("order_month", "product_id")
         .agg(F.sum("quantity").alias("units"), F.sum(line_value()).cast("decimal(38,4)").alias("net_revenue"))
         .join(categories, "product_id", "left")
@@ -59,7 +60,7 @@ def product_stock_cover(spark: SparkSession, data_dir: str, run_date: date = REP
     standing_orders = read_input(spark, data_dir, "raw_orders").where(is_recent & ~is_cancelled)
     sold = (
         read_input(spark, data_dir, "raw_order_items")
-        .join(standing_orders.select("order_id").distinct(), "order_id", "left_semi")
+        .join(as_lookup(standing_orders.select("order_id").distinct()), "order_id", "left_semi")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_sold"))
     )
@@ -67,7 +68,7 @@ def product_stock_cover(spark: SparkSession, data_dir: str, run_date: date = REP
     cover = F.ceil(F.col("inventory").cast("decimal(10,0)") * days / F.col("units_sold")).cast("bigint")
     return (
         read_input(spark, data_dir, "raw_products")
-        .join(sold, "product_id", "left")
+        .join(as_lookup(sold), "product_id", "left")
         .select("product_id", "supplier_id", "inventory", "units_sold")
         .fillna(0, "units_sold")
         .withColumn("days_of_cover", F.when(F.col("units_sold") > 0, cover))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.aggregates import total
 from martwright.jobs import job
 from martwright.operators.asof import asof_join
 from martwright.sources.inputs import read_input
@@ -63,3 +64,22 @@ def orders_usd_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every order at the last known rate, so that missing or repeated rates do not distort revenue."""
     orders = read_input(spark, data_dir, "bi_orders").select("order_id", "order_ts", "currency_code", "order_amount")
     return at_last_known_rate(orders, read_input(spark, data_dir, "bi_fx_rates"))
+
+
+@job
+def revenue_rate_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per month and currency, how far missing and repeated rates push booked revenue from its fair value.
+
+    The fair value is that at the last known rate. Orders for which no rate was known yet are only counted.
+    """
+    rates = read_input(spark, data_dir, "bi_fx_rates")
+    orders = read_input(spark, data_dir, "bi_orders").dropna(subset=["order_ts", "order_amount"])
+    valued = in_dollars(at_last_known_rate(orders, rates).withColumnRenamed("amount_usd", "fair_usd"), rates)
+    excess = F.col("amount_usd").cast("decimal(37,8)") - F.col("fair_usd")
+    return valued.groupBy(F.trunc("order_day", "month").alias("order_month"), "currency_code").agg(
+        F.count("*").alias("order_count"),
+        F.count_if(F.col("fair_usd").isNull()).alias("unrated_orders"),
+        F.count_if(excess != 0).alias("distorted_orders"),
+        total("fair_usd").alias("fair_usd"),
+        total(excess).alias("overstated_usd"),
+    )

@@ -1,6 +1,7 @@
 """Keeping files at a useful size."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def clickstream_even_files(
     )
 
 
+@job
+def compact_table(spark: SparkSession, path: str, order: Sequence[str]) -> DataFrame:
+    """Merge the small files that loads and streams have left in a stored table, and sort it within its partitions."""
+    return compact(Table(spark, path), order).read()
+
+
 @job
 def orders_compaction(spark: SparkSession, data_dir: str, fragments: int = 64, target: str | None = None) -> DataFrame:
     """Store the source orders as many small, unordered files, then compact them into few, sorted by time."""

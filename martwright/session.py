@@ -22,23 +22,35 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Applied unless the session has a value of its own. The rows of a hot key compress well, so their partition
+# is slow long before it looks large.
+PREFERRED_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+# These change no result, and can only be set before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads, passes and micro-batches repeat their plans; let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a session that may have been created elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required and preferred settings to a session that may have been created elsewhere."""
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 
 
 def build_session(app_name: str = "martwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from `settings` or from spark-submit."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        # Recording the Python call site of every expression makes plans several times slower to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import configure
 from martwright.sources.files import Files
-from martwright.sources.schemas import INPUTS, without_widths
+from martwright.sources.schemas import INPUTS, require_columns, without_widths
 
 LANDED_MARKER = "_SUCCESS"
 SMALL_INPUT_BYTES = 16 << 20
 SMALLEST_TASK_BYTES = 64 << 10
 
 
-class MissingColumns(ValueError):
-    """An input lacks columns that its schema declares."""
-
-
 class NotLanded(RuntimeError):
     """Data that a job depends on has not been delivered in full."""
 
@@ -28,15 +24,11 @@ def input_size(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input with its declared schema, and give the session the settings that the jobs need.
-
-    Spark would fill a column that the files lack with nulls; here that is an error.
-    """
+    """Read an input with its declared schema, and give the session the settings that the jobs need."""
     configure(spark)
     path, schema = input_path(data_dir, name), without_widths(INPUTS[name])
     found = spark.read.parquet(path)
-    if missing := [column for column in schema.names if column not in found.columns]:
-        raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
+    require_columns(found.schema, schema, path)
     return found if found.schema == schema else spark.read.schema(schema).parquet(path)
 
 

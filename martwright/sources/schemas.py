@@ -18,12 +18,22 @@ DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 
 
+class MissingColumns(ValueError):
+    """Rows lack columns that their schema declares."""
+
+
 def declare(*inherited: StructField, **columns: DataType) -> StructType:
     """A schema of the inherited fields followed by the named columns, all nullable."""
     types = {field.name: field.dataType for field in inherited} | columns
     return StructType([StructField(name, data_type) for name, data_type in types.items()]).toNullable()
 
 
+def require_columns(found: StructType, declared: StructType, origin: str) -> None:
+    """Fail on a declared column that is not there. Spark itself would fill it with nulls."""
+    if missing := [name for name in declared.names if name not in found.names]:
+        raise MissingColumns(f"no column {', '.join(missing)} in {origin}")
+
+
 def text_widths(schema: StructType) -> dict[str, int]:
     """The declared width, in characters, of each bounded text column."""
     return {field.name: field.dataType.length for field in schema if isinstance(field.dataType, VarcharType)}

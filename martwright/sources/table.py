@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.sources.files import Files
-from martwright.sources.schemas import declare
+from martwright.sources.schemas import declare, require_columns
 from martwright.sources.scratch import scratch_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -63,9 +63,9 @@ class Layout:
 class Table:
     """A stored table, as it was when opened plus the changes made through this object.
 
-    A table that was never written is empty. Without a `schema` it takes that of the first rows written,
-    and without a `path` it lies in scratch space. Each change may carry a `mark`, such as a run time or a
-    batch number, that is stored with it and tells a restarted job how far it had come.
+    The path is all that reading needs. A table that was never written is empty; without a `schema` it takes
+    that of the first rows written, and without a `path` it lies in scratch space. Each change may carry a
+    `mark`, such as a run time or a batch number, that tells a restarted job how far it had come.
     """
 
     def __init__(
@@ -76,14 +76,18 @@ class Table:
         layout: Layout | None = None,
         version: int | None = None,
     ):
-        self.spark, self.path, self.layout = spark, path or scratch_folder(spark), layout or Layout()
+        self.spark, self.path = spark, path or scratch_folder(spark)
         self._files = Files(spark, self.path)
         self.version = self._files.count(self._note_path("*")) if version is None else version
-        self.schema, self.mark, self._folders = schema, None, []
+        self.schema, self.layout, self.mark = schema, layout or Layout(), None
+        self._folders: list[str] = []
+        self._scan_schema: StructType | None = None
         if self.version:
             note = json.loads(self._files.read_text(self._note_path(self.version)))
-            self.schema, self.mark, self._folders = StructType.fromJson(note["schema"]), note["mark"], note["folders"]
-            if schema not in (None, self.schema) or note["partition"] != self.layout.partition:
+            self._folders, self._scan_schema = note["folders"], StructType.fromJson(note["schema"])
+            self.schema = declare(*(self._scan_schema[name] for name in note["columns"]))
+            self.layout, self.mark = layout or Layout(note["partition"]), note["mark"]
+            if schema not in (None, self.schema) or self.layout.partition != note["partition"]:
                 raise ValueError(f"{path} was written with another schema or partition column")
 
     def at_version(self, version: int) -> "Table":
@@ -92,17 +96,17 @@ class Table:
 
     def scan(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of all or the given partitions, with the partition column even if it is derived."""
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-        empty = self.layout.with_partition(self.spark.range(0).select(*nulls).limit(0))
-        folders = self._folders if partitions is None else self._folders_of(partitions)
-        if not folders:
-            return empty
-        reader = self.spark.read.schema(empty.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*empty.columns)
+        if folders := self._folders if partitions is None else self._folders_of(partitions):
+            reader = self.spark.read.schema(self._scan_schema).option("basePath", self._data_path(""))
+            return reader.parquet(*map(self._data_path, folders)).to(self._scan_schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
+        return self.layout.with_partition(self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of all or the given partitions, in the table's own columns."""
-        return self.scan(partitions).select(*self.schema.names)
+        return self.scan(partitions).to(self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions in which `rows` fall. A table without partitions counts as the one partition None."""
@@ -115,51 +119,70 @@ class Table:
         """Make `rows` the whole content. Columns are matched by name and converted to the table's types."""
         return self._publish(self._write(rows), mark)
 
-    def append_once(self, rows: DataFrame, mark: Mark) -> "Table":
-        """Add `rows`, unless the table has reached their mark already."""
-        return self if self.has_reached(mark) else self.replace_partitions((), rows, mark)
-
     def replace_partitions(self, partitions: Collection, rows: DataFrame, mark: Mark = None) -> "Table":
         """Empty the given partitions, then add `rows` to whichever partitions they belong to."""
         emptied = set(self._folders_of(partitions))
         kept = [folder for folder in self._folders if folder not in emptied]
         return self._publish(kept + self._write(rows), mark)
 
-    def size(self) -> int:
-        """Bytes in the table's current files."""
-        return sum(self._files.size(f"{self.path}/data/{folder}") for folder in self._folders)
+    def append_once(self, rows: DataFrame, mark: Mark) -> "Table":
+        """Add `rows`, unless the table has reached their mark already."""
+        return self if self.has_reached(mark) else self.replace_partitions((), rows, mark)
 
     def has_reached(self, mark: Mark) -> bool:
         """Whether a change with this mark, or a later one, is already stored."""
         return self.mark is not None and self.mark >= mark
 
+    def size(self) -> int:
+        """Bytes in the table's current files."""
+        return sum(self._files.size(self._data_path(folder)) for folder in self._folders)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and unfinished writes, for a retention policy to dispose of."""
+        written = {folder for load in self._files.names(self._data_path("")) for folder in self._folders_in(load)}
+        return sorted(map(self._data_path, written.difference(self._folders)))
+
     def _note_path(self, version: int | str) -> str:
         return f"{self.path}/versions/{version}.json"
 
+    def _data_path(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
     def _folders_of(self, partitions: Collection) -> list[str]:
         if self.layout.partition is None:
             return self._folders if partitions else []
         names = {NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
         return [folder for folder in self._folders if unquote(folder.rpartition("=")[2]) in names]
 
+    def _folders_in(self, load: str) -> list[str]:
+        if self.layout.partition is None:
+            return [load]
+        names = self._files.names(self._data_path(load))
+        return [f"{load}/{name}" for name in names if name.startswith(f"{self.layout.partition}=")]
+
     def _write(self, rows: DataFrame) -> list[str]:
+        layout, load = self.layout, f"load={uuid4()}"
         self.schema = self.schema or declare(*rows.drop(LOT).schema)
-        typed = declare(*self.schema, *(column for column in rows.schema if column.name == LOT))
-        load, partition = f"load={uuid4()}", self.layout.partition
-        placed = self.layout.apply(rows.select(*typed.names).to(typed))
-        levels = [column for column in (partition, self.layout.file_key) if column]
-        placed.write.options(**self.layout.options).parquet(f"{self.path}/data/{load}", partitionBy=levels)
-        if partition is None:
-            return [load]
-        written = self._files.names(f"{self.path}/data/{load}")
-        return [f"{load}/{name}" for name in written if name.startswith(f"{partition}=")]
+        require_columns(rows.schema, self.schema, f"the rows for {self.path}")
+        for_layout = {LOT, layout.partition}.difference(self.schema.names).intersection(rows.columns)
+        placed = layout.apply(rows.to(declare(*self.schema, *(rows.schema[name] for name in for_layout))))
+
+        levels = [name for name in (layout.partition, layout.file_key) if name]
+        placed.write.options(**layout.options).parquet(self._data_path(load), partitionBy=levels)
+        self._scan_schema = declare(*(column for column in placed.schema if column.name != layout.file_key))
+        return self._folders_in(load)
 
     def _publish(self, folders: list[str], mark: Mark) -> "Table":
-        mark = self.mark if mark is None else mark
-        note = {"schema": self.schema.jsonValue(), "partition": self.layout.partition, "mark": mark, "folders": folders}
+        note = {
+            "schema": self._scan_schema.jsonValue(),
+            "columns": self.schema.names,
+            "partition": self.layout.partition,
+            "mark": self.mark if mark is None else mark,
+            "folders": folders,
+        }
         try:
             self._files.publish_text(self._note_path(self.version + 1), json.dumps(note))
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.path} is no longer at version {self.version}") from error
-        self.version, self.mark, self._folders = self.version + 1, mark, folders
+        self.version, self.mark, self._folders = self.version + 1, note["mark"], folders
         return self

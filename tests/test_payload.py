@@ -59,7 +59,7 @@ def assert_agrees_with_python(spark, texts):
             assert found == value, row.text
 
     paths = {(row.json_path, row.value_type): row.event_count for row in json_paths(events, "text", "time").collect()}
-    assert paths == Counter(leaf for text in texts for leaf in leaves(parse(text)))
+    assert paths == Counter(leaf for text in texts for leaf in set(leaves(parse(text))))
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
@@ -70,7 +70,7 @@ def test_generated_documents(spark, texts):
 
 
 def test_damage_at_every_position(spark):
-    text = '{"device":{"os":"ios","x":[1,":"]},"page": {"url": "/a"},"device":{"os":"tv"}}'
+    text = '{"device":{"os":"ios","n":-10.5,":5,":[1,":"]},"page": {"url": "/a"},"device":{"os":"tv"}}'
     positions = range(len(text) + 1)
     damaged = [text[:at] + damage + text[at + lost :] for at in positions for damage in DAMAGE for lost in (0, 1)]
     assert_agrees_with_python(spark, [None, *damaged, *(text[:at] for at in positions)])
@@ -81,6 +81,10 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     assert_agrees_with_python(spark, [long, long[:-1], '{"a":' * 11 + "1" + "}" * 11])
 
 
+def test_a_row_counts_once_for_a_path_that_it_has_twice(spark):
+    assert_agrees_with_python(spark, ['{"a.b.c.d":1,"a":{"b":{"c":{"d":2}}}}'] * 2)
+
+
 def test_commerce_values_keep_every_cent(spark):
     expected = {
         "7050301020406080.93": "7050301020406080.93",
@@ -91,7 +95,8 @@ def test_commerce_values_keep_every_cent(spark):
         "9999999999999999.994": "9999999999999999.99",
         "12": "12.00",
     }
-    unusable = ["9999999999999999.995", "1e400", '"n/a"', '"12,50"', '""', '"NaN"', "true", "null", "[1]", '{"a":1}']
+    unusable = ["9999999999999999.995", "1e400", '"1e-99999999"']
+    unusable += ['"n/a"', '"12,50"', '""', '"NaN"', "true", "null", "[1]", '{"a":1}']
     rows = [
         (value, f'{{"device":{device},"commerce":{{"value":1,"value":{value}}}}}')
         for value in [*expected, *unusable]

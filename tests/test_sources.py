@@ -16,9 +16,9 @@ from martwright.session import concurrently
 from martwright.sources import jdbc
 from martwright.sources.catalog import Database
 from martwright.sources.formats import write_copy
-from martwright.sources.inputs import MissingColumns, NotLanded, mark_landed, read_input, require_landed
+from martwright.sources.inputs import NotLanded, mark_landed, read_input, require_landed
 from martwright.sources.lock import AlreadyRunning, exclusive_run
-from martwright.sources.schemas import declare
+from martwright.sources.schemas import MissingColumns, declare
 from martwright.sources.scratch import materialize
 from martwright.sources.table import Layout
 from tests.support import at, bag, column, data_files, frame

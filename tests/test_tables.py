@@ -6,7 +6,8 @@ from pyspark.sql.types import IntegerType
 
 from martwright.operators.layouts import compact
 from martwright.operators.merge import delete_where, upsert, upsert_newest
-from martwright.sources.schemas import TEXT, declare
+from martwright.plans.storage.maintenance import compact_table
+from martwright.sources.schemas import TEXT, MissingColumns, declare
 from martwright.sources.table import ConcurrentChange, Layout, Table
 from tests.support import bag, data_files, frame
 
@@ -20,7 +21,7 @@ def table(spark, target):
 
 
 def reopened(table):
-    return Table(table.spark, table.path, layout=table.layout)
+    return Table(table.spark, table.path)
 
 
 def test_an_unwritten_table_is_empty_and_typed(spark, target):
@@ -31,6 +32,8 @@ def test_an_unwritten_table_is_empty_and_typed(spark, target):
 def test_rows_are_matched_by_name_and_converted(spark, table):
     table.replace(frame(spark, [(7, "south", "d", True)], "value bigint, region string, key string, extra boolean"))
     assert (reopened(table).read().schema, bag(reopened(table).read())) == (SCHEMA, bag([("d", "south", 7)]))
+    with pytest.raises(MissingColumns, match="value"):
+        table.replace(table.read().drop("value"))
 
 
 def test_partitions_of_any_name_can_be_emptied(spark, table):
@@ -46,6 +49,12 @@ def test_a_write_that_fails_midway_changes_nothing(table):
     assert bag(reopened(table).read()) == bag(ROWS)
 
 
+def test_replaced_folders_are_listed_but_left_in_place(spark, table):
+    replaced = {str(file.parent) for file in data_files(table.read(["north"]))}
+    table.replace_partitions(["north"], frame(spark, ROWS[:1], SCHEMA))
+    assert set(table.unused_folders()) == replaced
+
+
 def test_a_writer_that_was_overtaken_is_refused(spark, table):
     reopened(table).append_once(frame(spark, ROWS[:1], SCHEMA), 0)
     with pytest.raises(ConcurrentChange):
@@ -96,3 +105,12 @@ def test_a_stopped_compaction_leaves_the_old_table_whole(spark, target, stop_cha
         compact(table, ["value"])
     assert data_files(reopened(table).read()) == data_files(table.read())
     assert compact(reopened(table), ["value"]).read().collect() == ROWS
+
+
+def test_compaction_keeps_derived_partitions_and_the_mark(spark, target):
+    table = Table(spark, target, SCHEMA, Layout("is_large", F.col("value") > 1))
+    for number in range(3):
+        table.append_once(frame(spark, ROWS, SCHEMA), number)
+    compacted = compact_table(spark, target, ["key"])
+    assert (bag(compacted), len(data_files(compacted))) == (bag(ROWS * 3), 3)
+    assert (bag(reopened(table).read(["true"])), reopened(table).mark) == (bag(ROWS[1:3] * 3), 2)
