@@ -66,11 +66,21 @@ def newest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     return winners.select(*keys, "_row.*").select(*rows.columns)
 
 
+def merge_by_key(
+    table: Table, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], mark: Mark = None
+) -> None:
+    """Merge a batch into a table of one row per key. `combine` reduces stored and new rows to that one row.
+
+    The touched partitions are shuffled once; separating their matching rows from the others would take two joins.
+    """
+    touched = key_match(batch, keys).partitions(table)
+    stored = table.read(touched).select(*batch.columns)
+    table.replace_partitions(touched, combine(stored.unionByName(batch)), mark)
+
+
 def upsert_newest(table: Table, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
     """Keep the newest row of each non-null key. The order of batches, and replays, make no difference."""
-    keyed = batch.dropna(subset=list(keys))
-    touched = key_match(keyed, keys).partitions(table)
-    table.replace_partitions(touched, newest(table.read(touched).unionByName(keyed), keys, precedence))
+    merge_by_key(table, batch.dropna(subset=list(keys)), keys, lambda rows: newest(rows, keys, precedence))
 
 
 def refresh_groups(summary: DataFrame, base: DataFrame, groups: DataFrame, figures: Sequence[Column]) -> DataFrame:

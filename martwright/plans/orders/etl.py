@@ -5,10 +5,11 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from functools import reduce
 from itertools import pairwise
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.jobs import job
 from martwright.plans.orders.mart import OrdersMart, check_quality, known_at, refresh_snapshot, snapshot_table
@@ -16,6 +17,7 @@ from martwright.sources.inputs import input_path, read_input, require_landed
 from martwright.sources.lock import exclusive_run
 from martwright.sources.scratch import scratch_folder
 
+T = TypeVar("T")
 logger = logging.getLogger(__name__)
 
 # The schedule: daily at 02:00, with a full load at the start of each month and two retries ten minutes apart.
@@ -31,16 +33,15 @@ def daily_runs(first_run_ts: datetime, days: int) -> list[tuple[datetime, dateti
     return [(run_ts, previous_run_ts) for previous_run_ts, run_ts in pairwise(times)]
 
 
-def with_retries(attempt: Callable[[], None], retries: int, delay_seconds: float) -> None:
+def with_retries(attempt: Callable[[], T], retries: int, delay_seconds: float) -> T:
     """Call `attempt` until it succeeds, and raise its failure once the retries are used up."""
-    for retries_left in range(retries, -1, -1):
+    for retries_left in range(retries, 0, -1):
         try:
             return attempt()
         except Exception as error:
-            if not retries_left:
-                raise
             logger.warning("Attempt failed, %d retries left: %s", retries_left, error)
             time.sleep(delay_seconds)
+    return attempt()
 
 
 @contextmanager
@@ -69,12 +70,12 @@ def run_daily_orders(
     a restart goes on from stored state alone.
     """
 
-    def attempt() -> None:
+    def attempt() -> DataFrame:
         with locked_mart(spark, target, [input_path(data_dir, "src_orders"), *upstream]) as mart:
             mart.run(read_input(spark, data_dir, "src_orders"), run_ts, previous_run_ts)
+            return mart.report(run_ts.date())
 
-    with_retries(attempt, retries, retry_delay_seconds)
-    return _run_report(OrdersMart(spark, target), [run_ts.date()])
+    return with_retries(attempt, retries, retry_delay_seconds)
 
 
 @job
@@ -87,9 +88,8 @@ def orders_etl(
 ) -> DataFrame:
     """Run the daily job on consecutive days, and report each run's load, quality count and snapshot."""
     target = target or scratch_folder(spark)
-    for run_ts, previous_run_ts in daily_runs(first_run_ts, days):
-        run_daily_orders(spark, data_dir, target, run_ts, previous_run_ts, retries=0)
-    return _run_report(OrdersMart(spark, target))
+    reports = [run_daily_orders(spark, data_dir, target, *run, retries=0) for run in daily_runs(first_run_ts, days)]
+    return reduce(DataFrame.unionByName, reports)
 
 
 @job
@@ -146,8 +146,3 @@ def orders_daily_snapshot(
 
 def _open(spark: SparkSession, data_dir: str, target: str | None) -> tuple[DataFrame, OrdersMart]:
     return read_input(spark, data_dir, "src_orders"), OrdersMart(spark, target or scratch_folder(spark))
-
-
-def _run_report(mart: OrdersMart, days: Sequence[date] | None = None) -> DataFrame:
-    runs = mart.run_log.read(days).withColumn("snapshot_date", F.to_date("run_ts")).drop("run_ts")
-    return runs.join(mart.snapshot.read(days), "snapshot_date", "left")

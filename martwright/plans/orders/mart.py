@@ -123,6 +123,11 @@ class OrdersMart:
             window = during("updated_at", previous_run_ts.replace(microsecond=0), run_ts.replace(microsecond=0))
             upsert(self.orders, self._staged(source.where(window), run_ts), ["order_id"], run_ts.isoformat())
 
+    def report(self, day: date) -> DataFrame:
+        """A run's load mode and quality counts beside each of its snapshot rows, or beside nulls if it has none."""
+        run = self.run_log.scan([day]).withColumnRenamed("run_date", "snapshot_date").drop("run_ts")
+        return run.join(self.snapshot.read([day]), "snapshot_date", "left")
+
     def _summarize(self, run_ts: datetime, mode: str) -> None:
         day = run_ts.date()
 

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.sources.files import Files
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Layout
 
@@ -26,7 +27,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, name: str | None = None):
         self.spark = spark
-        self.folder = folder or scratch_folder(spark)
+        self.folder = Files(spark, folder).absolute(folder) if folder else scratch_folder(spark)
         self.name = name or f"martwright_{sha256(self.folder.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.folder)}")
 

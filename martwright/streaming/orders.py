@@ -1,25 +1,33 @@
 """Tables kept current from a stream of orders."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType
 
 from martwright.functions.labels import loyalty_tier
 from martwright.functions.partitions import period_partition
 from martwright.jobs import job
-from martwright.operators.merge import upsert
+from martwright.operators.merge import merge_by_key, upsert
 from martwright.plans.orders.changes import CurrentOrders
 from martwright.plans.orders.mart import SNAPSHOT, SNAPSHOT_KEYS, summarize_days
 from martwright.plans.revenue.currency import in_dollars
 from martwright.plans.revenue.lifetime import customer_totals
 from martwright.sources.inputs import read_input, stream_input
-from martwright.sources.schemas import declare
+from martwright.sources.schemas import TEXT, TIMESTAMP, declare
 from martwright.sources.scratch import cached
 from martwright.sources.table import Layout, Table
 from martwright.streaming.runner import DELIVERIES, catch_up, replay
 
+LOYALTY = declare(
+    customer_id=TEXT,
+    orders_count=LongType(),
+    lifetime_revenue_usd=DecimalType(38, 8),
+    last_order_ts=TIMESTAMP,
+    loyalty_segment=TEXT,
+)
+
 
 @job
 def update_current_orders(spark: SparkSession, landing: str, target: str) -> DataFrame:
@@ -38,11 +46,18 @@ def update_current_orders(spark: SparkSession, landing: str, target: str) -> Dat
 def update_daily_snapshot(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Add newly landed orders to the snapshot, restating every day and country that receives one.
 
-    The stream's state holds one row per day and country, so it can afford never to forget a day.
+    The stream's state holds one row per day and country, so it can afford never to forget a day. A batch
+    carries the whole totals of the groups that it updates, so storing it twice adds nothing.
     """
     layout = Layout("snapshot_year", period_partition("snapshot_date", "year"))
     snapshot = Table(spark, f"{target}/daily_snapshot", SNAPSHOT, layout)
-    return _mirror(summarize_days(stream_input(spark, landing, "bi_orders")), SNAPSHOT_KEYS, snapshot, target)
+
+    def restate(updated: DataFrame, number: int) -> None:
+        with cached(updated):
+            upsert(snapshot, updated, SNAPSHOT_KEYS, null_safe=True)
+
+    catch_up(summarize_days(stream_input(spark, landing, "bi_orders")), restate, target)
+    return snapshot.read()
 
 
 @job
@@ -51,11 +66,17 @@ def update_loyalty_tiers(spark: SparkSession, landing: str, target: str, data_di
 
     Customers are stored by the year of their last order, so those who have long been gone are not rewritten.
     """
-    orders = in_dollars(stream_input(spark, landing, "bi_orders"), read_input(spark, data_dir, "bi_fx_rates"))
-    standings = customer_totals(orders).withColumn("loyalty_segment", loyalty_tier(F.col("lifetime_revenue_usd")))
+    rates = read_input(spark, data_dir, "bi_fx_rates")
     layout = Layout("last_order_year", period_partition("last_order_ts", "year"))
-    tiers = Table(spark, f"{target}/loyalty_tiers", declare(*standings.schema), layout)
-    return _mirror(standings, ["customer_id"], tiers, target)
+    tiers = Table(spark, f"{target}/loyalty_tiers", LOYALTY, layout)
+
+    def add(orders: DataFrame, number: int) -> None:
+        if not tiers.has_reached(number):
+            with cached(customer_totals(in_dollars(orders, rates))) as totals:
+                merge_by_key(tiers, totals, ["customer_id"], _standings, number)
+
+    catch_up(stream_input(spark, landing, "bi_orders").drop("order_id", "order_status", "country_code"), add, target)
+    return tiers.read()
 
 
 @job
@@ -82,12 +103,12 @@ def stream_loyalty_tiers(
     return replay(spark, data_dir, "bi_orders", partial(update_loyalty_tiers, data_dir=data_dir), target, deliveries)
 
 
-def _mirror(aggregate: DataFrame, keys: Sequence[str], table: Table, target: str) -> DataFrame:
-    """Upsert the groups that each batch updates. They carry whole totals, so a repeated batch adds nothing."""
-
-    def store(updated: DataFrame, number: int) -> None:
-        with cached(updated):
-            upsert(table, updated, keys, null_safe=True)
-
-    catch_up(aggregate, store, target)
-    return table.read()
+def _standings(totals: DataFrame) -> DataFrame:
+    """Add up each customer's stored and new totals, and give the tier that they now earn."""
+    revenue = F.sum("lifetime_revenue_usd")
+    return totals.groupBy("customer_id").agg(
+        F.sum("orders_count").alias("orders_count"),
+        revenue.alias("lifetime_revenue_usd"),
+        F.max("last_order_ts").alias("last_order_ts"),
+        loyalty_tier(revenue).alias("loyalty_segment"),
+    )

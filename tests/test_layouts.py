@@ -12,7 +12,8 @@ from martwright.operators.reshape import inherited_scan
 from martwright.plans.activity.tables import customer_activity_instant, customer_activity_months
 from martwright.plans.storage import maintenance, partitioning, sorting, transfer
 from martwright.sources.catalog import Database
-from martwright.sources.table import Layout, Table
+from martwright.sources.formats import Copy
+from martwright.sources.table import Table
 from tests.support import assert_same_rows, data_files, duck, final_plan, frame, scan_metric, write_inputs
 
 
@@ -128,9 +129,23 @@ def test_format_conversion_changes_nothing(spark, folder):
     assert all(copy.size_bytes > 0 for copy in copies)
 
 
+def test_a_damaged_copy_is_noticed_and_its_differences_counted(spark):
+    schema = "order_id string, status string, shipping_address string, total_amount int"
+    row, other = ("a", None, "x", 1), ("b", None, "x", 1)
+    damage = {
+        "reordered": [other, row, row],
+        "value in the wrong column": [row, (None, "a", "x", 1), other],
+        "another row repeated": [other, other, other],
+        "copy lost": [row, other],
+    }
+    copies = [Copy("parquet", name, "", frame(spark, rows, schema), 1) for name, rows in damage.items()]
+    checked = transfer.verify_copies(frame(spark, [row, row, other], schema), copies)
+    assert [copy.differing_rows for copy in checked.collect()] == [0, 2, 4, 1]
+
+
 def test_a_month_is_read_from_its_own_partition_only(spark, small_dir, target):
     partitioning.events_partition_by_month(spark, small_dir, target=target)
-    table = Table(spark, target, layout=Layout("event_month", F.trunc("event_date", "month")))
+    table = Table(spark, target)
     march = table.scan().where("event_month = DATE '2024-03-01'")
     assert scan_metric(march, "numFiles") == len(data_files(table.read([date(2024, 3, 1)]))) == 1
 
