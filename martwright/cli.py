@@ -1,5 +1,7 @@
 """Run one job and show or store its result.
 
+Dates and times are ISO text in UTC, or the words today and now.
+
 Options may also be read from a file named as @FILE, one per line, which keeps keys and passwords off the
 command line.
 """
@@ -9,15 +11,26 @@ import inspect
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from types import UnionType
 from typing import get_args, get_origin
 
 from martwright.jobs import all_jobs
 from martwright.session import build_session
 
+
+def _moment(text: str) -> datetime:
+    """An ISO time, or 'now', as a UTC time without a zone."""
+    moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _day(text: str) -> date:
+    return _moment("now").date() if text == "today" else date.fromisoformat(text)
+
+
 # How the text of an option becomes a value of its parameter's type, where calling the type does not do it.
-PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, bytes: bytes.fromhex, Mapping: json.loads}
+PARSERS = {date: _day, datetime: _moment, bytes: bytes.fromhex, Mapping: json.loads}
 
 
 def build_parser() -> argparse.ArgumentParser:

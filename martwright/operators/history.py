@@ -47,7 +47,7 @@ def reload_keyless(history: Table, rows: DataFrame, at: datetime) -> None:
     if history.has_reached(at.isoformat()):
         raise ValueError(f"{history.path} already holds the later load of {history.mark}")
     opened = rows.withColumns({"valid_from": instant(at), "valid_to": instant(END_OF_TIME)})
-    touched = history.partitions_of(history.read().where(is_open())) if history.version else []
+    touched = history.partitions_where(is_open())
     closed = history.read(touched).withColumn("valid_to", F.when(is_open(), instant(at)).otherwise(F.col("valid_to")))
     history.replace_partitions(touched, with_lot(closed).unionByName(with_lot(opened)), at.isoformat())
 
@@ -81,10 +81,10 @@ class ChangeLog:
             states = self._states(batch).unionByName(self._edges(reopened), allowMissingColumns=True)
             return self._periods(materialize(states))
 
-        if history.version:
-            replace_matching(history, self._since_first_change(batch, "valid_to"), rebuilt)
-        else:
+        if history.is_empty:
             history.replace(self._periods(self._states(batch)))
+        else:
+            replace_matching(history, self._since_first_change(batch, "valid_to"), rebuilt)
 
     def merge_late(self, history: Table, batch: DataFrame, log: DataFrame) -> None:
         """Merge changes of any time, by replaying each key's `log` from its first change in the batch.
@@ -92,7 +92,7 @@ class ChangeLog:
         The log holds all changes so far, the batch included. The history alone would not do: a change that
         altered nothing starts to matter when a late one lands before it.
         """
-        if history.version:
+        if not history.is_empty:
             batch = materialize(self._since_first_change(batch, self.time).matching(log))
         self.merge_next(history, batch)
 

@@ -20,6 +20,8 @@ from martwright.sources.table import LOT, Layout, Table
 MAX_CLUSTER_COLUMNS = 4
 TARGET_FILE_BYTES = 256 << 20
 SMALLEST_FILE_BYTES = 4 << 20
+# Spark samples a fixed number of rows to find ranges, too few to keep more ranges than this even.
+MAX_FILES = 30_000
 MAX_RANK_BITS = 12
 SAMPLES_PER_RANK = 32
 
@@ -27,7 +29,7 @@ SAMPLES_PER_RANK = 32
 def files_for(spark: SparkSession, size: int, at_least: int = 1) -> int:
     """How many files to make of `size` bytes: of the target size, or smaller where cores would else be idle."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, size // SMALLEST_FILE_BYTES)
-    return max(math.ceil(size / TARGET_FILE_BYTES), to_fill_cores, at_least)
+    return min(max(math.ceil(size / TARGET_FILE_BYTES), to_fill_cores, at_least), MAX_FILES)
 
 
 def with_lot(rows: DataFrame) -> DataFrame:

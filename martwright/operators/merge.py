@@ -29,7 +29,7 @@ class Match:
 
     def partitions(self, table: Table) -> list[str | None]:
         """The table's partitions that hold a matching row. Only the compared columns are read."""
-        return table.partitions_of(self.matching(table.read())) if table.version else []
+        return [] if table.is_empty else table.partitions_of(self.matching(table.read()))
 
 
 def key_match(batch: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Match:
@@ -41,7 +41,7 @@ def key_match(batch: DataFrame, keys: Sequence[str], null_safe: bool = False) ->
 
 def delete_where(table: Table, condition: Column) -> None:
     """Remove the rows for which `condition` is true. A null condition keeps the row."""
-    if touched := table.partitions_of(table.read().where(condition)):
+    if touched := table.partitions_where(condition):
         table.replace_partitions(touched, table.read(touched).where(~condition.eqNullSafe(True)))
 
 

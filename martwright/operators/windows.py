@@ -9,6 +9,7 @@ come from a sample, which decides only the balance: results are exact wherever t
     numbered = timeline.add(timeline.rows, position=row_number(), previous_ts=lag("event_ts"))
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -181,6 +182,9 @@ class SlicedWindow:
         """Cut a sorted sample of bounded size into equal runs, and keep the cuts that end a run of one key."""
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+        if not self.keys:
+            # Without keys, slices are the only parallelism there is, so cutting starts sooner.
+            least_rows = math.ceil(least_rows / 10)
         slices = min(self.row_count // least_rows, SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
         if slices < 2:
             return None

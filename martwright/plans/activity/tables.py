@@ -100,7 +100,7 @@ def load_versioned_activity(spark: SparkSession, data_dir: str, run_ts: datetime
     rows = _activity(spark, data_dir, INSTANT, run_ts)
     order = [F.trunc("event_date", "month"), "customer_id", "event_date"]
     layout = clustered(order, partition="is_open", derive=is_open())
-    history = Table(spark, target, with_period(*ACTIVITY), layout)
+    history = Table(spark, target, with_period(*ACTIVITY), layout).create()
     reload_keyless(history, rows, run_ts)
     return history.read()
 

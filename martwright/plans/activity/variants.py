@@ -36,7 +36,7 @@ def is_activity_since(first_day: date) -> Column:
 
 
 def activity_since(customers: DataFrame, events: DataFrame, first_day: date, run_ts: datetime) -> DataFrame:
-    """Each activity event from `first_day` on, once for every customer row with its id. Works on streams too."""
+    """Each activity event from `first_day` on, once for every customer row with its id."""
     return (
         events.where(is_activity_since(first_day))
         .join(customers, "customer_id")

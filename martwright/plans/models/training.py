@@ -45,6 +45,9 @@ def fit_classifier(examples: DataFrame, features: Transformer, label: str, prior
 
 
 def probability_of_yes(scored: DataFrame) -> Column:
-    """The probability of label 1 in rows that a model of `fit_classifier` has transformed."""
+    """The probability of label 1 in rows that a model of `fit_classifier` has transformed.
+
+    It is rounded because its last digits depend on the order in which tasks happened to finish.
+    """
     is_vector = dict(scored.dtypes)["probability"] == "vector"
-    return (vector_to_array("probability") if is_vector else F.col("probability"))[1]
+    return F.round((vector_to_array("probability") if is_vector else F.col("probability"))[1], 6)

@@ -102,7 +102,7 @@ def orders_full_refresh(
 ) -> DataFrame:
     """Reload the whole mart through staging. A mart that is still empty first gets the earlier run's load."""
     source, mart = _open(spark, data_dir, target)
-    if not mart.orders.version:
+    if mart.orders.is_empty:
         mart.load_full(source.dropna(subset="updated_at").where(known_at(earlier_run_ts)), earlier_run_ts)
     mart.load_full(source, run_ts)
     return mart.orders.read()

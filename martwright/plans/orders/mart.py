@@ -35,9 +35,11 @@ INVALID_ROW = "order_id IS NULL OR order_amount < 0"
 def by_order_month() -> Layout:
     """Orders change mostly while they are young, so an upsert rewrites only the last few months.
 
-    Months are few enough for every task to write its rows where they are, without a shuffle.
+    Months are few enough for every task to write its rows where they are, without a shuffle. Each file is
+    sorted by time, so that a day's snapshot skips most of the month.
     """
-    return Layout("order_month", period_partition("order_ts", "month"))
+    month = period_partition("order_ts", "month")
+    return Layout("order_month", month, lambda rows: rows.sortWithinPartitions("order_month", "order_ts"))
 
 
 def known_at(run_ts: datetime) -> Column:

@@ -13,7 +13,7 @@ RATE_TYPE = "decimal(12,6)"
 
 
 def in_dollars(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add `order_day`, `amount_usd` and `bookings` to each order of a table or stream.
+    """Add `order_day`, `amount_usd` and `bookings` to each order.
 
     An order is booked once for every rate published for its currency and day, and once at a rate of 1 if
     there is none. Rates are added up per day first, so that their repeats do not multiply rows: `bookings`

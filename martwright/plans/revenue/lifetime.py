@@ -49,7 +49,7 @@ def daily_revenue(dollar_orders: DataFrame) -> DataFrame:
 
 
 def customer_totals(dollar_orders: DataFrame) -> DataFrame:
-    """Orders, revenue and the latest order time per known customer, of a table or a stream."""
+    """Orders, revenue and the latest order time per known customer."""
     return (
         dollar_orders.dropna(subset="customer_id")
         .groupBy("customer_id")

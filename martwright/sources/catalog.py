@@ -66,13 +66,15 @@ class Database:
 
     @contextmanager
     def _rebuilding(self, table: str) -> Iterator[tuple[str, str]]:
-        build = uuid4().hex
+        name, build = self.qualified(table), uuid4().hex
+        # Dropping an external table only frees its name, but dropping a managed one would delete its files.
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
         draft = self.qualified(f"{table}_{build}")
         try:
             yield draft, f"{self.folder}/{table}/{build}"
         except BaseException:
             self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
             raise
-        # The tables are external, so dropping one only frees its name; its files stay.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.qualified(table)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

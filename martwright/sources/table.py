@@ -90,6 +90,18 @@ class Table:
             if schema not in (None, self.schema) or self.layout.partition != note["partition"]:
                 raise ValueError(f"{path} was written with another schema or partition column")
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no data folder, which is known without reading it."""
+        return not self._folders
+
+    def create(self) -> "Table":
+        """Store the table's declaration if it is new, so that readers find it before its first load."""
+        if not self.version:
+            self._scan_schema = declare(*self.scan().schema)
+            self._publish([], None)
+        return self
+
     def at_version(self, version: int) -> "Table":
         """The table as it was after that many changes."""
         return Table(self.spark, self.path, self.schema, self.layout, version)
@@ -115,6 +127,10 @@ class Table:
         values = self.layout.with_partition(rows).select(self.layout.partition).distinct()
         return [row[0] for row in values.select(F.col(self.layout.partition).cast("string")).collect()]
 
+    def partitions_where(self, condition: Column) -> list[str | None]:
+        """The partitions that hold a row for which `condition` is true."""
+        return [] if self.is_empty else self.partitions_of(self.read().where(condition))
+
     def replace(self, rows: DataFrame, mark: Mark = None) -> "Table":
         """Make `rows` the whole content. Columns are matched by name and converted to the table's types."""
         return self._publish(self._write(rows), mark)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from martwright.functions.labels import first_match
+from martwright.functions.labels import first_match, funnel_stage
 from martwright.functions.payload import flatten_payload, is_json_object
 from martwright.jobs import job
 from martwright.operators.layouts import partitioned
@@ -106,16 +106,16 @@ def update_session_funnel(spark: SparkSession, landing: str, target: str, gap_mi
     to_parts = partial(session_parts, user="user_id", time="event_ts", measures=measures, gap_minutes=gap_minutes)
     events = flatten_payload(stream_input(spark, landing, "bi_raw_events").drop("event_id"))
     layout = partitioned("session_date", F.to_date(START))
-    sessions = Table(spark, f"{target}/sessions", declare(*to_parts(events).schema), layout)
+    sessions = Table(spark, f"{target}/sessions", declare(*to_parts(events).schema, funnel_stage=TEXT), layout)
 
     def extend(batch: DataFrame, number: int) -> None:
         if sessions.has_reached(number):
             return
         with cached(to_parts(batch)) as parts:
-            days = sessions.partitions_of(parts) if sessions.version else []
-            touched = sessions.partitions_of(sessions.read().where(_within_gap_of(days, gap_minutes))) if days else []
-            merged = merge_parts(sessions.read(touched).unionByName(parts), "user_id", measures, gap_minutes)
-            sessions.replace_partitions(touched, merged, number)
+            touched = sessions.partitions_where(_within_gap_of(sessions.partitions_of(parts), gap_minutes))
+            stored = sessions.read(touched).drop("funnel_stage")
+            merged = merge_parts(stored.unionByName(parts), "user_id", measures, gap_minutes)
+            sessions.replace_partitions(touched, merged.withColumn("funnel_stage", funnel_stage()), number)
 
     catch_up(events, extend, target)
     return with_funnel_stage(sessions.read())
@@ -150,7 +150,7 @@ def _count_by_day(events: DataFrame, *keys: str) -> DataFrame:
 
 def _within_gap_of(days: Sequence[str], gap_minutes: int) -> Column:
     """Whether an event on one of `days` could extend a session. The first test lets the scan skip old files."""
-    reach, dates = F.lit(timedelta(minutes=gap_minutes + 1)), F.split(F.lit(",".join(days)), ",").cast("array<date>")
+    reach, dates = F.lit(timedelta(minutes=gap_minutes + 1)), F.lit(list(days)).cast("array<date>")
     ends_late_enough = F.col(END) >= F.array_min(dates).cast("timestamp_ntz") - reach
     days_in_reach = F.sequence(F.to_date(F.col(START) - reach), F.to_date(F.col(END) + reach))
     return ends_late_enough & F.arrays_overlap(days_in_reach, dates)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs import job
 from martwright.operators.layouts import partitioned
 from martwright.plans import REPORT_TS
-from martwright.plans.activity.variants import ACTIVITY, DAYS
+from martwright.plans.activity.variants import ACTIVITY, DAYS, is_activity_since
 from martwright.plans.customers.history import ACCOUNT_LOG, history_table
 from martwright.sources.inputs import read_input, stream_input
 from martwright.sources.schemas import CUSTOMER_CHANGES
@@ -24,7 +24,12 @@ def update_customer_activity(
     """Append newly landed events of the last 90 days to the activity table, named from the customers in `data_dir`."""
     activity = Table(spark, f"{target}/activity", ACTIVITY, partitioned("event_date"))
     customers = read_input(spark, data_dir, "raw_customers")
-    catch_up(DAYS.rows(customers, stream_input(spark, landing, "raw_events"), run_ts), activity.append_once, target)
+    events = stream_input(spark, landing, "raw_events").where(is_activity_since(DAYS.first_day(run_ts)))
+
+    def append(batch: DataFrame, number: int) -> None:
+        activity.append_once(DAYS.rows(customers, batch, run_ts), number)
+
+    catch_up(events.drop("event_id", "device", "location"), append, target)
     return activity.read()
 
 
@@ -32,7 +37,7 @@ def update_customer_activity(
 def update_customer_history(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """Merge newly landed account changes into the history, where a late one may split, join or remove versions.
 
-    Every change is also kept in a log, from which the versions of just the batch's customers are rebuilt.
+    Every change is also kept in a log, from which the affected end of each customer's history is rebuilt.
     """
     log, history = Table(spark, f"{target}/changes", CUSTOMER_CHANGES), history_table(spark, f"{target}/history")
 

@@ -1,6 +1,6 @@
 """Jobs can be run from the command line with their parameters as options."""
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -25,6 +25,14 @@ def test_options_take_the_types_of_the_parameters(tmp_path):
     assert parse("migrated_orders_load", "--data-dir", "in") == {}
 
 
+def test_times_mean_utc():
+    def run_ts(text):
+        return parse("customer_overview", "--data-dir", "in", "--run-ts", text)["run_ts"]
+
+    assert run_ts("2024-05-31T14:00+02:00") == at("2024-05-31 12:00")
+    assert abs(run_ts("now").replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)) < timedelta(minutes=1)
+
+
 def test_a_parameter_without_a_default_is_required(capsys):
     with pytest.raises(SystemExit):
         parse("run_daily_orders", "--data-dir", "in", "--target", "out")

@@ -87,6 +87,14 @@ def test_a_replaced_table_keeps_no_old_partition(spark, target):
     assert catalog.read("days").collect() == [(1, "tuesday")]
 
 
+def test_a_managed_table_is_never_replaced(spark, target):
+    catalog = Database(spark, target)
+    spark.range(3).write.saveAsTable(catalog.qualified("owned"))
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.replace_as("owned", spark.range(1), Layout())
+    assert catalog.read("owned").count() == 3
+
+
 @pytest.mark.parametrize(
     ("codec", "in_parquet", "in_orc"),
     [("snappy", "SNAPPY", "SNAPPY"), ("gzip", "GZIP", "ZLIB"), ("none", "UNCOMPRESSED", "UNCOMPRESSED")],

@@ -24,8 +24,11 @@ def reopened(table):
     return Table(table.spark, table.path)
 
 
-def test_an_unwritten_table_is_empty_and_typed(spark, target):
-    empty = Table(spark, target, SCHEMA).read()
+def test_a_created_table_is_empty_and_typed(spark, target):
+    with pytest.raises(FileNotFoundError):
+        Table(spark, target).read()
+    Table(spark, target, SCHEMA).create()
+    empty = Table(spark, target).read()
     assert (empty.schema, empty.count()) == (SCHEMA, 0)
 
 
