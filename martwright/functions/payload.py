@@ -31,8 +31,8 @@ _USUAL_SHAPE = """
 """
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-# Members whose value is a plain string or number. Where such text has its quotes the other way round,
-# it is invalid JSON whatever the value is.
+# Members whose value is a plain string or number. A match that starts at an opening quote instead of a
+# closing one lies in text that is invalid JSON whatever the value is.
 _STRING_MEMBER = r'": ?"[\w/][^"\\\x00-\x1f]*+"'
 _NUMBER_MEMBER = r'":(?<=\w":) ?-?[1-9]\d*+(\.\d++)?(?=[,}])'
 

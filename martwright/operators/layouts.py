@@ -47,6 +47,11 @@ def with_lot(rows: DataFrame) -> DataFrame:
         return rows.withColumn(LOT, F.xxhash64(*rows.columns))
 
 
+def gathered() -> Layout:
+    """Files of a useful size for rows that lie thinly over many tasks, such as those of a quarantine."""
+    return Layout(arrange=lambda rows: rows.hint("rebalance"))
+
+
 def partitioned(name: str, derive: Column | None = None, writers: int = 1) -> Layout:
     """One folder per value. Spark merges the writes of small partitions and splits those of large ones.
 

@@ -16,7 +16,7 @@ from martwright.sources.table import Mark, Table
 
 @dataclass(frozen=True)
 class Match:
-    """Tells the rows for which some row of `probe`, which has one per key, meets all `conditions` from the others."""
+    """A row matches if some row of `probe` meets all `conditions` with it. The probe has one row per key."""
 
     probe: DataFrame
     conditions: list[Column]
@@ -42,7 +42,7 @@ def key_match(batch: DataFrame, keys: Sequence[str], null_safe: bool = False) ->
 def delete_where(table: Table, condition: Column) -> None:
     """Remove the rows for which `condition` is true. A null condition keeps the row."""
     if touched := table.partitions_where(condition):
-        table.replace_partitions(touched, table.read(touched).where(~condition.eqNullSafe(True)))
+        table.replace_partitions(touched, table.scan(touched).where(~condition.eqNullSafe(True)))
 
 
 def replace_matching(

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from martwright.jobs import job
 from martwright.operators.conform import over_wide_columns
+from martwright.operators.layouts import gathered
 from martwright.operators.profile import column_statistics
 from martwright.operators.reshape import stack
 from martwright.session import concurrently
 from martwright.sources.catalog import Database
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import BASE_TABLES
-from martwright.sources.table import Layout, Table
+from martwright.sources.table import Table
 
 
 @job
@@ -31,7 +32,7 @@ def base_tables_load(
         offending = over_wide_columns(BASE_TABLES[name])
         catalog.create_and_load(name, BASE_TABLES[name], inputs[name].where(offending == ""))
         rejected = inputs[name].where(offending != "").withColumn("offending_columns", offending)
-        catalog.replace_as(f"{name}_rejected", rejected, Layout(arrange=lambda rows: rows.hint("rebalance")))
+        catalog.replace_as(f"{name}_rejected", rejected, gathered())
         tables = {
             "rows_read": inputs[name],
             "rows_loaded": catalog.read(name),

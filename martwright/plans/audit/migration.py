@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from martwright.jobs import job
 from martwright.operators.conform import conversion_losses, convert_rows, faulty_columns
+from martwright.operators.layouts import gathered
 from martwright.operators.reconcile import compare_by_key, row_differences
 from martwright.session import concurrently
 from martwright.sources.inputs import read_input
@@ -36,7 +37,7 @@ def migrated_orders_load(
 
     target = target or scratch_folder(spark)
     typed = Table(spark, f"{target}/orders", without_widths(TYPED_ORDERS))
-    quarantine = Table(spark, f"{target}/quarantine")
+    quarantine = Table(spark, f"{target}/quarantine", layout=gathered())
     concurrently(spark, [lambda: typed.replace(convert_rows(sound, TYPED_ORDERS)), lambda: quarantine.replace(faulty)])
     salvaged = convert_rows(quarantine.read(), TYPED_ORDERS)
     return typed.read().withColumn("faulty_columns", F.lit("")).unionByName(salvaged)

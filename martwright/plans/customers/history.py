@@ -32,6 +32,14 @@ def history_table(spark: SparkSession, path: str | None) -> Table:
     return Table(spark, path, schema, partitioned("end_year", period_partition("valid_to", "year")))
 
 
+@job
+def merge_customer_changes(spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+    """Merge the account changes in `data_dir`, which follow those merged before, into the versioned table."""
+    history = history_table(spark, target)
+    ACCOUNT_LOG.merge_next(history, read_input(spark, data_dir, "customer_changes"))
+    return history.read()
+
+
 @job
 def customer_history(
     spark: SparkSession, data_dir: str, split_at: datetime = datetime(2024, 1, 1), target: str | None = None
@@ -52,9 +60,7 @@ def customers_as_of(
     target: str | None = None,
 ) -> DataFrame:
     """Store the versioned customer table and read it as it was at each of the given moments."""
-    history = history_table(spark, target)
-    ACCOUNT_LOG.merge_next(history, read_input(spark, data_dir, "customer_changes"))
-    return as_of(history.read(), moments)
+    return as_of(merge_customer_changes(spark, data_dir, target), moments)
 
 
 @job

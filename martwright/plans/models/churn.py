@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
 from martwright.jobs import job
-from martwright.plans.models.training import fit_classifier, probability_of_yes, save_model
+from martwright.plans.models.training import fit_classifier, load_model, probability_of_yes, save_model
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize, scratch_folder
 
@@ -48,6 +48,14 @@ def customers_at(orders: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+@job
+def score_churn_risk(spark: SparkSession, data_dir: str, model: str, cutoff: date) -> DataFrame:
+    """Score the customers at `cutoff` with the churn model saved in the folder `model`."""
+    scored = load_model(spark, model).transform(customers_at(read_input(spark, data_dir, "bi_orders"), cutoff))
+    probability = probability_of_yes(scored).alias("churn_probability")
+    return scored.select("customer_id", "past_orders", "days_since_last_order", "churned", probability)
+
+
 @job
 def churn_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1), target: str | None = None
@@ -57,15 +65,8 @@ def churn_risk_model(
     The model learns from the same question asked 90 days earlier, whose answer is known at the cutoff.
     What really happened after the cutoff is reported in `churned` but never reaches the model.
     """
-    orders = read_input(spark, data_dir, "bi_orders")
+    orders, target = read_input(spark, data_dir, "bi_orders"), target or scratch_folder(spark)
     examples = materialize(customers_at(orders, cutoff - timedelta(HORIZON_DAYS)).select(*FEATURES, "churned"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    fitted = fit_classifier(examples, assembler, "churned", PRIOR_ROWS)
-    scored = save_model(spark, fitted, target or scratch_folder(spark)).transform(customers_at(orders, cutoff))
-    return scored.select(
-        "customer_id",
-        "past_orders",
-        "days_since_last_order",
-        "churned",
-        probability_of_yes(scored).alias("churn_probability"),
-    )
+    save_model(spark, fit_classifier(examples, assembler, "churned", PRIOR_ROWS), target)
+    return score_churn_risk(spark, data_dir, target, cutoff)

@@ -12,10 +12,11 @@ from martwright.functions.aggregates import total
 from martwright.jobs import job
 from martwright.plans import REPORT_DATE
 from martwright.plans.customers.segmentation import recent_orders
-from martwright.plans.models.training import constant_model, save_model
+from martwright.plans.models.training import constant_model, load_model, save_model
 from martwright.sources.scratch import materialize, scratch_folder
 
 COORDINATES = ("recency_days", "log_orders", "log_spend")
+RESULT = ("customer_id", "recency_days", "order_count", "total_spent", "cluster_id")
 
 
 def customer_points(orders: DataFrame, run_date: date) -> DataFrame:
@@ -54,5 +55,13 @@ def customer_spend_clusters(
 ) -> DataFrame:
     """Learn customer segments in place of fixed thresholds, and save the model for assigning new customers."""
     points = materialize(customer_points(recent_orders(spark, data_dir, run_date), run_date))
-    model = save_model(spark, fit_clusters(points, clusters), target or scratch_folder(spark))
-    return model.transform(points).select("customer_id", "recency_days", "order_count", "total_spent", "cluster_id")
+    target = target or scratch_folder(spark)
+    save_model(spark, fit_clusters(points, clusters), target)
+    return load_model(spark, target).transform(points).select(*RESULT)
+
+
+@job
+def assign_spend_clusters(spark: SparkSession, data_dir: str, model: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Assign customers, new ones included, to the segments saved in the folder `model`."""
+    points = customer_points(recent_orders(spark, data_dir, run_date), run_date)
+    return load_model(spark, model).transform(points).select(*RESULT)

@@ -12,7 +12,7 @@ from martwright.operators.sessions import START, Measure, merge_parts, session_p
 from martwright.plans import REPORT_DATE
 from martwright.plans.clickstream.events import recent_events
 from martwright.plans.clickstream.funnel import funnel_measures
-from martwright.plans.models.training import fit_classifier, probability_of_yes, save_model
+from martwright.plans.models.training import fit_classifier, load_model, probability_of_yes, save_model
 from martwright.sources.scratch import materialize, scratch_folder
 
 VISITOR_PREFIX = "anon-"
@@ -67,6 +67,7 @@ def session_purchase_model(
     sessions = materialize(session_openings(recent_events(spark, data_dir, run_date).dropna(subset="user_id")))
     is_example = F.col(START) < instant(train_before)
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    fitted = fit_classifier(sessions.where(is_example), hasher, "did_purchase", PRIOR_ROWS)
-    scored = save_model(spark, fitted, target or scratch_folder(spark)).transform(sessions.where(~is_example))
+    target = target or scratch_folder(spark)
+    save_model(spark, fit_classifier(sessions.where(is_example), hasher, "did_purchase", PRIOR_ROWS), target)
+    scored = load_model(spark, target).transform(sessions.where(~is_example))
     return scored.select("user_id", START, "did_purchase", probability_of_yes(scored).alias("purchase_probability"))

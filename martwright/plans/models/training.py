@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from martwright.sources.files import Files
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> PipelineModel:
-    """Add the model to `folder` as its next version, and return it as loaded from there."""
-    files, draft = Files(spark, folder), f"{folder}/draft-{uuid4().hex}"
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Add the model to `folder` as its next version."""
+    draft = f"{folder}/draft-{uuid4().hex}"
     model.save(draft)
-    files.rename(draft, f"{folder}/version-{files.count(f'{folder}/version-*') + 1}")
-    return load_model(spark, folder)
+    Files(spark, folder).rename(draft, f"{folder}/version-{_versions(spark, folder) + 1}")
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The latest model saved in `folder`."""
-    return PipelineModel.load(f"{folder}/version-{Files(spark, folder).count(f'{folder}/version-*')}")
+    return PipelineModel.load(f"{folder}/version-{_versions(spark, folder)}")
 
 
 def constant_model(column: str, sql_value: str) -> PipelineModel:
@@ -51,3 +50,7 @@ def probability_of_yes(scored: DataFrame) -> Column:
     """
     is_vector = dict(scored.dtypes)["probability"] == "vector"
     return F.round((vector_to_array("probability") if is_vector else F.col("probability"))[1], 6)
+
+
+def _versions(spark: SparkSession, folder: str) -> int:
+    return Files(spark, folder).count(f"{folder}/version-*")

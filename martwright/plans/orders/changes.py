@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType
 
 from martwright.functions.dates import instant
 from martwright.jobs import job
+from martwright.operators.layouts import partitioned
 from martwright.operators.merge import delete_where, key_match, refresh_groups, upsert, upsert_newest
 from martwright.plans.orders import CANCELLED
 from martwright.plans.orders.etl import MONTH_START_RUN
@@ -24,7 +25,7 @@ from martwright.session import concurrently
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import ORDER_VERSIONS, TEXT, declare
 from martwright.sources.scratch import materialize, scratch_folder
-from martwright.sources.table import Layout, Table
+from martwright.sources.table import Table
 
 # The columns that decide, in this order, which of an order's versions is the newest.
 VERSION_PRECEDENCE = (
@@ -43,7 +44,8 @@ class CurrentOrders:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.orders = Table(spark, f"{folder}/orders", ORDER_VERSIONS, by_order_month())
-        self.quarantine = Table(spark, f"{folder}/quarantine", declare(*ORDER_VERSIONS, batch=TEXT), Layout("batch"))
+        keyless = declare(*ORDER_VERSIONS, batch=TEXT)
+        self.quarantine = Table(spark, f"{folder}/quarantine", keyless, partitioned("batch"))
 
     def merge(self, versions: DataFrame, batch: str) -> None:
         """Merge a named batch. Merging it again replaces its quarantined rows and changes nothing else."""
@@ -83,6 +85,14 @@ class SummarizedOrders:
         self.summary.replace(refreshed, self.orders.version)
 
 
+@job
+def merge_order_versions(spark: SparkSession, data_dir: str, target: str, batch: str) -> DataFrame:
+    """Merge the order versions in `data_dir`, as the named batch, into a table of each order's newest version."""
+    current = CurrentOrders(spark, target)
+    current.merge(read_input(spark, data_dir, "src_orders"), batch)
+    return current.orders.read()
+
+
 @job
 def orders_upsert_latest(
     spark: SparkSession, data_dir: str, split_at: datetime = MONTH_START_RUN, target: str | None = None

@@ -121,9 +121,12 @@ class OrdersMart:
         Rows without an id match nothing, so a second attempt would double them. The run time is therefore
         stored with the change, and a load that is already in the mart is skipped.
         """
-        if not self.orders.has_reached(run_ts.isoformat()):
-            window = during("updated_at", previous_run_ts.replace(microsecond=0), run_ts.replace(microsecond=0))
-            upsert(self.orders, self._staged(source.where(window), run_ts), ["order_id"], run_ts.isoformat())
+        if self.orders.has_reached(run_ts.isoformat()):
+            return
+        if not self.orders.has_reached(previous_run_ts.isoformat()):
+            logger.warning("The load of %s is not in the mart; its rows wait for the next full load", previous_run_ts)
+        window = during("updated_at", previous_run_ts.replace(microsecond=0), run_ts.replace(microsecond=0))
+        upsert(self.orders, self._staged(source.where(window), run_ts), ["order_id"], run_ts.isoformat())
 
     def report(self, day: date) -> DataFrame:
         """A run's load mode and quality counts beside each of its snapshot rows, or beside nulls if it has none."""

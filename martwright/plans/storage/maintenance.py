@@ -1,4 +1,4 @@
-"""Keeping files at a useful size."""
+"""Looking after stored tables: their past versions, unwanted rows and file sizes."""
 
 import math
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.jobs import job
 from martwright.operators.layouts import compact, even_files, with_file_position
+from martwright.operators.merge import delete_where
 from martwright.session import shuffle_partitions
 from martwright.sources.inputs import read_input
 from martwright.sources.table import Layout, Table
@@ -38,6 +39,20 @@ def clickstream_even_files(
     )
 
 
+@job
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Read a stored table as it is, or as it was after a given number of changes."""
+    return Table(spark, path, version=version).read()
+
+
+@job
+def delete_rows(spark: SparkSession, path: str, condition: str) -> DataFrame:
+    """Take the rows that meet a SQL condition out of a stored table. Its earlier versions keep them."""
+    table = Table(spark, path)
+    delete_where(table, F.expr(condition))
+    return table.read()
+
+
 @job
 def compact_table(spark: SparkSession, path: str, order: Sequence[str]) -> DataFrame:
     """Merge the small files that loads and streams have left in a stored table, and sort it within its partitions."""

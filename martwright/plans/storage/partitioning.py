@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.labels import first_match
 from martwright.functions.partitions import hash_partition, list_partition, period_partition, range_partition
 from martwright.jobs import job
 from martwright.operators.layouts import distributed, partitioned
@@ -114,16 +115,29 @@ def land_load(spark: SparkSession, target: str, rows: DataFrame, load_date: date
 
 
 @job
-def orders_partition_by_ingestion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land the source orders as three loads partitioned by load date, and then run the second load again."""
+def land_orders(spark: SparkSession, data_dir: str, target: str, load_date: date) -> DataFrame:
+    """Land the source orders in `data_dir` as the load of one date, in place of an earlier load of that date."""
+    return land_load(spark, target, read_input(spark, data_dir, "src_orders"), load_date).read([load_date])
+
+
+@job
+def orders_partition_by_ingestion(
+    spark: SparkSession,
+    data_dir: str,
+    load_times: Sequence[datetime] = (datetime(2024, 5, 1, 2), datetime(2024, 5, 2, 2), datetime(2024, 6, 1, 2)),
+    reruns: Sequence[date] = (date(2024, 5, 2),),
+    target: str | None = None,
+) -> DataFrame:
+    """Land the source orders as successive loads partitioned by load date, and then run some of them again.
+
+    A row belongs to the first load after its update; the last load takes all that remain.
+    """
     source, target = read_input(spark, data_dir, "src_orders"), target or scratch_folder(spark)
-    by_first, by_second = known_at(datetime(2024, 5, 1, 2)), known_at(datetime(2024, 5, 2, 2))
-    first = source.where(by_first), date(2024, 5, 1)
-    second = source.where(by_second & ~by_first), date(2024, 5, 2)
-    rest = source.where(~by_second), date(2024, 6, 1)
-    for load in (first, second, rest):
-        land_load(spark, target, *load)
-    return land_load(spark, target, *second).read()
+    *earlier, last = sorted(load_times)
+    own_load = first_match(((str(time.date()), known_at(time)) for time in earlier), str(last.date()))
+    for load_date in (*(time.date() for time in load_times), *reruns):
+        table = land_load(spark, target, source.where(own_load == str(load_date)), load_date)
+    return table.read()
 
 
 @job

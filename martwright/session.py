@@ -1,7 +1,8 @@
 """Spark sessions and the settings that the jobs depend on."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 REQUIRED_SETTINGS = {
     # Stored timestamps carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -22,13 +25,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Applied unless the session has a value of its own. The rows of a hot key compress well, so their partition
-# is slow long before it looks large.
-PREFERRED_SETTINGS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-}
-
 # These change no result, and can only be set before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,9 +36,22 @@ STARTUP_SETTINGS = {
 }
 
 
+def preferred_settings(cores: int) -> dict[str, str]:
+    """Tuning that applies unless the session has a value of its own."""
+    return {
+        # A few cores should all get a share of a small shuffle, but thousands should not each write a tiny file.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": f"{min(8 * cores, 32 * 1024)}k",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # The rows of a hot key compress well, so their partition is slow long before it looks large.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required and preferred settings to a session that may have been created elsewhere."""
-    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    preferred = preferred_settings(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
     for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
@@ -57,7 +66,18 @@ def build_session(app_name: str = "martwright", settings: Mapping[str, str] | No
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(adaptive or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the block. A stream started in it keeps the lower number."""
+    usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    spark.conf.set(SHUFFLE_PARTITIONS, min(usual, at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -129,7 +129,7 @@ class Table:
 
     def partitions_where(self, condition: Column) -> list[str | None]:
         """The partitions that hold a row for which `condition` is true."""
-        return [] if self.is_empty else self.partitions_of(self.read().where(condition))
+        return [] if self.is_empty else self.partitions_of(self.scan().where(condition))
 
     def replace(self, rows: DataFrame, mark: Mark = None) -> "Table":
         """Make `rows` the whole content. Columns are matched by name and converted to the table's types."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType
 from martwright.functions.labels import first_match, funnel_stage
 from martwright.functions.payload import flatten_payload, is_json_object
 from martwright.jobs import job
-from martwright.operators.layouts import partitioned
+from martwright.operators.layouts import gathered, partitioned
 from martwright.operators.sessions import END, GAP_MINUTES, START, merge_parts, session_parts
 from martwright.plans import REPORT_DATE
 from martwright.plans.clickstream.funnel import funnel_measures, with_funnel_stage
@@ -36,7 +36,7 @@ class ClickstreamLanding:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.events = Table(spark, f"{folder}/events", CLICKSTREAM, partitioned("event_date", F.to_date("event_ts")))
-        self.quarantine = Table(spark, f"{folder}/quarantine", declare(*CLICKSTREAM, outcome=TEXT))
+        self.quarantine = Table(spark, f"{folder}/quarantine", declare(*CLICKSTREAM, outcome=TEXT), gathered())
         self.arrivals = Table(spark, f"{folder}/arrivals", declare(event_date=DATE, row_count=LongType()))
 
     def land(self, checked: DataFrame, number: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType, LongType
 from martwright.functions.labels import loyalty_tier
 from martwright.functions.partitions import period_partition
 from martwright.jobs import job
+from martwright.operators.layouts import partitioned
 from martwright.operators.merge import merge_by_key, upsert
 from martwright.plans.orders.changes import CurrentOrders
 from martwright.plans.orders.mart import SNAPSHOT, SNAPSHOT_KEYS, summarize_days
@@ -20,6 +21,7 @@ from martwright.sources.scratch import cached
 from martwright.sources.table import Layout, Table
 from martwright.streaming.runner import DELIVERIES, catch_up, replay
 
+SNAPSHOT_STATE_STORES = 16
 LOYALTY = declare(
     customer_id=TEXT,
     orders_count=LongType(),
@@ -49,14 +51,14 @@ def update_daily_snapshot(spark: SparkSession, landing: str, target: str) -> Dat
     The stream's state holds one row per day and country, so it can afford never to forget a day. A batch
     carries the whole totals of the groups that it updates, so storing it twice adds nothing.
     """
-    layout = Layout("snapshot_year", period_partition("snapshot_date", "year"))
+    layout = partitioned("snapshot_year", period_partition("snapshot_date", "year"))
     snapshot = Table(spark, f"{target}/daily_snapshot", SNAPSHOT, layout)
 
     def restate(updated: DataFrame, number: int) -> None:
         with cached(updated):
             upsert(snapshot, updated, SNAPSHOT_KEYS, null_safe=True)
 
-    catch_up(summarize_days(stream_input(spark, landing, "bi_orders")), restate, target)
+    catch_up(summarize_days(stream_input(spark, landing, "bi_orders")), restate, target, SNAPSHOT_STATE_STORES)
     return snapshot.read()
 
 

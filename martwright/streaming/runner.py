@@ -1,10 +1,12 @@
 """Running a stream until it has caught up, and replaying a stored table through one."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.session import fewer_shuffle_partitions
 from martwright.sources.files import Files
 from martwright.sources.inputs import LANDED_MARKER, read_input
 from martwright.sources.scratch import scratch_folder
@@ -13,14 +15,20 @@ DELIVERIES = 2
 FOLDERS_PER_DELIVERY = 2
 
 
-def catch_up(stream: DataFrame, apply: Callable[[DataFrame, int], None], target: str) -> None:
+def catch_up(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], target: str, max_state_stores: int | None = None
+) -> None:
     """Hand each batch of new or updated rows, with its number, to `apply`, and stop when nothing is left.
 
     The checkpoint is kept in `target`. After a crash Spark hands over the last batch again, so `apply`
-    has to be safe to repeat.
+    has to be safe to repeat. Spark keeps one state store per shuffle partition, and writes a file for each
+    with every batch; `max_state_stores` limits that for a stream whose state is small.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{target}/checkpoint").awaitTermination()
+    with fewer_shuffle_partitions(spark, max_state_stores) if max_state_stores else nullcontext():
+        query = writer.start(checkpointLocation=f"{target}/checkpoint")
+    query.awaitTermination()
 
 
 def replay(

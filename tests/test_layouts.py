@@ -14,7 +14,7 @@ from martwright.plans.storage import maintenance, partitioning, sorting, transfe
 from martwright.sources.catalog import Database
 from martwright.sources.formats import Copy
 from martwright.sources.table import Table
-from tests.support import assert_same_rows, data_files, duck, final_plan, frame, scan_metric, write_inputs
+from tests.support import assert_same_rows, column, data_files, duck, final_plan, frame, scan_metric, write_inputs
 
 
 @pytest.fixture(scope="module", params=["sample", "copies"])
@@ -150,6 +150,20 @@ def test_a_month_is_read_from_its_own_partition_only(spark, small_dir, target):
     assert scan_metric(march, "numFiles") == len(data_files(table.read([date(2024, 3, 1)]))) == 1
 
 
+def test_a_range_is_read_from_its_own_partition_only(spark, small_dir, target):
+    partitioning.orders_partition_by_range(spark, small_dir, quantity_bounds=[1, 2, 4], target=target)
+    lines = Table(spark, f"{target}/raw_order_items").read([2])
+    assert {file.parent.name for file in data_files(lines)} == {"range_start=2"}
+    assert set(column(lines, "quantity")) == {2, 3}
+
+
+def test_a_repeated_load_replaces_only_its_own_partition(spark, small_dir, empty_dir, target):
+    monday = partitioning.land_orders(spark, small_dir, target, date(2024, 5, 6))
+    for folder in (small_dir, empty_dir):
+        partitioning.land_orders(spark, folder, target, date(2024, 5, 7))
+    assert data_files(Table(spark, target).read()) == data_files(monday)
+
+
 @pytest.mark.parametrize("kind", ["customer", "dates"])
 def test_lookups_skip_most_stored_rows(spark, data_dir, setting, kind):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -1,16 +1,16 @@
 """Models beat simple rules on outcomes that they have not seen, and never look ahead."""
 
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from martwright.plans.models.churn import churn_risk_model
-from martwright.plans.models.clusters import customer_points, customer_spend_clusters
+from martwright.plans.models.clusters import assign_spend_clusters, customer_spend_clusters
 from martwright.plans.models.purchase import session_purchase_model
-from martwright.plans.models.training import load_model
-from tests.support import assert_same_rows, at, column, duck, frame, write_inputs
+from tests.support import assert_same_rows, at, column, duck, write_inputs
 
 SESSIONS = """
     WITH events AS (
@@ -98,7 +98,7 @@ def test_purchase_scores_ignore_events_after_the_session_start(spark, purchases,
     assert {row[:2]: row.purchase_probability for row in blind.collect()} == pytest.approx(expected, abs=1e-9)
 
 
-def test_clusters_are_tight_numbered_by_spend_and_reusable(spark, data_dir, target):
+def test_clusters_are_tight_numbered_by_spend_and_reusable(spark, data_dir, tmp_path, target):
     rows = customer_spend_clusters(spark, data_dir, target=target).toPandas()
     rows = rows.sort_values(["total_spent", "customer_id"], ascending=[False, True])
     spend = rows.total_spent.astype(float).clip(lower=0)
@@ -112,9 +112,9 @@ def test_clusters_are_tight_numbered_by_spend_and_reusable(spark, data_dir, targ
     by_quartile = sum(((group - group.mean(0)) ** 2).sum() for group in np.array_split(points, 4))
     assert distances[np.arange(len(points)), clusters].sum() < by_quartile
 
-    today = date(2024, 5, 31)
-    newcomer = frame(spark, [("new", today, 500)] * 40, "customer_id string, order_date date, total_amount int")
-    assert column(load_model(spark, target).transform(customer_points(newcomer, today)), "cluster_id") == [1]
+    order = {"customer_id": "new", "order_date": date(2024, 5, 31), "total_amount": Decimal(500)}
+    newcomer = write_inputs(tmp_path / "inputs", raw_orders=[order] * 40)
+    assert column(assign_spend_clusters(spark, newcomer, target), "cluster_id") == [1]
 
 
 @pytest.mark.parametrize("job", [churn_risk_model, customer_spend_clusters, session_purchase_model])

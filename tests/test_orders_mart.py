@@ -8,7 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans.orders.changes import CurrentOrders, SummarizedOrders, orders_snapshot_restatement
+from martwright.plans.orders.changes import (
+    CurrentOrders,
+    SummarizedOrders,
+    merge_order_versions,
+    orders_snapshot_restatement,
+)
 from martwright.plans.orders.etl import locked_mart, run_daily_orders, with_retries
 from martwright.plans.orders.mart import OrdersMart, known_at, load_mode, refresh_snapshot, snapshot_table
 from martwright.plans.orders.quality import orders_quality_metrics
@@ -60,6 +65,11 @@ def test_the_window_is_half_open_in_whole_seconds_and_faults_are_only_logged(spa
     assert "3 of the mart's 3 rows are invalid" in caplog.messages
 
 
+def test_a_missed_run_is_reported(spark, empty_dir, target, caplog):
+    OrdersMart(spark, target).load_changes(read_input(spark, empty_dir, "src_orders"), at("2024-05-03 02:00"), RUN)
+    assert f"The load of {RUN} is not in the mart" in caplog.text
+
+
 def test_the_drill_stops_twice_and_then_finishes_the_day(spark, small_dir, target, caplog):
     caplog.set_level(logging.INFO, "martwright")
     orders_etl_restart(spark, small_dir, first_run_ts=RUN, days=2, target=target)
@@ -82,7 +92,7 @@ def test_a_day_without_orders_loses_its_snapshot_rows(spark, small_dir, target):
 def test_a_replayed_batch_does_not_double_the_quarantine(spark, small_dir, target):
     versions = read_input(spark, small_dir, "src_orders")
     for _ in range(2):
-        CurrentOrders(spark, target).merge(versions, "monday")
+        merge_order_versions(spark, small_dir, target, "monday")
     quarantined = CurrentOrders(spark, target).quarantine.read().drop("batch")
     assert bag(quarantined) == bag(versions.where(F.col("order_id").isNull())) != bag([])
 

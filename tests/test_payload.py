@@ -81,6 +81,20 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     assert_agrees_with_python(spark, [long, long[:-1], '{"a":' * 11 + "1" + "}" * 11])
 
 
+def test_hostile_payloads_never_fail_the_job(spark):
+    texts = [
+        "[" * 990 + "]" * 990,
+        "[" * 50_000,
+        '{"commerce":{"value":' + "9" * 2000 + "}}",
+        '{"commerce":{"value":1e-999999999}}',
+        '{"device":{"os":"\\ud800"}}',
+        "\ufeff{}",
+        "\x00",
+    ]
+    flat = flatten_payload(frame(spark, [(text,) for text in texts], "event_payload string")).collect()
+    assert [row.commerce_value for row in flat] == [None] * len(texts)
+
+
 def test_a_row_counts_once_for_a_path_that_it_has_twice(spark):
     assert_agrees_with_python(spark, ['{"a.b.c.d":1,"a":{"b":{"c":{"d":2}}}}'] * 2)
 

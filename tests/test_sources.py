@@ -12,7 +12,7 @@ from pyarrow import orc
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, VarcharType
 
-from martwright.session import concurrently
+from martwright.session import concurrently, configure
 from martwright.sources import jdbc
 from martwright.sources.catalog import Database
 from martwright.sources.formats import write_copy
@@ -34,6 +34,14 @@ def test_an_input_is_read_by_its_declaration(spark, tmp_path):
         read_input(spark, str(tmp_path), "customer_referrals")
 
 
+def test_a_session_keeps_its_own_tuning_but_not_settings_that_change_results(spark):
+    session, factor = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    session.conf.set(factor, "9")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    configure(session)
+    assert (session.conf.get(factor), session.conf.get("spark.sql.ansi.enabled")) == ("9", "true")
+
+
 def test_a_folder_has_landed_only_once_it_is_marked(spark, tmp_path):
     with pytest.raises(NotLanded):
         require_landed(spark, str(tmp_path))

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegerType
 
 from martwright.operators.layouts import compact
 from martwright.operators.merge import delete_where, upsert, upsert_newest
-from martwright.plans.storage.maintenance import compact_table
+from martwright.plans.storage.maintenance import compact_table, delete_rows, read_table
 from martwright.sources.schemas import TEXT, MissingColumns, declare
 from martwright.sources.table import ConcurrentChange, Layout, Table
 from tests.support import bag, data_files, frame
@@ -117,3 +117,9 @@ def test_compaction_keeps_derived_partitions_and_the_mark(spark, target):
     compacted = compact_table(spark, target, ["key"])
     assert (bag(compacted), len(data_files(compacted))) == (bag(ROWS * 3), 3)
     assert (bag(reopened(table).read(["true"])), reopened(table).mark) == (bag(ROWS[1:3] * 3), 2)
+
+
+def test_rows_can_be_deleted_by_path_and_read_from_the_version_before(spark, target):
+    Table(spark, target, SCHEMA, Layout("is_large", F.col("value") > 1)).replace(frame(spark, ROWS, SCHEMA))
+    assert bag(delete_rows(spark, target, "key = 'b'")) == bag(ROWS) - bag(ROWS[1:2])
+    assert bag(read_table(spark, target, version=1)) == bag(ROWS)
