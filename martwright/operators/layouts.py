@@ -126,11 +126,11 @@ def even_files(name: str, derive: Column, max_rows: int) -> Layout:
         return (
             with_lot(rows)
             .join(plan, F.col(name).eqNullSafe(F.col("_partition")))
-            .select(*rows.columns, F.pmod(LOT, "_files").alias("_file"))
-            .repartition(shuffle_partitions(rows.sparkSession), name, "_file")
+            .select(*rows.columns, F.pmod(LOT, "_files").alias("file_slot"))
+            .repartition(shuffle_partitions(rows.sparkSession), name, "file_slot")
         )
 
-    return Layout(name, derive, arrange, {"maxRecordsPerFile": max_rows}, file_key="_file")
+    return Layout(name, derive, arrange, {"maxRecordsPerFile": max_rows}, file_key="file_slot")
 
 
 def distributed(style: str, slices: int, key: str | None = None) -> Layout:

@@ -79,8 +79,8 @@ def json_paths(rows: DataFrame, text: str, time: str) -> DataFrame:
     """Count the rows that have a value of each type at each path of a JSON column, and say when they were seen.
 
     Objects are walked to any depth; arrays are not entered. Rows that differ only in their plain values
-    are counted together and parsed once. A pass opens a few levels and groups what it finds, and only the
-    objects that are nested deeper still go on to another pass.
+    are counted together and parsed once. A pass opens a few levels, and only the objects that are nested
+    deeper still go on to another.
     """
     outlines = rows.groupBy(json_outline(F.col(text)).alias("_outline")).agg(
         F.struct(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")).alias("_seen")

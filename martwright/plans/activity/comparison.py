@@ -18,10 +18,11 @@ COMPARED = {"days": DAYS, "instant": INSTANT, "months": MONTHS}
 
 @job
 def activity_variant_comparison(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
-    """Count, for each pair of variants, the rows that both hold and the rows that only one does.
+    """Show what a team would gain or lose by switching to another variant of the activity table.
 
-    Customers and events are joined once, over the longest period, with repeated customer rows as a weight.
-    Each row is then shaped by every variant that keeps it.
+    Gives one row per pair of variants with the rows that both hold and those that only one does, copies
+    counted. Customers and events are joined once, over the longest period, with repeated customer rows as a
+    weight; each row is then shaped by every variant that keeps it.
     """
     earliest = min(variant.first_day(run_ts) for variant in COMPARED.values())
     customers, events = read_input(spark, data_dir, "raw_customers"), read_input(spark, data_dir, "raw_events")

@@ -35,7 +35,10 @@ def customer_activity_days(
     target: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Rebuild the activity table from the last 90 days of events, in even files clustered by customer."""
+    """Replace the activity table with 90 days of events, laid out for reading one customer at a time.
+
+    Revenue that does not fit its type becomes null. There is no upper date bound, so future dates are kept.
+    """
     return _rebuild(Database(spark, target, database), data_dir, DAYS, run_ts)
 
 
@@ -47,7 +50,10 @@ def customer_activity_months(
     target: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Rebuild the activity table from three calendar months, partitioned by day and clustered by customer."""
+    """Replace the activity table with three calendar months of events, laid out for reading single days.
+
+    Each day is a partition sorted by customer. Revenue is widened to decimal(38,9).
+    """
     return _rebuild(Database(spark, target, database), data_dir, MONTHS, run_ts, partition="event_date")
 
 
@@ -59,7 +65,7 @@ def customer_activity_clustered_months(
     target: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Rebuild the activity table from three calendar months, with revenue in cents and clustered by customer only."""
+    """Replace the activity table with three calendar months of events, sorted by customer and not partitioned."""
     return _rebuild(Database(spark, target, database), data_dir, CLUSTERED_MONTHS, run_ts)
 
 
@@ -71,9 +77,10 @@ def customer_activity_instant(
     target: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Load the three months before the run instant into a declared table with bounded text widths.
+    """Fill a declared activity table with the events of exactly three months, cutting text to its widths.
 
-    The table is partitioned by month, which leaves room for any date, and sorted by customer within each.
+    A date counts as its midnight, so the boundary day is left out unless the run is at midnight. The table is
+    partitioned by month, which leaves room for any date, and sorted by customer within each.
     """
     return _load_declared(Database(spark, target, database), data_dir, INSTANT, run_ts)
 

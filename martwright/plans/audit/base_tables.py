@@ -21,9 +21,10 @@ from martwright.sources.table import Table
 def base_tables_load(
     spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Create the base tables with their declared types and widths, load them, and count what was set aside.
+    """Set up the five base tables in the catalog from the landed files, and account for every row.
 
-    A row with an over-wide value goes to the table NAME_rejected, which names the offending columns.
+    A row with a value wider than declared goes to the table NAME_rejected, which names the offending columns.
+    Returns the rows read, loaded and rejected per table.
     """
     inputs = {name: read_input(spark, data_dir, name) for name in BASE_TABLES}
     catalog = Database(spark, target, database)
@@ -46,6 +47,9 @@ def base_tables_load(
 
 @job
 def table_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store exact row, null and distinct counts and the extremes of every column of the base tables."""
+    """Profile each column of the base tables and keep the result, for sizing joins and spotting bad values.
+
+    Counts are exact. The least and greatest value are found in the column's own type and then shown as text.
+    """
     statistics = {name: column_statistics(read_input(spark, data_dir, name)) for name in BASE_TABLES}
     return Table(spark, target).replace(stack(statistics, "table_name")).read()

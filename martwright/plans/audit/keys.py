@@ -33,7 +33,11 @@ DISTRIBUTION_KEYS = {
 
 @job
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for each relationship, how many rows a join would lose or multiply."""
+    """Tell how safe each of the usual joins is, given that no table enforces a key.
+
+    Per relationship, counts the child rows with a null key, with no parent and with several parents, and the
+    rows that the join would produce.
+    """
     tables = {name: read_input(spark, data_dir, name) for name in (*BASE_TABLES, "bi_fx_rates")}
     tables["bi_orders"] = read_input(spark, data_dir, "bi_orders").withColumn("rate_date", F.to_date("order_ts"))
     effects = {
@@ -45,9 +49,9 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Find the key values so frequent that they would unbalance a table distributed by that key.
+    """Name the customers, users and products that would overload a slice if their table were distributed by them.
 
-    Every value with `min_share` of its table's rows is reported; values a little below it may be.
+    Every value with `min_share` of its table's rows is reported, null included; values a little below may be.
     """
     hot = {
         name: frequent_values(read_input(spark, data_dir, name), key, min_share)
@@ -58,7 +62,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01)
 
 @job
 def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose charged total is not borne out by their lines."""
+    """Find order rows that were charged something other than the sum of their lines.
+
+    The finding is 'no_lines', 'incomplete' if a total, quantity or price is missing, or 'mismatch'. Lines are
+    added up exactly and rounded to cents once. Orders that agree are left out.
+    """
     is_complete = F.count_if(F.col("quantity").isNull() | F.col("unit_price").isNull()) == 0
     lines = read_input(spark, data_dir, "raw_order_items").groupBy("order_id").agg(
         F.count("*").alias("line_count"),

@@ -25,10 +25,10 @@ class ConversionFault(ValueError):
 def migrated_orders_load(
     spark: SparkSession, data_dir: str, strict: bool = False, target: str | None = None
 ) -> DataFrame:
-    """Convert the exported orders to their declared types, and quarantine the rows that lose a value.
+    """Take over another warehouse's text export as a typed table, setting aside rows that would lose a value.
 
-    The quarantine keeps the original text. With `strict`, any fault fails the load before it writes.
-    Returns all rows, converted as far as possible, with the names of their faulty columns.
+    The quarantine keeps the original text. With `strict`, any fault fails the load before it writes. Returns
+    all rows, converted as far as possible, with the names of their faulty columns.
     """
     checked = read_input(spark, data_dir, "migrated_orders").withColumn("faulty_columns", faulty_columns(TYPED_ORDERS))
     sound, faulty = checked.where("faulty_columns = ''"), checked.where("faulty_columns <> ''")
@@ -45,19 +45,25 @@ def migrated_orders_load(
 
 @job
 def migrated_orders_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per column, the exported values lost to overflow, rounding, bad form or width."""
+    """Preview the damage of loading the export: per column, how many values have each outcome of conversion."""
     return conversion_losses(read_input(spark, data_dir, "migrated_orders"), TYPED_ORDERS)
 
 
 @job
 def orders_reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every row that the copy holds more or less often than its source."""
+    """Sign off a migration: return each distinct row that copy and source hold a different number of times.
+
+    An empty result means that the tables are equal. Null equals null, and text is compared exactly.
+    """
     return row_differences(*_source_and_copy(spark, data_dir))
 
 
 @job
 def orders_reconcile_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the copy with its source order by order, and name the columns that differ."""
+    """Explain a failed migration by giving each order id a verdict: missing, extra, repeated, equal or changed.
+
+    For a changed order, `changed_columns` lists the affected columns in alphabetical order.
+    """
     return compare_by_key(*_source_and_copy(spark, data_dir), "order_id")
 
 

@@ -19,7 +19,10 @@ ACTIVE_PERIODS = {"users_1d": 1, "users_7d": 7, "users_30d": 30}
 
 @job
 def approx_active_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a sketch of each day's users, and estimate daily, 7-day and 30-day active users from these."""
+    """Track audience size without keeping user ids: store a sketch per day and merge them over 1, 7 and 30 days.
+
+    Gives one row per day that has events with a user. Event counts are exact; user counts are off by about 1%.
+    """
     events = read_input(spark, data_dir, "bi_raw_events").select("user_id", F.to_date("event_ts").alias("event_date"))
     sketches = Table(spark, target).replace(daily_sketches(events, "event_date", "user_id"))
     estimates = trailing_distinct(sketches.read(), "event_date", ACTIVE_PERIODS)
@@ -30,9 +33,10 @@ def approx_active_users(spark: SparkSession, data_dir: str, target: str | None =
 def experiment_bucket_results(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, control: str = "control"
 ) -> DataFrame:
-    """Compare the experiment's buckets by the share of their users who buy, against the control bucket.
+    """Read out the running experiment: users, buyers and revenue per bucket, and the lift over `control`.
 
-    A user seen in several buckets counts in the greatest of them, and as mixed.
+    A buyer is a user whose 30 days of revenue are positive. A user seen in several buckets counts in the
+    greatest of them, and as mixed. The lift is null if the control bucket has no buyers.
     """
     users = (
         recent_events(spark, data_dir, run_date)

@@ -23,13 +23,20 @@ def recent_events(spark: SparkSession, data_dir: str, run_date: date) -> DataFra
 
 @job
 def clickstream_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the JSON payload of every event into typed columns."""
+    """Make the clickstream queryable without JSON: device, page, bucket and amount become columns of each event.
+
+    An event with a broken payload stays, with `payload_valid` false and nulls for its values.
+    """
     return flatten_payload(read_spread(spark, data_dir, "bi_raw_events"))
 
 
 @job
 def clickstream_sessionize(spark: SparkSession, data_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Label every event with its position and session in its user's whole history."""
+    """Number each user's events and sessions from their very first, for analyses that need single events.
+
+    Events of one instant are ordered by id and type. Those without a time are left out, and those without a
+    user count as one user.
+    """
     events = read_input(spark, data_dir, "bi_raw_events").drop("event_payload")
     labelled = label_sessions(events, "user_id", "event_ts", ["event_id", "event_type"], gap_minutes)
     return labelled.select("user_id", "rn", "event_id", "event_ts", "event_type", "is_new_session", "session_seq")
@@ -37,5 +44,8 @@ def clickstream_sessionize(spark: SparkSession, data_dir: str, gap_minutes: int
 
 @job
 def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which JSON paths and value types the payloads hold, and when each was seen."""
+    """Watch the payloads for schema drift: list every JSON path and value type with its count and time span.
+
+    Null and broken payloads are counted at the path '$' with the type 'invalid'.
+    """
     return json_paths(read_input(spark, data_dir, "bi_raw_events"), "event_payload", "event_ts")

@@ -44,7 +44,11 @@ def with_funnel_stage(sessions: DataFrame) -> DataFrame:
 def session_funnel(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:
-    """Turn 30 days of clickstream into sessions with their device, revenue and funnel stage, sorted by user."""
+    """Show where visits end: one row per session of the last 30 days, with its measures and deepest funnel stage.
+
+    Positive revenue makes a purchase, whichever events carry it. Sessions are numbered within the 30 days, so
+    their numbers shift from run to run. Rows are sorted by user, the null user last, and then by time.
+    """
     measures, by_user = funnel_measures(), F.asc_nulls_last("user_id")
     parts = session_parts(recent_events(spark, data_dir, run_date), "user_id", "event_ts", measures, gap_minutes)
     # One shuffle by ranges of users serves both the merging and the final order.
@@ -57,7 +61,10 @@ def session_funnel(
 def daily_funnel_conversion(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:
-    """Count sessions at each funnel stage, with conversion rate and revenue, per day and operating system."""
+    """Follow conversion over time: per day and operating system, how many sessions ended at each funnel stage.
+
+    A session belongs to the day on which it began, and counts in its deepest stage only.
+    """
     measures, stages = funnel_measures(), [*FUNNEL_STAGES, ENTRY_STAGE]
     parts = session_parts(recent_events(spark, data_dir, run_date), "user_id", "event_ts", measures, gap_minutes)
     return (

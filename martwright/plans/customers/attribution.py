@@ -11,10 +11,10 @@ from martwright.sources.inputs import read_input
 
 @job
 def customer_source_lists(spark: SparkSession, data_dir: str, separator: str = "|") -> DataFrame:
-    """List each customer's marketing sources as one text, in the order first seen.
+    """Spell out the channels through which each customer has come, earliest first, as in 'email|search'.
 
-    Events are reduced to one row per customer and source first, so a customer's group holds nothing but
-    the entries of their list.
+    Undated sources come last. Events are reduced to one row per customer and source first, so a customer's
+    group holds nothing but the entries of their list.
     """
     first_seen = (
         read_input(spark, data_dir, "raw_events")
@@ -31,7 +31,10 @@ def customer_source_lists(spark: SparkSession, data_dir: str, separator: str = "
 
 @job
 def purchase_first_last_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each purchase to the first and to the latest source known for its customer by then."""
+    """Give every purchase its first-touch and last-touch channel.
+
+    All of the customer's dated events up to the purchase are touches. If none names a source, it is 'direct'.
+    """
     is_purchase = F.col("event_type") == "purchase"
     touches = (
         read_input(spark, data_dir, "raw_events")

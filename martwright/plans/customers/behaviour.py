@@ -14,9 +14,10 @@ from martwright.sources.inputs import read_input
 
 @job
 def customer_overview(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
-    """Give one row per customer, inactive ones included, that combines orders, recent events and clicks.
+    """Put each customer's orders, recent events and clicks side by side, keeping customers who have none.
 
-    Each table is reduced to one row per customer first, so the joins neither multiply nor shuffle again.
+    A customer without activity in 90 days is inactive. Each table is reduced to one row per customer first, so
+    the joins neither multiply rows nor shuffle again.
     """
     accounts = read_input(spark, data_dir, "raw_customers").dropna(subset="customer_id")
     orders = read_input(spark, data_dir, "raw_orders").groupBy("customer_id").agg(
@@ -48,7 +49,10 @@ def customer_overview(spark: SparkSession, data_dir: str, run_ts: datetime = REP
 
 @job
 def customer_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every order with the same customer's next order and the days until it."""
+    """Measure the time between repeat purchases: each order with the one that its customer placed next.
+
+    The gap is in calendar days, and null for a customer's latest order. Orders of one instant follow their ids.
+    """
     orders = read_input(spark, data_dir, "bi_orders").select("customer_id", "order_id", "order_ts")
     placed = orders.dropna(subset=["customer_id", "order_ts"])
     timeline = SlicedWindow(placed, ["customer_id"], ["order_ts", *nulls_last("order_id")])
@@ -59,7 +63,11 @@ def customer_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each signup month orders in each later month, and what it spends."""
+    """Build the retention triangle: customers by the month they signed up, against the months in which they ordered.
+
+    Each cell has the customers who ordered, their share of the whole cohort, and their revenue. A repeated
+    customer id belongs to its earliest signup.
+    """
     members = (
         read_input(spark, data_dir, "raw_customers")
         .where("customer_id IS NOT NULL AND signup_date IS NOT NULL")

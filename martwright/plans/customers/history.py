@@ -59,14 +59,22 @@ def customers_as_of(
     moments: Sequence[datetime] = (datetime(2023, 1, 1), datetime(2024, 1, 1), REPORT_TS),
     target: str | None = None,
 ) -> DataFrame:
-    """Store the versioned customer table and read it as it was at each of the given moments."""
+    """Answer what the customer table held at past moments, from one stored history.
+
+    A change made exactly at a moment is already visible; a deleted customer has no row.
+    """
     return as_of(merge_customer_changes(spark, data_dir, target), moments)
 
 
 @job
 def revenue_by_historic_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly revenue by the segment that each customer had at the moment of ordering."""
-    orders = read_input(spark, data_dir, "bi_orders").dropna(subset="order_ts")
+    """Total each month's orders by the segment their customer was in at the time, not the one they are in today.
+
+    Orders placed before an account existed, or after its deletion, have `customer_known` false. Revenue stays
+    in its own currency.
+    """
+    orders = read_input(spark, data_dir, "bi_orders").select("customer_id", "order_ts", "order_amount", "currency_code")
+    dated = orders.dropna(subset="order_ts")
     exists = ~F.expr(ACCOUNT_LOG.is_delete)
     accounts = read_input(spark, data_dir, "customer_changes").select(
         "customer_id",
@@ -76,7 +84,7 @@ def revenue_by_historic_segment(spark: SparkSession, data_dir: str) -> DataFrame
         F.when(exists, F.col("segment")).alias("segment"),
     )
     return (
-        asof_join(orders, accounts, ["customer_id"], "order_ts", "changed_at", tiebreak=["change_id"])
+        asof_join(dated, accounts, ["customer_id"], "order_ts", "changed_at", tiebreak=["change_id"])
         .groupBy(
             period_partition("order_ts", "month").alias("order_month"),
             F.col("exists").eqNullSafe(True).alias("customer_known"),

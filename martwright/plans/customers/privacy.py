@@ -17,9 +17,10 @@ PERSONAL_COLUMNS = ("name", "email")
 def customers_column_encryption(
     spark: SparkSession, data_dir: str, key: bytes | None = None, target: str | None = None
 ) -> DataFrame:
-    """Store customers with name and email encrypted, and read them back in clear beside the stored bytes.
+    """Keep personal data unreadable at rest: store the customers with `PERSONAL_COLUMNS` encrypted under `key`.
 
-    A trial run in scratch space may leave out the key, and then uses a random one.
+    Returns the table decrypted, with the stored bytes beside it as Base64. A trial run in scratch space may
+    leave out the key, and then uses a random one.
     """
     if target and not key:
         raise ValueError("a table that is kept needs a key that is kept too")

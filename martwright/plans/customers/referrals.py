@@ -11,7 +11,10 @@ from martwright.sources.scratch import materialize
 
 @job
 def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer their root referrer and level, and flag those whose referrers run in a ring."""
+    """Trace every member of the referral programme back to the customer who started their chain.
+
+    Of several referrers the least id counts. Members whose chain runs into a ring have no root and no depth.
+    """
     return find_roots(_members(spark, data_dir)).select(
         F.col("member").alias("customer_id"),
         F.col("root").alias("root_id"),
@@ -22,7 +25,10 @@ def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def referral_downline_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the spend of everyone whom a customer brought in, directly or through others."""
+    """Value each referrer by the size, depth and spend of the whole tree of customers below them.
+
+    Members whose chain of referrers runs into a ring are left out, since their tree has no top.
+    """
     spend = (
         read_input(spark, data_dir, "raw_orders")
         .groupBy(F.col("customer_id").alias("member"))

@@ -109,7 +109,11 @@ def customer_segmentation(
     target: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Store the customers' segments, quartiles, ranks and monthly spend, clustered by segment and customer."""
+    """Store a table that sorts the last year's returning customers into VIP, High Value, Regular and Standard.
+
+    There is one row per customer id and name. An order's total counts once for each of its lines. The table is
+    clustered by segment and customer.
+    """
     segments = segment_customers(_read_figures(spark, data_dir, run_date))
     catalog = Database(spark, target, database)
     catalog.replace_as(TABLE, segments, clustered(["customer_segment", "customer_id"]))
@@ -118,7 +122,11 @@ def customer_segmentation(
 
 @job
 def customer_segmentation_orders_once(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
-    """Segment customers with each order counted once, beside the segment they get when it counts per line."""
+    """Show who is in the wrong segment because large orders are counted once per line.
+
+    Gives each customer's segment by their true spend beside the one by spend per line. Customers who ordered on
+    a single day are kept.
+    """
     figures = _read_figures(spark, data_dir, run_date).withColumnRenamed("spent_per_order", "total_spent")
     columns = ["customer_id", "name", "total_orders", "total_spent", "spent_per_line"]
 
@@ -133,7 +141,10 @@ def customer_segmentation_orders_once(spark: SparkSession, data_dir: str, run_da
 
 @job
 def approx_spend_quartiles(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
-    """Assign spend quartiles from three approximate cut points, without sorting the customers."""
+    """A cheap stand-in for exact quartiles: compare each customer's yearly spend with three estimated cut points.
+
+    Quartile 1 spends most. Customers of equal spend always share a quartile.
+    """
     orders = recent_orders(spark, data_dir, run_date).dropna(subset="total_amount")
     spend = materialize(orders.groupBy("customer_id").agg(F.sum("total_amount").alias("total_spent")))
     cuts = spend.approxQuantile("total_spent", [step / QUARTILES for step in range(1, QUARTILES)], 0.001)

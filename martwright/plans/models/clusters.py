@@ -53,7 +53,10 @@ def fit_clusters(points: DataFrame, clusters: int) -> PipelineModel:
 def customer_spend_clusters(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, clusters: int = 4, target: str | None = None
 ) -> DataFrame:
-    """Learn customer segments in place of fixed thresholds, and save the model for assigning new customers."""
+    """Let the data suggest segments: k-means on each customer's recency, order count and spend over a year.
+
+    Cluster 1 spends most. The scaling and the centres are saved in `target` for `assign_spend_clusters`.
+    """
     points = materialize(customer_points(recent_orders(spark, data_dir, run_date), run_date))
     target = target or scratch_folder(spark)
     save_model(spark, fit_clusters(points, clusters), target)

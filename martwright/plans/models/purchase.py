@@ -63,7 +63,11 @@ def session_purchase_model(
     train_before: date = date(2024, 5, 20),
     target: str | None = None,
 ) -> DataFrame:
-    """Learn from the sessions before a date, and score each later one with its chance of a purchase."""
+    """Spot likely buyers as they arrive: score each session by what is known at its first event.
+
+    Sessions that start before `train_before` train the model. The later ones are scored with the saved model
+    and returned with their real outcome.
+    """
     sessions = materialize(session_openings(recent_events(spark, data_dir, run_date).dropna(subset="user_id")))
     is_example = F.col(START) < instant(train_before)
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)

@@ -126,7 +126,10 @@ def orders_incremental_refresh(
 
 @job
 def orders_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of a fully loaded mart, which are the source's, that have no order id or a negative amount."""
+    """Log and return how many rows of a fully loaded mart are `INVALID_ROW`s.
+
+    Such a mart has one row per source row, so the source is counted in its place.
+    """
     return check_quality(read_input(spark, data_dir, "src_orders")).select("invalid_rows")
 
 

@@ -28,7 +28,10 @@ def status_changes(versions: DataFrame) -> DataFrame:
 
 @job
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often orders move from one status to another, and how long each move takes."""
+    """Find where fulfilment is slow: for each pair of statuses, the number of moves and the seconds they took.
+
+    A move lasts from the start of the old status to the start of the new. The median is exact.
+    """
     changes = status_changes(read_input(spark, data_dir, "src_orders"))
     moves = materialize(changes.dropna(subset="from_status").drop("updated_at"))
     return (

@@ -15,10 +15,10 @@ ORDER_PREFIX_LENGTH = 3
 
 @job
 def order_product_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect each order's products into a sorted array, with its line count and total quantity.
+    """Make each order's picking list: its product ids in order, with the line count and total quantity.
 
-    Lines are counted per product first, so an order's group holds its distinct products rather than its
-    lines. The repeats are spelled out only in the finished row.
+    Lines are counted per product first, so an order's group holds its distinct products rather than its lines.
+    The repeats are spelled out only in the finished row.
     """
     per_product = (
         read_input(spark, data_dir, "raw_order_items")
@@ -37,7 +37,10 @@ def order_product_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_shipping_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compose a bounded label of name, address and country for every order; null if any of them is unknown."""
+    """Print 'name | address | country' for each order, with name and address cut to fit the label.
+
+    The label is null if any part is unknown. An order whose customer id is repeated gets one row per match.
+    """
     customers = read_input(spark, data_dir, "raw_customers").select(
         "customer_id", F.substring("name", 1, NAME_WIDTH).alias("name"), "country"
     )

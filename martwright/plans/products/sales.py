@@ -21,10 +21,10 @@ def line_value() -> Column:
 
 @job
 def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Find the best-selling products of each category in each month, by discounted revenue.
+    """Rank products within their category month by month, by revenue after discounts, and keep the `top` ranks.
 
-    An order id that is repeated belongs to its earliest month, and a repeated product to its greatest
-    category, so that every line counts once.
+    Ties share a rank. An order id that is repeated belongs to its earliest month, and a repeated product to its
+    greatest category, so that every line counts once.
     """
     order_months = (
         read_input(spark, data_dir, "raw_orders")
@@ -54,7 +54,10 @@ def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> D
 
 @job
 def product_stock_cover(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, days: int = 90) -> DataFrame:
-    """Estimate how many days each product's stock lasts at the rate at which it sold in the last `days`."""
+    """Tell purchasing what to reorder: the days until each product sells out if it sells as in the last `days`.
+
+    Cancelled orders do not count. Cover is rounded up, and is null for a product that did not sell.
+    """
     is_recent = F.col("order_date").between(run_date - timedelta(days=days - 1), run_date)
     is_cancelled = F.col("status").eqNullSafe(CANCELLED)
     standing_orders = read_input(spark, data_dir, "raw_orders").where(is_recent & ~is_cancelled)

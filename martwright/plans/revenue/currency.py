@@ -61,7 +61,10 @@ def at_last_known_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 @job
 def orders_usd_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every order at the last known rate, so that missing or repeated rates do not distort revenue."""
+    """Value each order in dollars exactly once, bridging days without a rate with the latest earlier one.
+
+    Of several rates on one day the greatest counts. An order with no earlier rate has no dollar value.
+    """
     orders = read_input(spark, data_dir, "bi_orders").select("order_id", "order_ts", "currency_code", "order_amount")
     return at_last_known_rate(orders, read_input(spark, data_dir, "bi_fx_rates"))
 

@@ -63,13 +63,17 @@ def customer_totals(dollar_orders: DataFrame) -> DataFrame:
 
 @job
 def customer_lifetime_revenue(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Report each customer's best revenue days with running revenue, loyalty tier and churn flag."""
+    """Pick out each customer's best days by dollar revenue, with the lifetime total and tier reached by then.
+
+    See `best_revenue_days` for the figures and `in_dollars` for the conversion. Rows are sorted by customer and
+    day.
+    """
     return best_revenue_days(read_dollar_orders(spark, data_dir), top)
 
 
 @job
 def customer_revenue_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give daily revenue with its total over seven calendar days and over the neighbouring order days."""
+    """Smooth each customer's daily dollar revenue over the past week, and over the neighbouring order days."""
     timeline = Window.partitionBy("customer_id").orderBy("day_number")
     return (
         daily_revenue(read_dollar_orders(spark, data_dir))
@@ -82,7 +86,10 @@ def customer_revenue_rolling_week(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def loyalty_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which a customer moved up or down a loyalty tier."""
+    """Tell when each customer was promoted or, through refunds, demoted: one row per day on which their tier changed.
+
+    Everyone starts in the lowest tier, and a large order can skip tiers.
+    """
     timeline = Window.partitionBy("customer_id").orderBy("change_date")
     return (
         daily_revenue(read_dollar_orders(spark, data_dir))
@@ -97,7 +104,7 @@ def loyalty_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """List the customers with the highest lifetime revenue in dollars; ties go to the lesser id."""
+    """Name the most valuable customers by all their dollar revenue. Ties go to the lesser id."""
     order = [F.desc("revenue_usd"), F.asc("customer_id")]
     return (
         customer_totals(read_dollar_orders(spark, data_dir))

@@ -22,9 +22,9 @@ MIN_FILES_MERGED = 4
 def clickstream_even_files(
     spark: SparkSession, data_dir: str, max_rows: int | None = None, target: str | None = None
 ) -> DataFrame:
-    """Write the clickstream by day into even files of at most `max_rows`, and describe each day's files.
+    """Store the clickstream by day so that a peak day gets more files, not larger ones, and report each day's files.
 
-    The limit defaults to a two-hundredth of the table, but at least 100 rows.
+    The limit `max_rows` per file defaults to a two-hundredth of the table, but at least 100 rows.
     """
     events = read_input(spark, data_dir, "bi_raw_events")
     max_rows = max_rows or max(MIN_FILE_LIMIT, math.ceil(events.count() / DEFAULT_FILES_PER_TABLE))

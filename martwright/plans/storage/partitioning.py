@@ -36,7 +36,10 @@ SALES_REGIONS = {
 def events_partition_by_month(
     spark: SparkSession, data_dir: str, grain: str = "month", target: str | None = None
 ) -> DataFrame:
-    """Store customer events by calendar month, or another grain, and describe each partition."""
+    """Give each month of customer events, or each period of another `grain`, a folder of its own.
+
+    Undated events share one folder. Returns the rows, dates and revenue that each folder holds.
+    """
     period = f"event_{grain}"
     layout = partitioned(period, period_partition("event_date", grain), WRITERS)
     table = Table(spark, target, layout=layout).replace(read_input(spark, data_dir, "raw_events"))
@@ -56,7 +59,10 @@ def orders_partition_by_range(
     quantity_bounds: Sequence[int] = QUANTITY_BOUNDS,
     target: str | None = None,
 ) -> DataFrame:
-    """Store orders by date range and their lines by quantity range, and describe each partition."""
+    """Split orders at given dates and their lines at given quantities, and report what each range holds.
+
+    A range includes its lower bound. Nulls and values outside all ranges go to a default partition.
+    """
     target = target or scratch_folder(spark)
 
     def store(name: str, column: str, bounds: Sequence) -> tuple[str, DataFrame]:
@@ -80,7 +86,10 @@ def orders_partition_by_range(
 def customers_partition_by_list(
     spark: SparkSession, data_dir: str, lists: Mapping[str, Sequence[str]] = SALES_REGIONS, target: str | None = None
 ) -> DataFrame:
-    """Store customers in partitions defined by named lists of countries, with a default for all others."""
+    """Split customers into sales regions, each a named list of countries, and return them with their region.
+
+    Countries that no list names exactly, and null, go to a default partition.
+    """
     layout = partitioned("partition_name", list_partition("country", lists), WRITERS)
     table = Table(spark, target, layout=layout)
     return table.replace(read_input(spark, data_dir, "raw_customers")).scan()
@@ -90,9 +99,10 @@ def customers_partition_by_list(
 def orders_partition_by_hash(
     spark: SparkSession, data_dir: str, partitions: int = 16, target: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Store orders and their lines in matching hash buckets of the order id, and list where each id lies.
+    """Bucket orders and their lines alike by order id, so that joining them never needs a shuffle again.
 
-    A join of the two stored tables runs one task per bucket, so choose `partitions` for the data's size.
+    Returns each id's bucket and its rows in both tables. Such a join runs one task per bucket, so choose
+    `partitions` for the size of the data.
     """
     catalog = Database(spark, target, database)
     by_bucket = partitioned("bucket", hash_partition("order_id", partitions), WRITERS)
@@ -144,7 +154,10 @@ def orders_partition_by_ingestion(
 def orders_distribution_styles(
     spark: SparkSession, data_dir: str, slices: int = 8, target: str | None = None
 ) -> DataFrame:
-    """Spread orders over slices evenly and by customer, copy the rates to all, and report each slice's load."""
+    """Help choose a distribution style by trying all three and counting the rows and keys that each slice gets.
+
+    Orders are dealt out in turn and by customer; the small table of rates is copied to every slice.
+    """
     target = target or scratch_folder(spark)
     all_slices = spark.range(0, slices, numPartitions=1).select(F.col("id").cast("int").alias("slice_no"))
 
@@ -164,5 +177,5 @@ def orders_distribution_styles(
 
 @job
 def orders_inherited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the orders table together with its child, the table of order versions, in the parent's columns."""
+    """Query all orders at once, treating the table of order versions as a child that inherits from the orders table."""
     return inherited_scan({name: read_input(spark, data_dir, name) for name in ("bi_orders", "src_orders")})

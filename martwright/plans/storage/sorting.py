@@ -29,7 +29,10 @@ def clickstream_cluster_by_user(
     min_files: int = 16,
     target: str | None = None,
 ) -> DataFrame:
-    """Rewrite the clickstream into evenly filled files by user and time. A busy user spans neighbouring files."""
+    """Sort the stored clickstream by user and time, so that reading one user opens few files.
+
+    Files are equally full, so a busy user spans several neighbouring ones. Returns each row with its file.
+    """
     layout = clustered(columns, files_for(spark, input_size(spark, data_dir, "bi_raw_events"), min_files))
     return with_file_position(_store(spark, data_dir, "bi_raw_events", layout, target)).drop("row_no")
 
@@ -41,7 +44,10 @@ def orders_compound_sort(
     columns: Sequence[str] = ("country_code", "customer_id", "order_ts"),
     target: str | None = None,
 ) -> DataFrame:
-    """Store orders with each file sorted by a compound key, and give each row's file and place in it."""
+    """Sort orders within their files by several columns, which serves filters on the leading ones.
+
+    Returns each row with its file and its place in that file.
+    """
     return with_file_position(_store(spark, data_dir, "bi_orders", sorted_within_files(columns), target))
 
 
@@ -53,7 +59,10 @@ def orders_interleaved_sort(
     min_files: int = 32,
     target: str | None = None,
 ) -> DataFrame:
-    """Store orders in an interleaved order, so that a filter on any one of the columns can skip files."""
+    """Arrange orders along a Z-order curve, for tables that are filtered now by one column and now by another.
+
+    Returns each row with its file.
+    """
     layout = interleaved(columns, files_for(spark, input_size(spark, data_dir, "bi_orders"), min_files))
     return with_file_position(_store(spark, data_dir, "bi_orders", layout, target)).drop("row_no")
 
@@ -68,7 +77,10 @@ def events_indexed_lookup(
     grain: str = "week",
     target: str | None = None,
 ) -> DataFrame:
-    """Lay out all events for lookups by customer and by date, and answer one of each; `end` is excluded."""
+    """Store the events as if indexed by customer and by date, then fetch one customer and one span of dates.
+
+    The span includes `start` and excludes `end`. `lookup_kind` tells which of the two found a row.
+    """
     layout = for_lookups("customer_id", "event_date", "period", grain)
     events = _store(spark, data_dir, "raw_events", layout, target)
     in_periods = (F.col("period") >= period_partition(F.lit(start), grain)) & (F.col("period") < end)

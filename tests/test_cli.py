@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from martwright.cli import build_parser, main
+from martwright.jobs import all_jobs
 from tests.support import at, column
 
 
@@ -39,6 +40,15 @@ def test_a_parameter_without_a_default_is_required(capsys):
     assert "--run-ts" in capsys.readouterr().err
 
 
+def test_every_job_explains_itself(capsys):
+    parser = build_parser()
+    for name in all_jobs():
+        assert name in parser.format_help()
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "--output" in capsys.readouterr().out
+
+
 def test_a_job_stores_its_result(spark, small_dir, target):
     main(["top_customers_by_revenue", "--data-dir", small_dir, "--top", "3", "--output", target])
     assert column(spark.read.parquet(target), "revenue_position") == [1, 2, 3]

@@ -130,3 +130,16 @@ def test_a_database_round_trip_returns_every_row_once(spark):
     copy = jdbc.read_table(spark, connection, "orders", "placed", jdbc.time_bounds(source, "placed", 8))
     assert (copy.dtypes, bag(copy)) == (source.dtypes, bag(rows))
     assert len(set(column(copy, F.spark_partition_id()))) == 4
+
+
+def test_rows_doubled_by_a_retried_task_do_not_stay_in_the_database(spark, monkeypatch):
+    rows, connection, count_rows = spark.range(5), jdbc.embedded_database(spark), jdbc.count_rows
+
+    def count_after_a_repeated_insert(*arguments):
+        rows.write.jdbc(connection.url, "numbers", mode="append")
+        monkeypatch.undo()
+        return count_rows(*arguments)
+
+    monkeypatch.setattr(jdbc, "count_rows", count_after_a_repeated_insert)
+    jdbc.write_table(rows, connection, "numbers")
+    assert count_rows(spark, connection, "numbers") == 5

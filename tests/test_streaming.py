@@ -29,8 +29,8 @@ def test_a_batch_stored_but_not_checkpointed_may_come_again(spark, awkward_dir,
         if number == 1:
             raise RuntimeError("crashed before the checkpoint")
 
-    def catch_up_and_crash(stream, apply, target):
-        runner.catch_up(stream, partial(crash_after, apply), target)
+    def catch_up_and_crash(stream, apply, *others):
+        runner.catch_up(stream, partial(crash_after, apply), *others)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed before"):
         patch.setattr(module, "catch_up", catch_up_and_crash)
