@@ -52,6 +52,13 @@ def reload_keyless(history: Table, rows: DataFrame, at: datetime) -> None:
     history.replace_partitions(touched, with_lot(closed).unionByName(with_lot(opened)), at.isoformat())
 
 
+def alterations(timeline: SlicedWindow, time: str, value: str, before: str) -> DataFrame:
+    """The rows that alter `value`, with its old value in the column `before`. Of one time only the last row counts."""
+    with_next = timeline.add(timeline.rows, _next_time=lead(time))
+    lasting = with_next.where(~F.col("_next_time").eqNullSafe(F.col(time))).drop("_next_time")
+    return timeline.add(lasting, **{before: lag(value)}).where(~F.col(value).eqNullSafe(F.col(before)))
+
+
 @dataclass(frozen=True)
 class ChangeLog:
     """The columns of a change log, and the ways to keep a history from it.
@@ -125,10 +132,8 @@ class ChangeLog:
 
     def _periods(self, states: DataFrame) -> DataFrame:
         timeline = SlicedWindow(states, [self.key], ["_at", "_rank", "_sequence"])
-        lasting = timeline.add(timeline.rows, _next_at=lead("_at")).where("_next_at IS DISTINCT FROM _at")
-        altering = timeline.add(lasting, _before=lag("_state")).where("_state IS DISTINCT FROM _before")
         return (
-            timeline.add(altering, _until=lead("_at"))
+            timeline.add(alterations(timeline, "_at", "_state", "_before"), _until=lead("_at"))
             .where("_state IS NOT NULL")
             .select(
                 self.key,

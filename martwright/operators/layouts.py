@@ -22,6 +22,7 @@ TARGET_FILE_BYTES = 256 << 20
 SMALLEST_FILE_BYTES = 4 << 20
 # Spark samples a fixed number of rows to find ranges, too few to keep more ranges than this even.
 MAX_FILES = 30_000
+WRITERS_PER_VALUE = 8
 MAX_RANK_BITS = 12
 SAMPLES_PER_RANK = 32
 
@@ -52,11 +53,12 @@ def gathered() -> Layout:
     return Layout(arrange=lambda rows: rows.hint("rebalance"))
 
 
-def partitioned(name: str, derive: Column | None = None, writers: int = 1) -> Layout:
+def partitioned(name: str, derive: Column | None = None, few_values: bool = False) -> Layout:
     """One folder per value. Spark merges the writes of small partitions and splits those of large ones.
 
-    Where there are only a few values, more `writers` per value keep the cores busy at any size.
+    Where there are `few_values`, several tasks share each even while it is small, to keep the cores busy.
     """
+    writers = WRITERS_PER_VALUE if few_values else 1
 
     def arrange(rows: DataFrame) -> DataFrame:
         return rows.withColumn(LOT, F.spark_partition_id() % writers).hint("rebalance", name, LOT)

@@ -29,7 +29,7 @@ ACCOUNT_LOG = ChangeLog(
 def history_table(spark: SparkSession, path: str | None) -> Table:
     """The stored history, partitioned by the year in which a version ended. Merges leave past years alone."""
     schema = with_period(*(CUSTOMER_CHANGES[name] for name in (ACCOUNT_LOG.key, *ACCOUNT_LOG.values)))
-    return Table(spark, path, schema, partitioned("end_year", period_partition("valid_to", "year")))
+    return Table(spark, path, schema, partitioned("end_year", period_partition("valid_to", "year"), few_values=True))
 
 
 @job

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.jobs import job
+from martwright.operators.history import alterations
 from martwright.operators.ranking import lower_medians
-from martwright.operators.windows import SlicedWindow, lag, lead
+from martwright.operators.windows import SlicedWindow, lag
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize
 
@@ -19,8 +20,7 @@ def status_changes(versions: DataFrame) -> DataFrame:
     """
     known = versions.select("order_id", "updated_at", F.col("order_status").alias("to_status")).dropna()
     life = SlicedWindow(known, ["order_id"], ["updated_at", "to_status"])
-    lasting = life.add(life.rows, next_at=lead("updated_at")).where("next_at IS DISTINCT FROM updated_at")
-    stays = life.add(lasting, from_status=lag("to_status")).where("from_status IS DISTINCT FROM to_status")
+    stays = alterations(life, "updated_at", "to_status", before="from_status")
     return life.add(stays, since=lag("updated_at")).select(
         "order_id", "updated_at", *MOVE, F.timestamp_diff("SECOND", "since", "updated_at").alias("seconds")
     )

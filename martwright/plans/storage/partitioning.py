@@ -20,9 +20,6 @@ from martwright.sources.inputs import read_input
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Layout, Table
 
-# These tables have a handful of partitions, so several tasks share each.
-WRITERS = 8
-
 ORDER_DATE_BOUNDS = (date(2023, 1, 1), date(2023, 7, 1), date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1))
 QUANTITY_BOUNDS = tuple(range(0, 101, 5))
 SALES_REGIONS = {
@@ -41,7 +38,7 @@ def events_partition_by_month(
     Undated events share one folder. Returns the rows, dates and revenue that each folder holds.
     """
     period = f"event_{grain}"
-    layout = partitioned(period, period_partition("event_date", grain), WRITERS)
+    layout = partitioned(period, period_partition("event_date", grain), few_values=True)
     table = Table(spark, target, layout=layout).replace(read_input(spark, data_dir, "raw_events"))
     return table.scan().groupBy(period).agg(
         F.count("*").alias("row_count"),
@@ -66,7 +63,7 @@ def orders_partition_by_range(
     target = target or scratch_folder(spark)
 
     def store(name: str, column: str, bounds: Sequence) -> tuple[str, DataFrame]:
-        layout = partitioned("range_start", range_partition(column, bounds), WRITERS)
+        layout = partitioned("range_start", range_partition(column, bounds), few_values=True)
         table = Table(spark, f"{target}/{name}", layout=layout)
         ranges = table.replace(read_input(spark, data_dir, name)).scan().groupBy("range_start")
         return name, ranges.agg(
@@ -90,7 +87,7 @@ def customers_partition_by_list(
 
     Countries that no list names exactly, and null, go to a default partition.
     """
-    layout = partitioned("partition_name", list_partition("country", lists), WRITERS)
+    layout = partitioned("partition_name", list_partition("country", lists), few_values=True)
     table = Table(spark, target, layout=layout)
     return table.replace(read_input(spark, data_dir, "raw_customers")).scan()
 
@@ -105,7 +102,7 @@ def orders_partition_by_hash(
     `partitions` for the size of the data.
     """
     catalog = Database(spark, target, database)
-    by_bucket = partitioned("bucket", hash_partition("order_id", partitions), WRITERS)
+    by_bucket = partitioned("bucket", hash_partition("order_id", partitions), few_values=True)
 
     def store(name: str) -> DataFrame:
         rows = by_bucket.apply(read_input(spark, data_dir, name)).drop("bucket")
