@@ -104,7 +104,8 @@ def update_session_funnel(spark: SparkSession, landing: str, target: str, gap_mi
     """Extend the stored sessions with newly arrived events. A late event may join two sessions into one."""
     measures = funnel_measures()
     to_parts = partial(session_parts, user="user_id", time="event_ts", measures=measures, gap_minutes=gap_minutes)
-    events = flatten_payload(stream_input(spark, landing, "bi_raw_events").drop("event_id"))
+    flat = flatten_payload(stream_input(spark, landing, "bi_raw_events"))
+    events = flat.drop("event_id", "payload_valid", "page_url")
     layout = partitioned("session_date", F.to_date(START))
     sessions = Table(spark, f"{target}/sessions", declare(*to_parts(events).schema, funnel_stage=TEXT), layout)
 

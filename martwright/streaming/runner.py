@@ -12,7 +12,7 @@ from martwright.sources.inputs import LANDED_MARKER, read_input
 from martwright.sources.scratch import scratch_folder
 
 DELIVERIES = 2
-FOLDERS_PER_DELIVERY = 2
+FOLDERS_PER_DELIVERY = 4
 
 
 def catch_up(

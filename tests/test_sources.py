@@ -4,6 +4,7 @@ import os
 import time
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from martwright.sources.formats import write_copy
 from martwright.sources.inputs import NotLanded, mark_landed, read_input, require_landed
 from martwright.sources.lock import AlreadyRunning, exclusive_run
 from martwright.sources.schemas import MissingColumns, declare
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.table import Layout
 from tests.support import at, bag, column, data_files, frame
 
@@ -55,6 +56,15 @@ def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(file.is_relative_to(root.removeprefix("file:")) for file in files)
 
 
+def test_a_cluster_gets_no_machine_local_stand_ins():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+    with pytest.raises(ValueError, match="pass a connection"):
+        jdbc.embedded_database(cluster)
+
+
 def test_a_lock_admits_one_run_for_as_long_as_it_lives(spark, target):
     with exclusive_run(spark, target, lease_seconds=2):
         time.sleep(2.5)

@@ -1,6 +1,7 @@
 """Streams lose and double nothing when they crash, and take in late rows."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,6 +39,13 @@ def test_a_batch_stored_but_not_checkpointed_may_come_again(spark, awkward_dir,
     assert_matches_sql(job, job(spark, awkward_dir, target=target), awkward_dir)
 
 
+def test_a_small_state_is_kept_in_few_stores_whatever_the_session_shuffles(spark, small_dir, target, setting):
+    setting("spark.sql.shuffle.partitions", "500")
+    orders.stream_daily_snapshot(spark, small_dir, target, deliveries=1)
+    assert len(list(Path(target, "checkpoint/state/0").glob("[0-9]*"))) == orders.SNAPSHOT_STATE_STORES
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, target):
     def deliver(name, *times):
         rows = [{"user_id": "C1", "event_ts": at(time), "event_type": name} for time in times]
