@@ -19,10 +19,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # A payload that repeats a key is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Row-level joins count on Spark to split the partition of a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # These change no result, and can only be set before a session starts.
@@ -37,11 +33,13 @@ STARTUP_SETTINGS = {
 
 
 def preferred_settings(cores: int) -> dict[str, str]:
-    """Tuning that applies unless the session has a value of its own."""
+    """Tuning that `build_session` applies unless the session has a value of its own."""
     return {
-        # A few cores should all get a share of a small shuffle, but thousands should not each write a tiny file.
+        # A few cores should all get a share of a small shuffle, but thousands should not each get a tiny task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": f"{min(8 * cores, 32 * 1024)}k",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Split the partition of a hot join key even where that costs a later shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The rows of a hot key compress well, so their partition is slow long before it looks large.
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
@@ -49,18 +47,19 @@ def preferred_settings(cores: int) -> dict[str, str]:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required and preferred settings to a session that may have been created elsewhere."""
-    preferred = preferred_settings(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
-    for name, value in (REQUIRED_SETTINGS | unset).items():
+    """Give a session, which may have been created elsewhere, the settings that decide results. Its tuning stays."""
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
 
 
 def build_session(app_name: str = "martwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from `settings` or from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return configure(builder.getOrCreate())
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in preferred_settings(spark.sparkContext.defaultParallelism).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return configure(spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
