@@ -1,9 +1,12 @@
-"""Joining rows to an aggregate when one key may hold a large share of them."""
+"""Preparing the smaller side of a join, when the other is large or one key may hold a large share of it."""
 
 from pyspark.sql import DataFrame
 
 from martwright.session import shuffle_partitions
 
+MAX_BROADCAST_ROWS_SETTING = "spark.martwright.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own key, so that Spark can split a hot key of the other side.
@@ -13,3 +16,12 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     merges nothing, but makes Spark forget how the aggregate is partitioned.
     """
     return aggregate.coalesce(shuffle_partitions(aggregate.sparkSession) + 1)
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of short, fixed-size rows for broadcast if a count shows that it is small.
+
+    That spares a large other side its shuffle. Beyond the bound, the join is left to Spark.
+    """
+    bound = int(stored.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return stored.hint("broadcast") if stored.count() <= bound else stored

@@ -45,9 +45,12 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, data: bytes) -> None:
         stream = self._fs.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
