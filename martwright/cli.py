@@ -15,7 +15,7 @@ from datetime import date, datetime, timezone
 from types import UnionType
 from typing import get_args, get_origin
 
-from martwright.jobs import all_jobs
+from martwright.jobs import Job, all_jobs
 from martwright.session import build_session
 
 
@@ -33,10 +33,10 @@ def _day(text: str) -> date:
 PARSERS = {date: _day, datetime: _moment, bytes: bytes.fromhex, Mapping: json.loads}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -46,8 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     function, output = arguments.pop("function"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
