@@ -50,7 +50,9 @@ BLOCK = pa.struct(
 )
 
 # Chinese, Japanese and Thai are written without spaces, so two of their characters count as a word.
-_UNSPACED = re.compile("[฀-๿぀-ヿ一-鿿]")
+_UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+_ABSURD_CHARACTER_NUMBER = re.compile("&#[0-9]{64,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -84,6 +86,13 @@ class _Segmenter(HTMLParser):
         self._open, self._open_tags = [root], Counter()
         self._parts, self._link_chars = [], 0
 
+    def read(self, html: str) -> None:
+        """Take in a whole page. A last tag or comment that never ends is markup, not text."""
+        self.feed(_ABSURD_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
+        self.end_block()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.handle_endtag(tag)
@@ -128,9 +137,7 @@ class _Segmenter(HTMLParser):
 def page_blocks(html: str | None) -> list[tuple]:
     """The page's visible `BLOCK`s in order, with character references decoded and white space made one space."""
     segmenter = _Segmenter()
-    segmenter.feed(_without_cut_off_tag(html or ""))
-    segmenter.close()
-    segmenter.end_block()
+    segmenter.read(html or "")
     _spread_marks(segmenter.elements, segmenter.blocks)
     best_mark = max((box.content_mark for *_, box in segmenter.blocks if not box.is_furniture), default=UNMARKED)
 
@@ -141,14 +148,6 @@ def page_blocks(html: str | None) -> list[tuple]:
     return [(text, *map(float, (words, density, *context(box)))) for text, words, density, box in segmenter.blocks]
 
 
-def _without_cut_off_tag(html: str) -> str:
-    """The page up to a last tag or comment that never ends, and with absurdly long character numbers made invalid."""
-    for opening, closing in (("<!--", "-->"), ("<[A-Za-z/!?]", ">")):
-        if unfinished := re.compile(opening).search(html, html.rfind(closing) + 1):
-            html = html[: unfinished.start()]
-    return re.sub("&#[0-9]{64,};?", "�", html)
-
-
 def _open_element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     names = set() if tag in ("html", "body") else _name_words(attributes)
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
