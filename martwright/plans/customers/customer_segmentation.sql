@@ -18,9 +18,10 @@ placed AS (
            by_orders AS (ORDER BY total_orders DESC)
 )
 SELECT * EXCLUDE (place, span, cents),
-       if(spend_quartile <= 2,
-          if(spend_quartile = 1 AND total_orders >= 10, 'VIP', 'High Value'),
-          if(total_orders >= 5, 'Regular', 'Standard')) AS customer_segment,
+       CASE WHEN spend_quartile = 1 AND total_orders >= 10 THEN 'VIP'
+            WHEN spend_quartile <= 2 THEN 'High Value'
+            WHEN total_orders >= 5 THEN 'Regular'
+            ELSE 'Standard' END AS customer_segment,
        span AS customer_lifetime_days,
        (sign(total_spent) * (((200000000000 * cents + span) // (2 * span) * 30 + 50000000000) // 100000000000)
         * 0.01)::DECIMAL(10, 2) AS monthly_avg_spend,

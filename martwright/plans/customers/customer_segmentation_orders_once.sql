@@ -14,10 +14,12 @@ tiled AS (
     FROM figures
 )
 SELECT * EXCLUDE (line_quartile),
-       if(spend_quartile <= 2,
-          if(spend_quartile = 1 AND total_orders >= 10, 'VIP', 'High Value'),
-          if(total_orders >= 5, 'Regular', 'Standard')) AS customer_segment,
-       if(line_quartile <= 2,
-          if(line_quartile = 1 AND total_orders >= 10, 'VIP', 'High Value'),
-          if(total_orders >= 5, 'Regular', 'Standard')) AS segment_per_line
+       CASE WHEN spend_quartile = 1 AND total_orders >= 10 THEN 'VIP'
+            WHEN spend_quartile <= 2 THEN 'High Value'
+            WHEN total_orders >= 5 THEN 'Regular'
+            ELSE 'Standard' END AS customer_segment,
+       CASE WHEN line_quartile = 1 AND total_orders >= 10 THEN 'VIP'
+            WHEN line_quartile <= 2 THEN 'High Value'
+            WHEN total_orders >= 5 THEN 'Regular'
+            ELSE 'Standard' END AS segment_per_line
 FROM tiled

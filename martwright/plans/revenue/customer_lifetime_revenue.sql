@@ -14,9 +14,10 @@ SELECT *,
        sum(revenue_usd) OVER (timeline ROWS UNBOUNDED PRECEDING) AS lifetime_revenue_usd,
        sum(revenue_usd) OVER (timeline ROWS 6 PRECEDING) AS rev_7d_rolling_usd,
        (dense_rank() OVER best_first)::INT AS daily_revenue_rank,
-       ['BRONZE', 'SILVER', 'GOLD', 'PLATINUM'][1 + coalesce(
-           (lifetime_revenue_usd >= 1000)::INT + (lifetime_revenue_usd >= 5000)::INT
-           + (lifetime_revenue_usd >= 10000)::INT, 0)] AS loyalty_segment,
+       CASE WHEN lifetime_revenue_usd >= 10000 THEN 'PLATINUM'
+            WHEN lifetime_revenue_usd >= 5000 THEN 'GOLD'
+            WHEN lifetime_revenue_usd >= 1000 THEN 'SILVER'
+            ELSE 'BRONZE' END AS loyalty_segment,
        (rev_7d_rolling_usd IS NOT DISTINCT FROM 0)::INT AS risk_of_churn_flag
 FROM per_day
 WINDOW timeline AS (PARTITION BY customer_id ORDER BY order_date NULLS LAST),

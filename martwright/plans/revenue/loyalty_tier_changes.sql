@@ -11,8 +11,10 @@ running AS (
 ),
 tiers AS (
     SELECT *,
-           ['BRONZE', 'SILVER', 'GOLD', 'PLATINUM'][
-               1 + (earned >= 1000)::INT + (earned >= 5000)::INT + (earned >= 10000)::INT] AS tier
+           CASE WHEN earned >= 10000 THEN 'PLATINUM'
+                WHEN earned >= 5000 THEN 'GOLD'
+                WHEN earned >= 1000 THEN 'SILVER'
+                ELSE 'BRONZE' END AS tier
     FROM running
 )
 SELECT customer_id, change_date,

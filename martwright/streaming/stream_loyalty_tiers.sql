@@ -9,6 +9,8 @@ totals AS (
     FROM booked GROUP BY ALL
 )
 SELECT customer_id, orders_count, earned AS lifetime_revenue_usd, last_order_ts,
-       ['BRONZE', 'SILVER', 'GOLD', 'PLATINUM'][
-           1 + (earned >= 1000)::INT + (earned >= 5000)::INT + (earned >= 10000)::INT] AS loyalty_segment
+       CASE WHEN earned >= 10000 THEN 'PLATINUM'
+            WHEN earned >= 5000 THEN 'GOLD'
+            WHEN earned >= 1000 THEN 'SILVER'
+            ELSE 'BRONZE' END AS loyalty_segment
 FROM totals
