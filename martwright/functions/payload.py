@@ -3,8 +3,13 @@
 Spark's JSON parsers stop after the first value and ignore whatever follows it. So a payload is parsed as
 the first element of a pair whose second holds the payload's own hash, its seal. The seal comes out intact
 only if the payload was exactly one value.
+
+They also pass numbers through doubles and refuse very long ones, which `ExactJson` gets around. One limit of
+theirs remains: a payload nested about 1,000 levels deep counts as invalid.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,77 +21,134 @@ TEXT_PATHS = {
     "experiment_bucket": "experiment.bucket",
 }
 VALUE_PATH = "commerce.value"
-VALUE_TYPE = "decimal(18,2)"
-
-# The amount is read as a VARIANT because text would pass through a double and lose cents.
-_USUAL_SHAPE = """
-    pair array<struct<
-        device: struct<os: string, app_version: string>,
-        page: struct<url: string>,
-        experiment: struct<bucket: string>,
-        commerce: struct<value: variant>,
-        seal: bigint
-    >>,
-    misfit string
-"""
+VALUE_DIGITS, VALUE_PLACES = 18, 2
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-# Members whose value is a plain string or number. A match that starts at an opening quote instead of a
-# closing one lies in text that is invalid JSON whatever the value is.
+# All text since the last match, then the next number outside a string. It stops at a number that is out of place.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+(?:[,\]}]|\z))"
+)
+# A member whose value is a plain string. A match that starts at an opening quote instead of a closing one lies
+# in text that is invalid JSON whatever the value is.
 _STRING_MEMBER = r'": ?"[\w/][^"\\\x00-\x1f]*+"'
-_NUMBER_MEMBER = r'":(?<=\w":) ?-?[1-9]\d*+(\.\d++)?(?=[,}])'
 
-# The exponent is bounded because rounding 1e-99999999 to cents would stall a task.
-_NUMERIC = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\s*\z"
+_PLAIN_AMOUNT = r"\A-?\d{1,18}(\.\d{1,18})?\z"
+_ANY_AMOUNT = r"\A\s*([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*\z"
+
+
+class ExactJson:
+    """A payload read with each number wrapped in a string, between marks that hold the payload's own hash.
+
+    `document` is the VARIANT, or null if the payload is invalid. The methods take any node of it.
+    """
+
+    def __init__(self, text: Column):
+        seal = F.xxhash64(text).cast("string")
+        self._opening, self._closing = F.concat(seal, F.lit("<")), F.concat(F.lit(">"), seal)
+        wrapped = F.concat(F.lit('$1"'), self._opening, F.lit("$2"), self._closing, F.lit('"'))
+        self.document = parse_json(F.regexp_replace(text, F.lit(_NEXT_NUMBER), wrapped), F.xxhash64(text))
+
+    def text(self, node: Column) -> Column:
+        """A string's own text, null for null, and else compact JSON with numbers as written and keys in order."""
+        text = node.cast("string")
+        quoted = F.concat(F.lit('"'), self._opening), F.concat(self._closing, F.lit('"'))
+        for mark in (*quoted, self._opening, self._closing):
+            text = F.replace(text, mark)
+        return text
+
+    def number(self, node: Column) -> Column:
+        """A number as it is written, and null for anything else."""
+        return F.when(node.cast("string").startswith(self._opening), self.text(node))
 
+    def string(self, node: Column) -> Column:
+        """A string's own text, and null for anything else."""
+        text = node.cast("string")
+        return F.when(F.to_json(node).startswith('"') & ~text.startswith(self._opening), text)
 
-def parse_json(text: Column) -> Column:
+
+def parse_json(text: Column, seal: Column | None = None) -> Column:
     """The text as a VARIANT, or null unless all of it is exactly one JSON value."""
-    sealed = F.try_parse_json(_sealed(text))
-    is_intact = F.try_variant_get(sealed, "$.pair[1].seal", "bigint") == F.xxhash64(text)
+    seal = F.xxhash64(text) if seal is None else seal
+    sealed = F.try_parse_json(_sealed(text, seal))
+    is_intact = F.try_variant_get(sealed, "$.pair[1].seal", "bigint") == seal
     return F.when(is_intact, F.variant_get(sealed, "$.pair[0]", "variant"))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether all of the text is one JSON object; false for null."""
-    seal = F.try_variant_get(F.try_parse_json(_sealed(text)), "$.pair[1].seal", "bigint")
-    return seal.eqNullSafe(F.xxhash64(text)) & text.rlike(r"\A\s*\{")
+    seal = F.xxhash64(text)
+    attempts = (F.try_parse_json(_sealed(form, seal)) for form in (text, _with_zeros_for_numbers(text)))
+    return F.try_variant_get(F.coalesce(*attempts), "$.pair[1].seal", "bigint").eqNullSafe(seal) & text.rlike(r"\A\s*\{")
 
 
 def json_outline(text: Column) -> Column:
-    """The text with its plain strings and numbers blanked. Keys, value types and validity stay as they were."""
-    return F.regexp_replace(F.regexp_replace(text, _STRING_MEMBER, '":""'), _NUMBER_MEMBER, '":0')
+    """The text with its plain strings and its numbers blanked. Keys, value types and validity stay as they were."""
+    return _with_zeros_for_numbers(F.regexp_replace(text, _STRING_MEMBER, '":""'))
 
 
-def flatten_payload(events: DataFrame) -> DataFrame:
-    """Replace `event_payload` with `payload_valid`, the text attributes and `commerce_value`.
+def flatten_payload(events: DataFrame, attributes: Collection[str] = tuple(TEXT_PATHS)) -> DataFrame:
+    """Replace `event_payload` with `payload_valid`, the named text attributes and `commerce_value`.
 
-    Payloads are parsed straight into the usual shape, which costs half as much as picking values out of
-    a VARIANT. Only those that do not fit, being broken or oddly shaped, are read again the general way.
+    Values are those of `ExactJson.text`. A payload whose attributes are all strings and whose amount is short is
+    parsed straight into its usual shape, which gives the same at less than half the cost.
     """
-    text, fits, general, value = F.col("event_payload"), F.col("_fits"), F.col("_general"), F.col("_value")
+    text, is_usual = F.col("event_payload"), F.col("_is_usual")
+    paths, exact = [TEXT_PATHS[name] for name in attributes], ExactJson(text)
 
-    def at(path: str, data_type: str) -> Column:
-        usual = F.expr(f"_usual.pair[0].{path}")
-        return F.when(fits, usual).otherwise(F.try_variant_get(general, f"$.{path}", data_type))
+    def at(path: str) -> Column:
+        usual = F.expr(f"_usual.pair[0].{path}").cast("string")
+        return F.when(is_usual, usual).otherwise(exact.text(F.try_variant_get("_exact", f"$.{path}", "variant")))
 
-    # A VARIANT keeps a number with an exponent as a double. These few are put in quotes and read again.
-    quoted = F.try_parse_json(F.regexp_replace(text, r'("value"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"'))
-    exact = F.when(F.schema_of_variant(value) == "DOUBLE", F.variant_get(quoted, f"$.{VALUE_PATH}", "variant"))
+    fits = F.expr("_usual.misfit IS NULL AND get(_usual.pair, 1).seal <=> xxhash64(event_payload)")
     return (
-        events.withColumn("_usual", F.from_json(_sealed(text), _USUAL_SHAPE, _STRICT))
-        .withColumn("_fits", F.expr("_usual.misfit IS NULL AND get(_usual.pair, 1).seal <=> xxhash64(event_payload)"))
-        .withColumn("_general", parse_json(F.when(~fits, text)))
-        .withColumn("_value", at(VALUE_PATH, "variant"))
-        .withColumn("_amount", exact.otherwise(value).cast("string"))
+        events.withColumn("_usual", F.from_json(_sealed(text, F.xxhash64(text)), _usual_shape(paths), _STRICT))
+        .withColumn("_is_usual", fits & ~text.rlike(_unusual_values(paths)))
+        .withColumn("_exact", F.when(~is_usual, exact.document))
+        .withColumn("_amount", at(VALUE_PATH))
         .select(
             *events.drop("event_payload").columns,
-            (fits | general.isNotNull()).alias("payload_valid"),
-            *(at(path, "string").alias(name) for name, path in TEXT_PATHS.items()),
-            F.when(F.col("_amount").rlike(_NUMERIC), F.col("_amount").try_cast(VALUE_TYPE)).alias("commerce_value"),
+            (is_usual | F.col("_exact").isNotNull()).alias("payload_valid"),
+            *(at(path).alias(name) for name, path in zip(attributes, paths)),
+            _as_money(F.col("_amount")).alias("commerce_value"),
         )
     )
 
 
-def _sealed(text: Column) -> Column:
-    return F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
+def _usual_shape(text_paths: Collection[str]) -> str:
+    """The schema of a sealed payload. The amount is a VARIANT because text would pass through a double."""
+    members: dict[str, list[str]] = {}
+    for path in (*text_paths, VALUE_PATH):
+        parent, key = path.split(".")
+        members.setdefault(parent, []).append(f"{key}: {'variant' if path == VALUE_PATH else 'string'}")
+    parents = ", ".join(f"{parent}: struct<{', '.join(fields)}>" for parent, fields in members.items())
+    return f"pair array<struct<{parents}, seal: bigint>>, misfit string"
+
+
+def _unusual_values(text_paths: Collection[str]) -> str:
+    """Matches a number or container under an attribute's key, a long or scaled amount, or an escaped letter."""
+    keys, amount_key = "|".join(path.split(".")[1] for path in text_paths), VALUE_PATH.split(".")[1]
+    return rf'["\\](?:(?:{keys})"\s*+:\s*+[-\d{{\[]|{amount_key}"\s*+:\s*+(?:[-\d.]{{30}}|[-\d.]++[eE])|u00[5-7])'
+
+
+def _as_money(amount: Column) -> Column:
+    """Numeric text of any length and exponent, rounded to cents; null if it is not numeric or too large.
+
+    Its magnitude is worked out first, because a cast of 1e-99999999 would stall the task.
+    """
+    money = f"decimal({VALUE_DIGITS},{VALUE_PLACES})"
+    sign, whole, fraction, exponent = (F.regexp_extract(amount, _ANY_AMOUNT, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    magnitude = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    bounded = F.greatest(F.least(magnitude, F.lit(VALUE_DIGITS)), F.lit(-VALUE_PLACES - 1)).cast("int").cast("string")
+    short = F.concat(sign, F.lit("0."), F.rpad(digits, VALUE_DIGITS + 1, "0"), F.lit("e"), bounded)
+    return F.when(amount.rlike(_PLAIN_AMOUNT), amount).when(amount.rlike(_ANY_AMOUNT), short).try_cast(money)
+
+
+def _with_zeros_for_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, "$1 0")
+
+
+def _sealed(text: Column, seal: Column) -> Column:
+    return F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))

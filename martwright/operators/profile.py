@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ TRACKED_VALUES = 4096
 SKETCH_ERROR = 3.5 / TRACKED_VALUES
 SKETCH_MERGE_GROUPS = 256
 
-JSON_LEVELS_PER_PASS = 3
+JSON_LEVELS_IN_FIRST_PASSES = (3, 8)
+JSON_LEVELS_IN_LATER_PASSES = 32
 # JSON value types by the first character of their text; whatever else is a number.
 JSON_TYPES = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n"}
 
@@ -80,7 +82,7 @@ def json_paths(rows: DataFrame, text: str, time: str) -> DataFrame:
 
     Objects are walked to any depth; arrays are not entered. Rows that differ only in their plain values
     are counted together and parsed once. A pass opens a few levels, and only the objects that are nested
-    deeper still go on to another.
+    deeper still go on to another, which opens more.
     """
     outlines = rows.groupBy(json_outline(F.col(text)).alias("_outline")).agg(
         F.struct(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")).alias("_seen")
@@ -89,9 +91,9 @@ def json_paths(rows: DataFrame, text: str, time: str) -> DataFrame:
     nodes = outlines.select(
         F.md5(outline).alias("_outline_id"), "_seen", F.lit("$").alias("json_path"), parse_json(outline).alias("_node")
     )
-    passes = []
+    passes, levels = [], chain(JSON_LEVELS_IN_FIRST_PASSES, repeat(JSON_LEVELS_IN_LATER_PASSES))
     while not passes or not nodes.isEmpty():
-        for _ in range(JSON_LEVELS_PER_PASS):
+        for _ in range(next(levels)):
             nodes = _open_objects(nodes)
         typed = nodes.withColumn("value_type", _json_type(F.to_json("_node")))
         passes.append(materialize(typed.withColumn("_node", F.when(F.col("value_type") == "object", F.col("_node")))))

@@ -39,7 +39,7 @@ def experiment_bucket_results(
     greatest of them, and as mixed. The lift is null if the control bucket has no buyers.
     """
     users = (
-        recent_events(spark, data_dir, run_date)
+        recent_events(spark, data_dir, run_date, ["experiment_bucket"])
         .dropna(subset="user_id")
         .groupBy("user_id")
         .agg(

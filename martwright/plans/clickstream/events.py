@@ -1,5 +1,6 @@
 """Jobs that describe single clickstream events."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,15 @@ from martwright.functions.payload import flatten_payload
 from martwright.jobs import job
 from martwright.operators.profile import json_paths
 from martwright.operators.sessions import GAP_MINUTES, label_sessions
-from martwright.sources.inputs import read_input, read_spread
+from martwright.sources.inputs import read_input
 
 LOOKBACK = timedelta(days=30)
 
 
-def recent_events(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    """The events from 30 days before `run_date` on, with their payloads flattened."""
-    events = read_spread(spark, data_dir, "bi_raw_events")
-    return flatten_payload(events.where(F.col("event_ts") >= instant(run_date - LOOKBACK)))
+def recent_events(spark: SparkSession, data_dir: str, run_date: date, attributes: Collection[str]) -> DataFrame:
+    """The events from 30 days before `run_date` on, with the amount and the named attributes of their payloads."""
+    events = read_input(spark, data_dir, "bi_raw_events")
+    return flatten_payload(events.where(F.col("event_ts") >= instant(run_date - LOOKBACK)), attributes)
 
 
 @job
@@ -27,7 +28,7 @@ def clickstream_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An event with a broken payload stays, with `payload_valid` false and nulls for its values.
     """
-    return flatten_payload(read_spread(spark, data_dir, "bi_raw_events"))
+    return flatten_payload(read_input(spark, data_dir, "bi_raw_events"))
 
 
 @job

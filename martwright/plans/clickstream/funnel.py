@@ -12,6 +12,7 @@ from martwright.operators.sessions import GAP_MINUTES, START, Measure, merge_par
 from martwright.plans import REPORT_DATE
 from martwright.plans.clickstream.events import recent_events
 
+SESSION_ATTRIBUTES = ("device_os", "app_version", "experiment_bucket")
 # The funnel's flags, with the measure that has to be positive for each.
 FLAGS = {"did_add_to_cart": "add_to_cart_events", "did_checkout": "checkout_events", "did_purchase": "session_revenue"}
 
@@ -25,9 +26,7 @@ def funnel_measures() -> dict[str, Measure]:
     return {
         "events_in_session": Measure(F.count("*"), F.sum),
         "event_types": Measure(F.collect_set("event_type"), set_union),
-        "device_os": Measure(F.max("device_os"), F.max),
-        "app_version": Measure(F.max("app_version"), F.max),
-        "experiment_bucket": Measure(F.max("experiment_bucket"), F.max),
+        **{name: Measure(F.max(name), F.max) for name in SESSION_ATTRIBUTES},
         "add_to_cart_events": Measure(F.count_if(F.col("event_type") == "ADD_TO_CART"), F.sum),
         "checkout_events": Measure(F.count_if(F.col("event_type") == "CHECKOUT"), F.sum),
         "session_revenue": Measure(total("commerce_value"), revenue),
@@ -50,7 +49,8 @@ def session_funnel(
     their numbers shift from run to run. Rows are sorted by user, the null user last, and then by time.
     """
     measures, by_user = funnel_measures(), F.asc_nulls_last("user_id")
-    parts = session_parts(recent_events(spark, data_dir, run_date), "user_id", "event_ts", measures, gap_minutes)
+    events = recent_events(spark, data_dir, run_date, SESSION_ATTRIBUTES)
+    parts = session_parts(events, "user_id", "event_ts", measures, gap_minutes)
     # One shuffle by ranges of users serves both the merging and the final order.
     sessions = merge_parts(parts.repartitionByRange(by_user), "user_id", measures, gap_minutes)
     flagged = sessions.withColumns({flag: (F.col(measure) > 0).cast("int") for flag, measure in FLAGS.items()})
@@ -66,7 +66,8 @@ def daily_funnel_conversion(
     A session belongs to the day on which it began, and counts in its deepest stage only.
     """
     measures, stages = funnel_measures(), [*FUNNEL_STAGES, ENTRY_STAGE]
-    parts = session_parts(recent_events(spark, data_dir, run_date), "user_id", "event_ts", measures, gap_minutes)
+    events = recent_events(spark, data_dir, run_date, SESSION_ATTRIBUTES)
+    parts = session_parts(events, "user_id", "event_ts", measures, gap_minutes)
     return (
         with_funnel_stage(merge_parts(parts, "user_id", measures, gap_minutes))
         .groupBy(F.to_date(START).alias("session_date"), "device_os")

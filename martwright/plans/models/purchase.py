@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
+from martwright.functions.payload import TEXT_PATHS
 from martwright.jobs import job
 from martwright.operators.sessions import START, Measure, merge_parts, session_parts
 from martwright.plans import REPORT_DATE
@@ -68,7 +69,8 @@ def session_purchase_model(
     Sessions that start before `train_before` train the model. The later ones are scored with the saved model
     and returned with their real outcome.
     """
-    sessions = materialize(session_openings(recent_events(spark, data_dir, run_date).dropna(subset="user_id")))
+    events = recent_events(spark, data_dir, run_date, TEXT_PATHS).dropna(subset="user_id")
+    sessions = materialize(session_openings(events))
     is_example = F.col(START) < instant(train_before)
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     target = target or scratch_folder(spark)

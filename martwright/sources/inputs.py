@@ -7,8 +7,6 @@ from martwright.sources.files import Files
 from martwright.sources.schemas import INPUTS, require_columns, without_widths
 
 LANDED_MARKER = "_SUCCESS"
-SMALL_INPUT_BYTES = 16 << 20
-SMALLEST_TASK_BYTES = 64 << 10
 
 
 class NotLanded(RuntimeError):
@@ -32,13 +30,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return found if found.schema == schema else spark.read.schema(schema).parquet(path)
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input for work that is costly per row. One too small for Spark to split is dealt over the cores."""
-    rows, size = read_input(spark, data_dir, name), input_size(spark, data_dir, name)
-    tasks = min(spark.sparkContext.defaultParallelism, size // SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
-
-
 def stream_input(spark: SparkSession, landing: str, name: str, max_batch_bytes: int = 1 << 40) -> DataFrame:
     """Read the Parquet files that arrive anywhere below `landing` as a stream of the named input.
 

@@ -78,7 +78,7 @@ def test_damage_at_every_position(spark):
 
 def test_long_and_deep_payloads_are_read_whole(spark):
     long = json.dumps({"debug": '"\\' * 30_000, "page": {"url": "/" + "p" * 60_000}})
-    assert_agrees_with_python(spark, [long, long[:-1], '{"a":' * 11 + "1" + "}" * 11])
+    assert_agrees_with_python(spark, [long, long[:-1], long.replace("debug", "device"), '{"a":' * 60 + "1" + "}" * 60])
 
 
 def test_hostile_payloads_never_fail_the_job(spark):
@@ -86,7 +86,6 @@ def test_hostile_payloads_never_fail_the_job(spark):
         "[" * 990 + "]" * 990,
         "[" * 50_000,
         '{"commerce":{"value":' + "9" * 2000 + "}}",
-        '{"commerce":{"value":1e-999999999}}',
         '{"device":{"os":"\\ud800"}}',
         "\ufeff{}",
         "\x00",
@@ -95,6 +94,29 @@ def test_hostile_payloads_never_fail_the_job(spark):
     assert [row.commerce_value for row in flat] == [None] * len(texts)
 
 
+def test_other_values_than_strings_read_the_same_in_any_payload(spark):
+    as_written = ["2.0", "0.0001", "1234567890123456.78", "1234567890123456.79", "1e400", "-0", "9" * 1001, "true"]
+    expected = dict(zip(as_written, as_written)) | {
+        '{"b":1, "a":2}': '{"a":2,"b":1}',
+        '{"a":2, "b":1}': '{"a":2,"b":1}',
+        '[1.50, "1.50", "a \\" 2, ", {"c" : null}]': '[1.50,"1.50","a \\" 2, ",{"c":null}]',
+    }
+    rows = [
+        (value, f'{{{other}"experiment":{{"{key}": {value}}}}}')
+        for value in expected
+        for key in ("bucket", "\\u0062ucket")
+        for other in ("", '"device":"x",')
+    ]
+    for row in flatten_payload(frame(spark, rows, "value string, event_payload string")).collect():
+        assert row.experiment_bucket == expected[row.value]
+
+
+def test_an_oversized_number_costs_no_other_value(spark):
+    number, numbers = "9" * 1001, ",".join(["1"] * 20_000)
+    others = [f'"commerce":{{"value":{number}}}', f'"debug":[{numbers},-0.{number}]', f"{number}:1", f'"a":0{number}']
+    assert_agrees_with_python(spark, [f'{{"device":{{"os":"ios"}},{other}}}' for other in others])
+
+
 def test_a_row_counts_once_for_a_path_that_it_has_twice(spark):
     assert_agrees_with_python(spark, ['{"a.b.c.d":1,"a":{"b":{"c":{"d":2}}}}'] * 2)
 
@@ -108,8 +130,15 @@ def test_commerce_values_keep_every_cent(spark):
         '"29.835"': "29.84",
         "9999999999999999.994": "9999999999999999.99",
         "12": "12.00",
+        '"1e-10000"': "0.00",
+        "-1e-" + "9" * 400: "0.00",
+        "0e999999": "0.00",
+        "5e-3": "0.01",
+        '" +.5E1 "': "5.00",
+        "1" + "0" * 2000 + "e-1999": "10.00",
+        "0." + "0" * 2000 + "25e2001": "2.50",
     }
-    unusable = ["9999999999999999.995", "1e400", '"1e-99999999"']
+    unusable = ["9999999999999999.995", "1e400", '"1e99999999"', "1e16", "9" * 1001, '"."', '"e5"']
     unusable += ['"n/a"', '"12,50"', '""', '"NaN"', "true", "null", "[1]", '{"a":1}']
     rows = [
         (value, f'{{"device":{device},"commerce":{{"value":1,"value":{value}}}}}')
