@@ -1,7 +1,5 @@
 """Aggregates that Spark lacks a name for."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +12,3 @@ def total(value: str | Column) -> Column:
 def set_union(arrays: str | Column) -> Column:
     """The distinct elements of a group's arrays."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-
-def fingerprint(columns: Sequence[str]) -> Column:
-    """The sum of the rows' 64-bit hashes: equal for equal tables in any order, and all but never otherwise."""
-    # Spark's hash skips nulls, so it would not notice a value that moves into a neighbouring null column.
-    return total(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)"))

@@ -28,11 +28,6 @@ def row_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
     return occurrences({"source_rows": source, "copy_rows": copy}).where("source_rows <> copy_rows")
 
 
-def count_differences(source: DataFrame, copy: DataFrame) -> int:
-    """How many rows of either table lack an equal row of their own in the other."""
-    return row_differences(source, copy).agg(total(F.expr("abs(source_rows - copy_rows)"))).first()[0]
-
-
 def compare_by_key(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """For each non-null key, whether it is missing, extra, repeated, equal or changed in the copy, and where."""
     values = sorted(name for name in source.columns if name != key)
