@@ -11,6 +11,7 @@ from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize
 
 MOVE = ["from_status", "to_status"]
+FLOWS = ("entries", "exits")
 
 
 def status_changes(versions: DataFrame) -> DataFrame:
@@ -51,18 +52,28 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders that enter and leave each status per day, and those that are in it when the day ends.
 
-    The backlog is a running total of the daily movements, so no order is repeated for the days it waits.
+    The backlog is a running total of the daily movements, so no order is repeated for the days it waits. A status
+    has a row for every day, up to the last day with any movement, on which it moves or holds orders.
     """
-    timeline = Window.partitionBy("order_status").orderBy("status_date")
-    return (
+    movements = materialize(
         status_changes(read_input(spark, data_dir, "src_orders"))
-        .withColumn("status_date", F.to_date("updated_at"))
-        .unpivot("status_date", MOVE, "side", "order_status")
+        .withColumn("moved_on", F.to_date("updated_at"))
+        .unpivot("moved_on", MOVE, "side", "order_status")
         .dropna(subset="order_status")
-        .groupBy("status_date", "order_status")
+        .groupBy("moved_on", "order_status")
         .agg(
             F.count_if(F.col("side") == "to_status").alias("entries"),
             F.count_if(F.col("side") == "from_status").alias("exits"),
         )
-        .withColumn("backlog", F.sum(F.col("entries") - F.col("exits")).over(timeline))
+    )
+    timeline, moved_on = Window.partitionBy("order_status").orderBy("moved_on"), F.col("moved_on")
+    quiet_until = F.coalesce(F.date_sub("next_move", 1), movements.agg(F.max(moved_on)).scalar())
+    days = F.when(F.col("backlog") > 0, F.sequence(moved_on, "quiet_until")).otherwise(F.array(moved_on))
+    moves = (F.when(F.col("status_date") == moved_on, F.col(name)).otherwise(0).alias(name) for name in FLOWS)
+    return (
+        movements.withColumn("backlog", F.sum(F.col("entries") - F.col("exits")).over(timeline))
+        .withColumn("next_move", F.lead(moved_on).over(timeline))
+        .withColumn("quiet_until", quiet_until)
+        .withColumn("status_date", F.explode(days))
+        .select("status_date", "order_status", *moves, "backlog")
     )

@@ -9,10 +9,9 @@ stays AS (
            (lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at))::DATE AS exited
     FROM changes
 ),
-days AS (SELECT status, entered AS status_date FROM stays UNION SELECT status, exited FROM stays)
+days AS (SELECT unnest(generate_series(min(entered), max(entered), INTERVAL 1 DAY))::DATE AS status_date FROM stays)
 SELECT status_date, status AS order_status, count(*) FILTER (entered = status_date) AS entries,
        count(*) FILTER (exited = status_date) AS exits,
        count(*) FILTER (entered <= status_date AND coalesce(exited > status_date, true)) AS backlog
-FROM days JOIN stays USING (status)
-WHERE status_date IS NOT NULL
+FROM days JOIN stays ON entered <= status_date AND coalesce(exited >= status_date, true)
 GROUP BY 1, 2
