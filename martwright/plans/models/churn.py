@@ -1,8 +1,10 @@
 """How likely each customer is to stop ordering."""
 
+import math
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,12 @@ FEATURES = {
 }
 
 
-def customers_at(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Everyone who ordered before `cutoff`, with features from before it and `churned` from the 90 days after."""
+def customers_at(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Everyone who ordered before `cutoff`, with features from before it and `churned` from the days after it."""
     age = F.datediff(F.lit(cutoff), "order_ts")
     past_age = F.when(age > 0, age)
     return (
-        orders.where(F.col("customer_id").isNotNull() & (F.col("order_ts") < instant(cutoff + timedelta(HORIZON_DAYS))))
+        orders.where(F.col("customer_id").isNotNull() & (F.col("order_ts") < instant(cutoff + timedelta(horizon_days))))
         .groupBy("customer_id")
         .agg(
             F.count(past_age).alias("past_orders"),
@@ -42,6 +44,7 @@ def customers_at(orders: DataFrame, cutoff: date) -> DataFrame:
             # Decimals add up to the same sum in any order, which keeps scores repeatable.
             F.sum(F.exp(-past_age / HORIZON_DAYS).cast("decimal(8,7)")).alias("faded_orders"),
             (F.count_if(age <= 0) == 0).cast("int").alias("churned"),
+            F.min(F.when(age <= 0, -age)).alias("days_to_next_order"),
         )
         .where("past_orders > 0")
         .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
@@ -52,7 +55,8 @@ def customers_at(orders: DataFrame, cutoff: date) -> DataFrame:
 def score_churn_risk(spark: SparkSession, data_dir: str, model: str, cutoff: date) -> DataFrame:
     """Score the customers at `cutoff` with the churn model saved in the folder `model`."""
     scored = load_model(spark, model).transform(customers_at(read_input(spark, data_dir, "bi_orders"), cutoff))
-    probability = probability_of_yes(scored).alias("churn_probability")
+    silent = probability_of_yes(scored)
+    probability = F.round(silent / (silent + (1 - silent) * F.col("stretch")), 6).alias("churn_probability")
     return scored.select("customer_id", "past_orders", "days_since_last_order", "churned", probability)
 
 
@@ -62,11 +66,38 @@ def churn_risk_model(
 ) -> DataFrame:
     """Predict for each customer at `cutoff` whether they will place no order in the next 90 days.
 
-    The model learns from the same question asked 90 days earlier, whose answer is known at the cutoff.
+    The model learns from the same question asked 90 days earlier, whose answer is known at the cutoff. If most
+    orders are younger than that, it asks about their median age instead and stretches the answer to 90 days.
     What really happened after the cutoff is reported in `churned` but never reaches the model.
     """
     orders, target = read_input(spark, data_dir, "bi_orders"), target or scratch_folder(spark)
-    examples = materialize(customers_at(orders, cutoff - timedelta(HORIZON_DAYS)).select(*FEATURES, "churned"))
+    horizon = _training_horizon(orders, cutoff)
+    examples = materialize(customers_at(orders, cutoff - timedelta(horizon), horizon))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    save_model(spark, fit_classifier(examples, assembler, "churned", PRIOR_ROWS), target)
+    classifier = fit_classifier(examples, assembler, "churned", PRIOR_ROWS)
+    stretch = SQLTransformer(statement=f"SELECT *, {_stretch(examples, horizon)}D AS stretch FROM __THIS__")
+    save_model(spark, PipelineModel([*classifier.stages, stretch]), target)
     return score_churn_risk(spark, data_dir, target, cutoff)
+
+
+def _training_horizon(orders: DataFrame, cutoff: date) -> int:
+    """The days over which outcomes are learned: at most 90, and few enough to leave half the orders for features."""
+    past = orders.where(F.col("customer_id").isNotNull() & (F.col("order_ts") < instant(cutoff)))
+    age = F.least(F.datediff(F.lit(cutoff), "order_ts"), F.lit(HORIZON_DAYS))
+    return int(past.agg(F.median(age)).first()[0] or HORIZON_DAYS)
+
+
+def _stretch(examples: DataFrame, horizon: int) -> float:
+    """The factor by which the odds of an order grow from `horizon` days to 90.
+
+    Among customers of unequal rates, these odds grow about as a power of the time waited, at most the first. The
+    power shows in how many of the examples were still silent halfway and at the end.
+    """
+    if horizon == HORIZON_DAYS:
+        return 1.0
+    half = math.ceil(horizon / 2)
+    is_silent_halfway = F.coalesce(F.col("days_to_next_order") >= half, F.lit(True))
+    halfway, at_end = examples.agg(F.avg(is_silent_halfway.cast("int")), F.avg("churned")).first()
+    can_tell = at_end and at_end < halfway < 1
+    power = math.log((1 / at_end - 1) / (1 / halfway - 1), horizon / half) if can_tell else 1
+    return (HORIZON_DAYS / horizon) ** min(power, 1)

@@ -16,12 +16,12 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Add the model to `folder` as its next version."""
     draft = f"{folder}/draft-{uuid4().hex}"
     model.save(draft)
-    Files(spark, folder).rename(draft, f"{folder}/version-{_versions(spark, folder) + 1}")
+    Files(spark, folder).rename(draft, f"{folder}/version-{_latest_version(spark, folder) + 1}")
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The latest model saved in `folder`."""
-    return PipelineModel.load(f"{folder}/version-{_versions(spark, folder)}")
+    return PipelineModel.load(f"{folder}/version-{_latest_version(spark, folder)}")
 
 
 def constant_model(column: str, sql_value: str) -> PipelineModel:
@@ -52,5 +52,6 @@ def probability_of_yes(scored: DataFrame) -> Column:
     return F.round((vector_to_array("probability") if is_vector else F.col("probability"))[1], 6)
 
 
-def _versions(spark: SparkSession, folder: str) -> int:
-    return Files(spark, folder).count(f"{folder}/version-*")
+def _latest_version(spark: SparkSession, folder: str) -> int:
+    names = (name for name in Files(spark, folder).names(folder) if name.startswith("version-"))
+    return max((int(name.removeprefix("version-")) for name in names), default=0)

@@ -32,13 +32,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples):
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -71,6 +71,15 @@ def test_churn_scores_beat_recency_and_the_best_constant(churn):
     assert squared_error(rows.churned, rows.churn_probability) < squared_error(rows.churned, rows.churned.mean())
 
 
+@pytest.mark.parametrize("start", ["2023-12-03", "2024-01-20"])
+def test_churn_can_be_learned_from_a_history_of_under_90_days(spark, large_dir, tmp_path, start):
+    orders = pq.read_table(f"{large_dir}/bi_orders.parquet", filters=[("order_ts", ">=", at(start))]).to_pylist()
+    rows = churn_risk_model(spark, write_inputs(tmp_path, bi_orders=orders)).toPandas()
+    recency = area_under_curve(rows.churned, rows.days_since_last_order)
+    assert area_under_curve(rows.churned, rows.churn_probability) > recency - 0.03
+    assert squared_error(rows.churned, rows.churn_probability) < squared_error(rows.churned, rows.churned.mean())
+
+
 def test_churn_scores_ignore_orders_after_the_cutoff(spark, churn, data_dir, tmp_path):
     blind = churn_risk_model(spark, cut_off(data_dir, tmp_path, "bi_orders", "order_ts", at("2024-03-01")))
     scores = ["customer_id", "churn_probability"]
@@ -90,6 +99,14 @@ def test_purchase_scores_beat_the_rate_per_operating_system(purchases, data_dir)
     assert squared_error(outcomes, scores) < squared_error(outcomes, training.did_purchase.mean())
 
 
+def test_the_purchase_features_prove_themselves_before_the_scored_sessions(spark, data_dir, tmp_path):
+    earlier = cut_off(data_dir, tmp_path, "bi_raw_events", "event_ts", at("2024-05-20"))
+    rows = session_purchase_model(spark, earlier, train_before=date(2024, 5, 13)).toPandas()
+    outcomes, scores = rows.did_purchase, rows.purchase_probability
+    assert area_under_curve(outcomes, scores) > 0.65
+    assert squared_error(outcomes, scores) < squared_error(outcomes, outcomes.mean())
+
+
 def test_purchase_scores_ignore_events_after_the_session_start(spark, purchases, data_dir, tmp_path):
     first_buyer = min(column(purchases.where("did_purchase = 1 AND day(session_start_ts) = 25"), "session_start_ts"))
     moment = first_buyer.replace(microsecond=999_999)
