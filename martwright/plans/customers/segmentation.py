@@ -81,6 +81,9 @@ def segment_customers(figures: DataFrame) -> DataFrame:
         .withColumn("customer_lifetime_days", F.datediff("last_order_date", "first_order_date"))
         .where("customer_lifetime_days > 0")
     )
+    if by_spend.is_cut:
+        # A cut window reads its rows twice, which would compute the window before it twice.
+        returning = materialize(returning)
 
     # Counting each segment's members along the same order spares a window over just four huge groups.
     members = {
