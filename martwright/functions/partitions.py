@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -22,6 +22,12 @@ def period_partition(column: str | Column, grain: str) -> Column:
     return day if grain == "day" else F.trunc(day, grain)
 
 
+def period_start(day: date, grain: str) -> date:
+    """The value that `period_partition` gives a day."""
+    starts = (day, day - timedelta(day.weekday()), day.replace(day=1), day.replace(month=1, day=1))
+    return starts[GRAINS.index(grain)]
+
+
 def range_partition(column: str, bounds: Sequence[int] | Sequence[date]) -> Column:
     """The lower bound, as text, of the half-open range that holds a value; otherwise the default partition."""
     ranges = list(pairwise(bounds))

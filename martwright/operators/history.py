@@ -10,7 +10,8 @@ from pyspark.sql.types import StructField, StructType
 
 from martwright.functions.dates import END_OF_TIME, instant
 from martwright.operators.layouts import with_lot
-from martwright.operators.merge import Match, replace_matching
+from martwright.operators.merge import Match
+from martwright.operators.upserts import UpsertTable
 from martwright.operators.windows import SlicedWindow, lag, lead
 from martwright.sources.schemas import TIMESTAMP, declare
 from martwright.sources.scratch import materialize
@@ -78,28 +79,26 @@ class ChangeLog:
     values: Sequence[str]
     is_delete: str
 
-    def merge_next(self, history: Table, batch: DataFrame) -> None:
+    def merge_next(self, history: UpsertTable, batch: DataFrame) -> None:
         """Merge changes that follow those merged so far. Merging the latest batch again changes nothing.
 
-        Only the versions that had not ended before their key's first change in the batch are rebuilt.
+        The history's key is the log's with `valid_from`. Only the versions that had not ended before their key's
+        first change in the batch are rebuilt and written.
         """
-
-        def rebuilt(reopened: DataFrame) -> DataFrame:
-            states = self._states(batch).unionByName(self._edges(reopened), allowMissingColumns=True)
-            return self._periods(materialize(states))
-
-        if history.is_empty:
+        if history.stored.is_empty:
             history.replace(self._periods(self._states(batch)))
-        else:
-            replace_matching(history, self._since_first_change(batch, "valid_to"), rebuilt)
+            return
+        reopened = materialize(self._since_first_change(batch, "valid_to").matching(history.read()))
+        states = self._states(batch).unionByName(self._edges(reopened), allowMissingColumns=True)
+        history.upsert(self._periods(states), removed=reopened)
 
-    def merge_late(self, history: Table, batch: DataFrame, log: DataFrame) -> None:
+    def merge_late(self, history: UpsertTable, batch: DataFrame, log: DataFrame) -> None:
         """Merge changes of any time, by replaying each key's `log` from its first change in the batch.
 
         The log holds all changes so far, the batch included. The history alone would not do: a change that
         altered nothing starts to matter when a late one lands before it.
         """
-        if not history.is_empty:
+        if not history.stored.is_empty:
             batch = materialize(self._since_first_change(batch, self.time).matching(log))
         self.merge_next(history, batch)
 

@@ -5,14 +5,16 @@ No layout changes, adds or drops a row, and none sends all rows of one value to
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.partitions import hash_partition, period_partition
+from martwright.functions.partitions import hash_partition
 from martwright.operators.cuts import pack_cuts, with_cuts_below
+from martwright.operators.ranges import Periods
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize
 from martwright.sources.table import LOT, Layout, Table
@@ -20,8 +22,8 @@ from martwright.sources.table import LOT, Layout, Table
 MAX_CLUSTER_COLUMNS = 4
 TARGET_FILE_BYTES = 256 << 20
 SMALLEST_FILE_BYTES = 4 << 20
-# Spark samples a fixed number of rows to find ranges, too few to keep more ranges than this even.
-MAX_FILES = 30_000
+LOOKUP_PAGE_ROWS = 512
+LOOKUP_ROW_GROUP_BYTES = 16 << 20
 WRITERS_PER_VALUE = 8
 MAX_RANK_BITS = 12
 SAMPLES_PER_RANK = 32
@@ -30,7 +32,7 @@ SAMPLES_PER_RANK = 32
 def files_for(spark: SparkSession, size: int, at_least: int = 1) -> int:
     """How many files to make of `size` bytes: of the target size, or smaller where cores would else be idle."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, size // SMALLEST_FILE_BYTES)
-    return min(max(math.ceil(size / TARGET_FILE_BYTES), to_fill_cores, at_least), MAX_FILES)
+    return max(math.ceil(size / TARGET_FILE_BYTES), to_fill_cores, at_least)
 
 
 def with_lot(rows: DataFrame) -> DataFrame:
@@ -66,6 +68,16 @@ def partitioned(name: str, derive: Column | None = None, few_values: bool = Fals
     return Layout(name, derive, arrange)
 
 
+def by_period(periods: Periods) -> Layout:
+    """One folder `period` per calendar period, with files sorted by time so that a day's read skips most of it."""
+    spread = partitioned("period", few_values=True)
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return spread.arrange(rows).sortWithinPartitions(spread.partition, periods.column)
+
+    return periods.over(replace(spread, arrange=arrange))
+
+
 def clustered(
     columns: Sequence[str | Column],
     files: int | None = None,
@@ -85,8 +97,17 @@ def clustered(
 
 
 def for_lookups(point: str, date: str, partition: str, grain: str = "month") -> Layout:
-    """What two indexes would give: dates skip by period folder, and `point` values by sorted files in each."""
-    return clustered([point, date], partition=partition, derive=period_partition(date, grain))
+    """What two indexes would give: dates skip by period folder, and `point` values by the order within each.
+
+    Small pages let a lookup skip nearly all of a file, and a Bloom filter all of one that lacks the value.
+    """
+    options = {
+        "parquet.block.size": LOOKUP_ROW_GROUP_BYTES,
+        "parquet.page.row.count.limit": LOOKUP_PAGE_ROWS,
+        f"parquet.bloom.filter.enabled#{point}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    return Periods(date, grain).over(replace(clustered([point, date], partition=partition), options=options))
 
 
 def sorted_within_files(columns: Sequence[str]) -> Layout:
@@ -151,18 +172,23 @@ def compact(table: Table, order: Sequence[str], max_files: int | None = None) ->
     """Rewrite a table as files of a useful size, sorted within and across the files of each partition."""
     files = files_for(table.spark, table.size())
     layout = clustered(order, min(files, max_files or files), table.layout.partition, nulls_last=True)
-    return Table(table.spark, table.path, table.schema, layout, table.version).replace(table.scan())
+    described = replace(layout, description=table.layout.description)
+    return Table(table.spark, table.path, table.schema, described).replace(table.scan())
 
 
 def with_file_position(stored: DataFrame) -> DataFrame:
-    """Add to a scan the number of each row's file in the order written, and the row's place in it, both from 1."""
-    names = sorted({path.rpartition("/")[2] for path in stored.inputFiles()}, key=lambda name: (len(name), name))
+    """Add to a scan the number of each row's file in the order written, and the row's place in it, both from 1.
+
+    Files without rows, which Spark writes for an empty first task, get no number.
+    """
+    origin = stored.metadataColumn("_metadata")
+    filled = stored.select(origin["file_name"]).distinct().collect()
+    names = sorted((name for [name] in filled), key=lambda name: (len(name), name))
     if not names:
         return stored.withColumns({"file_no": F.lit(None).cast("int"), "row_no": F.lit(None).cast("bigint")})
     listing = stored.sparkSession.createDataFrame(
         pa.table({"_name": names, "file_no": pa.array(range(1, len(names) + 1), pa.int32())})
     )
-    origin = stored.metadataColumn("_metadata")
     placed = stored.withColumns({"_name": origin["file_name"], "row_no": origin["row_index"] + 1})
     return placed.join(listing, "_name").select(*stored.columns, "file_no", "row_no")
 

@@ -1,17 +1,13 @@
-"""Deletes and upserts on stored tables.
+"""Matching rows by key, deleting them from stored tables, and refreshing summaries."""
 
-Each is one all-or-nothing change that rewrites only the partitions that lose a row. Rows for other
-partitions are added beside what these already hold.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import as_lookup
-from martwright.sources.table import Mark, Table
+from martwright.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -32,33 +28,28 @@ class Match:
         return [] if table.is_empty else table.partitions_of(self.matching(table.read()))
 
 
+def same_keys(keys: Sequence[str], null_safe: bool) -> tuple[list[Column], list[Column]]:
+    """The key columns under the names that they take in a probe, and the conditions that compare the two."""
+    pairs = [(F.col(key), F.col(f"_batch_{key}")) for key in keys]
+    conditions = [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs]
+    return [F.col(key).alias(f"_batch_{key}") for key in keys], conditions
+
+
 def key_match(batch: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Match:
     """Match the rows whose key occurs in `batch`. A null matches nothing, as in SQL, unless `null_safe`."""
-    probe = batch.select(*(F.col(key).alias(f"_batch_{key}") for key in keys)).distinct()
-    pairs = [(F.col(key), F.col(f"_batch_{key}")) for key in keys]
-    return Match(probe, [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs])
+    probe_keys, conditions = same_keys(keys, null_safe)
+    return Match(batch.select(*probe_keys).distinct(), conditions)
 
 
 def delete_where(table: Table, condition: Column) -> None:
-    """Remove the rows for which `condition` is true. A null condition keeps the row."""
+    """Remove the rows for which `condition` is true. A null condition keeps the row.
+
+    This is one all-or-nothing change that rewrites only the partitions that lose a row.
+    """
     if touched := table.partitions_where(condition):
         table.replace_partitions(touched, table.scan(touched).where(~condition.eqNullSafe(True)))
 
 
-def replace_matching(
-    table: Table, match: Match, replacement: Callable[[DataFrame], DataFrame], mark: Mark = None
-) -> None:
-    """Take the matching rows out of the table and put in what `replacement` makes of them."""
-    touched = match.partitions(table)
-    stored = table.read(touched)
-    table.replace_partitions(touched, match.others(stored).unionByName(replacement(match.matching(stored))), mark)
-
-
-def upsert(table: Table, batch: DataFrame, keys: Sequence[str], mark: Mark = None, null_safe: bool = False) -> None:
-    """Delete the stored rows whose key occurs in the batch, then insert the whole batch, repeats included."""
-    replace_matching(table, key_match(batch, keys, null_safe), lambda replaced: batch, mark)
-
-
 def newest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The one greatest row of each key, by `precedence` and then by the other columns. Null is lowest."""
     others = [name for name in rows.columns if name not in (*keys, *precedence)]
@@ -66,23 +57,6 @@ def newest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     return winners.select(*keys, "_row.*").select(*rows.columns)
 
 
-def merge_by_key(
-    table: Table, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], mark: Mark = None
-) -> None:
-    """Merge a batch into a table of one row per key. `combine` reduces stored and new rows to that one row.
-
-    The touched partitions are shuffled once; separating their matching rows from the others would take two joins.
-    """
-    touched = key_match(batch, keys).partitions(table)
-    stored = table.read(touched).select(*batch.columns)
-    table.replace_partitions(touched, combine(stored.unionByName(batch)), mark)
-
-
-def upsert_newest(table: Table, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
-    """Keep the newest row of each non-null key. The order of batches, and replays, make no difference."""
-    merge_by_key(table, batch.dropna(subset=list(keys)), keys, lambda rows: newest(rows, keys, precedence))
-
-
 def refresh_groups(summary: DataFrame, base: DataFrame, groups: DataFrame, figures: Sequence[Column]) -> DataFrame:
     """Bring a summary of `base` up to date by recomputing only the given groups.
 

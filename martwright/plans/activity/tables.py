@@ -1,5 +1,6 @@
 """Jobs that build the activity table."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from martwright.plans.activity.variants import (
     INSTANT,
     MONTHS,
     Variant,
+    is_activity_since,
 )
 from martwright.sources.catalog import Database
 from martwright.sources.inputs import read_input
@@ -25,6 +27,8 @@ from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Table
 
 TABLE = "customer_analytics"
+# About 100 MB of Parquet.
+ROWS_PER_FILE = 10_000_000
 
 
 @job
@@ -39,7 +43,7 @@ def customer_activity_days(
 
     Revenue that does not fit its type becomes null. There is no upper date bound, so future dates are kept.
     """
-    return _rebuild(Database(spark, target, database), data_dir, DAYS, run_ts)
+    return rebuild_activity(Database(spark, target, database), data_dir, DAYS, run_ts)
 
 
 @job
@@ -54,7 +58,7 @@ def customer_activity_months(
 
     Each day is a partition sorted by customer. Revenue is widened to decimal(38,9).
     """
-    return _rebuild(Database(spark, target, database), data_dir, MONTHS, run_ts, partition="event_date")
+    return rebuild_activity(Database(spark, target, database), data_dir, MONTHS, run_ts, partition="event_date")
 
 
 @job
@@ -66,7 +70,7 @@ def customer_activity_clustered_months(
     database: str | None = None,
 ) -> DataFrame:
     """Replace the activity table with three calendar months of events, sorted by customer and not partitioned."""
-    return _rebuild(Database(spark, target, database), data_dir, CLUSTERED_MONTHS, run_ts)
+    return rebuild_activity(Database(spark, target, database), data_dir, CLUSTERED_MONTHS, run_ts)
 
 
 @job
@@ -80,7 +84,8 @@ def customer_activity_instant(
     """Fill a declared activity table with the events of exactly three months, cutting text to its widths.
 
     A date counts as its midnight, so the boundary day is left out unless the run is at midnight. The table is
-    partitioned by month, which leaves room for any date, and sorted by customer within each.
+    partitioned by month, which leaves room for any date, and sorted by customer within each. `read_period`
+    opens only the months that it needs.
     """
     return _load_declared(Database(spark, target, database), data_dir, INSTANT, run_ts)
 
@@ -127,11 +132,16 @@ def _activity(spark: SparkSession, data_dir: str, variant: Variant, run_ts: date
     return variant.rows(customers, with_lot(events), run_ts)
 
 
-def _rebuild(
+def rebuild_activity(
     catalog: Database, data_dir: str, variant: Variant, run_ts: datetime, partition: str | None = None
 ) -> DataFrame:
-    rows = _activity(catalog.spark, data_dir, variant, run_ts)
-    catalog.replace_as(TABLE, rows, clustered(["customer_id"], partition=partition))
+    """Replace the table, clustered by customer. The number of events decides how many equal files it gets."""
+    rows, files = _activity(catalog.spark, data_dir, variant, run_ts), None
+    if partition is None:
+        events = read_input(catalog.spark, data_dir, "raw_events").where(is_activity_since(variant.first_day(run_ts)))
+        files = events.count() // ROWS_PER_FILE + 1
+    layout = replace(clustered(["customer_id"], files, partition), options={"maxRecordsPerFile": 2 * ROWS_PER_FILE})
+    catalog.replace_as(TABLE, rows, layout)
     return catalog.read(TABLE).select(*ACTIVITY.names)
 
 

@@ -11,11 +11,11 @@ from martwright.functions.partitions import period_partition
 from martwright.jobs import job
 from martwright.operators.asof import asof_join
 from martwright.operators.history import ChangeLog, as_of, with_period
-from martwright.operators.layouts import partitioned
+from martwright.operators.ranges import Periods
+from martwright.operators.upserts import Key, UpsertTable
 from martwright.plans import REPORT_TS
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import CUSTOMER_CHANGES
-from martwright.sources.table import Table
 
 ACCOUNT_LOG = ChangeLog(
     key="customer_id",
@@ -26,10 +26,10 @@ ACCOUNT_LOG = ChangeLog(
 )
 
 
-def history_table(spark: SparkSession, path: str | None) -> Table:
-    """The stored history, partitioned by the year in which a version ended. Merges leave past years alone."""
+def history_table(spark: SparkSession, path: str | None) -> UpsertTable:
+    """The stored history, partitioned by the year in which a version ended."""
     schema = with_period(*(CUSTOMER_CHANGES[name] for name in (ACCOUNT_LOG.key, *ACCOUNT_LOG.values)))
-    return Table(spark, path, schema, partitioned("end_year", period_partition("valid_to", "year"), few_values=True))
+    return UpsertTable(spark, path, schema, Key([ACCOUNT_LOG.key, "valid_from"]), Periods("valid_to", "year"))
 
 
 @job

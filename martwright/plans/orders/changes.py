@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from martwright.functions.dates import instant
+from martwright.functions.partitions import period_partition
 from martwright.jobs import job
-from martwright.operators.layouts import partitioned
-from martwright.operators.merge import delete_where, key_match, refresh_groups, upsert, upsert_newest
+from martwright.operators.layouts import by_period, partitioned
+from martwright.operators.merge import delete_where, key_match, refresh_groups
+from martwright.operators.upserts import Key, UpsertTable
 from martwright.plans.orders import CANCELLED
 from martwright.plans.orders.etl import MONTH_START_RUN
 from martwright.plans.orders.mart import (
+    ORDER_MONTHS,
     SNAPSHOT,
     SNAPSHOT_KEYS,
-    by_order_month,
     known_at,
     snapshot_figures,
     summarize_days,
@@ -43,7 +45,8 @@ class CurrentOrders:
     """The newest version of each order, and a quarantine for the versions that name no order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.orders = Table(spark, f"{folder}/orders", ORDER_VERSIONS, by_order_month())
+        key = Key(["order_id"], precedence=VERSION_PRECEDENCE)
+        self.orders = UpsertTable(spark, f"{folder}/orders", ORDER_VERSIONS, key, ORDER_MONTHS)
         keyless = declare(*ORDER_VERSIONS, batch=TEXT)
         self.quarantine = Table(spark, f"{folder}/quarantine", keyless, partitioned("batch"))
 
@@ -51,38 +54,39 @@ class CurrentOrders:
         """Merge a named batch. Merging it again replaces its quarantined rows and changes nothing else."""
         keyless = versions.where(F.col("order_id").isNull()).withColumn("batch", F.lit(batch))
         steps = [
-            lambda: upsert_newest(self.orders, versions, ["order_id"], VERSION_PRECEDENCE),
+            lambda: self.orders.upsert(versions.dropna(subset="order_id"), batch),
             lambda: self.quarantine.replace_partitions([batch], keyless),
         ]
         concurrently(self.orders.spark, steps)
 
 
 class SummarizedOrders:
-    """Stored orders with a summary of all their days. The summary's mark is the version that it describes."""
+    """Stored orders with a summary of all their days. The tables' marks count the changes that they hold."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.orders = Table(spark, f"{folder}/orders", ORDER_VERSIONS, by_order_month())
+        self.orders = UpsertTable(spark, f"{folder}/orders", ORDER_VERSIONS, Key(["order_id"]), ORDER_MONTHS)
         self.summary = Table(spark, f"{folder}/summary", declare(*SNAPSHOT, restated=BooleanType()))
+        self.touched = Table(spark, f"{folder}/touched_groups")
 
     def load(self, rows: DataFrame) -> None:
         """Replace all orders and summarize them from scratch."""
-        summary = summarize_days(self.orders.replace(rows).read()).withColumn("restated", F.lit(False))
-        self.summary.replace(summary, self.orders.version)
+        summary = summarize_days(self.orders.replace(rows, 0).read())
+        self.summary.replace(summary.withColumn("restated", F.lit(False)), 0)
 
     def upsert(self, batch: DataFrame) -> None:
         """Upsert by order id and recompute the days and countries that lose or gain a row.
 
-        If a call stops between the two tables, repeating it skips the upsert and finishes the summary.
+        These groups are stored first, so a call that stops after the upsert can be repeated to finish the summary.
         """
-        described = self.orders.at_version(self.summary.mark)
-        if described.version == self.orders.version:
-            upsert(self.orders, batch, ["order_id"])
-        deleted = key_match(batch, ["order_id"]).matching(described.read())
-        touched = materialize(with_snapshot_date(deleted.unionByName(batch)).select(*SNAPSHOT_KEYS).distinct())
-        months = self.orders.partitions_of(touched.withColumnRenamed("snapshot_date", "order_ts"))
-        base = with_snapshot_date(self.orders.read(months))
-        refreshed = refresh_groups(self.summary.read(), base, touched, snapshot_figures())
-        self.summary.replace(refreshed, self.orders.version)
+        number = self.summary.mark + 1
+        if not self.orders.stored.has_reached(number):
+            deleted = key_match(batch, ["order_id"]).matching(self.orders.read())
+            self.touched.replace(with_snapshot_date(deleted.unionByName(batch)).select(*SNAPSHOT_KEYS).distinct())
+            self.orders.upsert(batch, number)
+        touched = self.touched.read()
+        months = touched.select(period_partition("snapshot_date", ORDER_MONTHS.grain).cast("string")).distinct()
+        base = with_snapshot_date(self.orders.read([month for [month] in months.collect()]))
+        self.summary.replace(refresh_groups(self.summary.read(), base, touched, snapshot_figures()), number)
 
 
 @job
@@ -111,7 +115,7 @@ def orders_delete_where(
     spark: SparkSession, data_dir: str, before: date = date(2024, 5, 1), target: str | None = None
 ) -> DataFrame:
     """Store the source orders, then delete the cancelled versions of orders placed before a date."""
-    table = Table(spark, target, ORDER_VERSIONS, by_order_month())
+    table = Table(spark, target, ORDER_VERSIONS, by_period(ORDER_MONTHS))
     table.replace(read_input(spark, data_dir, "src_orders"))
     delete_where(table, (F.col("order_status") == CANCELLED) & (F.col("order_ts") < instant(before)))
     return table.read()

@@ -102,7 +102,7 @@ def orders_full_refresh(
 ) -> DataFrame:
     """Reload the whole mart through staging. A mart that is still empty first gets the earlier run's load."""
     source, mart = _open(spark, data_dir, target)
-    if mart.orders.is_empty:
+    if mart.orders.stored.is_empty:
         mart.load_full(source.dropna(subset="updated_at").where(known_at(earlier_run_ts)), earlier_run_ts)
     mart.load_full(source, run_ts)
     return mart.orders.read()
@@ -128,7 +128,8 @@ def orders_incremental_refresh(
 def orders_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and return how many rows of a fully loaded mart are `INVALID_ROW`s.
 
-    Such a mart has one row per source row, so the source is counted in its place.
+    Such a mart has one row per source row, so the source is counted in its place. For a stored mart, see
+    `check_orders_mart`.
     """
     return check_quality(read_input(spark, data_dir, "src_orders")).select("invalid_rows")
 
@@ -144,7 +145,7 @@ def orders_daily_snapshot(
     orders, snapshot = read_input(spark, data_dir, "src_orders"), snapshot_table(spark, target)
     for day in days:
         refresh_snapshot(snapshot, orders, day)
-    return snapshot.read()
+    return snapshot.read().drop("backfilled")
 
 
 def _open(spark: SparkSession, data_dir: str, target: str | None) -> tuple[DataFrame, OrdersMart]:

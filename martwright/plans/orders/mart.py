@@ -6,11 +6,11 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType
+from pyspark.sql.types import BooleanType, DecimalType, LongType
 
 from martwright.functions.dates import during, instant
-from martwright.functions.partitions import period_partition
-from martwright.operators.merge import upsert
+from martwright.operators.ranges import Periods, read_between
+from martwright.operators.upserts import Key, UpsertTable
 from martwright.plans.orders import CANCELLED
 from martwright.session import concurrently
 from martwright.sources.schemas import DATE, ORDER_VERSIONS, ORDERS, TEXT, TIMESTAMP, declare
@@ -19,6 +19,7 @@ from martwright.sources.table import Layout, Table
 logger = logging.getLogger(__name__)
 
 MART = declare(*ORDERS, load_ts=TIMESTAMP)
+ORDER_MONTHS = Periods("order_ts", "month")
 SNAPSHOT = declare(
     snapshot_date=DATE,
     country_code=TEXT,
@@ -32,16 +33,6 @@ RUN_LOG = declare(run_ts=TIMESTAMP, load_mode=TEXT, mart_rows=LongType(), invali
 INVALID_ROW = "order_id IS NULL OR order_amount < 0"
 
 
-def by_order_month() -> Layout:
-    """Orders change mostly while they are young, so an upsert rewrites only the last few months.
-
-    Months are few enough for every task to write its rows where they are, without a shuffle. Each file is
-    sorted by time, so that a day's snapshot skips most of the month.
-    """
-    month = period_partition("order_ts", "month")
-    return Layout("order_month", month, lambda rows: rows.sortWithinPartitions("order_month", "order_ts"))
-
-
 def known_at(run_ts: datetime) -> Column:
     """Whether a run at that time sees a source row. Rows without an update time are always seen."""
     return F.col("updated_at").isNull() | (F.col("updated_at") < instant(run_ts))
@@ -71,12 +62,14 @@ def summarize_days(orders: DataFrame) -> DataFrame:
 
 
 def snapshot_table(spark: SparkSession, path: str | None) -> Table:
-    return Table(spark, path, SNAPSHOT, Layout("snapshot_date"))
+    return Table(spark, path, declare(*SNAPSHOT, backfilled=BooleanType()), Layout("snapshot_date"))
 
 
-def refresh_snapshot(snapshot: Table, orders: DataFrame, day: date) -> None:
-    """Replace one day's snapshot rows. They are removed even if the day has no orders any more."""
-    snapshot.replace_partitions([day], summarize_days(orders.where(during("order_ts", day, day + timedelta(days=1)))))
+def refresh_snapshot(snapshot: Table, orders: DataFrame, day: date, days: int = 1, backfilled: bool = False) -> None:
+    """Replace the snapshot rows of some consecutive days. They are removed even if a day has no orders any more."""
+    summary = summarize_days(orders.where(during("order_ts", day, day + timedelta(days))))
+    dates = [day + timedelta(offset) for offset in range(days)]
+    snapshot.replace_partitions(dates, summary.withColumn("backfilled", F.lit(backfilled)))
 
 
 def check_quality(orders: DataFrame) -> DataFrame:
@@ -94,21 +87,21 @@ class OrdersMart:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.staging = Table(spark, f"{folder}/staging", ORDER_VERSIONS)
-        self.orders = Table(spark, f"{folder}/orders", MART, by_order_month())
+        self.orders = UpsertTable(spark, f"{folder}/orders", MART, Key(["order_id"]), ORDER_MONTHS)
         self.snapshot = snapshot_table(spark, f"{folder}/daily_snapshot")
         self.run_log = Table(spark, f"{folder}/run_log", RUN_LOG, Layout("run_date", F.to_date("run_ts")))
 
     def run(self, source: DataFrame, run_ts: datetime, previous_run_ts: datetime | None) -> None:
         """One daily run: the load that the calendar calls for, then the quality check and the day's snapshot."""
         mode = load_mode(run_ts, previous_run_ts)
-        if self.orders.has_reached(run_ts.isoformat()):
+        if self.orders.stored.has_reached(run_ts.isoformat()):
             logger.info("The load of %s is already stored", run_ts)
         elif mode == "full":
             self.load_full(source.where(known_at(run_ts.replace(microsecond=0))), run_ts)
         else:
             self.load_changes(source, run_ts, previous_run_ts)
         # Once a later run has changed the mart, this run's figures can no longer be taken.
-        if self.orders.mark == run_ts.isoformat():
+        if self.orders.stored.mark == run_ts.isoformat():
             self._summarize(run_ts, mode)
 
     def load_full(self, source: DataFrame, run_ts: datetime) -> None:
@@ -121,17 +114,17 @@ class OrdersMart:
         Rows without an id match nothing, so a second attempt would double them. The run time is therefore
         stored with the change, and a load that is already in the mart is skipped.
         """
-        if self.orders.has_reached(run_ts.isoformat()):
+        if self.orders.stored.has_reached(run_ts.isoformat()):
             return
-        if not self.orders.has_reached(previous_run_ts.isoformat()):
+        if not self.orders.stored.has_reached(previous_run_ts.isoformat()):
             logger.warning("The load of %s is not in the mart; its rows wait for the next full load", previous_run_ts)
         window = during("updated_at", previous_run_ts.replace(microsecond=0), run_ts.replace(microsecond=0))
-        upsert(self.orders, self._staged(source.where(window), run_ts), ["order_id"], run_ts.isoformat())
+        self.orders.upsert(self._staged(source.where(window), run_ts), run_ts.isoformat())
 
     def report(self, day: date) -> DataFrame:
         """A run's load mode and quality counts beside each of its snapshot rows, or beside nulls if it has none."""
         run = self.run_log.scan([day]).withColumnRenamed("run_date", "snapshot_date").drop("run_ts")
-        return run.join(self.snapshot.read([day]), "snapshot_date", "left")
+        return run.join(self.snapshot.read([day]).drop("backfilled"), "snapshot_date", "left")
 
     def _summarize(self, run_ts: datetime, mode: str) -> None:
         day = run_ts.date()
@@ -140,8 +133,8 @@ class OrdersMart:
             stamp = {"run_ts": instant(run_ts), "load_mode": F.lit(mode)}
             self.run_log.replace_partitions([day], check_quality(self.orders.read()).withColumns(stamp))
 
-        this_month = self.orders.read([day.replace(day=1)])
-        concurrently(self.spark, [log_run, lambda: refresh_snapshot(self.snapshot, this_month, day)])
+        of_the_day = read_between(self.orders, day, day + timedelta(days=1))
+        concurrently(self.spark, [log_run, lambda: refresh_snapshot(self.snapshot, of_the_day, day)])
 
     def _staged(self, rows: DataFrame, run_ts: datetime) -> DataFrame:
         return self.staging.replace(rows).read().withColumn("load_ts", instant(run_ts)).select(*MART.names)

@@ -9,13 +9,13 @@ from pyspark.sql.types import LongType
 
 from martwright.functions.dates import instant
 from martwright.jobs import job
-from martwright.operators.merge import upsert
 from martwright.operators.profile import rule_failures
+from martwright.operators.ranges import Periods
+from martwright.operators.upserts import Key, UpsertTable
 from martwright.plans.orders.etl import MONTH_START_RUN, NEXT_MONTH_START_RUN
 from martwright.plans.orders.mart import INVALID_ROW, with_snapshot_date
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import TEXT, TIMESTAMP, declare
-from martwright.sources.table import Table
 
 METRICS = declare(rule_name=TEXT, failed_rows=LongType(), checked_rows=LongType(), run_ts=TIMESTAMP)
 
@@ -39,8 +39,8 @@ def orders_quality_metrics(
 ) -> DataFrame:
     """Count each rule's failures into a metrics table, in place of those of the same run, and return the table."""
     failures = rule_failures(read_input(spark, data_dir, "src_orders"), rules).withColumn("run_ts", instant(run_ts))
-    metrics = Table(spark, target, METRICS)
-    upsert(metrics, failures, ["run_ts"])
+    metrics = UpsertTable(spark, target, METRICS, Key(["run_ts"]), Periods("run_ts", "year"))
+    metrics.upsert(failures)
     return metrics.read()
 
 

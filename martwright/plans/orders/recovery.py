@@ -6,25 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs import job
+from martwright.plans.drills import InterruptedTable
 from martwright.plans.orders.etl import MONTH_START_RUN, RETRIES, daily_runs, locked_mart, with_retries
 from martwright.plans.orders.mart import OrdersMart
 from martwright.sources.inputs import input_path, read_input
 from martwright.sources.scratch import scratch_folder
-from martwright.sources.table import Mark, Table
-
-
-class Interrupted(RuntimeError):
-    """The drill stopped a run on purpose."""
-
-
-class InterruptedTable(Table):
-    """A table whose changes stop after their files are written and before they take effect."""
-
-    def __init__(self, table: Table):
-        super().__init__(table.spark, table.path, table.schema, table.layout, table.version)
-
-    def _publish(self, folders: list[str], mark: Mark) -> Table:
-        raise Interrupted(f"stopped while changing {self.path}")
 
 
 @job
@@ -41,15 +27,22 @@ def orders_etl_restart(
     The first stop comes while the mart is being changed, the second after that but before the snapshot.
     """
     source, target = read_input(spark, data_dir, "src_orders"), target or scratch_folder(spark)
-    stops = ["orders", "snapshot"]
+    stops = [_stop_at_orders, _stop_at_snapshot]
 
     def attempt(run_ts: datetime, previous_run_ts: datetime | None) -> None:
         with locked_mart(spark, target, [input_path(data_dir, "src_orders")]) as mart:
             if run_ts == stopped_run_ts and stops:
-                table = stops.pop(0)
-                setattr(mart, table, InterruptedTable(getattr(mart, table)))
+                stops.pop(0)(mart)
             mart.run(source, run_ts, previous_run_ts)
 
     for run in daily_runs(first_run_ts, days):
         with_retries(partial(attempt, *run), RETRIES, delay_seconds=0)
     return OrdersMart(spark, target).orders.read()
+
+
+def _stop_at_orders(mart: OrdersMart) -> None:
+    mart.orders.stored = InterruptedTable(mart.orders.stored)
+
+
+def _stop_at_snapshot(mart: OrdersMart) -> None:
+    mart.snapshot = InterruptedTable(mart.snapshot)

@@ -1,7 +1,8 @@
-"""Looking after stored tables: their past versions, unwanted rows and file sizes."""
+"""Looking after stored tables: reading them, and dealing with unwanted rows and small files."""
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from martwright.jobs import job
 from martwright.operators.layouts import compact, even_files, with_file_position
 from martwright.operators.merge import delete_where
+from martwright.operators.ranges import read_between
+from martwright.operators.upserts import UpsertTable, open_table
 from martwright.session import shuffle_partitions
 from martwright.sources.inputs import read_input
 from martwright.sources.table import Layout, Table
@@ -40,23 +43,29 @@ def clickstream_even_files(
 
 
 @job
-def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """Read a stored table as it is, or as it was after a given number of changes."""
-    return Table(spark, path, version=version).read()
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current rows of any stored table, given only its path."""
+    return open_table(spark, path).read()
+
+
+@job
+def read_period(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
+    """Read a date-partitioned table from `start` up to, but not including, `end`, opening no other partition."""
+    return read_between(open_table(spark, path), start, end)
 
 
 @job
 def delete_rows(spark: SparkSession, path: str, condition: str) -> DataFrame:
-    """Take the rows that meet a SQL condition out of a stored table. Its earlier versions keep them."""
-    table = Table(spark, path)
-    delete_where(table, F.expr(condition))
-    return table.read()
+    """Take the rows that meet a SQL condition out of a stored table."""
+    delete_where(_folded(spark, path), F.expr(condition))
+    return read_table(spark, path)
 
 
 @job
 def compact_table(spark: SparkSession, path: str, order: Sequence[str]) -> DataFrame:
     """Merge the small files that loads and streams have left in a stored table, and sort it within its partitions."""
-    return compact(Table(spark, path), order).read()
+    compact(_folded(spark, path), order)
+    return read_table(spark, path)
 
 
 @job
@@ -71,3 +80,8 @@ def orders_compaction(spark: SparkSession, data_dir: str, fragments: int = 64, t
     files_before = table.read().select("_metadata.file_path").distinct().count()
     compacted = compact(table, ["order_ts"], math.ceil(files_before / MIN_FILES_MERGED))
     return with_file_position(compacted.read().withColumn("files_before", F.lit(files_before)))
+
+
+def _folded(spark: SparkSession, path: str) -> Table:
+    table = open_table(spark, path)
+    return table.fold() if isinstance(table, UpsertTable) else table

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import first_match
-from martwright.functions.partitions import hash_partition, list_partition, period_partition, range_partition
+from martwright.functions.partitions import hash_partition, list_partition
 from martwright.jobs import job
 from martwright.operators.layouts import distributed, partitioned
+from martwright.operators.ranges import Bounds, Periods
 from martwright.operators.reconcile import occurrences
 from martwright.operators.reshape import inherited_scan, stack
 from martwright.plans.orders.mart import known_at
@@ -38,7 +39,7 @@ def events_partition_by_month(
     Undated events share one folder. Returns the rows, dates and revenue that each folder holds.
     """
     period = f"event_{grain}"
-    layout = partitioned(period, period_partition("event_date", grain), few_values=True)
+    layout = Periods("event_date", grain).over(partitioned(period, few_values=True))
     table = Table(spark, target, layout=layout).replace(read_input(spark, data_dir, "raw_events"))
     return table.scan().groupBy(period).agg(
         F.count("*").alias("row_count"),
@@ -58,12 +59,13 @@ def orders_partition_by_range(
 ) -> DataFrame:
     """Split orders at given dates and their lines at given quantities, and report what each range holds.
 
-    A range includes its lower bound. Nulls and values outside all ranges go to a default partition.
+    A range includes its lower bound. Nulls and values outside all ranges go to a default partition. The bounds are
+    stored with each table, so `read_period` and `read_between` open only the ranges that they need.
     """
     target = target or scratch_folder(spark)
 
     def store(name: str, column: str, bounds: Sequence) -> tuple[str, DataFrame]:
-        layout = partitioned("range_start", range_partition(column, bounds), few_values=True)
+        layout = Bounds(column, bounds).over(partitioned("range_start", few_values=True))
         table = Table(spark, f"{target}/{name}", layout=layout)
         ranges = table.replace(read_input(spark, data_dir, name)).scan().groupBy("range_start")
         return name, ranges.agg(
@@ -108,7 +110,7 @@ def orders_partition_by_hash(
         rows = by_bucket.apply(read_input(spark, data_dir, name)).drop("bucket")
         catalog.replace_bucketed(name, rows, "order_id", partitions)
         # Spark ends the name of a bucket's file with the bucket's number.
-        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+        bucket = F.regexp_extract(F.input_file_name(), r"_(\d+)\.[^/]*$", 1).cast("int")
         return catalog.read(name).select("order_id", bucket.alias("partition_no"))
 
     orders, items = concurrently(spark, [partial(store, "raw_orders"), partial(store, "raw_order_items")])

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.partitions import period_partition
 from martwright.jobs import job
 from martwright.operators.layouts import (
     clustered,
@@ -16,6 +15,7 @@ from martwright.operators.layouts import (
     sorted_within_files,
     with_file_position,
 )
+from martwright.operators.ranges import read_between
 from martwright.operators.reshape import stack
 from martwright.sources.inputs import input_size, read_input
 from martwright.sources.table import Layout, Table
@@ -81,14 +81,10 @@ def events_indexed_lookup(
 
     The span includes `start` and excludes `end`. `lookup_kind` tells which of the two found a row.
     """
-    layout = for_lookups("customer_id", "event_date", "period", grain)
-    events = _store(spark, data_dir, "raw_events", layout, target)
-    in_periods = (F.col("period") >= period_partition(F.lit(start), grain)) & (F.col("period") < end)
-    lookups = {
-        "customer": events.where(F.col("customer_id") == customer_id),
-        "dates": events.where(in_periods & (F.col("event_date") >= start) & (F.col("event_date") < end)),
-    }
-    return stack(lookups, "lookup_kind").drop("period")
+    events = Table(spark, target, layout=for_lookups("customer_id", "event_date", "period", grain))
+    events.replace(read_input(spark, data_dir, "raw_events"))
+    of_customer = events.read().where(F.col("customer_id") == customer_id)
+    return stack({"customer": of_customer, "dates": read_between(events, start, end)}, "lookup_kind")
 
 
 def _store(spark: SparkSession, data_dir: str, name: str, layout: Layout, target: str | None) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Catalog tables that are rebuilt whole and queried by name."""
+"""Tables that are rebuilt whole and queried by name."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from hashlib import sha256
 from uuid import uuid4
 
@@ -10,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from martwright.sources.files import Files
 from martwright.sources.scratch import scratch_folder
-from martwright.sources.table import Layout
+from martwright.sources.table import LOT, Layout, Table
+
+BUILD_PROPERTY = "martwright.build"
 
 
 def _quoted(text: str) -> str:
@@ -18,16 +19,18 @@ def _quoted(text: str) -> str:
 
 
 class Database:
-    """A database of the session's catalog whose tables keep their files in `folder`.
+    """A database of the session's catalog whose tables are stored as `folder`/NAME.
 
-    A table is built under a working name in a new folder and takes over its real name only when complete,
-    so a failed build leaves the previous table in place. The folder defaults to scratch space, and the
-    name to one derived from the folder.
+    Each build is an external table in a new folder. Once it is complete, the stored table's pointer and the view
+    that carries its name are each switched in one step, so the table is never missing or half built. A session
+    without this catalog finds it with `Table(spark, path)`. The folder defaults to scratch space, and the name to
+    one derived from the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, name: str | None = None):
         self.spark = spark
-        self.folder = Files(spark, folder).absolute(folder) if folder else scratch_folder(spark)
+        folder = folder or scratch_folder(spark)
+        self.folder = Files(spark, folder).absolute(folder)
         self.name = name or f"martwright_{sha256(self.folder.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.folder)}")
 
@@ -39,14 +42,20 @@ class Database:
 
     def replace_as(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Create or replace a table from a query, taking over its columns and types."""
-        with self._rebuilding(table) as (draft, location):
+
+        def build(name: str, location: str) -> None:
             writer = layout.apply(rows).write.options(path=location, **layout.options)
-            writer.saveAsTable(draft, format="parquet", partitionBy=layout.partition)
+            writer.saveAsTable(name, format="parquet", partitionBy=layout.partition)
+
+        self._rebuild(table, build, rows.drop(LOT).columns, layout)
 
     def replace_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Create or replace a table in hash buckets. Tables bucketed alike join on `key` without a shuffle."""
-        with self._rebuilding(table) as (draft, location):
-            rows.write.bucketBy(buckets, key).saveAsTable(draft, format="parquet", path=location)
+
+        def build(name: str, location: str) -> None:
+            rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=location)
+
+        self._rebuild(table, build, rows.columns, Layout())
 
     def create_and_load(self, table: str, schema: StructType, rows: DataFrame, layout: Layout | None = None) -> None:
         """Create an empty table with declared types and insert `rows` by column position.
@@ -58,23 +67,45 @@ class Database:
         types = {column.name: column.dataType.simpleString() for column in (*placed.schema, *schema)}
         columns = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
         partitioning = f"PARTITIONED BY (`{layout.partition}`)" if layout.partition else ""
-        with self._rebuilding(table) as (draft, location):
-            storage = f"USING parquet {partitioning} LOCATION {_quoted(location)}"
-            self.spark.sql(f"CREATE TABLE {draft} ({columns}) {storage}")
+
+        def build(name: str, location: str) -> None:
+            options = {**layout.options, "path": location}
+            listed = ", ".join(f"{_quoted(key)} = {_quoted(str(value))}" for key, value in options.items())
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS ({listed}) {partitioning}")
             # Spark moves a partition column to the end of the table.
-            placed.select(*self.spark.table(draft).columns).write.insertInto(draft)
-
-    @contextmanager
-    def _rebuilding(self, table: str) -> Iterator[tuple[str, str]]:
-        name, build = self.qualified(table), uuid4().hex
-        # Dropping an external table only frees its name, but dropping a managed one would delete its files.
-        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        draft = self.qualified(f"{table}_{build}")
+            placed.select(*self.spark.table(name).columns).write.insertInto(name)
+
+        self._rebuild(table, build, schema.names, layout)
+
+    def _stored(self, table: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{table}")
+
+    def _rebuild(self, table: str, build: Callable[[str, str], None], columns: Sequence[str], layout: Layout) -> None:
+        view, build_name = self.qualified(table), self.qualified(f"{table}_{uuid4().hex}")
+        previous_build = self._current_build(view)
+
+        def write(location: str) -> StructType:
+            build(build_name, location)
+            return self.spark.table(build_name).schema
+
+        # Dropping an external table only frees its name.
         try:
-            yield draft, f"{self.folder}/{table}/{build}"
+            self._stored(table).rebuild(write, columns, layout)
         except BaseException:
-            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {build_name}")
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        origin, query = f"TBLPROPERTIES ('{BUILD_PROPERTY}' = {_quoted(build_name)})", f"SELECT * FROM {build_name}"
+        if previous_build is None:
+            self.spark.sql(f"CREATE VIEW {view} {origin} AS {query}")
+        else:
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+            self.spark.sql(f"ALTER VIEW {view} SET {origin}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {previous_build}")
+
+    def _current_build(self, view: str) -> str | None:
+        if not self.spark.catalog.tableExists(view):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect())
+        if BUILD_PROPERTY not in properties:
+            raise ValueError(f"{view} exists and was not built by this library")
+        return properties[BUILD_PROPERTY]

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,7 @@ class Files:
     """The Hadoop file system that holds `root`. Methods take full paths on that file system."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -21,10 +22,6 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob."""
-        return len(self._fs.globStatus(self._path(pattern)) or ())
-
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
@@ -48,17 +45,19 @@ class Files:
         self.write_bytes(path, text.encode())
 
     def write_bytes(self, path: str, data: bytes) -> None:
-        stream = self._fs.create(self._path(path))
-        try:
-            stream.write(data)
-        finally:
-            stream.close()
-
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a new file that readers see either whole or not at all."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        self.write_text(draft, text)
-        self.rename(draft, path)
+        _write(self._fs.create(self._path(path)), data)
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a file new content by a rename, so that readers see all of the old or all of the new."""
+        draft, final = self._path(f"{path}.{uuid4().hex}.draft"), self._path(path)
+        # A local file's checksum lies in a second file, which could not be switched in the same step.
+        fs = self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+        _write(fs.create(draft), text.encode())
+        if not fs.rename(draft, final):
+            hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+            options = gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(draft, final, options)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -73,9 +72,19 @@ class Files:
     def remove_file(self, path: str) -> None:
         self._fs.delete(self._path(path), False)
 
+    def remove_folder(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
     def temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new folder under a unique name, to be removed when the application exits."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+
+def _write(stream: JavaObject, data: bytes) -> None:
+    try:
+        stream.write(data)
+    finally:
+        stream.close()

@@ -1,16 +1,18 @@
 """Parquet tables that change all at once or not at all.
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite leaves half a table.
-So every write goes to a new folder, and a numbered note then lists the folders that make up the table:
+So every write goes to a new folder, and one small pointer names the folders that make up the table:
 
     PATH/data/load=ID/[COLUMN=VALUE/]part-*.parquet
-    PATH/versions/N.json
+    PATH/current.json
 
-Publishing the note is the change. Partitions that a change does not touch are neither read nor copied,
-and nothing is ever deleted, so a DataFrame taken before a change stays valid after it.
+Replacing the pointer is the change. The state before it stays readable until the next one. A table expects one
+writer at a time, who removes only folders that the same process wrote; other superseded ones are logged.
 """
 
 import json
+import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -24,15 +26,17 @@ from martwright.sources.files import Files
 from martwright.sources.schemas import declare, require_columns
 from martwright.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_PARTITIONS = 100_000
 # An optional column by which a layout may spread equal rows over tasks. It is never stored.
 LOT = "_lot"
 
 Mark = int | str | None
 
-
-class ConcurrentChange(RuntimeError):
-    """Someone else changed the table since it was opened."""
+# The load folders that this process has made, by table.
+_own_loads: dict[str, set[str]] = defaultdict(set)
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,7 @@ class Layout:
     arrange: distributes and orders the rows just before they are written.
     options: options of the Parquet writer.
     file_key: a column added by `arrange` whose values keep a partition's rows in separate files.
+    description: plain values that are stored with the table, such as its bounds, for readers who have only its path.
     """
 
     partition: str | None = None
@@ -51,6 +56,7 @@ class Layout:
     arrange: Callable[[DataFrame], DataFrame] | None = None
     options: Mapping[str, object] = field(default_factory=dict)
     file_key: str | None = None
+    description: Mapping[str, object] = field(default_factory=dict)
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         return rows if self.derive is None else rows.withColumn(self.partition, self.derive)
@@ -69,25 +75,21 @@ class Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str | None,
-        schema: StructType | None = None,
-        layout: Layout | None = None,
-        version: int | None = None,
+        self, spark: SparkSession, path: str | None, schema: StructType | None = None, layout: Layout | None = None
     ):
         self.spark, self.path = spark, path or scratch_folder(spark)
-        self._files = Files(spark, self.path)
-        self.version = self._files.count(self._note_path("*")) if version is None else version
         self.schema, self.layout, self.mark = schema, layout or Layout(), None
+        self._files, self._pointer = Files(spark, self.path), f"{self.path}/current.json"
         self._folders: list[str] = []
+        self._superseded: list[str] = []
         self._scan_schema: StructType | None = None
-        if self.version:
-            note = json.loads(self._files.read_text(self._note_path(self.version)))
-            self._folders, self._scan_schema = note["folders"], StructType.fromJson(note["schema"])
-            self.schema = declare(*(self._scan_schema[name] for name in note["columns"]))
-            self.layout, self.mark = layout or Layout(note["partition"]), note["mark"]
-            if schema not in (None, self.schema) or self.layout.partition != note["partition"]:
+        if self._files.exists(self._pointer):
+            state = json.loads(self._files.read_text(self._pointer))
+            self._folders, self._superseded, self.mark = state["folders"], state["superseded"], state["mark"]
+            self._scan_schema = StructType.fromJson(state["schema"])
+            self.schema = declare(*(self._scan_schema[name] for name in state["columns"]))
+            self.layout = layout or Layout(state["partition"], description=state["description"])
+            if schema not in (None, self.schema) or self.layout.partition != state["partition"]:
                 raise ValueError(f"{path} was written with another schema or partition column")
 
     @property
@@ -95,17 +97,18 @@ class Table:
         """Whether the table has no data folder, which is known without reading it."""
         return not self._folders
 
+    @property
+    def partitions(self) -> list[str]:
+        """The name of each folder's partition, so one that was added to occurs several times."""
+        return list(map(_partition_name, self._folders))
+
     def create(self) -> "Table":
         """Store the table's declaration if it is new, so that readers find it before its first load."""
-        if not self.version:
+        if self._scan_schema is None:
             self._scan_schema = declare(*self.scan().schema)
             self._publish([], None)
         return self
 
-    def at_version(self, version: int) -> "Table":
-        """The table as it was after that many changes."""
-        return Table(self.spark, self.path, self.schema, self.layout, version)
-
     def scan(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of all or the given partitions, with the partition column even if it is derived."""
         if folders := self._folders if partitions is None else self._folders_of(partitions):
@@ -113,7 +116,8 @@ class Table:
             return reader.parquet(*map(self._data_path, folders)).to(self._scan_schema)
         if self.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
+        columns = self._scan_schema or self.schema
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns)
         return self.layout.with_partition(self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -124,8 +128,10 @@ class Table:
         """The partitions in which `rows` fall. A table without partitions counts as the one partition None."""
         if self.layout.partition is None:
             return [None]
-        values = self.layout.with_partition(rows).select(self.layout.partition).distinct()
-        return [row[0] for row in values.select(F.col(self.layout.partition).cast("string")).collect()]
+        values = self.layout.with_partition(rows).select(F.col(self.layout.partition).cast("string")).distinct()
+        if len(found := values.limit(MAX_PARTITIONS + 1).collect()) > MAX_PARTITIONS:
+            raise ValueError(f"{self.layout.partition} has too many values to give each a folder")
+        return [row[0] for row in found]
 
     def partitions_where(self, condition: Column) -> list[str | None]:
         """The partitions that hold a row for which `condition` is true."""
@@ -145,6 +151,18 @@ class Table:
         """Add `rows`, unless the table has reached their mark already."""
         return self if self.has_reached(mark) else self.replace_partitions((), rows, mark)
 
+    def rebuild(self, write: Callable[[str], StructType], columns: Collection[str], layout: Layout) -> "Table":
+        """Replace content and declaration by what `write` stores in the new folder it gets. It returns the schema."""
+        load = self._new_load()
+        self._scan_schema, self.layout = declare(*write(self._data_path(load))), layout
+        self.schema = declare(*(self._scan_schema[name] for name in columns))
+        return self._publish(self._folders_in(load), None)
+
+    def release_previous(self) -> None:
+        """Give up the state before the last change now, instead of with the next."""
+        if self._superseded:
+            self._publish(self._folders, None)
+
     def has_reached(self, mark: Mark) -> bool:
         """Whether a change with this mark, or a later one, is already stored."""
         return self.mark is not None and self.mark >= mark
@@ -153,14 +171,6 @@ class Table:
         """Bytes in the table's current files."""
         return sum(self._files.size(self._data_path(folder)) for folder in self._folders)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and unfinished writes, for a retention policy to dispose of."""
-        written = {folder for load in self._files.names(self._data_path("")) for folder in self._folders_in(load)}
-        return sorted(map(self._data_path, written.difference(self._folders)))
-
-    def _note_path(self, version: int | str) -> str:
-        return f"{self.path}/versions/{version}.json"
-
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
@@ -168,7 +178,7 @@ class Table:
         if self.layout.partition is None:
             return self._folders if partitions else []
         names = {NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
-        return [folder for folder in self._folders if unquote(folder.rpartition("=")[2]) in names]
+        return [folder for folder in self._folders if _partition_name(folder) in names]
 
     def _folders_in(self, load: str) -> list[str]:
         if self.layout.partition is None:
@@ -176,29 +186,56 @@ class Table:
         names = self._files.names(self._data_path(load))
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.layout.partition}=")]
 
+    def _new_load(self) -> str:
+        self._remove_unused_loads()
+        _own_loads[self.path].add(load := f"load={uuid4()}")
+        return load
+
     def _write(self, rows: DataFrame) -> list[str]:
-        layout, load = self.layout, f"load={uuid4()}"
+        layout = self.layout
         self.schema = self.schema or declare(*rows.drop(LOT).schema)
         require_columns(rows.schema, self.schema, f"the rows for {self.path}")
         for_layout = {LOT, layout.partition}.difference(self.schema.names).intersection(rows.columns)
         placed = layout.apply(rows.to(declare(*self.schema, *(rows.schema[name] for name in for_layout))))
 
-        levels = [name for name in (layout.partition, layout.file_key) if name]
+        load, levels = self._new_load(), [name for name in (layout.partition, layout.file_key) if name]
         placed.write.options(**layout.options).parquet(self._data_path(load), partitionBy=levels)
         self._scan_schema = declare(*(column for column in placed.schema if column.name != layout.file_key))
         return self._folders_in(load)
 
     def _publish(self, folders: list[str], mark: Mark) -> "Table":
-        note = {
+        state = {
             "schema": self._scan_schema.jsonValue(),
             "columns": self.schema.names,
             "partition": self.layout.partition,
+            "description": self.layout.description,
             "mark": self.mark if mark is None else mark,
             "folders": folders,
+            "superseded": sorted(set(self._folders).difference(folders)),
         }
-        try:
-            self._files.publish_text(self._note_path(self.version + 1), json.dumps(note))
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{self.path} is no longer at version {self.version}") from error
-        self.version, self.mark, self._folders = self.version + 1, note["mark"], folders
+        self._files.replace_text(self._pointer, json.dumps(state))
+        expired = self._superseded
+        self._folders, self._superseded, self.mark = folders, state["superseded"], state["mark"]
+        for folder in expired:
+            if _load_name(folder) in _own_loads[self.path]:
+                self._files.remove_folder(self._data_path(folder))
+            else:
+                logger.info("%s, written by an earlier run, is no longer in use", self._data_path(folder))
         return self
+
+    def _remove_unused_loads(self) -> None:
+        """Remove what this process wrote for changes that never took effect or are wholly superseded."""
+        if not _own_loads[self.path]:
+            return
+        stored = Table(self.spark, self.path)
+        for load in _own_loads[self.path].difference(map(_load_name, stored._folders + stored._superseded)):
+            self._files.remove_folder(self._data_path(load))
+            _own_loads[self.path].discard(load)
+
+
+def _partition_name(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
+
+def _load_name(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -4,6 +4,6 @@ Each `update_...` function works off whatever has reached its landing folder sin
 and returns the table; schedule it as often as the table should be fresh. Each `stream_...` job replays a
 stored input through one of them. No job has a watermark: a row counts however late it comes.
 
-A target's tables remember the last batch of the checkpoint that lies beside them, so keep the two together.
-To start over, use a new target.
+A target's tables remember the last batch of the checkpoint that lies beside them, and a stream with any
+other checkpoint fails. To start over, use a new target.
 """

@@ -1,15 +1,14 @@
 """Landing the live clickstream, and building sessions from it.
 
-Both jobs keep their state in the tables they write, partitioned by day, and read back only the days that
+Both jobs keep their state in the tables they write, and take from them only the events and sessions that
 a batch touches. Spark's state store would have to hold every event id and session for ever, since no
 watermark may close a day.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -17,9 +16,12 @@ from martwright.functions.labels import first_match, funnel_stage
 from martwright.functions.payload import flatten_payload, is_json_object
 from martwright.jobs import job
 from martwright.operators.layouts import gathered, partitioned
+from martwright.operators.merge import Match, key_match, same_keys
+from martwright.operators.ranges import Periods
 from martwright.operators.sessions import END, GAP_MINUTES, START, merge_parts, session_parts
+from martwright.operators.upserts import Key, UpsertTable
 from martwright.plans import REPORT_DATE
-from martwright.plans.clickstream.funnel import funnel_measures, with_funnel_stage
+from martwright.plans.clickstream.funnel import SESSION_ATTRIBUTES, funnel_measures, with_funnel_stage
 from martwright.session import concurrently
 from martwright.sources.inputs import mark_landed, stream_input
 from martwright.sources.schemas import CLICKSTREAM, DATE, TEXT, declare
@@ -39,7 +41,7 @@ class ClickstreamLanding:
         self.quarantine = Table(spark, f"{folder}/quarantine", declare(*CLICKSTREAM, outcome=TEXT), gathered())
         self.arrivals = Table(spark, f"{folder}/arrivals", declare(event_date=DATE, row_count=LongType()))
 
-    def land(self, checked: DataFrame, number: int) -> None:
+    def land(self, checked: DataFrame, mark: str) -> None:
         """Store a batch whose unusable rows have an `outcome`. A table that has the batch already skips it."""
         with cached(checked):
             usable = checked.where("outcome IS NULL").drop("outcome")
@@ -48,7 +50,7 @@ class ClickstreamLanding:
                 self.quarantine: checked.where("outcome IS NOT NULL"),
                 self.arrivals: _count_by_day(usable),
             }
-            steps = [partial(table.append_once, rows, number) for table, rows in additions.items()]
+            steps = [partial(table.append_once, rows, mark) for table, rows in additions.items()]
             concurrently(self.events.spark, steps)
 
     def outcomes(self) -> DataFrame:
@@ -65,7 +67,8 @@ class ClickstreamLanding:
 
     def _first_deliveries(self, usable: DataFrame) -> DataFrame:
         """One row for each event that has not landed yet. One grouping finds repeats both old and new."""
-        landed = self.events.read(self.events.partitions_of(usable)).select(*EVENT_IDENTITY)
+        same_days = self.events.read(self.events.partitions_of(usable)).select(*EVENT_IDENTITY)
+        landed = key_match(usable, EVENT_IDENTITY, null_safe=True).matching(same_days)
         return (
             usable.select(*EVENT_IDENTITY, F.struct("event_type", "event_payload").alias("content"))
             .unionByName(landed, allowMissingColumns=True)
@@ -93,7 +96,7 @@ def update_clickstream_landing(
     ]
     tables = ClickstreamLanding(spark, target)
     checked = stream_input(spark, landing, "bi_raw_events").withColumn("outcome", first_match(faults))
-    catch_up(checked, tables.land, target)
+    catch_up(checked, tables.land, target, [tables.events, tables.quarantine, tables.arrivals])
     if completes:
         mark_landed(spark, landed_path(target, completes))
     return tables.outcomes()
@@ -104,21 +107,18 @@ def update_session_funnel(spark: SparkSession, landing: str, target: str, gap_mi
     """Extend the stored sessions with newly arrived events. A late event may join two sessions into one."""
     measures = funnel_measures()
     to_parts = partial(session_parts, user="user_id", time="event_ts", measures=measures, gap_minutes=gap_minutes)
-    flat = flatten_payload(stream_input(spark, landing, "bi_raw_events"))
-    events = flat.drop("event_id", "payload_valid", "page_url")
-    layout = partitioned("session_date", F.to_date(START))
-    sessions = Table(spark, f"{target}/sessions", declare(*to_parts(events).schema, funnel_stage=TEXT), layout)
+    events = flatten_payload(stream_input(spark, landing, "bi_raw_events").drop("event_id"), SESSION_ATTRIBUTES)
+    schema, key = declare(*to_parts(events).schema, funnel_stage=TEXT), Key(["user_id", START], null_safe=True)
+    sessions = UpsertTable(spark, f"{target}/sessions", schema, key, Periods(START, "week"))
 
-    def extend(batch: DataFrame, number: int) -> None:
-        if sessions.has_reached(number):
+    def extend(batch: DataFrame, mark: str) -> None:
+        if sessions.stored.has_reached(mark):
             return
-        with cached(to_parts(batch)) as parts:
-            touched = sessions.partitions_where(_within_gap_of(sessions.partitions_of(parts), gap_minutes))
-            stored = sessions.read(touched).drop("funnel_stage")
-            merged = merge_parts(stored.unionByName(parts), "user_id", measures, gap_minutes)
-            sessions.replace_partitions(touched, merged.withColumn("funnel_stage", funnel_stage()), number)
+        with cached(to_parts(batch)) as parts, cached(_in_reach(sessions.read(), parts, gap_minutes)) as reopened:
+            merged = merge_parts(reopened.drop("funnel_stage").unionByName(parts), "user_id", measures, gap_minutes)
+            sessions.upsert(merged.withColumn("funnel_stage", funnel_stage()), mark, removed=reopened)
 
-    catch_up(events, extend, target)
+    catch_up(events, extend, target, [sessions.stored])
     return with_funnel_stage(sessions.read())
 
 
@@ -149,9 +149,12 @@ def _count_by_day(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(F.to_date("event_ts").alias("event_date"), *keys).agg(F.count("*").alias("row_count"))
 
 
-def _within_gap_of(days: Sequence[str], gap_minutes: int) -> Column:
-    """Whether an event on one of `days` could extend a session. The first test lets the scan skip old files."""
-    reach, dates = F.lit(timedelta(minutes=gap_minutes + 1)), F.lit(list(days)).cast("array<date>")
-    ends_late_enough = F.col(END) >= F.array_min(dates).cast("timestamp_ntz") - reach
-    days_in_reach = F.sequence(F.to_date(F.col(START) - reach), F.to_date(F.col(END) + reach))
-    return ends_late_enough & F.arrays_overlap(days_in_reach, dates)
+def _in_reach(sessions: DataFrame, parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that lie within the gap of the span in which their user has new `parts`."""
+    reach = F.lit(timedelta(minutes=gap_minutes + 1))
+    users, same_user = same_keys(["user_id"], null_safe=True)
+    spans = parts.groupBy(*users).agg((F.min(START) - reach).alias("_from"), (F.max(END) + reach).alias("_until"))
+    # The bound for the whole batch adds nothing to the result, but lets the scan skip older files.
+    earliest = F.lit(spans.agg(F.min("_from").cast("string")).first()[0]).cast("timestamp_ntz")
+    overlap = [F.col(END) >= F.col("_from"), F.col(START) <= F.col("_until")]
+    return Match(spans, [*same_user, *overlap]).matching(sessions.where(F.col(END) >= earliest))

@@ -26,10 +26,10 @@ def update_customer_activity(
     customers = read_input(spark, data_dir, "raw_customers")
     events = stream_input(spark, landing, "raw_events").where(is_activity_since(DAYS.first_day(run_ts)))
 
-    def append(batch: DataFrame, number: int) -> None:
-        activity.append_once(DAYS.rows(customers, batch, run_ts), number)
+    def append(batch: DataFrame, mark: str) -> None:
+        activity.append_once(DAYS.rows(customers, batch, run_ts), mark)
 
-    catch_up(events.drop("event_id", "device", "location"), append, target)
+    catch_up(events.drop("event_id", "device", "location"), append, target, [activity])
     return activity.read()
 
 
@@ -41,12 +41,12 @@ def update_customer_history(spark: SparkSession, landing: str, target: str) -> D
     """
     log, history = Table(spark, f"{target}/changes", CUSTOMER_CHANGES), history_table(spark, f"{target}/history")
 
-    def merge(changes: DataFrame, number: int) -> None:
+    def merge(changes: DataFrame, mark: str) -> None:
         with cached(changes):
-            log.append_once(changes, number)
+            log.append_once(changes, mark)
             ACCOUNT_LOG.merge_late(history, changes, log.read())
 
-    catch_up(stream_input(spark, landing, "customer_changes"), merge, target)
+    catch_up(stream_input(spark, landing, "customer_changes"), merge, target, [log])
     return history.read()
 
 

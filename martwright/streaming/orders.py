@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from martwright.functions.labels import loyalty_tier
-from martwright.functions.partitions import period_partition
 from martwright.jobs import job
-from martwright.operators.layouts import partitioned
-from martwright.operators.merge import merge_by_key, upsert
+from martwright.operators.ranges import Periods
+from martwright.operators.upserts import Key, UpsertTable
 from martwright.plans.orders.changes import CurrentOrders
 from martwright.plans.orders.mart import SNAPSHOT, SNAPSHOT_KEYS, summarize_days
 from martwright.plans.revenue.currency import in_dollars
@@ -18,7 +17,6 @@ from martwright.plans.revenue.lifetime import customer_totals
 from martwright.sources.inputs import read_input, stream_input
 from martwright.sources.schemas import TEXT, TIMESTAMP, declare
 from martwright.sources.scratch import cached
-from martwright.sources.table import Layout, Table
 from martwright.streaming.runner import DELIVERIES, catch_up, replay
 
 SNAPSHOT_STATE_STORES = 16
@@ -36,11 +34,11 @@ def update_current_orders(spark: SparkSession, landing: str, target: str) -> Dat
     """Upsert newly landed order versions. A version that comes late never replaces a newer one."""
     current = CurrentOrders(spark, target)
 
-    def merge(versions: DataFrame, number: int) -> None:
+    def merge(versions: DataFrame, mark: str) -> None:
         with cached(versions):
-            current.merge(versions, str(number))
+            current.merge(versions, mark)
 
-    catch_up(stream_input(spark, landing, "src_orders"), merge, target)
+    catch_up(stream_input(spark, landing, "src_orders"), merge, target, [current.orders.stored])
     return current.orders.read()
 
 
@@ -51,14 +49,10 @@ def update_daily_snapshot(spark: SparkSession, landing: str, target: str) -> Dat
     The stream's state holds one row per day and country, so it can afford never to forget a day. A batch
     carries the whole totals of the groups that it updates, so storing it twice adds nothing.
     """
-    layout = partitioned("snapshot_year", period_partition("snapshot_date", "year"))
-    snapshot = Table(spark, f"{target}/daily_snapshot", SNAPSHOT, layout)
-
-    def restate(updated: DataFrame, number: int) -> None:
-        with cached(updated):
-            upsert(snapshot, updated, SNAPSHOT_KEYS, null_safe=True)
-
-    catch_up(summarize_days(stream_input(spark, landing, "bi_orders")), restate, target, SNAPSHOT_STATE_STORES)
+    key, periods = Key(SNAPSHOT_KEYS, null_safe=True), Periods("snapshot_date", "year")
+    snapshot = UpsertTable(spark, f"{target}/daily_snapshot", SNAPSHOT, key, periods)
+    totals = summarize_days(stream_input(spark, landing, "bi_orders"))
+    catch_up(totals, snapshot.upsert, target, [snapshot.stored], SNAPSHOT_STATE_STORES)
     return snapshot.read()
 
 
@@ -66,18 +60,13 @@ def update_daily_snapshot(spark: SparkSession, landing: str, target: str) -> Dat
 def update_loyalty_tiers(spark: SparkSession, landing: str, target: str, data_dir: str) -> DataFrame:
     """Add newly landed orders to their customers' dollar revenue and tier, at the rates in `data_dir`.
 
-    Customers are stored by the year of their last order, so those who have long been gone are not rewritten.
+    The totals live in the stream's state, and each batch writes only the customers whose totals it changed.
     """
-    rates = read_input(spark, data_dir, "bi_fx_rates")
-    layout = Layout("last_order_year", period_partition("last_order_ts", "year"))
-    tiers = Table(spark, f"{target}/loyalty_tiers", LOYALTY, layout)
-
-    def add(orders: DataFrame, number: int) -> None:
-        if not tiers.has_reached(number):
-            with cached(customer_totals(in_dollars(orders, rates))) as totals:
-                merge_by_key(tiers, totals, ["customer_id"], _standings, number)
-
-    catch_up(stream_input(spark, landing, "bi_orders").drop("order_id", "order_status", "country_code"), add, target)
+    periods = Periods("last_order_ts", "year")
+    tiers = UpsertTable(spark, f"{target}/loyalty_tiers", LOYALTY, Key(["customer_id"]), periods)
+    orders = in_dollars(stream_input(spark, landing, "bi_orders"), read_input(spark, data_dir, "bi_fx_rates"))
+    standings = customer_totals(orders).withColumn("loyalty_segment", loyalty_tier(F.col("lifetime_revenue_usd")))
+    catch_up(standings, tiers.upsert, target, [tiers.stored])
     return tiers.read()
 
 
@@ -103,14 +92,3 @@ def stream_loyalty_tiers(
 ) -> DataFrame:
     """Replay the orders as a stream into a table of each customer's lifetime revenue and loyalty tier."""
     return replay(spark, data_dir, "bi_orders", partial(update_loyalty_tiers, data_dir=data_dir), target, deliveries)
-
-
-def _standings(totals: DataFrame) -> DataFrame:
-    """Add up each customer's stored and new totals, and give the tier that they now earn."""
-    revenue = F.sum("lifetime_revenue_usd")
-    return totals.groupBy("customer_id").agg(
-        F.sum("orders_count").alias("orders_count"),
-        revenue.alias("lifetime_revenue_usd"),
-        F.max("last_order_ts").alias("last_order_ts"),
-        loyalty_tier(revenue).alias("loyalty_segment"),
-    )

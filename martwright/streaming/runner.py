@@ -1,6 +1,7 @@
 """Running a stream until it has caught up, and replaying a stored table through one."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,45 @@ from martwright.session import fewer_shuffle_partitions
 from martwright.sources.files import Files
 from martwright.sources.inputs import LANDED_MARKER, read_input
 from martwright.sources.scratch import scratch_folder
+from martwright.sources.table import Table
 
 DELIVERIES = 2
 FOLDERS_PER_DELIVERY = 4
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A table holds batches that the stream's checkpoint does not know of."""
+
+
 def catch_up(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], target: str, max_state_stores: int | None = None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    target: str,
+    tables: Sequence[Table],
+    max_state_stores: int | None = None,
 ) -> None:
-    """Hand each batch of new or updated rows, with its number, to `apply`, and stop when nothing is left.
+    """Hand each batch of new or updated rows, with its mark, to `apply`, and stop when nothing is left.
+
+    The checkpoint is kept in `target`. After a crash Spark hands over the last batch again, so `apply` has to be
+    safe to repeat. A mark names the checkpoint and the batch. The stream fails if one of `tables` has the mark of
+    another checkpoint or of a later batch, since it would skip or double rows.
 
-    The checkpoint is kept in `target`. After a crash Spark hands over the last batch again, so `apply`
-    has to be safe to repeat. Spark keeps one state store per shuffle partition, and writes a file for each
-    with every batch; `max_state_stores` limits that for a stream whose state is small.
+    Spark keeps one state store per shuffle partition, and writes a file for each with every batch;
+    `max_state_stores` limits that for a stream whose state is small.
     """
-    spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    spark, checkpoint = stream.sparkSession, f"{target}/checkpoint"
+
+    def apply_checked(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(Files(spark, target).read_text(f"{checkpoint}/metadata"))["id"]
+        mark = f"{stream_id}-{number:012d}"
+        for table in tables:
+            if table.mark is not None and not stream_id < str(table.mark) <= mark:
+                raise ForeignCheckpoint(f"{table.path} was not filled from the checkpoint in {checkpoint}")
+        apply(batch, mark)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_checked).trigger(availableNow=True)
     with fewer_shuffle_partitions(spark, max_state_stores) if max_state_stores else nullcontext():
-        query = writer.start(checkpointLocation=f"{target}/checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     query.awaitTermination()
 
 

@@ -87,3 +87,8 @@ def scan_metric(rows, name):
 def data_files(rows):
     """The local files that a DataFrame reads, in the order of their names."""
     return sorted(Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())
+
+
+def stored_rows(folder):
+    """The number of rows in each Parquet file below a folder, whether a table still uses it or not."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}

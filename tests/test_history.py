@@ -58,9 +58,9 @@ def test_late_changes_split_join_and_remove_versions(spark, target, changes):
 def test_a_merge_does_not_rewrite_versions_that_ended_long_ago(spark, target):
     history = history_table(spark, target)
     ACCOUNT_LOG.merge_next(history, frame(spark, [change(1, 2020, "Ann"), change(2, 2021, "Bo")], CUSTOMER_CHANGES))
-    [closed] = data_files(history.read(["2021-01-01"]))
+    [closed] = data_files(history.stored.read(["2021-01-01"]))
     ACCOUNT_LOG.merge_next(history, frame(spark, [change(3, 2024, None)], CUSTOMER_CHANGES))
-    assert closed in data_files(history.read())
+    assert closed in data_files(history.fold().read())
 
     moments = [at("2019-12-31"), at("2020-01-01"), at("2021-01-01"), at("2024-01-01")]
     seen = as_of(history.read(), moments).select("as_of_ts", "name")

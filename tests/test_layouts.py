@@ -7,14 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.layouts import clustered, distributed
+from martwright.operators.layouts import clustered, distributed, with_file_position
+from martwright.operators.ranges import read_between
 from martwright.operators.reshape import inherited_scan
-from martwright.plans.activity.tables import customer_activity_instant, customer_activity_months
-from martwright.plans.storage import maintenance, partitioning, sorting, transfer
+from martwright.plans.activity.tables import customer_activity_days, customer_activity_instant, customer_activity_months
+from martwright.plans.storage import maintenance, partitioning, rollover, sorting, transfer
 from martwright.sources.catalog import Database
 from martwright.sources.formats import Copy
 from martwright.sources.table import Table
-from tests.support import assert_same_rows, column, data_files, duck, final_plan, frame, scan_metric, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    column,
+    data_files,
+    duck,
+    final_plan,
+    frame,
+    scan_metric,
+    write_inputs,
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "copies"])
@@ -152,9 +164,42 @@ def test_a_month_is_read_from_its_own_partition_only(spark, small_dir, target):
 
 def test_a_range_is_read_from_its_own_partition_only(spark, small_dir, target):
     partitioning.orders_partition_by_range(spark, small_dir, quantity_bounds=[1, 2, 4], target=target)
-    lines = Table(spark, f"{target}/raw_order_items").read([2])
+    lines = read_between(Table(spark, f"{target}/raw_order_items"), 2, 4)
     assert {file.parent.name for file in data_files(lines)} == {"range_start=2"}
     assert set(column(lines, "quantity")) == {2, 3}
+    orders = maintenance.read_period(spark, f"{target}/raw_orders", date(2024, 1, 10), date(2024, 1, 20))
+    assert {file.parent.name for file in data_files(orders)} == {"range_start=2024-01-01"}
+
+
+def test_a_day_of_activity_is_read_from_its_own_month_only(spark, small_dir, target):
+    activity = customer_activity_instant(spark, small_dir, target=target)
+    day = maintenance.read_period(spark, f"{target}/customer_analytics", date(2024, 4, 30), date(2024, 5, 1))
+    assert {file.parent.name for file in data_files(day)} == {"event_month=2024-04-01"}
+    assert bag(day) == bag(activity.where("event_date = DATE '2024-04-30'")) != bag([])
+
+
+def test_a_stopped_roll_can_be_finished_and_rewrites_no_range_that_stays(spark, small_dir, target, stop_changes):
+    with stop_changes(f"{target}/archive"):
+        rollover.orders_partition_rollover(spark, small_dir, target=target)
+    staying = data_files(maintenance.read_period(spark, f"{target}/orders", date(2023, 6, 1), date(2024, 4, 1)))
+    with stop_changes(f"{target}/orders"):
+        rollover.orders_partition_rollover(spark, small_dir, target=target)
+    for _ in range(2):
+        result = rollover.orders_partition_rollover(spark, small_dir, target=target)
+        assert_matches_sql(rollover.orders_partition_rollover, result, small_dir)
+    assert set(staying) < set(data_files(Table(spark, f"{target}/orders").read()))
+
+
+def test_a_file_without_rows_gets_no_number(spark, target):
+    stored = Table(spark, target).replace(spark.range(0, 10, numPartitions=2).where("id >= 5")).read()
+    assert (len(data_files(stored)), set(column(with_file_position(stored), "file_no"))) == (2, {1})
+
+
+def test_activity_files_are_sized_from_the_data(spark, large_dir, monkeypatch):
+    assert len(data_files(customer_activity_days(spark, large_dir))) == 1
+    monkeypatch.setattr("martwright.plans.activity.tables.ROWS_PER_FILE", 5000)
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(customer_activity_days(spark, large_dir))]
+    assert len(sizes) > 5 and 2500 < min(sizes) <= max(sizes) < 7500
 
 
 def test_a_repeated_load_replaces_only_its_own_partition(spark, small_dir, empty_dir, target):
@@ -165,11 +210,9 @@ def test_a_repeated_load_replaces_only_its_own_partition(spark, small_dir, empty
 
 
 @pytest.mark.parametrize("kind", ["customer", "dates"])
-def test_lookups_skip_most_stored_rows(spark, data_dir, setting, kind):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.shuffle.partitions", "60")
-    found = sorting.events_indexed_lookup(spark, data_dir, grain="month").where(F.col("lookup_kind") == kind)
-    assert 0 < scan_metric(found, "numOutputRows") < pq.read_metadata(f"{data_dir}/raw_events.parquet").num_rows / 4
+def test_lookups_skip_most_stored_rows(spark, large_dir, kind):
+    found = sorting.events_indexed_lookup(spark, large_dir).where(F.col("lookup_kind") == kind)
+    assert 0 < scan_metric(found, "numOutputRows") < pq.read_metadata(f"{large_dir}/raw_events.parquet").num_rows / 4
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,7 @@ def test_nothing_is_written_before_upstream_has_landed(spark, small_dir, tmp_pat
 def test_only_one_run_at_a_time(spark, small_dir, target):
     with locked_mart(spark, target, []), pytest.raises(AlreadyRunning):
         run_daily_orders(spark, small_dir, target, RUN, retries=0)
-    assert OrdersMart(spark, target).staging.version == 0
+    assert OrdersMart(spark, target).staging.is_empty
 
 
 def test_the_third_failure_is_final():
@@ -77,7 +77,8 @@ def test_the_drill_stops_twice_and_then_finishes_the_day(spark, small_dir, targe
     stops = [message.rpartition("/")[2] for message in caplog.messages if message.startswith("Attempt failed")]
     mart, day = OrdersMart(spark, target), date(2024, 5, 3)
     assert stops == ["orders", "daily_snapshot"]
-    assert (mart.orders.version, mart.snapshot.version) == (2, 2)
+    assert mart.orders.partitions.count("recent") == 1
+    assert set(mart.run_log.partitions) == {"2024-05-02", "2024-05-03"}
     assert column(mart.run_log.read([day]), "mart_rows") == [mart.orders.read().count()]
 
 

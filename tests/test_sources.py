@@ -21,8 +21,8 @@ from martwright.sources.inputs import NotLanded, mark_landed, read_input, requir
 from martwright.sources.lock import AlreadyRunning, exclusive_run
 from martwright.sources.schemas import MissingColumns, declare
 from martwright.sources.scratch import materialize, scratch_folder
-from martwright.sources.table import Layout
-from tests.support import at, bag, column, data_files, frame
+from martwright.sources.table import Layout, Table
+from tests.support import at, bag, column, data_files, frame, stored_rows
 
 
 def test_an_input_is_read_by_its_declaration(spark, tmp_path):
@@ -41,6 +41,7 @@ def test_a_session_keeps_its_own_tuning_but_not_settings_that_change_results(spa
     session.conf.set("spark.sql.ansi.enabled", "false")
     configure(session)
     assert (session.conf.get(factor), session.conf.get("spark.sql.ansi.enabled")) == ("9", "true")
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
 def test_a_folder_has_landed_only_once_it_is_marked(spark, tmp_path):
@@ -95,20 +96,27 @@ def test_a_declared_table_loads_by_position_and_survives_a_failed_reload(spark,
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         catalog.create_and_load("rates", schema, frame(spark, [("DEU", 2)], "code string, amount int"))
     assert catalog.read("rates").select("code", "amount").collect() == [("DE", 1)]
-    assert [table.name for table in spark.catalog.listTables(catalog.name) if not table.isTemporary] == ["rates"]
+    listed = [table.tableType for table in spark.catalog.listTables(catalog.name) if not table.isTemporary]
+    assert sorted(listed) == ["EXTERNAL", "VIEW"]
 
 
-def test_a_replaced_table_keeps_no_old_partition(spark, target):
+def test_a_replaced_table_keeps_no_old_partition_and_is_found_by_its_path(spark, target):
     catalog = Database(spark, target)
-    for day in ("monday", "tuesday"):
+    catalog.replace_as("days", spark.range(1), Layout())
+    for day in ("saturday", "sunday", "monday", "tuesday"):
         catalog.replace_as("days", frame(spark, [(1, day)], "orders int, day string"), Layout("day"))
     assert catalog.read("days").collect() == [(1, "tuesday")]
+    assert sum(not table.isTemporary for table in spark.catalog.listTables(catalog.name)) == 2
+
+    spark.sql(f"DROP VIEW {catalog.qualified('days')}")
+    assert Table(spark.newSession(), f"{target}/days").read().collect() == [(1, "tuesday")]
+    assert sum(stored_rows(target).values()) == 2
 
 
 def test_a_managed_table_is_never_replaced(spark, target):
     catalog = Database(spark, target)
     spark.range(3).write.saveAsTable(catalog.qualified("owned"))
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="not built by this library"):
         catalog.replace_as("owned", spark.range(1), Layout())
     assert catalog.read("owned").count() == 3
 

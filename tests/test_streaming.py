@@ -25,9 +25,9 @@ from tests.support import assert_matches_sql, at, bag, data_files, write_rows
     ],
 )
 def test_a_batch_stored_but_not_checkpointed_may_come_again(spark, awkward_dir, target, monkeypatch, module, job):
-    def crash_after(apply, batch, number):
-        apply(batch, number)
-        if number == 1:
+    def crash_after(apply, batch, mark):
+        apply(batch, mark)
+        if mark.endswith("1"):
             raise RuntimeError("crashed before the checkpoint")
 
     def catch_up_and_crash(stream, apply, *others):
@@ -58,8 +58,7 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, target
     assert bag(after.select("session_start_ts", "events_in_session", "distinct_event_types", "funnel_stage")) == bag(
         [(at("2024-04-01 12:00"), 1, 1, "BROWSE_ONLY"), (at("2024-05-01 23:30"), 3, 2, "CHECKOUT_DROP")]
     )
-    [untouched] = set(data_files(before)) & set(data_files(after))
-    assert untouched.parent.name == "session_date=2024-04-01"
+    assert set(data_files(before)) < set(data_files(after))
 
 
 def test_the_landing_stores_rows_unchanged_and_is_marked_only_when_complete(spark, tmp_path, target):

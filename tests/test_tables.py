@@ -1,15 +1,18 @@
 """Stored tables change all at once, and only where they have to."""
 
+import logging
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from martwright.operators.layouts import compact
-from martwright.operators.merge import delete_where, upsert, upsert_newest
+from martwright.operators.merge import delete_where
 from martwright.plans.storage.maintenance import compact_table, delete_rows, read_table
 from martwright.sources.schemas import TEXT, MissingColumns, declare
-from martwright.sources.table import ConcurrentChange, Layout, Table
-from tests.support import bag, data_files, frame
+from martwright.sources.table import Layout, Table
+from tests.support import bag, data_files, frame, stored_rows
 
 SCHEMA = declare(key=TEXT, region=TEXT, value=IntegerType())
 ROWS = [("a", "north", 1), ("b", "a/b=c 100%", 2), ("c", None, 3), (None, "north", None)]
@@ -42,7 +45,6 @@ def test_rows_are_matched_by_name_and_converted(spark, table):
 def test_partitions_of_any_name_can_be_emptied(spark, table):
     table.replace_partitions([None, "a/b=c 100%"], frame(spark, [], SCHEMA))
     assert bag(table.read()) == bag([ROWS[0], ROWS[3]])
-    assert bag(table.at_version(1).read()) == bag(ROWS)
 
 
 def test_a_write_that_fails_midway_changes_nothing(table):
@@ -52,17 +54,23 @@ def test_a_write_that_fails_midway_changes_nothing(table):
     assert bag(reopened(table).read()) == bag(ROWS)
 
 
-def test_replaced_folders_are_listed_but_left_in_place(spark, table):
-    replaced = {str(file.parent) for file in data_files(table.read(["north"]))}
-    table.replace_partitions(["north"], frame(spark, ROWS[:1], SCHEMA))
-    assert set(table.unused_folders()) == replaced
+def test_reloads_keep_two_states_and_stopped_ones_do_not_pile_up(spark, table, stop_changes):
+    for _ in range(10):
+        previous = reopened(table).read()
+        with stop_changes(table.path):
+            reopened(table).replace(frame(spark, ROWS, SCHEMA))
+        reopened(table).replace(frame(spark, ROWS, SCHEMA))
+    assert bag(previous) == bag(reopened(table).read()) == bag(ROWS)
+    assert sum(stored_rows(table.path).values()) == 2 * len(ROWS)
 
 
-def test_a_writer_that_was_overtaken_is_refused(spark, table):
-    reopened(table).append_once(frame(spark, ROWS[:1], SCHEMA), 0)
-    with pytest.raises(ConcurrentChange):
-        table.replace(frame(spark, [], SCHEMA))
-    assert bag(reopened(table).read()) == bag(ROWS + ROWS[:1])
+def test_folders_of_an_earlier_run_are_logged_but_left_in_place(spark, table, monkeypatch, caplog):
+    caplog.set_level(logging.INFO, "martwright")
+    earlier = data_files(table.read())
+    monkeypatch.setattr("martwright.sources.table._own_loads", defaultdict(set))
+    for _ in range(3):
+        table.replace(frame(spark, ROWS, SCHEMA))
+    assert all(file.exists() and f"{file.parent}, written by an earlier run" in caplog.text for file in earlier)
 
 
 def test_a_table_cannot_be_opened_as_something_else(spark, table):
@@ -80,28 +88,13 @@ def test_a_marked_append_happens_once(spark, table):
 
 def test_delete_keeps_null_conditions_and_untouched_files(table):
     untouched = data_files(table.read([None, "a/b=c 100%"]))
-    for _ in range(2):
-        delete_where(table, F.col("value") < 2)
-    assert (bag(table.read()), table.version) == (bag(ROWS[1:]), 2)
-    assert set(untouched) < set(data_files(table.read()))
-
-
-def test_upsert_keeps_repeats_never_matches_null_and_follows_a_moved_row(spark, table):
-    batch = [("b", "north", 5), ("b", "north", 5), ("d", None, 6), (None, "north", 7)]
-    untouched = data_files(table.read(["north", None]))
-    upsert(table, frame(spark, batch, SCHEMA), ["key"])
-    assert bag(table.read()) == bag([ROWS[0], ROWS[2], ROWS[3], *batch])
+    delete_where(table, F.col("value") < 2)
+    after_first = data_files(table.read())
+    delete_where(table, F.col("value") < 2)
+    assert (bag(table.read()), data_files(table.read())) == (bag(ROWS[1:]), after_first)
     assert set(untouched) < set(data_files(table.read()))
 
 
-def test_an_older_version_never_replaces_a_newer_one(spark, target):
-    table = Table(spark, target, SCHEMA, Layout("region"))
-    newer, older = [("a", "north", 2), ("b", None, 1)], [("a", "south", 1), ("b", "south", None), (None, "south", 9)]
-    for batch in (older, newer, older):
-        upsert_newest(table, frame(spark, batch, SCHEMA), ["key"], ["value"])
-    assert bag(table.read()) == bag(newer)
-
-
 def test_a_stopped_compaction_leaves_the_old_table_whole(spark, target, stop_changes):
     table = Table(spark, target).replace(frame(spark, ROWS, SCHEMA))
     with stop_changes(target):
@@ -119,7 +112,6 @@ def test_compaction_keeps_derived_partitions_and_the_mark(spark, target):
     assert (bag(reopened(table).read(["true"])), reopened(table).mark) == (bag(ROWS[1:3] * 3), 2)
 
 
-def test_rows_can_be_deleted_by_path_and_read_from_the_version_before(spark, target):
+def test_rows_can_be_deleted_and_read_by_path(spark, target):
     Table(spark, target, SCHEMA, Layout("is_large", F.col("value") > 1)).replace(frame(spark, ROWS, SCHEMA))
-    assert bag(delete_rows(spark, target, "key = 'b'")) == bag(ROWS) - bag(ROWS[1:2])
-    assert bag(read_table(spark, target, version=1)) == bag(ROWS)
+    assert bag(delete_rows(spark, target, "key = 'b'")) == bag(read_table(spark, target)) == bag(ROWS) - bag(ROWS[1:2])
