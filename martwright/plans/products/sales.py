@@ -19,6 +19,11 @@ def line_value() -> Column:
     return F.col("quantity") * F.col("unit_price") * (1 - F.coalesce("discount", F.lit(0).cast("decimal(5,2)")))
 
 
+def product_categories(products: DataFrame) -> DataFrame:
+    """One row per product id, with the greatest category that any of its rows names."""
+    return products.groupBy("product_id").agg(F.max("category").alias("category"))
+
+
 @job
 def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Rank products within their category month by month, by revenue after discounts, and keep the `top` ranks.
@@ -32,8 +37,7 @@ def category_top_products(spark: SparkSession, data_dir: str, top: int = 3) -> D
         .groupBy("order_id")
         .agg(F.trunc(F.min("order_date"), "month").alias("order_month"))
     )
-    products = read_input(spark, data_dir, "raw_products")
-    categories = products.groupBy("product_id").agg(F.max("category").alias("category"))
+    categories = product_categories(read_input(spark, data_dir, "raw_products"))
     sales = materialize(
         read_input(spark, data_dir, "raw_order_items")
         .dropna(subset=["product_id", "quantity", "unit_price"])
