@@ -23,7 +23,7 @@ from martwright.sources.table import LOT
 
 BLOCK_TOKENS = 1 << 16
 COMPRESSION_LEVEL = 3
-ENCODE_BYTES = 2 << 20
+ENCODE_BYTES = 3 << 20
 READ_TOKENS = 1 << 20
 
 
@@ -66,7 +66,8 @@ def write_token_shards(
             shard.finish()
         yield pa.record_batch({"file": [name], "n_documents": [shard.n_documents], "n_tokens": [shard.n_tokens]})
 
-    texts = with_lot(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")))
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    texts = with_lot(documents.select(F.col("doc_id").cast("bigint"), text))
     order = ("doc_id", F.xxhash64("text"))
     in_order = texts.repartitionByRange(*order, LOT).drop(LOT).sortWithinPartitions(*order)
     shards = per_task(in_order, write_shard, "file string, n_documents bigint, n_tokens bigint")

@@ -1,99 +1,121 @@
 """Turning texts into token ids with a file of the `tokenizers` library."""
 
 import json
-from collections.abc import Sequence
 from functools import lru_cache
-from struct import pack
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.words import SPACE, offsets_of, runs, utf8
 
 TOKEN_ID = np.dtype("<u4")
 NEWLINE = 0x0A
-MAX_REMEMBERED = 1_000_000
-MAX_REMEMBERED_BYTES = 32
-CALL_SIZE = 4096
+MAX_REMEMBERED_BYTES = 12 << 20
+STRETCHES_PER_TEXT = 256
+TEXTS_PER_CALL = 64
 
-# The UTF-8 bytes that begin a character which is never white space.
-_BEGINS_VISIBLE = np.array([byte > SPACE and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+# The UTF-8 bytes with which white space beyond ASCII can begin.
+_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, without special tokens added, truncation or padding.
-
-    A byte-level tokenizer never merges across the start of a word. So for those, texts are cut there and each
-    distinct stretch is encoded only once, which is several times faster. Other tokenizers get whole texts.
-    """
+    """Gives exactly the tokenizer's ids, without special tokens added, truncation or padding."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _encodes_words_apart(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them. Null is empty."""
+        return self._encode_between(*utf8(texts))
+
+    def _encode_between(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [data[start:end].decode() for start, end in pairwise(bounds.tolist())]
+        ids, lengths = [np.empty(0, TOKEN_ID)], []
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(texts[first : first + TEXTS_PER_CALL], add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID))
+            lengths += map(len, encodings)
+        return np.concatenate(ids), offsets_of(lengths)
+
+
+class ByteLevelEncoder(Encoder):
+    """The same ids, several times faster, from a tokenizer that never merges across the start of a word.
+
+    Texts are cut there, and only the stretches that were not seen lately go to the tokenizer.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        for token, token_id in self._tokenizer.get_vocab().items():
+            self._token_bytes[token_id] = len(token)
+        # Added tokens are cut out first, so white space before one is encoded as if the text ended there.
+        added = [ord(token.content[0]) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._begins_word = np.arange(256) > SPACE
+        self._begins_word[_WIDE_SPACE_LEADS + added] = False
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
         data, bounds = utf8(texts)
-        is_cut = _word_starts(data) if self._can_cut else np.zeros(len(data) + 1, bool)
+        line_breaks = self._before_word(data, bounds, NEWLINE)
+        is_cut = self._before_word(data, bounds, SPACE) | line_breaks | np.roll(line_breaks, 1)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        encoded = self._encode_distinct(stretches.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        which = stretches.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), TOKEN_ID)[runs(offsets_of(sizes)[which], sizes[which])]
-        return ids, offsets_of(sizes[which])[np.searchsorted(cuts, bounds)]
-
-    def _encode_distinct(self, stretches: Sequence[bytes]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, stretches))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), CALL_SIZE):
-            indexes = new[first : first + CALL_SIZE]
-            texts = [stretches[index].decode(errors="replace") for index in indexes]
-            for index, encoding in zip(indexes, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[index] = pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(stretches[index]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[stretches[index]] = encoded[index]
-        return encoded
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
+
+        numbered = pa.concat_arrays([self._known, stretches]).dictionary_encode()
+        which = numbered.indices[len(self._known) :].to_numpy()
+        self._learn(numbered.dictionary)
+        starts, sizes = self._offsets[which], np.diff(self._offsets)[which]
+        return self._ids[runs(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, bounds)]
+
+    def _before_word(self, data: bytes, bounds: np.ndarray, separator: int) -> np.ndarray:
+        """Marks the places before a `separator` that a word of the same text is sure to follow."""
+        octets, marks = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        marks[:-2] = (octets[:-1] == separator) & self._begins_word[octets[1:]]
+        marks[bounds - 1] = False
+        return marks
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._offsets = pa.array([], pa.large_binary()), np.empty(0, TOKEN_ID), offsets_of([])
+
+    def _learn(self, known_and_new: pa.Array) -> None:
+        """Encode the new stretches, many to a text where they begin a word, and tell them apart by their bytes."""
+        data, bounds = utf8(known_and_new[len(self._known) :])
+        may_follow = self._before_word(data, bounds, SPACE)[bounds[:-1]]
+        may_follow[::STRETCHES_PER_TEXT] = False
+        ids, _ = self._encode_between(data, np.append(bounds[:-1][~may_follow], len(data)))
+        ends = len(self._ids) + np.searchsorted(offsets_of(self._token_bytes[ids]), bounds[1:])
+        self._known, self._ids, self._offsets = known_and_new, np.append(self._ids, ids), np.append(self._offsets, ends)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """The process's encoder, so that what it remembers serves its later tasks too."""
-    return Encoder(definition)
+    """The process's encoder for the text of a tokenizer file."""
+    return ByteLevelEncoder(definition) if _is_plain_byte_level(json.loads(definition)) else Encoder(definition)
 
 
-def _word_starts(data: bytes) -> np.ndarray:
-    """Marks the places before a space, and on both sides of a line break, that a visible character follows."""
-    octets = np.frombuffer(data, np.uint8)
-    before_visible = _BEGINS_VISIBLE[octets[1:]]
-    line_breaks = (octets[:-1] == NEWLINE) & before_visible
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (octets[:-1] == SPACE) & before_visible | line_breaks
-    is_cut[1:-1] |= line_breaks
-    return is_cut
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether text is split by the byte-level pattern alone, and each character of a token is one byte of the text."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
 
+    def is_plain(token: dict) -> bool:
+        content = token["content"]
+        return content.isascii() and content.split() == [content] and not (token["lstrip"] or token["rstrip"])
 
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether text is split by the byte-level pattern alone, and no added token takes in white space."""
-    splitter = definition.get("pre_tokenizer") or {}
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and all(
-            token["content"].split() == [token["content"]] and not (token["lstrip"] or token["rstrip"])
-            for token in definition.get("added_tokens", ())
-        )
+        and not (splitter.get("add_prefix_space", True) or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(map(is_plain, definition.get("added_tokens", ())))
     )

@@ -1,20 +1,20 @@
 """Shards give back exactly the tokenizer's ids, in the order of the documents."""
 
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from martwright.llm.tasks import publishing
 from martwright.llm.token_format import Planes, ShardReader, ShardWriter
 from martwright.llm.token_shards import read_token_shards, write_token_shards
-from martwright.llm.tokenizing import Encoder
+from martwright.llm.tokenizing import encoder_for
 from tests.llm.plain import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import bag, frame
 
@@ -25,11 +25,13 @@ tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".j
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request, tokenizer_file):
     definition = Path(tokenizer_file).with_name(request.param).read_text(encoding="utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    return encoder_for(definition), Tokenizer.from_str(definition)
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(tricky_texts | st.none(), min_size=1))
+@example(texts=["".join(parts) for parts in product([*" \n\xa0a'.語", "<|endoftext|>"], repeat=5)])
+@example(texts=["\n\n", "0", "  ", "a", "\n\n<|endoftext|>"])
 def test_cutting_texts_changes_no_id(encoders, texts):
     encoder, tokenizer = encoders
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
