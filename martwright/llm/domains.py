@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.sampling import labels_in, sample_per_label
 from martwright.llm.tasks import per_text
-from martwright.llm.words import AT_PUNCTUATION, Words, as_lists, rows_as_lists, run_sums
+from martwright.llm.words import AT_PUNCTUATION, Words, as_lists, run_sums
 
 MAX_TRAINING_ROWS = 8_000
 FEATURES = 1 << 16
@@ -28,20 +28,15 @@ class DomainModel:
     domains: list[str]
     log_likelihoods: np.ndarray
 
-    def classify(self, texts: pa.Array) -> pa.Array:
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each whole text's number of words and posteriors. A text without words belongs to all domains equally."""
         words = Words.of(texts, AT_PUNCTUATION)
         features = _features(words)
         evidence = np.column_stack([run_sums(row[features], words.offsets) for row in self.log_likelihoods])
         # Words are not independent, so n of them count as the square root of n. That keeps mixed texts mixed.
         evidence /= np.sqrt(np.maximum(words.counts, 1))[:, None]
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        posteriors = rows_as_lists(odds / odds.sum(axis=1, keepdims=True))
-        return pa.StructArray.from_arrays([pa.array(words.counts), posteriors], ["n_words", "posteriors"])
-
-    def membership(self, spark: SparkSession) -> Column:
-        """(n_words, posteriors) of the whole `text`. A text without words belongs to all domains equally."""
-        shared = spark.sparkContext.broadcast(self)
-        return per_text(spark, lambda texts: shared.value.classify(texts), "n_words bigint, posteriors array<double>")
+        return words.counts, odds / odds.sum(axis=1, keepdims=True)
 
 
 def fit_domain_model(labelled: DataFrame, label: str, max_rows: int = MAX_TRAINING_ROWS) -> DomainModel:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from martwright.llm.columns import uniform, with_fields
 from martwright.llm.domains import DomainModel
-from martwright.llm.tasks import Batches, per_row, per_task
-from martwright.llm.words import lists_as_rows
+from martwright.llm.tasks import Batches, per_task, per_text
+from martwright.llm.words import lists_as_rows, rows_as_lists
 from martwright.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -31,6 +31,8 @@ MAX_RATE = 4.0
 TOLERANCE = 1e-3
 MAX_STEPS = 60
 
+_RATED = ("n_tokens", "posteriors", "rate")
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -79,10 +81,11 @@ def fit_mixture(
     """
     if weights is not None:
         _check_weights(weights, model)
-    memberships = materialize(_with_membership(documents, model, tokens).select("n_tokens", "posteriors"))
-    available = _domain_totals(memberships, Descent(1.0, max_rate), len(model.domains))
+    unmixed = Descent(1.0, max_rate)
+    memberships = materialize(_rated(documents, model, unmixed, tokens).select("n_tokens", "posteriors"))
+    available = _domain_totals(memberships, unmixed, len(model.domains))
     if not available.any():
-        return Mixture(model, tokens, Descent(min(1.0, max_rate), max_rate), available, available, available)
+        return Mixture(model, tokens, unmixed, available, available, available)
 
     shares = available**FLATTENING if weights is None else np.array([weights.get(name, 0) for name in model.domains])
     targets = shares / shares.sum() * (available.sum() if total_tokens is None else total_tokens)
@@ -114,17 +117,11 @@ def with_rates(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFra
     copies is the rate, rounded up or down by a draw that depends on `doc_id` and the seed alone, so equal rows fare
     alike. Null and empty texts have no tokens and get the rate of a text that belongs to all domains equally.
     """
-    descent, domains = mixture.descent, mixture.model.domains
-
-    def rates(posteriors: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(lists_as_rows(posteriors, len(domains))).round(9))
-
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     draw = uniform(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     return (
-        _with_membership(documents, mixture.model, mixture.tokens)
-        .withColumn("domain", F.element_at(F.lit(domains), likeliest))
-        .withColumn("rate", per_row(documents.sparkSession, rates, "double", "posteriors"))
+        _rated(documents, mixture.model, mixture.descent, mixture.tokens)
+        .withColumn("domain", F.element_at(F.lit(mixture.model.domains), likeliest))
         .withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
     )
 
@@ -133,8 +130,7 @@ def mix(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row, unchanged, as many times as `with_rates` draws for it."""
     needed = dict.fromkeys(["doc_id", "text", mixture.tokens or "text"])
     packed = documents.select(*needed, F.struct(documents.drop("text")["*"]).alias("_others"))
-    drawn = with_fields(with_rates(packed, mixture, seed), F.struct("copies"), ["copies"])
-    repeated = drawn.select("text", "_others", F.explode(F.array_repeat(F.lit(0), "copies")))
+    repeated = with_rates(packed, mixture, seed).select("text", "_others", F.explode(F.array_repeat(F.lit(0), "copies")))
     return repeated.select("text", "_others.*").to(documents.schema)
 
 
@@ -145,10 +141,19 @@ def _check_weights(weights: Mapping[str, float], model: DomainModel) -> None:
         raise ValueError(f"no labelled text has the domains {unknown}")
 
 
-def _with_membership(documents: DataFrame, model: DomainModel, tokens: str | None) -> DataFrame:
-    found = model.membership(documents.sparkSession)
-    n_tokens = F.greatest(F.col(tokens).cast("bigint"), F.lit(0)) if tokens else found["n_words"]
-    return with_fields(documents, found.withField("n_tokens", n_tokens), ["n_tokens", "posteriors"])
+def _rated(documents: DataFrame, model: DomainModel, descent: Descent, tokens: str | None) -> DataFrame:
+    """Add n_tokens, posteriors and rate, in one step so that a task needs only one Python process."""
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+
+    def rate(texts: pa.Array) -> pa.Array:
+        n_words, posteriors = shared.value.classify(texts)
+        return pa.StructArray.from_arrays([n_words, rows_as_lists(posteriors), descent.rates(posteriors).round(9)], _RATED)
+
+    rated = per_text(spark, rate, "n_tokens bigint, posteriors array<double>, rate double")
+    if tokens:
+        rated = rated.withField("n_tokens", F.greatest(F.col(tokens).cast("bigint"), F.lit(0)))
+    return with_fields(documents, rated, _RATED)
 
 
 def _domain_totals(memberships: DataFrame, descent: Descent, domains: int) -> np.ndarray:
