@@ -54,6 +54,9 @@ def fit_domain_model(labelled: DataFrame, label: str, max_rows: int = MAX_TRAINI
     domain = (F.array_position(F.lit(domains), F.col("label")) - 1).alias("domain")
     feature = F.explode_outer(per_text(labelled.sparkSession, hashed_words, "array<int>")).alias("feature")
     counted = sample.select(domain, feature).groupBy("domain", "feature").count().toArrow().drop_null()
-    counts = np.full((len(domains), FEATURES), SMOOTHING)
-    counts[counted["domain"].to_numpy(), counted["feature"].to_numpy()] += counted["count"].to_numpy()
+    counts = np.zeros((len(domains), FEATURES))
+    counts[counted["domain"].to_numpy(), counted["feature"].to_numpy()] = counted["count"].to_numpy()
+    # All domains are scaled to the same number of words, or smoothing would count against the small ones.
+    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    counts = counts / totals * totals.mean() + SMOOTHING
     return DomainModel(domains, np.log(counts / counts.sum(axis=1, keepdims=True)))

@@ -35,10 +35,10 @@ def expected_tokens(rows, factor="rate"):
 
 
 def test_targets_are_met_in_expectation_and_nearly_by_the_draw(documents, model):
-    mixture = fit_mixture(documents, model, {"books": 2, "code": 2, "web": 1}, total_tokens=12_500)
+    mixture = fit_mixture(documents, model, {"books": 2, "code": 2, "web": 1}, total_tokens=15_000)
     rows = with_rates(documents, mixture).collect()
-    assert expected_tokens(rows) == pytest.approx([5000, 5000, 2500], rel=1e-3)
-    assert expected_tokens(rows, "copies") == pytest.approx([5000, 5000, 2500], rel=0.15)
+    assert expected_tokens(rows) == pytest.approx([6000, 6000, 3000], rel=1e-3)
+    assert expected_tokens(rows, "copies") == pytest.approx([6000, 6000, 3000], rel=0.15)
     assert all(0 <= row.rate <= 4 and abs(row.copies - row.rate) < 1 for row in rows)
     assert all(row.domain == row.source for row in rows if row.source)
     assert sum(0.1 < row.posteriors[1] < 0.9 for row in rows if row.n_tokens > 15) > 30
