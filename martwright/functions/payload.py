@@ -1,14 +1,16 @@
 """Reading the JSON payloads of clickstream events. A bad payload gives nulls, never an error.
 
-Spark's JSON parsers stop after the first value and ignore whatever follows it. So a payload is parsed as
+Spark's JSON parser stops after the first value and ignores whatever follows it. So a payload is parsed as
 the first element of a pair whose second holds the payload's own hash, its seal. The seal comes out intact
 only if the payload was exactly one value.
 
-They also pass numbers through doubles and refuse very long ones, which `ExactJson` gets around. One limit of
-theirs remains: a payload nested about 1,000 levels deep counts as invalid.
+It also respells numbers and refuses very long ones, which `ExactJson` gets around. One of its limits
+remains: a payload nested about 1,000 levels deep counts as invalid.
 """
 
 from collections.abc import Collection
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,6 @@ TEXT_PATHS = {
 VALUE_PATH = "commerce.value"
 VALUE_DIGITS, VALUE_PLACES = 18, 2
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-
 # All text since the last match, then the next number outside a string. It stops at a number that is out of place.
 _NEXT_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -39,48 +39,44 @@ _ANY_AMOUNT = r"\A\s*([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*\z"
 
 
 class ExactJson:
-    """A payload read with each number wrapped in a string, between marks that hold the payload's own hash.
+    """A payload read with each number wrapped in a string, after a mark that holds the payload's own hash.
 
     `document` is the VARIANT, or null if the payload is invalid. The methods take any node of it.
     """
 
     def __init__(self, text: Column):
-        seal = F.xxhash64(text).cast("string")
-        self._opening, self._closing = F.concat(seal, F.lit("<")), F.concat(F.lit(">"), seal)
-        wrapped = F.concat(F.lit('$1"'), self._opening, F.lit("$2"), self._closing, F.lit('"'))
-        self.document = parse_json(F.regexp_replace(text, F.lit(_NEXT_NUMBER), wrapped), F.xxhash64(text))
+        self._mark = F.concat(F.hex(F.xxhash64(text)), F.lit("#"))
+        wrapped = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), self._mark, F.lit('$2"')))
+        self.document = parse_json(wrapped, F.xxhash64(text))
 
     def text(self, node: Column) -> Column:
-        """A string's own text, null for null, and else compact JSON with numbers as written and keys in order."""
-        text = node.cast("string")
-        quoted = F.concat(F.lit('"'), self._opening), F.concat(self._closing, F.lit('"'))
-        for mark in (*quoted, self._opening, self._closing):
-            text = F.replace(text, mark)
-        return text
+        """A string's own text, null for null, and else compact JSON."""
+        wrapped_number = F.concat(F.lit('"?'), self._mark, F.lit('([^"]+)"?'))
+        return F.regexp_replace(node.cast("string"), wrapped_number, "$1")
 
     def number(self, node: Column) -> Column:
         """A number as it is written, and null for anything else."""
-        return F.when(node.cast("string").startswith(self._opening), self.text(node))
+        text = node.cast("string")
+        return F.when(text.startswith(self._mark), F.replace(text, self._mark))
 
     def string(self, node: Column) -> Column:
         """A string's own text, and null for anything else."""
         text = node.cast("string")
-        return F.when(F.to_json(node).startswith('"') & ~text.startswith(self._opening), text)
+        return F.when(F.to_json(node).startswith('"') & ~text.startswith(self._mark), text)
 
 
 def parse_json(text: Column, seal: Column | None = None) -> Column:
     """The text as a VARIANT, or null unless all of it is exactly one JSON value."""
     seal = F.xxhash64(text) if seal is None else seal
     sealed = F.try_parse_json(_sealed(text, seal))
-    is_intact = F.try_variant_get(sealed, "$.pair[1].seal", "bigint") == seal
-    return F.when(is_intact, F.variant_get(sealed, "$.pair[0]", "variant"))
+    return F.when(_is_intact(sealed, seal), F.variant_get(sealed, "$.pair[0]", "variant"))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether all of the text is one JSON object; false for null."""
     seal = F.xxhash64(text)
     attempts = (F.try_parse_json(_sealed(form, seal)) for form in (text, _with_zeros_for_numbers(text)))
-    return F.try_variant_get(F.coalesce(*attempts), "$.pair[1].seal", "bigint").eqNullSafe(seal) & text.rlike(r"\A\s*\{")
+    return _is_intact(F.coalesce(*attempts), seal) & text.rlike(r"\A\s*\{")
 
 
 def json_outline(text: Column) -> Column:
@@ -91,59 +87,53 @@ def json_outline(text: Column) -> Column:
 def flatten_payload(events: DataFrame, attributes: Collection[str] = tuple(TEXT_PATHS)) -> DataFrame:
     """Replace `event_payload` with `payload_valid`, the named text attributes and `commerce_value`.
 
-    Values are those of `ExactJson.text`. A payload whose attributes are all strings and whose amount is short is
-    parsed straight into its usual shape, which gives the same at less than half the cost.
+    An attribute is a string's own text, and else compact JSON with numbers as written and keys in order. `ExactJson`
+    doubles the cost, so it is left out where it cannot matter: for a payload that parses as it is, with strings for
+    attributes and an amount that is no double.
     """
-    text, is_usual = F.col("event_payload"), F.col("_is_usual")
+    text, is_plain = F.col("event_payload"), F.col("_is_plain")
     paths, exact = [TEXT_PATHS[name] for name in attributes], ExactJson(text)
 
+    def plain(path: str, data_type: str) -> Column:
+        return F.try_variant_get("_sealed", f"$.pair[0].{path}", data_type)
+
+    def kind(path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(plain(path, "variant")), F.lit("VOID"))
+
     def at(path: str) -> Column:
-        usual = F.expr(f"_usual.pair[0].{path}").cast("string")
-        return F.when(is_usual, usual).otherwise(exact.text(F.try_variant_get("_exact", f"$.{path}", "variant")))
+        exact_node = F.try_variant_get("_exact", f"$.{path}", "variant")
+        return F.when(is_plain, plain(path, "string")).otherwise(exact.text(exact_node))
 
-    fits = F.expr("_usual.misfit IS NULL AND get(_usual.pair, 1).seal <=> xxhash64(event_payload)")
+    lossless = [kind(VALUE_PATH) != "DOUBLE", *(kind(path).isin("STRING", "VOID") for path in paths)]
     return (
-        events.withColumn("_usual", F.from_json(_sealed(text, F.xxhash64(text)), _usual_shape(paths), _STRICT))
-        .withColumn("_is_usual", fits & ~text.rlike(_unusual_values(paths)))
-        .withColumn("_exact", F.when(~is_usual, exact.document))
+        events.withColumn("_sealed", F.try_parse_json(_sealed(text, F.xxhash64(text))))
+        .withColumn("_is_plain", reduce(and_, lossless, _is_intact(F.col("_sealed"), F.xxhash64(text))))
+        .withColumn("_exact", F.when(~is_plain, exact.document))
         .withColumn("_amount", at(VALUE_PATH))
         .select(
             *events.drop("event_payload").columns,
-            (is_usual | F.col("_exact").isNotNull()).alias("payload_valid"),
+            (is_plain | F.col("_exact").isNotNull()).alias("payload_valid"),
             *(at(path).alias(name) for name, path in zip(attributes, paths)),
             _as_money(F.col("_amount")).alias("commerce_value"),
         )
     )
 
 
-def _usual_shape(text_paths: Collection[str]) -> str:
-    """The schema of a sealed payload. The amount is a VARIANT because text would pass through a double."""
-    members: dict[str, list[str]] = {}
-    for path in (*text_paths, VALUE_PATH):
-        parent, key = path.split(".")
-        members.setdefault(parent, []).append(f"{key}: {'variant' if path == VALUE_PATH else 'string'}")
-    parents = ", ".join(f"{parent}: struct<{', '.join(fields)}>" for parent, fields in members.items())
-    return f"pair array<struct<{parents}, seal: bigint>>, misfit string"
-
-
-def _unusual_values(text_paths: Collection[str]) -> str:
-    """Matches a number or container under an attribute's key, a long or scaled amount, or an escaped letter."""
-    keys, amount_key = "|".join(path.split(".")[1] for path in text_paths), VALUE_PATH.split(".")[1]
-    return rf'["\\](?:(?:{keys})"\s*+:\s*+[-\d{{\[]|{amount_key}"\s*+:\s*+(?:[-\d.]{{30}}|[-\d.]++[eE])|u00[5-7])'
-
-
 def _as_money(amount: Column) -> Column:
-    """Numeric text of any length and exponent, rounded to cents; null if it is not numeric or too large.
+    """Numeric text of any length and exponent, rounded to cents; null if it is not numeric or too large."""
+    # In a lambda, the rare case stays out of the generated method, which would grow too long for the JVM to compile.
+    shortened = F.transform(F.array(amount), _shortened)[0]
+    numeric = F.when(amount.rlike(_PLAIN_AMOUNT), amount).when(amount.rlike(_ANY_AMOUNT), shortened)
+    return numeric.try_cast(f"decimal({VALUE_DIGITS},{VALUE_PLACES})")
 
-    Its magnitude is worked out first, because a cast of 1e-99999999 would stall the task.
-    """
-    money = f"decimal({VALUE_DIGITS},{VALUE_PLACES})"
+
+def _shortened(amount: Column) -> Column:
+    """Text with few digits and a small exponent that rounds to the same cents. Casting 1e-99999999 would stall."""
     sign, whole, fraction, exponent = (F.regexp_extract(amount, _ANY_AMOUNT, group) for group in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     magnitude = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     bounded = F.greatest(F.least(magnitude, F.lit(VALUE_DIGITS)), F.lit(-VALUE_PLACES - 1)).cast("int").cast("string")
-    short = F.concat(sign, F.lit("0."), F.rpad(digits, VALUE_DIGITS + 1, "0"), F.lit("e"), bounded)
-    return F.when(amount.rlike(_PLAIN_AMOUNT), amount).when(amount.rlike(_ANY_AMOUNT), short).try_cast(money)
+    return F.concat(sign, F.lit("0."), F.rpad(digits, VALUE_DIGITS + 1, "0"), F.lit("e"), bounded)
 
 
 def _with_zeros_for_numbers(text: Column) -> Column:
@@ -152,3 +142,7 @@ def _with_zeros_for_numbers(text: Column) -> Column:
 
 def _sealed(text: Column, seal: Column) -> Column:
     return F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+
+
+def _is_intact(sealed: Column, seal: Column) -> Column:
+    return F.try_variant_get(sealed, "$.pair[1].seal", "bigint").eqNullSafe(seal)
