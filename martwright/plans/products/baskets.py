@@ -8,6 +8,7 @@ from martwright.operators.joins import as_lookup
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize
 
+PAIR = ("product_id", "companion_id")
 LARGEST_PAIRED_BASKET = 500
 
 
@@ -24,7 +25,7 @@ def top_companions(baskets: DataFrame, top: int, largest_paired: int = LARGEST_P
         small.agg(F.collect_list("product_id").alias("products"))
         .select(F.explode("products").alias("product_id"), "products")
         .select("product_id", F.explode("products").alias("companion_id"))
-        .groupBy("product_id", "companion_id")
+        .groupBy(*PAIR)
         .agg(F.count("*").alias("baskets_together"))
     )
     if not large.isEmpty():
@@ -49,15 +50,15 @@ def products_bought_together(spark: SparkSession, data_dir: str, top: int = 5) -
         top_companions(baskets, top)
         .join(popularity.toDF("product_id", "product_baskets"), "product_id")
         .join(popularity.toDF("companion_id", "companion_baskets"), "companion_id")
-        .select("product_id", "companion_id", "companion_rank", "baskets_together", "product_baskets", "companion_baskets")
+        .select(*PAIR, "companion_rank", "baskets_together", "product_baskets", "companion_baskets")
         .withColumns({"confidence": confidence, "lift": confidence * all_baskets / F.col("companion_baskets")})
     )
 
 
 def _with_large_baskets(pairs: DataFrame, in_large: DataFrame, top: int) -> DataFrame:
     """Add the large baskets to the counts of `pairs`, and the pairs that can rank by large baskets alone."""
-    orders = F.sort_array(F.collect_list("order_id")).alias("orders")
-    members = materialize(in_large.groupBy("product_id").agg(orders).withColumn("own", F.sha2(F.to_json("orders"), 256)))
+    by_product = in_large.groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("orders"))
+    members = materialize(by_product.withColumn("own", F.sha2(F.to_json("orders"), 256)))
     places = members.withColumn("place", F.row_number().over(Window.partitionBy("own").orderBy("product_id")))
     classes = places.where("place = 1").select("own", F.explode("orders").alias("order_id"))
     overlaps = materialize(classes.join(classes.toDF("other", "order_id"), "order_id").groupBy("own", "other").count())
@@ -72,4 +73,4 @@ def _with_large_baskets(pairs: DataFrame, in_large: DataFrame, top: int) -> Data
         .withColumn("baskets_together", F.col("baskets_together") + F.coalesce("count", F.lit(0)))
     )
     candidates = by_pair.select(*pairs.columns).union(by_class.select(*pairs.columns))
-    return candidates.groupBy("product_id", "companion_id").agg(F.max("baskets_together").alias("baskets_together"))
+    return candidates.groupBy(*PAIR).agg(F.max("baskets_together").alias("baskets_together"))

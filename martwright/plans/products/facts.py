@@ -35,15 +35,15 @@ def allocate_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     cents = (F.col("total_amount") * 100).cast("decimal(10,0)")
 
     def share(so_far: str, own: Column, of_all: str) -> Column:
-        after, before = (part.cast("decimal(27,0)") for part in (F.col(so_far), F.col(so_far) - own))
-        return F.call_function("div", cents * after, F.col(of_all)) - F.call_function("div", cents * before, F.col(of_all))
+        after, before = (cents * part.cast("decimal(27,0)") for part in (F.col(so_far), F.col(so_far) - own))
+        return F.call_function("div", after, F.col(of_all)) - F.call_function("div", before, F.col(of_all))
 
     by_weight = F.when(F.col("all_weight") > 0, share("weight_so_far", F.col("weight"), "all_weight"))
     allocated = by_weight.otherwise(share("lines_so_far", F.lit(1), "all_lines")).cast("decimal(10,0)") / 100
     filled = running.join(as_lookup(headers.join(sizes, "order_id")), "order_id", "left")
     empty = key_match(items, ["order_id"]).others(headers).withColumnRenamed("total_amount", "allocated_amount")
-    columns = [*LINE, "order_date", "customer_id", "net_amount", allocated.cast("decimal(10,2)").alias("allocated_amount")]
-    return filled.select(*columns).unionByName(empty, allowMissingColumns=True)
+    shared_out = filled.withColumn("allocated_amount", allocated.cast("decimal(10,2)"))
+    return shared_out.select(*empty.columns, *LINE[1:], "net_amount").unionByName(empty, allowMissingColumns=True)
 
 
 @job

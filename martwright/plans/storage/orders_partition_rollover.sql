@@ -15,5 +15,6 @@ placed AS (
     FROM raw_orders
 )
 SELECT row_kind, from_date, to_date, count(place) AS row_count, sum(total_amount)::DECIMAL(28, 2) AS total_amount
-FROM lines LEFT JOIN placed ON place = row_kind OR place <> 'archive' AND order_date >= from_date AND order_date < to_date
+FROM lines
+LEFT JOIN placed ON place = row_kind OR place <> 'archive' AND order_date >= from_date AND order_date < to_date
 GROUP BY ALL

@@ -21,6 +21,9 @@ FACTS = f"""
            (quantity * unit_price::DECIMAL(28, 2) * (1 - coalesce(discount, 0)))::DECIMAL(28, 4) AS net_amount
     FROM raw_order_items i FULL JOIN ({HEADERS}) h USING (order_id)
 """
+SHARES = f"""
+    SELECT order_id, total_amount, net_amount, allocated_amount FROM result LEFT JOIN ({HEADERS}) USING (order_id)
+"""
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
@@ -30,8 +33,7 @@ def test_sales_facts_share_each_total_exactly(spark, request, tiny_slices, table
     assert_same_rows(connection, "SELECT * EXCLUDE (allocated_amount) FROM result", FACTS)
 
     orders = defaultdict(list)
-    shares = f"SELECT order_id, total_amount, net_amount, allocated_amount FROM result LEFT JOIN ({HEADERS}) USING (order_id)"
-    for order_id, total, net_amount, share in connection.sql(shares).fetchall():
+    for order_id, total, net_amount, share in connection.sql(SHARES).fetchall():
         orders[order_id, total].append((Fraction(max(net_amount or 0, 0)), share))
     for (_, total), lines in orders.items():
         weights, shares = zip(*lines)

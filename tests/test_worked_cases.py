@@ -89,7 +89,13 @@ def activity(first, width, run_ts, *period):
 
 @pytest.mark.parametrize(
     ("variant", "first", "width"),
-    [("days", 3, 101), ("months", 1, 101), ("clustered_months", 1, 101), ("bounded_months", 1, 100), ("instant", 2, 100)],
+    [
+        ("days", 3, 101),
+        ("months", 1, 101),
+        ("clustered_months", 1, 101),
+        ("bounded_months", 1, 100),
+        ("instant", 2, 100),
+    ],
 )
 def test_activity_tables(run, variant, first, width):
     assert run(f"customer_activity_{variant}", **ACTIVITY_INPUTS) == bag(activity(first, width, "2024-05-31 12:00"))
@@ -102,7 +108,9 @@ def test_the_versioned_activity_table(run):
 
 
 def test_reconciliation(run):
-    source = table("order_id order_date total_amount", ("a", "2024-03-09", "1.01"), *[("b", None, 2)] * 2, ("c", None, 3))
+    source = table(
+        "order_id order_date total_amount", ("a", "2024-03-09", "1.01"), ("b", None, 2), ("b", None, 2), ("c", None, 3)
+    )
     copy = [
         {"order_id": "a", "order_date": " 03/09/2024", "total_amount": "1.005"},
         {"order_id": "b", "total_amount": "2"},
@@ -167,7 +175,8 @@ def test_join_losses_and_multiplications(run):
 
 
 def test_product_arrays(run):
-    assert run("order_product_arrays", raw_order_items=LINES) == bag([("a", ["P10", "P9", "P9"], 3, 28), ("b", [], 1, None)])
+    expected = [("a", ["P10", "P9", "P9"], 3, 28), ("b", [], 1, None)]
+    assert run("order_product_arrays", raw_order_items=LINES) == bag(expected)
 
 
 def test_top_products_share_ranks_and_count_each_line_once(run):
