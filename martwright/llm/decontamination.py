@@ -92,7 +92,8 @@ class BenchmarkIndex:
         edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
         for text, span in zip(np.searchsorted(bases, edges[:, 0], "right") - 1, edges):
             spans[text].append(tuple(span - bases[text]))
-        return pa.array([(count, spans[text], sorted(item_ids[text])) for text, count in enumerate(words.counts)], _HITS)
+        found = [(count, spans[text], sorted(item_ids[text])) for text, count in enumerate(words.counts)]
+        return pa.array(found, _HITS)
 
 
 def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Row]]:

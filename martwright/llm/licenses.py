@@ -84,6 +84,7 @@ def _matches(identifiers: Column, rules: Sequence[Rule]) -> Column:
     with_minor_versions = F.regexp_replace(sequence, r"(-[1-9])(?=>|-or-later)", "$1.0")
 
     def parsed(outcome: Column) -> Column:
-        return F.struct(F.left(outcome, F.lit(1)).cast("int").alias("rank"), F.substr(outcome, F.lit(2)).alias("license"))
+        rank, name = F.substring(outcome, 1, 1).cast("int"), F.substr(outcome, F.lit(2))
+        return F.struct(rank.alias("rank"), name.alias("license"))
 
     return F.transform(F.array_distinct(F.regexp_extract_all(with_minor_versions, F.lit("<([^>]+)>"), 1)), parsed)

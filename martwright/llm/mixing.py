@@ -130,7 +130,7 @@ def mix(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row, unchanged, as many times as `with_rates` draws for it."""
     needed = dict.fromkeys(["doc_id", "text", mixture.tokens or "text"])
     packed = documents.select(*needed, F.struct(documents.drop("text")["*"]).alias("_others"))
-    repeated = with_rates(packed, mixture, seed).select("text", "_others", F.explode(F.array_repeat(F.lit(0), "copies")))
+    repeated = with_rates(packed, mixture, seed).withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
     return repeated.select("text", "_others.*").to(documents.schema)
 
 
@@ -148,7 +148,8 @@ def _rated(documents: DataFrame, model: DomainModel, descent: Descent, tokens: s
 
     def rate(texts: pa.Array) -> pa.Array:
         n_words, posteriors = shared.value.classify(texts)
-        return pa.StructArray.from_arrays([n_words, rows_as_lists(posteriors), descent.rates(posteriors).round(9)], _RATED)
+        rates = descent.rates(posteriors).round(9)
+        return pa.StructArray.from_arrays([n_words, rows_as_lists(posteriors), rates], _RATED)
 
     rated = per_text(spark, rate, "n_tokens bigint, posteriors array<double>, rate double")
     if tokens:

@@ -30,7 +30,8 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """(keys, n, one column per named level) of the sketches merged by `keys`."""
     group = Window.partitionBy(*keys)
-    shares = merge(sketches, keys).withColumn("share", F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group))
+    share_so_far = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
+    shares = merge(sketches, keys).withColumn("share", share_so_far)
     middle = F.expm1(F.col("bucket") * _BUCKET_WIDTH) * RESOLUTION
     estimates = (F.min(F.when(F.col("share") >= level, middle)).alias(name) for name, level in levels.items())
     return shares.groupBy(*keys).agg(F.sum("n").alias("n"), *estimates)

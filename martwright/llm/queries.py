@@ -91,7 +91,7 @@ def document_token_ids(
 
 
 def store_token_ids(documents: DataFrame, target: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) from newly written shards. The tokenizer defaults to one in TOKENIZER_DIR."""
+    """(doc_id, start, n_tokens, ids_crc32) from new shards. The tokenizer defaults to one in TOKENIZER_DIR."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     stored = read_token_shards(documents.sparkSession, write_token_shards(documents, tokenizer_file, END_ID, target))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

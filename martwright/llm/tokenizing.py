@@ -38,7 +38,8 @@ class Encoder:
         texts = [data[start:end].decode() for start, end in pairwise(bounds.tolist())]
         ids, lengths = [np.empty(0, TOKEN_ID)], []
         for first in range(0, len(texts), TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts[first : first + TEXTS_PER_CALL], add_special_tokens=False)
+            batch = texts[first : first + TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID))
             lengths += map(len, encodings)
         return np.concatenate(ids), offsets_of(lengths)

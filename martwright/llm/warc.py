@@ -113,7 +113,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     records = records.drop("refers_to")
     others = records.where(~is_revisit)
-    originals = others.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *carried)
+    originals = others.select("record_id", "page_id", *carried).toDF("refers_to_record", "refers_to", *carried)
     originals = as_lookup(originals.dropDuplicates(["refers_to_record"]))
     revisits = records.where(is_revisit).drop(*carried).join(originals, "refers_to_record", "left")
     return others.unionByName(revisits, allowMissingColumns=True)

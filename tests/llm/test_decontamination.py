@@ -24,7 +24,8 @@ def assert_equals_brute_force(spark, texts, items, length=10, **options):
 
 def test_a_passage_is_found_through_case_and_punctuation(spark):
     items = [(9, "one two three four five six seven eight nine ten eleven"), (10, "Short item!")]
-    text = "x ONE, two;three\nfour five_six seven eight nine ten. y short-item one two three four five six seven eight nine"
+    text = "x ONE, two;three\nfour five_six seven eight nine ten. y short-item"
+    text += " one two three four five six seven eight nine"
     [row] = find_contamination(frame(spark, [(1, text)], DOCUMENTS), frame(spark, items, ITEMS)).collect()
     assert (row.n_words, row.n_hit, row.hit_spans, row.item_ids) == (23, 12, [(1, 11), (12, 14)], ["10", "9"])
 
@@ -69,5 +70,6 @@ def test_clashing_columns_are_replaced_by_the_search_and_kept_by_the_filter(spar
     rows = [("mine", "clean", 1, "a"), ("mine", "the item", 2, "b"), (None, None, None, None)]
     documents = frame(spark, rows, "n_hit string, text string, others int, fields string")
     benchmark = frame(spark, [(1, "the item")], ITEMS)
-    assert find_contamination(documents, benchmark).select("n_hit", "fields").collect() == [(0, "a"), (2, "b"), (0, None)]
+    marked = find_contamination(documents, benchmark)
+    assert marked.select("n_hit", "fields").collect() == [(0, "a"), (2, "b"), (0, None)]
     assert drop_contaminated(documents, benchmark).collect() == [rows[0], rows[2]]

@@ -11,7 +11,7 @@ from tests.support import column, final_plan, frame
 
 LINES = ["A title", prose(1, 40), "No.", prose(2, 9), "A heading", prose(3, 120), "One item", "The end."]
 ARTICLE = "<h1>{}</h1><p>{}<p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}</ul><p>{}</p>".format(*LINES)
-MENU = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 1 + number % 3)}</a></li>' for number in range(6)) + "</ul>"
+MENU = "<ul>" + "".join(f'<li><a href="/">{prose(seed, 1 + seed % 3)}</a></li>' for seed in range(6)) + "</ul>"
 ASIDE, REMARK = prose(4, 12), prose(5, 300)
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"

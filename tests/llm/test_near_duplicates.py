@@ -71,9 +71,8 @@ def test_comparisons_grow_linearly_with_large_groups(spark, monkeypatch):
 def test_bands_meet_as_often_as_theory_says():
     bands, draw = TensoredBands(size=4, minhashes=5), np.random.default_rng(0)
     unions = draw.integers(0, 1 << 64, (2000, 100), np.uint64)
-    one, other = (
-        np.array(bands.signatures(list(sets)).field("half_keys").to_pylist()) for sets in (unions[:, 10:], unions[:, :90])
-    )
+    signatures = (bands.signatures(list(sets)) for sets in (unions[:, 10:], unions[:, :90]))
+    one, other = (np.array(signature.field("half_keys").to_pylist()) for signature in signatures)
     met = (one == other)[:, 0::2].any(axis=1) & (one == other)[:, 1::2].any(axis=1)
     assert 1 - met.mean() == pytest.approx(bands.miss_probability(0.8), abs=0.04)
     assert TensoredBands().miss_probability(0.8) < 1e-5

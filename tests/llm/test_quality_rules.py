@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from martwright.llm.quality_rules import apply_quality_rules, with_text_counts
 from martwright.llm.quantiles import RELATIVE_ERROR, RESOLUTION, quantiles, sketch

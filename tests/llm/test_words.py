@@ -29,4 +29,5 @@ def test_words_and_their_hashes(table, pattern, texts):
 
 def test_pieces_are_bounded_and_never_cut_a_text():
     texts = ["a" * 4, None, "b" * 50, "", "c" * 4, "d" * 4]
-    assert [piece.to_pylist() for piece in pieces(pa.array(texts), 10)] == [texts[:2], texts[2:3], texts[3:5], texts[5:]]
+    found = [piece.to_pylist() for piece in pieces(pa.array(texts), 10)]
+    assert found == [texts[:2], texts[2:3], texts[3:5], texts[5:]]
