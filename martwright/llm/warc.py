@@ -19,6 +19,7 @@ from martwright.llm.columns import uniform
 from martwright.llm.tasks import Batches, new_output_folder, open_file, per_task, publishing, task_file_name
 from martwright.llm.warc_format import InvalidArchive, dictionary_frame, format_record, read_records, sha1_base32
 from martwright.operators.joins import as_lookup, broadcast_if_few
+from martwright.sources.inputs import mark_landed
 from martwright.sources.scratch import materialize
 
 SUFFIX = ".warc.zst"
@@ -49,8 +50,9 @@ def write_warc(
 ) -> str:
     """Write one record per row of (page_id, url, html), with the html in UTF-8 as its payload.
 
-    Returns the folder, which must be new or empty and defaults to scratch space. Of pages with equal payloads of
-    at least `min_revisit_bytes`, that with the largest integer id is a response and the others revisit it.
+    Returns the folder, which must be new or empty and defaults to scratch space. It is marked as landed once all
+    archives are whole. Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest integer
+    id is a response and the others revisit it.
 
     A null html is empty, and a null or empty url is about:blank. A page without an id is always a response. A
     repeated row gives its record again. Other columns are ignored, and no pages give no archive.
@@ -75,6 +77,7 @@ def write_warc(
 
     archives = per_task(_with_originals(pages, min_revisit_bytes), write_archive, "archive string")
     archives.write.format("noop").mode("append").save()
+    mark_landed(spark, folder)
     return folder
 
 

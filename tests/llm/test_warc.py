@@ -10,6 +10,7 @@ import zstandard
 from martwright.llm.warc import read_warc, resolve_revisits, write_warc
 from martwright.llm.warc_format import DICTIONARY_MAGIC, dictionary_frame, format_record, read_records
 from martwright.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from martwright.sources.inputs import require_landed
 from tests.llm.plain import prose
 from tests.support import bag, column, frame
 
@@ -63,7 +64,8 @@ def test_no_pages_give_no_records(spark):
 def test_a_plain_zstandard_reader_can_open_the_archive_with_its_dictionary(spark, data_dir, target):
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     write_warc(pages, target)
-    [data] = [file.read_bytes() for file in Path(target).iterdir()]
+    require_landed(spark, target)
+    [data] = [file.read_bytes() for file in Path(target).glob("*.warc.zst")]
     magic, size = struct.unpack_from("<II", data)
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size]))
     content = zstandard.ZstdDecompressor(dict_data=dictionary).stream_reader(data, read_across_frames=True).read()
