@@ -4,6 +4,7 @@ No layout changes, adds or drops a row, and none sends all rows of one value to
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -25,6 +26,7 @@ SMALLEST_FILE_BYTES = 4 << 20
 LOOKUP_PAGE_ROWS = 512
 LOOKUP_ROW_GROUP_BYTES = 16 << 20
 WRITERS_PER_VALUE = 8
+MAX_ADDITIONS = 64
 MAX_RANK_BITS = 12
 SAMPLES_PER_RANK = 32
 
@@ -176,6 +178,13 @@ def compact(table: Table, order: Sequence[str], max_files: int | None = None) ->
     return Table(table.spark, table.path, table.schema, described).replace(table.scan())
 
 
+def merge_additions(table: Table) -> None:
+    """Rewrite the partitions that have been added to so often that listing their folders starts to cost."""
+    additions = Counter(name if table.layout.partition else None for name in table.partitions)
+    if crowded := [name for name, folders in additions.items() if folders > MAX_ADDITIONS]:
+        table.replace_partitions(crowded, table.scan(crowded))
+
+
 def with_file_position(stored: DataFrame) -> DataFrame:
     """Add to a scan the number of each row's file in the order written, and the row's place in it, both from 1.
 

@@ -7,6 +7,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.layouts import merge_additions
 from martwright.session import fewer_shuffle_partitions
 from martwright.sources.files import Files
 from martwright.sources.inputs import LANDED_MARKER, read_input
@@ -32,7 +33,8 @@ def catch_up(
 
     The checkpoint is kept in `target`. After a crash Spark hands over the last batch again, so `apply` has to be
     safe to repeat. A mark names the checkpoint and the batch. The stream fails if one of `tables` has the mark of
-    another checkpoint or of a later batch, since it would skip or double rows.
+    another checkpoint or of a later batch, since it would skip or double rows. At the end, their partitions are
+    merged where many batches have piled up.
 
     Spark keeps one state store per shuffle partition, and writes a file for each with every batch;
     `max_state_stores` limits that for a stream whose state is small.
@@ -51,6 +53,8 @@ def catch_up(
     with fewer_shuffle_partitions(spark, max_state_stores) if max_state_stores else nullcontext():
         query = writer.start(checkpointLocation=checkpoint)
     query.awaitTermination()
+    for table in tables:
+        merge_additions(table)
 
 
 def replay(

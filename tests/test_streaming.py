@@ -46,6 +46,14 @@ def test_a_small_state_is_kept_in_few_stores_whatever_the_session_shuffles(spark
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
+def test_folders_of_many_batches_are_merged(spark, small_dir, target, monkeypatch):
+    monkeypatch.setattr("martwright.operators.layouts.MAX_ADDITIONS", 1)
+    job = clickstream.stream_clickstream_landing
+    assert_matches_sql(job, job(spark, small_dir, target=target), small_dir)
+    tables = clickstream.ClickstreamLanding(spark, target)
+    assert len(tables.arrivals.partitions) == 1 and len(tables.events.partitions) == len(set(tables.events.partitions))
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, target):
     def deliver(name, *times):
         rows = [{"user_id": "C1", "event_ts": at(time), "event_type": name} for time in times]
