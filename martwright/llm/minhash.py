@@ -10,6 +10,7 @@ import xxhash
 from martwright.llm.words import Words, as_lists, offsets_of, rows_as_lists, runs, scramble, sorted_distinct
 
 SIGNATURE = "n_shingles bigint, digest binary, half_keys array<bigint>"
+BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,12 @@ class Similarity:
         sets = self.hashed_sets(texts)
         return as_lists(np.concatenate(sets).view(np.int64), np.array([len(shingles) for shingles in sets]))
 
+    def parity_bitmaps(self, texts: pa.Array) -> pa.Array:
+        """Bitmaps in which each shingle flips one bit, so two differ in no more bits than their sets in shingles."""
+        bits = 64 * BITMAP_WORDS
+        flips = (np.bincount((shingles % bits).astype(np.intp), minlength=bits) for shingles in self.hashed_sets(texts))
+        return rows_as_lists(np.array([np.packbits(counts & 1) for counts in flips]).view(np.int64))
+
     def holds(self, texts: pa.Array, other_texts: pa.Array) -> pa.Array:
         """Whether each pair of texts is alike, by the shingles themselves and not by their hashes."""
 

@@ -1,10 +1,10 @@
 """Grouping documents that are copies or near copies of each other.
 
 1. Documents with equal shingle sets are linked to the first of them, which stands for all from then on.
-2. Those that meet in a bucket of the tensored MinHash tables are compared with the bucket's pivot, its most
-   typical member. A bucket of n near copies thus takes n comparisons, however large n is.
-3. Where a bucket still holds several groups, links between them may have been passed over. An exact prefix
-   filter picks the pairs of different groups that can be alike, and these are compared too.
+2. Those that meet in buckets of the tensored MinHash tables are compared with the few pivots, the buckets' most
+   typical members, that they meet most often. A group of n near copies thus takes about 3n comparisons.
+3. Where a bucket still holds several groups, links between them may have been passed over. Exact prefix and
+   bitmap filters pick the pairs of different groups that can be alike, and these are compared too.
 
 No bucket is capped or gathered in one task, and members of one group are never paired.
 """
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from martwright.llm.columns import uniform, unused_name
 from martwright.llm.components import at_root, connected_components, followed_by
-from martwright.llm.minhash import SIGNATURE, Similarity, TensoredBands
+from martwright.llm.minhash import BITMAP_WORDS, SIGNATURE, Similarity, TensoredBands
 from martwright.llm.tasks import per_row, per_text
 from martwright.operators.joins import as_lookup, broadcast_if_few
 from martwright.sources.scratch import materialize
 
+PIVOTS_TRIED = 3
+CELL_DOCUMENTS = 4096
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), bands: TensoredBands = TensoredBands()
@@ -41,7 +44,8 @@ def near_duplicate_groups(
     pairs = materialize(_pivot_pairs(originals))
     compared = materialize(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct())
     texts = materialize(texts.join(broadcast_if_few(compared), "doc_id", "left_semi").distinct())
-    roots = connected_components(_confirmed(pairs, texts, similarity).union(copies.select("original", "doc_id")))
+    links = _confirmed(pairs.where("is_tried"), texts, similarity)
+    roots = connected_components(links.union(copies.select("original", "doc_id")))
 
     unsettled = texts.join(broadcast_if_few(materialize(_unsettled(pairs, roots))), "doc_id")
     passed_over = _confirmed(materialize(_possible_pairs(unsettled, similarity)), texts, similarity)
@@ -82,7 +86,7 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(signed: DataFrame) -> DataFrame:
-    """The distinct pairs of a bucket's pivot (one) and another of its members (other).
+    """The distinct pairs of a bucket's pivot (one) and another of its members (other), and which to try first.
 
     Table keys are formed only of half keys that some other document has too, as no others can meet. The pivot is
     the member whose half keys are the most common, which in a group of edited copies is the least edited.
@@ -104,7 +108,9 @@ def _pivot_pairs(signed: DataFrame) -> DataFrame:
     )
     buckets = members.groupBy("bucket").agg(F.max_by("doc_id", "weight").alias("one"), F.count("*").alias("size"))
     met = members.join(as_lookup(buckets.where(F.col("size") > 1)), "bucket")
-    return met.where(F.col("doc_id") != F.col("one")).select("one", F.col("doc_id").alias("other")).distinct()
+    meetings = met.where(F.col("doc_id") != F.col("one")).groupBy("one", F.col("doc_id").alias("other")).count()
+    place = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("count"), "one"))
+    return meetings.select("one", "other", (place <= PIVOTS_TRIED).alias("is_tried"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -115,8 +121,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """(doc_id, root) of the documents that share a pivot with a document of another group."""
-    members = at_root(pairs.withColumn("root", F.col("other")), "root", roots)
+    """(doc_id, root) of a pivot's members if they are of several groups. It counts as one unless tried with all."""
+    untried = pairs.where(~F.col("is_tried")).select("one", "one").distinct()
+    members = at_root(pairs.select("one", "other").union(untried).withColumn("root", F.col("other")), "root", roots)
     pivots = members.groupBy("one").agg((F.min("root") != F.max("root")).alias("is_mixed"))
     mixed = members.join(as_lookup(pivots.where("is_mixed")), "one")
     return mixed.select(F.col("other").alias("doc_id"), "root").distinct()
@@ -125,29 +132,59 @@ def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 def _possible_pairs(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs (one, other) of different roots, among them every such pair that is alike.
 
-    Shingles are joined first to the groups that hold them and only then to those groups' documents, so that
-    two members of one group never meet, not even to be told apart.
+    Documents meet on their prefix shingles, and the filters are part of the join, so a pair that fails them is
+    never a row. Only for a family of texts just short of alike does the work of filtering grow with its square.
+    """
+    documents = documents.withColumn("variant", F.xxhash64("text"))
+    bitmap = per_text(documents.sparkSession, similarity.parity_bitmaps, "array<bigint>")
+    # With an array in place of these columns, the join's code would be too long for the JVM to compile.
+    words = {f"bits_{word}": bitmap[word] for word in range(BITMAP_WORDS)}
+    bitmaps = documents.withColumns(words).select("doc_id", "variant", *words)
+    entries = materialize(_in_cells(materialize(_prefixes(documents, similarity))).join(bitmaps, ["doc_id", "variant"]))
+
+    smaller = entries.where("reach >= size").alias("a")
+    larger = entries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells_to_visit") - 1))).alias("b")
+    differences = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
+    return (
+        larger.join(smaller, ["shingle", "cell"])
+        .where("a.root != b.root AND (a.size < b.size OR a.size = b.size AND a.doc_id < b.doc_id)")
+        .where("a.size <= b.reach AND b.size <= a.reach")
+        .where(f"{100 + similarity.percent} * ({differences}) <= {100 - similarity.percent} * (a.size + b.size)")
+        .select(F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other"))
+        .distinct()
+    )
+
+
+def _in_cells(prefixes: DataFrame) -> DataFrame:
+    """Deal the documents of each shingle into cells of bounded size, which different tasks can search.
+
+    The shingle's largest group gets the last cells, and its members need not visit these.
     """
-    larger = materialize(_prefixes(documents, similarity)).toDF("shingle", "other", "root", "size", "reach")
-    smaller = larger.where("reach >= size").toDF("shingle", "one", "one_root", "one_size", "one_reach")
-    groups = smaller.groupBy("shingle", "one_root").agg(
-        F.min("one_size").alias("one_size"), F.max("one_reach").alias("one_reach")
+    indexed_size = F.when(F.col("reach") >= F.col("size"), F.col("size"))
+    groups = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("members"), F.min(indexed_size).alias("least"))
+    shingles = groups.groupBy("shingle").agg(
+        F.max(F.struct("members", "root"))["root"].alias("largest"),
+        F.ceil(F.max("members") / CELL_DOCUMENTS).alias("its_cells"),
+        F.ceil((F.sum("members") - F.max("members")) / CELL_DOCUMENTS).alias("other_cells"),
+        F.min("least").alias("least"),
+    )
+    contested = prefixes.join(as_lookup(shingles.where("other_cells > 0")), "shingle").where("least <= reach")
+    return contested.selectExpr(
+        *prefixes.columns,
+        "if(root = largest, other_cells + pmod(hash(doc_id), its_cells), pmod(hash(doc_id), other_cells)) AS cell",
+        "if(root = largest, other_cells, other_cells + its_cells) AS cells_to_visit",
     )
-    within_reach = "root != one_root AND one_size <= least(size, reach) AND size <= one_reach"
-    near_groups = larger.join(as_lookup(groups), "shingle").where(within_reach).drop("one_size", "one_reach")
-    near = as_lookup(near_groups).join(smaller, ["shingle", "one_root"]).where(within_reach)
-    return near.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
 
 
 def _prefixes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """(shingle, doc_id, root, size, reach) for each shingle that can be the rarest which alike documents share.
+    """(shingle, doc_id, variant, root, size, reach) for each shingle that can be the rarest that alike texts share.
 
     Two such documents share at most that shingle and the commoner ones. reach is the size of the largest set for
     which that many are enough (Xiao et al., 2008). Shingles held by one group alone count for nothing, so
     documents with only a passage in common give no rows at all.
     """
     hashed = per_text(documents.sparkSession, similarity.hashed_lists, "array<bigint>")
-    sets = documents.select("doc_id", "root", F.xxhash64("text").alias("variant"), hashed.alias("shingles"))
+    sets = documents.select("doc_id", "root", "variant", hashed.alias("shingles"))
     held = sets.withColumn("size", F.size("shingles").cast("bigint")).withColumn("shingle", F.explode_outer("shingles"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("mixed"))
     commonest_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("holders"), "shingle")
@@ -156,5 +193,5 @@ def _prefixes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
         .where(100 * F.col("overlap") >= similarity.percent * F.col("size"))
         .withColumn("reach", F.expr(f"overlap * {100 + similarity.percent} div {similarity.percent} - size"))
-        .select("shingle", "doc_id", "root", "size", "reach")
+        .select("shingle", "doc_id", "variant", "root", "size", "reach")
     )

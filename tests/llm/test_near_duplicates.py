@@ -28,7 +28,8 @@ def numbered(texts):
 
 
 @pytest.mark.parametrize("length", [2, 5])
-def test_families_around_the_threshold(spark, setting, length):
+def test_families_around_the_threshold(spark, setting, monkeypatch, length):
+    monkeypatch.setattr(near_duplicates, "CELL_DOCUMENTS", 4)
     if length == 5:
         setting(MAX_BROADCAST_ROWS_SETTING, "0")
         setting("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -42,13 +43,21 @@ def test_families_around_the_threshold(spark, setting, length):
     assert groups(spark, documents, length) == plain.near_duplicates(documents, length)
 
 
-def test_links_between_members_are_found_when_the_pivot_is_like_none(spark, monkeypatch):
+@pytest.mark.parametrize("pairs", [[(0, 1, True), (0, 2, True), (0, 3, True)], [(0, 2, True), (1, 2, False)]])
+def test_links_are_found_between_members_and_to_pivots_that_were_not_tried(spark, monkeypatch, pairs):
     texts = [prose(0, 100), prose(1, 100), edited(prose(1, 100), 2, 3), prose(3, 100)]
-    through_first = frame(spark, [(0, 1), (0, 2), (0, 3)], "one bigint, other bigint")
+    through_first = frame(spark, pairs, "one bigint, other bigint, is_tried boolean")
     monkeypatch.setattr(near_duplicates, "_pivot_pairs", lambda signed: through_first)
     assert [root for _, (_, root) in sorted(groups(spark, enumerate(texts), 2).items())] == [0, 1, 1, 3]
 
 
+def test_the_filters_alone_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIVOTS_TRIED", 0)
+    texts = [edited(prose(seed % 5, 50 + seed % 17, vocabulary=30), seed, 1 + seed % 4) for seed in range(200)]
+    documents = numbered([*texts, "a b c d e", "a b c d e f"])
+    assert groups(spark, documents, 2) == plain.near_duplicates(documents, 2)
+
+
 def test_odd_texts_exact_thresholds_and_a_very_long_pair(spark):
     long = prose(1, 120_000)
     at_threshold = ["a b c d e", "a b c d e f", "p q r s", "p q r s t", "k l k l k l", "K  l\nk"]
@@ -60,12 +69,13 @@ def test_comparisons_grow_linearly_with_large_groups(spark, monkeypatch):
     base, passage, compared, confirm = prose(1, 200), prose(2, 120), [], near_duplicates._confirmed
     texts = [base] * 600 + [edited(base, seed, 3) for seed in range(600)] + [edited(base, 0, 14)]
     texts += [f"{passage} {prose(seed, 20, vocabulary=10**9)}" for seed in range(600)]
+    texts += [edited(prose(3, 200), 1000 + seed, 10) for seed in range(600)]
     monkeypatch.setattr(
         near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest)
     )
     roots = [root for _, (_, root) in sorted(groups(spark, enumerate(texts), 2).items())]
-    assert roots == [0] * 1200 + list(range(1200, 1801))
-    assert sum(compared) < 40 * len(texts)
+    assert roots == [0] * 1200 + list(range(1200, 2401))
+    assert sum(compared) < 3 * len(texts)
 
 
 def test_bands_meet_as_often_as_theory_says():
