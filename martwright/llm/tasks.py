@@ -21,12 +21,22 @@ from martwright.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 _supplying = threading.Lock()
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Supply the library, and keep batches small unless the session has chosen a size. Both sides hold each whole."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Let the executors import the library. One that was itself imported from an archive came with the job."""
     with _supplying:
         if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
@@ -47,7 +57,7 @@ def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], retur
         for texts in batches:
             yield from map(compute, pieces(texts))
 
-    supply_package(spark)
+    prepare_session(spark)
     return F.arrow_udf(each_piece, returns)(F.col(text).cast("string"))
 
 
@@ -57,13 +67,13 @@ def per_row(spark: SparkSession, compute: Callable[..., pa.Array], returns: str,
     def each_batch(*arrays: pa.Array) -> pa.Array:
         return compute(*arrays)
 
-    supply_package(spark)
+    prepare_session(spark)
     return F.arrow_udf(each_batch, returns)(*inputs)
 
 
 def per_task(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that `compute` makes of each task's stream of Arrow batches."""
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 

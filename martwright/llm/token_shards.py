@@ -24,7 +24,7 @@ from martwright.sources.table import LOT
 BLOCK_TOKENS = 1 << 16
 COMPRESSION_LEVEL = 3
 ENCODE_BYTES = 3 << 20
-READ_TOKENS = 1 << 20
+READ_TOKENS = 1 << 19
 
 
 def write_token_shards(
@@ -64,6 +64,7 @@ def write_token_shards(
                     shard.add(doc_ids[: len(texts)], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id))
                     doc_ids = doc_ids[len(texts) :]
             shard.finish()
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch({"file": [name], "n_documents": [shard.n_documents], "n_tokens": [shard.n_tokens]})
 
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
