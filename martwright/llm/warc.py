@@ -1,10 +1,12 @@
-"""Storing web pages as Zstandard WARC archives, and reading such archives. Tasks stream one archive each."""
+"""Storing web pages as Zstandard WARC archives, one per task, and reading such archives in splits."""
 
 import io
+import math
 import re
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote, unquote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -17,7 +19,15 @@ from pyspark.sql.types import StructType
 
 from martwright.llm.columns import uniform
 from martwright.llm.tasks import Batches, new_output_folder, open_file, per_task, publishing, task_file_name
-from martwright.llm.warc_format import InvalidArchive, dictionary_frame, format_record, read_records, sha1_base32
+from martwright.llm.warc_format import (
+    InvalidArchive,
+    Split,
+    dictionary_frame,
+    find_splits,
+    format_record,
+    read_records,
+    sha1_base32,
+)
 from martwright.operators.joins import as_lookup, broadcast_if_few
 from martwright.sources.inputs import mark_landed
 from martwright.sources.scratch import materialize
@@ -31,6 +41,7 @@ COMPRESSION_LEVEL = 3
 DICTIONARY_BYTES = 110 << 10
 DICTIONARY_SAMPLE_PAGES = 1_000
 DICTIONARY_SAMPLE_BYTES = 16 << 10
+SPLIT_BYTES = 64 << 20
 BATCH_BYTES = 4 << 20
 RECORD_OVERHEAD_BYTES = 1 << 10
 
@@ -81,21 +92,27 @@ def write_warc(
     return folder
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True, with_payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, with_payloads: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One `RECORD` row for each record of the .warc.zst archives at or below `path`.
 
     Versions, mandatory headers, lengths, checksums and digests are checked. A fault fails the job or, unless
-    `strict`, gives a row with only its archive, offset and fault. payload_bytes and payload_digest (SHA-1 in base
-    32) describe what the record itself holds, which for a revisit is nothing; see `resolve_revisits`.
+    `strict`, gives a row with only its archive, offset and fault, and the records after it are still read.
+    payload_bytes and payload_digest (SHA-1 in base 32) describe what the record itself holds, which for a revisit
+    is nothing; see `resolve_revisits`.
+
+    A task decodes about `split_bytes`: several small archives, or a part of a large one.
     """
+    if split_bytes < 1:
+        raise ValueError("a split needs at least one byte")
     schema = to_arrow_schema(StructType.fromDDL(RECORD))
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    archives = listing.load(path).select("path")
 
-    def read_archives(batches: Batches) -> Batches:
+    def read_splits(batches: Batches) -> Batches:
         rows, size = [], 0
-        for address in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for row in _record_rows(unquote(address), strict):
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            address = split.pop("archive")
+            for row in _record_rows(address, Split(**split), strict):
                 rows.append(row if with_payloads else row | {"payload": None})
                 size += row.get("payload_bytes", 0) + RECORD_OVERHEAD_BYTES
                 if size >= BATCH_BYTES:
@@ -103,7 +120,7 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True, with_payloads
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    records = per_task(archives.repartition(max(archives.count(), 1)), read_archives, RECORD)
+    records = per_task(_splits(spark, path, split_bytes), read_splits, RECORD)
     return records if with_payloads else records.drop("payload")
 
 
@@ -173,9 +190,31 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
     return format_record(headers, http.encode() + (b"" if is_revisit else payload))
 
 
-def _record_rows(address: str, strict: bool) -> Iterator[dict]:
-    with io.BufferedReader(open_file(address), 1 << 20) as stream:
-        for offset, headers, payload, fault in read_records(stream):
+def _splits(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """One row (archive, `Split`) per part of an archive, dealt evenly to as many tasks as their bytes call for."""
+
+    def cut_archives(batches: Batches) -> Batches:
+        for address in map(unquote, chain.from_iterable(batch["path"].to_pylist() for batch in batches)):
+            with _open_archive(address) as stream:
+                found = [{"archive": address, **split._asdict()} for split in find_splits(stream, split_bytes)]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    columns = "archive string, start bigint, end bigint, dictionary_at bigint"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    splits = materialize(per_task(listing.load(path).select("path"), cut_archives, columns))
+    count, size = splits.agg(F.count("*"), F.sum(F.col("end") - F.col("start"))).first()
+    tasks = max(math.ceil((size or 0) / split_bytes), spark.sparkContext.defaultParallelism)
+    return splits.repartitionByRange(max(min(tasks, count), 1), "archive", "start")
+
+
+def _open_archive(address: str) -> BinaryIO:
+    return io.BufferedReader(open_file(address), 1 << 20)
+
+
+def _record_rows(address: str, split: Split, strict: bool) -> Iterator[dict]:
+    with _open_archive(address) as stream:
+        for offset, headers, payload, fault in read_records(stream, split):
             if fault and strict:
                 raise InvalidArchive(f"{address} at byte {offset}: {fault}")
             yield {"archive": address, "offset": offset, "fault": fault} | ({} if fault else _fields(headers, payload))

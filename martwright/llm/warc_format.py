@@ -6,10 +6,14 @@ it is one record, so a record can be read from its offset alone, and a damaged o
 
 import base64
 import hashlib
+import io
 import re
 import struct
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+import sys
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -23,6 +27,11 @@ MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length
 TYPES_WITH_TARGET = ("response", "resource", "request", "revisit", "conversion", "continuation")
 BLANK_LINE = b"\r\n\r\n"
 
+MAX_HEADER_BYTES = 32 << 20
+# Spark and Arrow hold no larger binary value.
+MAX_BLOCK_BYTES = (1 << 31) - 1
+SEARCH_BYTES = 64 << 10
+
 _HEADER_NAME = re.compile(r"[\w!#$%&'*+.^`|~-]+", re.ASCII)
 _HEADER_FORMS = {
     "warc-record-id": re.compile(r"<[A-Za-z][\w+.-]*:\S+>"),
@@ -35,6 +44,17 @@ class InvalidArchive(ValueError):
     """A frame or a record breaks the format."""
 
 
+_FAULTS = (InvalidArchive, zstandard.ZstdError)
+
+
+class Split(NamedTuple):
+    """The frames that begin from `start` up to `end`, and the offset of the last dictionary frame before them."""
+
+    start: int = 0
+    end: int = sys.maxsize
+    dictionary_at: int | None = None
+
+
 def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -51,35 +71,66 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return b"".join((VERSIONS[-1], lines.encode(), BLANK_LINE, block, BLANK_LINE))
 
 
-def read_records(stream: BinaryIO) -> Iterator[tuple[int, dict[str, str] | None, bytes | None, str | None]]:
+def find_splits(stream: BinaryIO, split_bytes: int) -> Iterator[Split]:
+    """Cut an archive at the first frame after every `split_bytes`. Nothing is decoded, and the last part not read.
+
+    Frames are followed by their lengths. A search for their magic number would also find archives inside payloads.
+    """
+    size, start, dictionary_at = stream.seek(0, io.SEEK_END), stream.seek(0), None
+    while size - start > split_bytes:
+        in_force = dictionary_at
+        while (offset := stream.tell()) < start + split_bytes:
+            try:
+                if _magic(_next_frame(stream)) == DICTIONARY_MAGIC:
+                    dictionary_at = offset
+            except _FAULTS:
+                _seek_data_frame(stream, offset + 1)
+        yield Split(start, offset, in_force)
+        start = offset
+    if start < size:
+        yield Split(start, size, dictionary_at)
+
+
+def read_records(
+    stream: BinaryIO, split: Split = Split()
+) -> Iterator[tuple[int, dict[str, str] | None, bytes | None, str | None]]:
     """(offset, headers, payload, None) for each valid record, and (offset, None, None, fault) for any other.
 
-    Reading ends with a fault where the archive is cut off or the next frame cannot be found.
+    The lengths in a faulty frame cannot be trusted, so reading goes on at the next magic number after its start.
     """
     decompressor = zstandard.ZstdDecompressor()
-    while True:
-        offset = stream.tell()
+    if split.dictionary_at is not None:
+        stream.seek(split.dictionary_at)
+        # A damaged dictionary is reported by the split that holds it.
+        with suppress(*_FAULTS):
+            decompressor = _with_dictionary(_next_frame(stream))
+    stream.seek(split.start)
+    while (offset := stream.tell()) < split.end:
         try:
             if (frame := _next_frame(stream)) is None:
                 return
-            magic = int.from_bytes(frame[:4], "little")
-            if magic == DICTIONARY_MAGIC:
-                decompressor = _with_dictionary(frame[8:])
-        except (InvalidArchive, zstandard.ZstdError) as fault:
+            if _magic(frame) == DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(frame)
+            elif _magic(frame) == DATA_MAGIC:
+                yield offset, *parse_record(decompressor.read_to_iter(frame)), None
+        except _FAULTS as fault:
             yield offset, None, None, str(fault)
-            return
-        if magic == DATA_MAGIC:
-            try:
-                yield offset, *parse_record(decompressor.decompressobj().decompress(frame)), None
-            except (InvalidArchive, zstandard.ZstdError) as fault:
-                yield offset, None, None, str(fault)
+            _seek_data_frame(stream, offset + 1)
+
 
+def parse_record(chunks: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
+    """The headers, with names in lower case, and the payload: the block without its HTTP headers, if any.
 
-def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers, with names in lower case, and the payload: the block without its HTTP headers, if any."""
-    head, _, rest = record.partition(BLANK_LINE)
+    Chunks are taken only until the stated length is passed, so a small frame cannot inflate far beyond it.
+    """
+    beginning = _gather(chunks, lambda held: BLANK_LINE in held or len(held) > MAX_HEADER_BYTES)
+    head, _, rest = beginning.partition(BLANK_LINE)
+    if len(head) > MAX_HEADER_BYTES:
+        raise InvalidArchive("the headers do not end")
     headers = _parse_headers(head)
-    length = int(headers["content-length"])
+    if (length := int(headers["content-length"])) > MAX_BLOCK_BYTES:
+        raise InvalidArchive(f"no row can hold a Content-Length of {length}")
+    rest = _gather(chain([rest], chunks), lambda held: len(held) > length + len(BLANK_LINE))
     block = rest[:length]
     if rest[length:] != BLANK_LINE:
         raise InvalidArchive(f"the record does not end after its Content-Length of {length}")
@@ -93,6 +144,15 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, payload
 
 
+def _gather(chunks: Iterator[bytes], is_enough: Callable[[bytearray], bool]) -> bytes:
+    held = bytearray()
+    for chunk in chunks:
+        held += chunk
+        if is_enough(held):
+            break
+    return bytes(held)
+
+
 def _parse_headers(head: bytes) -> dict[str, str]:
     version, *lines = re.sub(rb"\r\n[ \t]+", b" ", head).split(b"\r\n")
     if version not in VERSIONS:
@@ -125,7 +185,12 @@ def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:
             raise InvalidArchive(f"{name} does not match")
 
 
-def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
+def _magic(frame: bytes) -> int:
+    return int.from_bytes(frame[:4], "little")
+
+
+def _with_dictionary(frame: bytes) -> zstandard.ZstdDecompressor:
+    content = frame[8:]
     if content.startswith(zstandard.FRAME_HEADER):
         content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
@@ -141,7 +206,7 @@ def _next_frame(stream: BinaryIO) -> bytes | None:
             raise InvalidArchive("the archive is cut off")
         return parts[-1]
 
-    magic = int.from_bytes(parts[0], "little")
+    magic = _magic(parts[0])
     if not parts[0]:
         return None
     if magic in SKIPPABLE_MAGICS:
@@ -152,8 +217,22 @@ def _next_frame(stream: BinaryIO) -> bytes | None:
         while not is_last:
             block = int.from_bytes(take(3), "little")
             is_last, is_one_repeated_byte, size = block & 1, block >> 1 & 3 == 1, block >> 3
+            if size > zstandard.BLOCKSIZE_MAX:
+                raise InvalidArchive("a Zstandard block has an impossible length")
             take(1 if is_one_repeated_byte else size)
         take(4 if has_checksum else 0)
     else:
         raise InvalidArchive("no Zstandard frame begins here")
     return b"".join(parts)
+
+
+def _seek_data_frame(stream: BinaryIO, offset: int) -> None:
+    """Move to the first magic number of a data frame from `offset` on, or else to the end of the archive."""
+    while True:
+        stream.seek(offset)
+        window = stream.read(SEARCH_BYTES)
+        if (found := window.find(zstandard.FRAME_HEADER)) >= 0:
+            stream.seek(offset + found)
+        if found >= 0 or len(window) < SEARCH_BYTES:
+            return
+        offset += SEARCH_BYTES - len(zstandard.FRAME_HEADER)

@@ -1,14 +1,24 @@
 """Archives give back their pages, and faults are named. All records are made up, and some corrupted on purpose."""
 
 import io
+import random
 import struct
+import tracemalloc
 from pathlib import Path
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from martwright.llm.warc import read_warc, resolve_revisits, write_warc
-from martwright.llm.warc_format import DICTIONARY_MAGIC, dictionary_frame, format_record, read_records
+from martwright.llm.warc_format import (
+    DICTIONARY_MAGIC,
+    SEARCH_BYTES,
+    dictionary_frame,
+    find_splits,
+    format_record,
+    read_records,
+)
 from martwright.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from martwright.sources.inputs import require_landed
 from tests.llm.plain import prose
@@ -28,8 +38,16 @@ def compress(record):
     return zstandard.ZstdCompressor(write_checksum=True).compress(record)
 
 
-def outcomes(archive):
-    return [fault or payload for _, _, payload, fault in read_records(io.BytesIO(archive))]
+def outcomes(archive, split_bytes=1 << 30):
+    splits = find_splits(io.BytesIO(archive), split_bytes)
+    return [fault or payload for split in splits for _, _, payload, fault in read_records(io.BytesIO(archive), split)]
+
+
+def with_own_dictionary(payloads):
+    records = [format_record(HEADERS, payload) for payload in payloads]
+    dictionary = zstandard.train_dictionary(2000, records)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    return dictionary_frame(dictionary.as_bytes()) + b"".join(map(compressor.compress, records))
 
 
 @pytest.mark.parametrize("max_broadcast_rows", ["0", "100"])
@@ -88,6 +106,7 @@ def test_dictionaries_may_be_plain_or_compressed_and_other_skippable_frames_are_
         (b"WARC/1.1", b"WARC/9.9", "version"),
         (b"Length: 5", b"Length: 4", "Content-Length"),
         (b"Length: 5", b"Length: 50", "Content-Length"),
+        (b"Length: 5", b"Length: 5000000000", "no row can hold"),
         (b"Length: 5", b"Length: -5", "content-length is malformed"),
         (b"WARC-Date", b"Other-Date", "warc-date is missing"),
         (b"WARC-Target-URI", b"WARC-Type", "repeated"),
@@ -114,3 +133,50 @@ def test_a_fault_fails_the_job_unless_it_is_to_be_reported(spark, tmp_path):
     assert reported.collect() == [(0, None), (len(compress(RECORD)), "the archive is cut off")]
     with pytest.raises(Exception, match="cut off"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("split_bytes", [1, 700, 10_000, 1 << 30])
+def test_splits_use_their_own_dictionary_and_do_not_open_an_archive_inside_a_payload(split_bytes):
+    noise = random.Random(0).randbytes(5000)
+    nested, payloads = noise + compress(RECORD) + noise[::-1], [prose(seed, 40).encode() for seed in range(400)]
+    archive = compress(format_record(HEADERS, nested))
+    archive += with_own_dictionary(payloads[:200]) + with_own_dictionary(payloads[200:])
+    assert zstandard.FRAME_HEADER in archive[4:10_000]
+    assert outcomes(archive, split_bytes) == [nested, *payloads]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 500, 1 << 30])
+def test_damage_to_any_byte_of_a_frame_loses_no_other_record(split_bytes):
+    payloads = [prose(seed, 20).encode() for seed in range(12)]
+    first, second, *others = (compress(format_record(HEADERS, payload)) for payload in payloads)
+    for place in range(len(second)):
+        for flipped in (0x01, 0x20, 0xFF):
+            damaged = second[:place] + bytes([second[place] ^ flipped]) + second[place + 1 :]
+            found = outcomes(first + damaged + b"".join(others), split_bytes)
+            whole = [outcome for outcome in found if isinstance(outcome, bytes)]
+            assert found == payloads or whole == payloads[:1] + payloads[2:] != found
+
+
+@pytest.mark.parametrize("length", range(SEARCH_BYTES - 4, SEARCH_BYTES + 3))
+def test_the_record_after_a_long_gap_is_found(length):
+    assert outcomes(b"x" * length + compress(RECORD)) == ["no Zstandard frame begins here", b"hello"]
+
+
+@pytest.mark.parametrize(("beginning", "fault"), [(RECORD, "Content-Length"), (b"WARC/1.1\r\n", "headers do not end")])
+def test_a_frame_that_inflates_is_refused_before_it_fills_the_memory(beginning, fault):
+    packer = zstandard.ZstdCompressor().compressobj()
+    inflating = b"".join(map(packer.compress, [beginning, *[bytes(1 << 20)] * 512])) + packer.flush()
+    tracemalloc.start()
+    first, second = outcomes(inflating + compress(RECORD))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert fault in first and second == b"hello" and peak < 128 << 20
+
+
+def test_one_large_archive_is_shared_among_tasks(spark, tmp_path):
+    payloads = [prose(seed, 40).encode() for seed in range(600)]
+    (tmp_path / "large.warc.zst").write_bytes(archive := with_own_dictionary(payloads))
+    records = read_warc(spark, str(tmp_path), split_bytes=len(archive) // 6)
+    rows = sorted(records.select("offset", "payload", F.spark_partition_id().alias("task")).collect())
+    assert [row.payload for row in rows] == payloads
+    assert len({row.task for row in rows}) == 6
