@@ -4,7 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
@@ -101,9 +101,14 @@ def publishing(address: str) -> Iterator[pa.NativeFile]:
     file_system, path = _locate(address)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid4().hex}.draft"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    file_system.move(draft, path)
+    try:
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        file_system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
 
 
 def open_file(address: str) -> pa.NativeFile:

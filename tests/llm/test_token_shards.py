@@ -90,7 +90,7 @@ def test_a_lost_attempt_leaves_nothing_visible_and_may_be_repeated(tmp_path):
     with pytest.raises(InterruptedError), publishing(address) as stream:
         stream.write(b"half")
         raise InterruptedError
-    assert not (tmp_path / "shard").exists()
+    assert list(tmp_path.iterdir()) == []
     for _ in range(2):
         with publishing(address) as stream:
             stream.write(b"whole")
