@@ -2,44 +2,34 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
 
-# HTML elements by their effect: those that do not end a block, have no content, or show no running text.
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp small"
-    " span strike strong sub sup time tt u var wbr".split()
+from martwright.llm.html_regions import (
+    HEADING_TAGS,
+    INLINE_TAGS,
+    PROSE_TAGS,
+    UNMARKED,
+    UNSEEN_TAGS,
+    Block,
+    Element,
+    mark_regions,
+    open_element,
 )
+
+# Elements that have no content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noframes noscript object script select style svg template textarea title video".split()
-)
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = frozenset("p li dd dt blockquote pre td th caption figcaption".split()) | HEADING_TAGS
 # Elements whose end tag may be left out when a sibling follows.
 SIBLINGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
-# The tags, and the words in classes, ids and roles, by which authors mark what surrounds an article, and the article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot"
-    " footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor"
-    " sponsored subscribe tags toolbar topbar widget".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A name that begins with one of these tells of the element's state or topic, as in has-sidebar or tag-social.
-QUALIFIERS = frozenset("category has is no tag with without".split())
-UNMARKED, MARKED_BY_NAME, MARKED_AS_ARTICLE = range(3)
-
 BLOCK = pa.struct(
     {
         "text": pa.string(),
         "words": pa.float64(),
         "link_density": pa.float64(),
+        "unlinked_words": pa.float64(),
+        "is_title": pa.float64(),
         "is_heading": pa.float64(),
         "is_prose": pa.float64(),
         "in_furniture": pa.float64(),
@@ -53,24 +43,6 @@ BLOCK = pa.struct(
 _UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _ABSURD_CHARACTER_NUMBER = re.compile("&#[0-9]{64,};?")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-@dataclass(slots=True, eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None" = None
-    # The nearest element, this one included, that is not inline.
-    box: "_Element | None" = None
-    is_unseen: bool = False
-    is_link: bool = False
-    is_furniture: bool = False
-    content_mark: int = UNMARKED
-    holds_title: bool = False
-    in_wordiest: bool = False
-    words: float = 0.0
-    own_prose: float = 0.0
 
 
 class _Segmenter(HTMLParser):
@@ -80,11 +52,11 @@ class _Segmenter(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        root = _Element("")
+        root = Element("")
         root.box = root
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [root], Counter()
-        self._parts, self._link_chars = [], 0
+        self._parts, self._unlinked, self._is_furniture = [], [], True
 
     def read(self, html: str) -> None:
         """Take in a whole page. A last tag or comment that never ends is markup, not text."""
@@ -101,7 +73,7 @@ class _Segmenter(HTMLParser):
             while tag not in VOID_TAGS and self._open[-1].box.tag in ("p", *SIBLINGS.get(tag, ())):
                 self.handle_endtag(self._open[-1].box.tag)
         if tag not in VOID_TAGS:
-            self.elements.append(_open_element(tag, dict(attrs), self._open[-1]))
+            self.elements.append(open_element(tag, dict(attrs), self._open[-1]))
             self._open.append(self.elements[-1])
             self._open_tags[tag] += 1
 
@@ -117,7 +89,8 @@ class _Segmenter(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._parts.append(data)
-            self._link_chars += sum(map(len, data.split())) if self._open[-1].is_link else 0
+            self._unlinked.append(" " if self._open[-1].is_link else data)
+            self._is_furniture &= self._open[-1].is_inline_furniture or data.isspace()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read <![...]> as a comment, as browsers do. The base class fails on sections that it does not know."""
@@ -125,74 +98,38 @@ class _Segmenter(HTMLParser):
 
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
-            text = " ".join(words)
-            count = len(words) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
-            self.blocks.append((text, count, self._link_chars / (len(text) - len(words) + 1), self._open[-1].box))
-        self._parts, self._link_chars = [], 0
+            box, unlinked, link_density = self._open[-1].box, words, 0.0
+            if self._unlinked != self._parts:
+                outside = "".join(self._unlinked).split()
+                link_density = 1 - sum(map(len, outside)) / sum(map(len, words))
+                # Between links, signs and numbers are separators, counters or prices, not a sentence.
+                unlinked = [word for word in outside if any(map(str.isalpha, word))]
+            counts = _count(words), link_density, _count(unlinked)
+            self.blocks.append(Block(" ".join(words), *counts, self._is_furniture, box))
+            if box.tag == "p" and box.article:
+                box.article.has_paragraph = True
+        self._parts, self._unlinked, self._is_furniture = [], [], True
 
     def _is_boundary(self, tag: str) -> bool:
         return not (tag in INLINE_TAGS or tag in UNSEEN_TAGS or self._open[-1].box.is_unseen)
 
 
+def _count(words: list[str]) -> int:
+    joined = "".join(words)
+    return len(words) + (0 if joined.isascii() else len(_UNSPACED.findall(joined)) // 2)
+
+
 def page_blocks(html: str | None) -> list[tuple]:
     """The page's visible `BLOCK`s in order, with character references decoded and white space made one space."""
     segmenter = _Segmenter()
     segmenter.read(html or "")
-    _spread_marks(segmenter.elements, segmenter.blocks)
-    best_mark = max((box.content_mark for *_, box in segmenter.blocks if not box.is_furniture), default=UNMARKED)
-
-    def context(box: _Element) -> tuple:
-        tags = (box.tag in HEADING_TAGS, box.tag in PROSE_TAGS)
-        return *tags, box.is_furniture, box.content_mark, box.content_mark < best_mark, box.in_wordiest
-
-    return [(text, *map(float, (words, density, *context(box)))) for text, words, density, box in segmenter.blocks]
-
-
-def _open_element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    names = set() if tag in ("html", "body") else _name_words(attributes)
-    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-    mark = MARKED_AS_ARTICLE if is_article else MARKED_BY_NAME if tag == "main" or names & CONTENT_WORDS else UNMARKED
-    furniture = names & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-    if parent.content_mark == MARKED_AS_ARTICLE or names & (CONTENT_WORDS - {"main"}):
-        # An article's own header holds its title.
-        furniture -= {"header"}
-    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    element = _Element(
-        tag,
-        parent,
-        is_unseen=parent.is_unseen or tag in UNSEEN_TAGS or is_hidden,
-        is_link=parent.is_link or tag == "a" and "href" in attributes,
-        is_furniture=bool(furniture),
-        content_mark=max(mark, parent.content_mark),
-        holds_title=tag in ("h1", "main"),
-    )
-    element.box = parent.box if tag in INLINE_TAGS else element
-    return element
-
-
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split() if attributes else ()
-    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in split if words and words[0] not in QUALIFIERS for word in words}
-
-
-def _spread_marks(elements: list[_Element], blocks: list[tuple]) -> None:
-    """Hand furniture marks down to descendants, and mark the container with the most prose of its own."""
-    root, descendants = elements[0], elements[1:]
-    for _, words, link_density, box in blocks:
-        box.words += words * (1 - link_density)
-    for element in reversed(descendants):
-        element.parent.words += element.words
-        element.parent.holds_title |= element.holds_title
-    for element in descendants:
-        wraps_page = element.tag != "header" and element.holds_title and element.words > root.words / 2
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not wraps_page
-
-    for _, words, link_density, box in blocks:
-        if not box.is_furniture:
-            container = box.parent if box.tag in PROSE_TAGS and box.tag != "td" else box
-            container.own_prose += words * (1 - link_density)
-            (container.parent or root).own_prose += words * (1 - link_density) / 2
-    max(elements, key=lambda element: element.own_prose).in_wordiest = True
-    for element in descendants:
-        element.in_wordiest |= element.parent.in_wordiest
+    mark_regions(segmenter.elements, segmenter.blocks)
+    best_mark = max((block.box.content_mark for block in segmenter.blocks if not block.is_furniture), default=UNMARKED)
+
+    def features(block: Block) -> tuple:
+        box = block.box
+        tags = (box.tag == "h1", box.tag in HEADING_TAGS, box.tag in PROSE_TAGS)
+        marks = (block.is_furniture, box.content_mark, box.content_mark < best_mark, box.in_wordiest)
+        return block.words, block.link_density, block.unlinked_words, *tags, *marks
+
+    return [(block.text, *map(float, features(block))) for block in segmenter.blocks]

@@ -23,7 +23,7 @@ from martwright.sources.scratch import materialize, scratch_folder
 NEIGHBOURS = {"previous": -1, "next": 1}
 SHALLOW = ("words", "link_density")
 FEATURES = (*BLOCK.names[1:], *(f"{side}_{name}" for side in NEIGHBOURS for name in SHALLOW))
-MAX_DEPTH = 6
+MAX_DEPTH = 8
 
 EXAMPLES = "labelled_pages.html"
 EXAMPLE_SEPARATOR = "<!-- next page -->"
@@ -75,7 +75,7 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = MAX_DEPTH) -> BlockTree
     )
     if examples.isEmpty():
         raise ValueError("there are no labelled blocks to learn from")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=2, maxBins=64, seed=0)
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, maxBins=64, seed=0)
     path = f"{scratch_folder(labelled.sparkSession)}/tree"
     learner.fit(examples.withColumn("features", array_to_vector("features"))).save(path)
     return BlockTree({node.id: node for node in labelled.sparkSession.read.parquet(f"{path}/data").collect()})

@@ -1,4 +1,4 @@
-"""The article is extracted from layouts that the tree was not trained on. All pages are made up."""
+"""The article is extracted from pages that the tree was not trained on. All pages are made up."""
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +13,9 @@ LINES = ["A title", prose(1, 40), "No.", prose(2, 9), "A heading", prose(3, 120)
 ARTICLE = "<h1>{}</h1><p>{}<p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}</ul><p>{}</p>".format(*LINES)
 MENU = "<ul>" + "".join(f'<li><a href="/">{prose(seed, 1 + seed % 3)}</a></li>' for seed in range(6)) + "</ul>"
 ASIDE, REMARK = prose(4, 12), prose(5, 300)
+TITLE = f"<h1>{LINES[0]}</h1>"
+BODY, DIVS = ARTICLE.removeprefix(TITLE), "".join(f"<div>{line}</div>" for line in LINES[1:])
+TEASER = f'<article><h3><a href="/">Next</a></h3><p>{ASIDE}</p></article>'
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
     f"<aside><p>{REMARK}</p></aside></main><footer>{ASIDE}</footer>",
@@ -26,6 +29,26 @@ LAYOUTS = {
     + ARTICLE.replace("<h2>", f'<div class="advert"><p>{ASIDE}</p></div><form><p>{ASIDE}</p></form><h2>')
     + f'<section class="comments"><article><p>{REMARK}</p></article></section></article>',
     "wrapped": f'<form><div class="page with-sidebar">{MENU}<article>{ARTICLE}</article><p>{REMARK}</p></div></form>',
+    "divs for paragraphs": f'{MENU}<div class="content">{TITLE}{DIVS}</div><div>{ASIDE}</div>',
+    "sections": f"{MENU}<div>{TITLE}<section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>{ASIDE}",
+    "parts": f"<article>{TITLE}<div>{BODY.replace('<h2>', '</div><div><h2>')}</div></article>{ASIDE}",
+    "teasers beside main": f"<main>{ARTICLE}</main><div>{TEASER * 2}</div>",
+    "teasers beside the article": f"<article>{ARTICLE}</article><div>{TEASER * 2}</div>",
+    "wrapper named sidebar": f'<div class="content-sidebar-wrap"><div class="post">{ARTICLE.replace("h1", "h2")}</div>'
+    f'<div class="sidebar"><p>{ASIDE}</p></div></div>',
+    "article named comments": f'<article class="post comments-open">{ARTICLE}</article><div id="comments"><p>{REMARK}',
+    "form beside long comments": f'<form><article>{ARTICLE}</article></form><div id="comments"><p>{REMARK}</p></div>',
+    "unmarked comments": f"<article>{ARTICLE}</article><section><h3>You</h3><div><b>Ann</b><p>{REMARK}</div></section>",
+    "no names and long comments": f"<div>{MENU}</div><div>{ARTICLE}</div><div><h3>You</h3><div>Ann<p>{REMARK}</div>",
+    "a box named content": f'<div><div class="content">{ASIDE}</div></div><div>{ARTICLE}</div>',
+    "nested articles": f"<article>{ARTICLE}<section><article><p>{REMARK}</p></article></section></article>",
+    "labels": f'<article>{ARTICLE}<p aria-label="Advertisement">{ASIDE}<p itemprop="comment">{REMARK}</article>',
+    "inline advert": "<article>" + ARTICLE.replace("<h2>", f'<ins class="ad"><b>{ASIDE}</b></ins><h2>'),
+    "links after the end": f"<article>{ARTICLE}<div>{MENU}</div></article>",
+    "title in a header": f"<header>{MENU}</header><main><header>{TITLE}</header>{BODY}</main>",
+    "title before the content": f'{MENU}<div>{TITLE}<div class="entry-content">{BODY}</div></div>',
+    "linked headings": "<article>" + ARTICLE.replace("<h1>", '<h1><a href="/">').replace("<h2>", '<h2><a href="#a">'),
+    "heading with an id": "<article>" + ARTICLE.replace("<h2>", '<h2 id="social-history">'),
 }
 
 
@@ -64,6 +87,12 @@ def test_any_markup_gives_trimmed_blocks(parts):
     assert all(text == text.strip() != "" and 0 <= links <= 1 for text, _, links, *_ in page_blocks("".join(parts)))
 
 
+def test_listings_tables_and_paragraphs_that_are_mostly_links_stay(spark, tree):
+    parts = f'<pre><span class="comment"># one</span></pre><table><tr><th>a<td>1</table><p>See <a href="/">{ASIDE}</a>'
+    expected = "\n".join([LINES[0], "# one", "a", "1", f"See {ASIDE}", *LINES[1:]])
+    assert extracted(spark, tree, [f"<article>{TITLE}{parts}{BODY}</article>"]) == [expected]
+
+
 def test_blocks_know_their_neighbours(spark):
     pages = frame(spark, [(1, '<p>aa <a href="/">bb</a></p><p>c d e</p>')], "page_id int, html string")
     features = ("words", "link_density", "previous_words", "previous_link_density", "next_words")
