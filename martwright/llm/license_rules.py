@@ -12,25 +12,31 @@ PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, RESTRICTED, PROPRIETARY = CA
 # Only sentences with one of these stems can be about licensing.
 LEGAL_STEMS = (
     "licen[cs]|copyright|©|rights?\\W+reserved|permission|redistribut|warrant|liable|public\\W+domain"
-    "|creative\\W+commons|cc[ -]?(?:by|0)|gpl|free\\W+software|acknowledg|misrepresent|ed\\W+under"
+    "|creative\\W*commons|cc[ -]?(?:by|0)|gpl|free\\W+software|acknowledg|misrepresent|ed\\W+under"
+    "|rechte\\W+vorbehalten|tous\\W+droits|derechos\\W+reservados"
 )
 
-_GRANT = (
+# A line that begins with "License:" is normalised to these words.
+FIELD = "license field"
+
+_GRANTING_WORDS = (
     "(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
     "(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
     "|governed by|subject to the terms of|spdx license identifier)"
     "(?: \\S+){0,12}? "
 )
-_CC = "(?:cc by|creative commons attribution)"
+_GRANT = f"(?:{_GRANTING_WORDS}|{FIELD} (?:gnu )?)"
+_CC = f"(?:{_GRANT}(?:cc by|creative commons attribution)|creativecommons org licenses by)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv\\w*(?: works)?)"
+_GFDL = "(?:free documentation license|gfdl)"
 _VERSION = "(?: public)?(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)? ?v? ?"
 _NUMBER = f"(?:{_VERSION}(\\d(?:\\.\\d)?))?"
 
 # Identifiers of known sentences. A pattern's one group, if it has one, is the version that the sentence names.
 SENTENCES = {
     "COPYRIGHT": "copyright(?: c| copyright)? \\d{4}",
-    "RESERVED": "all rights reserved",
-    "MIT_NOTICE": f"{_GRANT}(?:mit|expat)(?: style)?(?= license|$| or | and )|spdx license identifier mit",
+    "RESERVED": "all rights reserved|alle rechte vorbehalten|tous droits reserves|todos los derechos reservados",
+    "MIT_NOTICE": f"{_GRANT}(?:mit|expat)(?: style)?(?= license|$| or | and )|(?:spdx license identifier|{FIELD}) mit",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_CONDITION": "the above copyright notice and this permission notice (?:\\S+ ){0,4}shall be included",
     "AS_IS": "the software is provided as is without warranty of any kind",
@@ -55,15 +61,16 @@ SENTENCES = {
     "AGPL_NOTICE": f"{_GRANT}(?:affero general public license|affero gpl|agpl){_NUMBER}",
     "LGPL_NOTICE": f"{_GRANT}(?:(?:lesser|library) (?:general public license|gpl)|lgpl){_NUMBER}",
     "GPL_NOTICE": f"{_GRANT}(?<!affero )(?<!lesser )(?<!library )(?:general public license|gpl){_NUMBER}",
+    "GFDL_NOTICE": f"(?:{_GRANT}|modify this document under the terms of the gnu ){_GFDL}{_NUMBER}",
     "OR_LATER": "(?<=\\d |license )or (?:at your option )?(?:any )?later",
     "GNU_AS_IS": "is distributed in the hope that it will be useful but without any warranty",
-    "CC_BY_NC_SA": f"{_GRANT}{_CC}{_NC}{_SA}{_NUMBER}",
-    "CC_BY_NC_ND": f"{_GRANT}{_CC}{_NC}{_ND}{_NUMBER}",
-    "CC_BY_NC": f"{_GRANT}{_CC}{_NC}(?!(?:{_SA}|{_ND})\\b){_NUMBER}",
-    "CC_BY_SA": f"{_GRANT}{_CC}{_SA}{_NUMBER}",
-    "CC_BY_ND": f"{_GRANT}{_CC}{_ND}{_NUMBER}",
-    "CC_BY": f"{_GRANT}{_CC}(?!(?:{_NC}|{_SA}|{_ND})\\b){_NUMBER}",
-    "CC_ZERO": f"{_GRANT}(?:cc ?0|creative commons zero)",
+    "CC_BY_NC_SA": f"{_CC}{_NC}{_SA}{_NUMBER}",
+    "CC_BY_NC_ND": f"{_CC}{_NC}{_ND}{_NUMBER}",
+    "CC_BY_NC": f"{_CC}{_NC}(?!(?:{_SA}|{_ND})\\b){_NUMBER}",
+    "CC_BY_SA": f"{_CC}{_SA}{_NUMBER}",
+    "CC_BY_ND": f"{_CC}{_ND}{_NUMBER}",
+    "CC_BY": f"{_CC}(?!(?:{_NC}|{_SA}|{_ND})\\b){_NUMBER}",
+    "CC_ZERO": f"{_GRANT}(?:cc ?0|creative commons zero)|creativecommons org publicdomain zero",
     "UNLICENSE": f"free and unencumbered software released into the public domain|{_GRANT}unlicense",
     "DEDICATION": "(?:is|are|been|hereby) (?:dedicated|released|placed) (?:in|into|to) the public domain",
 }
@@ -103,6 +110,8 @@ RULES = (
     Rule("LGPL{}", WEAK_COPYLEFT, ("LGPL_NOTICE",)),
     Rule("GPL{}-or-later", COPYLEFT, ("GPL_NOTICE", "OR_LATER")),
     Rule("GPL{}", COPYLEFT, ("GPL_NOTICE",)),
+    Rule("GFDL{}-or-later", COPYLEFT, ("GFDL_NOTICE", "OR_LATER")),
+    Rule("GFDL{}", COPYLEFT, ("GFDL_NOTICE",)),
     Rule("CC-BY-NC-SA{}", RESTRICTED, ("CC_BY_NC_SA",)),
     Rule("CC-BY-NC-ND{}", RESTRICTED, ("CC_BY_NC_ND",)),
     Rule("CC-BY-NC{}", RESTRICTED, ("CC_BY_NC",)),

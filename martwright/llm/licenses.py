@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import bind, with_fields
-from martwright.llm.license_rules import CATEGORIES, LEGAL_STEMS, PROPRIETARY, RULES, SENTENCES, Rule
+from martwright.llm.license_rules import CATEGORIES, FIELD, LEGAL_STEMS, PROPRIETARY, RULES, SENTENCES, Rule
 
 UNKNOWN = "UNKNOWN"
 FINDINGS = ("sentence_ids", "licenses", "license", "license_category")
 
 # Licence texts are wrapped and often commented out, so only a line without words ends a sentence.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+_FIELD_LABEL = r"(?m)^[^\p{L}\p{N}\v]*+license[\"* ]*+[:=]"
 _LEGAL = f"(?i){LEGAL_STEMS}"
 
 
@@ -36,7 +37,8 @@ def scan_licenses(
 def normalised(sentence: Column) -> Column:
     """Lower-case words and numbers one space apart, in one spelling. Only a point within a number stays."""
     spelled = F.replace(F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens")), F.lit("©"), F.lit("copyright "))
-    later = F.regexp_replace(spelled, r"(?<=\d)\+", " or later")
+    labelled = F.regexp_replace(F.translate(spelled, "é", "e"), _FIELD_LABEL, f"{FIELD} ")
+    later = F.regexp_replace(labelled, r"(?<=\d)\+", " or later")
     return F.array_join(F.regexp_extract_all(later, F.lit(r"[a-z0-9]++(?:(?<=\d)\.\d++)?"), 0), " ")
 
 

@@ -54,6 +54,15 @@ DECLARATIONS = {
     "Available under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 license.": "CC-BY-NC-SA-3.0",
     "Text is available under CC BY 4.0": "CC-BY-4.0",
     "This is free and unencumbered software released into the public domain.": "Unlicense",
+    "title: Notes\nlicense: mit\ntags: none": "MIT",
+    '{\n  "license": "Apache-2.0",\n  "private": false\n}': "Apache-2.0",
+    "Photo by Ann, https://creativecommons.org/licenses/by-nc-nd/2.0/": "CC-BY-NC-ND-2.0",
+    "See http://creativecommons.org/publicdomain/zero/1.0/": "CC0-1.0",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+    " Documentation License, Version 1.3 or any later version.": "GFDL-1.3-or-later",
+    "Alle Rechte vorbehalten.": "LicenseRef-All-Rights-Reserved",
+    "TOUS DROITS RÉSERVÉS": "LicenseRef-All-Rights-Reserved",
+    "Todos los derechos reservados.": "LicenseRef-All-Rights-Reserved",
     "© 2021 Example Press. All rights\nreserved.": "LicenseRef-All-Rights-Reserved",
 }
 NO_DECLARATIONS = [
@@ -61,6 +70,7 @@ NO_DECLARATIONS = [
     MIT_CONDITION + MIT_GRANT,
     f"{MIT_GRANT}This licence ends after a year. {MIT_CONDITION}",
     "This file is not licensed under the MIT License.",
+    "License: our own, unlike the GPL",
     "We compared the MIT License with the GPL.",
 ]
 SEVERAL = "Released under the MIT License. Licensed under CC BY-NC 4.0. Released under the MIT License."
