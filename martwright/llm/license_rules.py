@@ -9,11 +9,12 @@ from typing import NamedTuple
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, RESTRICTED, PROPRIETARY = CATEGORIES
 
-# Only sentences with one of these stems can be about licensing.
+# Only sentences with the copyright sign, or a word that begins with one of these stems, can be about licensing.
 LEGAL_STEMS = (
-    "licen[cs]|copyright|©|rights?\\W+reserved|permission|redistribut|warrant|liable|public\\W+domain"
-    "|creative\\W*commons|cc[ -]?(?:by|0)|gpl|free\\W+software|acknowledg|misrepresent|ed\\W+under"
-    "|rechte\\W+vorbehalten|tous\\W+droits|derechos\\W+reservados"
+    "©|(?<![a-z])(?:(?:un|re|sub)?licen[cs]|copyright|rights?\\W+reserved|permission|redistribut|warrant|liable"
+    "|public\\W+domain|creative\\W*commons|cc[ -]?(?:by|0)|[al]?gpl|gfdl|free\\W+software|acknowledg|misrepresent"
+    "|(?:released|distributed|published|provided)\\W+under"
+    "|rechte\\W+vorbehalten|tous\\W+droits|derechos\\W+reservados)"
 )
 
 # A line that begins with "License:" is normalised to these words.

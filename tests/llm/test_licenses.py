@@ -74,12 +74,13 @@ NO_DECLARATIONS = [
     "We compared the MIT License with the GPL.",
 ]
 SEVERAL = "Released under the MIT License. Licensed under CC BY-NC 4.0. Released under the MIT License."
+EVERYDAY = "A reliable crew worked under the eggplant trellis."
 LONG = f"{prose(1, 100_000)} Released under the MIT License"
 
 
 @pytest.fixture(scope="module")
 def found(spark):
-    texts = [*DECLARATIONS, *NO_DECLARATIONS, *ODD_TEXTS, SEVERAL, LONG]
+    texts = [*DECLARATIONS, *NO_DECLARATIONS, *ODD_TEXTS, SEVERAL, LONG, EVERYDAY]
     return {row.text: row for row in scan_licenses(frame(spark, zip(texts), "text string")).collect()}
 
 
@@ -101,6 +102,10 @@ def test_the_most_restrictive_of_several_decides(found):
     )
 
 
+def test_stems_inside_everyday_words_do_not_count(found):
+    assert found[EVERYDAY].license_category == "none"
+
+
 def test_odd_and_very_long_texts(found):
     assert all(found[text][1:] == ([], [], None, "none") for text in ODD_TEXTS)
     assert found[LONG].license == "MIT"
