@@ -24,12 +24,12 @@ PAGE_TAGS = frozenset(("", "html", "body"))
 
 # The tags, and the words in classes, ids and roles, by which authors mark what surrounds an article, and the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot"
-    " footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor"
-    " sponsored subscribe tags toolbar topbar widget".split()
+COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary"
+    " consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header legal login masthead menu"
+    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended related search share"
+    " sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 STORY_WORDS = frozenset("article entry post story".split())
 CONTENT_WORDS = STORY_WORDS | {"content", "main"}
@@ -47,6 +47,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     tag: str
     parent: "Element | None" = None
+    id: str | None = None
     # The nearest elements, this one included, that are not inline, are an article, and gather paragraphs.
     box: "Element | None" = None
     article: "Element | None" = None
@@ -54,6 +55,7 @@ class Element:
     is_unseen: bool = False
     is_link: bool = False
     is_furniture: bool = False
+    is_furniture_by_id_alone: bool = False
     is_inline_furniture: bool = False
     is_named_content: bool = False
     owns_headers: bool = False
@@ -99,6 +101,7 @@ def open_element(tag: str, attributes: Mapping[str, str | None], parent: Element
     element = Element(
         tag,
         parent,
+        attributes.get("id"),
         is_unseen=parent.is_unseen or tag in UNSEEN_TAGS or is_hidden,
         is_link=parent.is_link or tag == "a" and "href" in attributes and not is_own_anchor,
         is_furniture=bool(furniture) or is_reply,
@@ -110,6 +113,9 @@ def open_element(tag: str, attributes: Mapping[str, str | None], parent: Element
     )
     element.box = parent.box if tag in INLINE_TAGS else element
     element.article = element if is_article else parent.article
+    if furniture and element.id and not is_reply:
+        other_marks = _name_words(tag, {**attributes, "id": None}) | {tag} | COMMENT_WORDS
+        element.is_furniture_by_id_alone = furniture.isdisjoint(other_marks)
     # In a listing, a span named comment is code.
     if tag in INLINE_TAGS and element.box.tag != "pre":
         element.is_inline_furniture = element.is_furniture or parent.is_inline_furniture
@@ -118,6 +124,7 @@ def open_element(tag: str, attributes: Mapping[str, str | None], parent: Element
 
 def mark_regions(elements: Sequence[Element], blocks: Sequence[Block]) -> None:
     """Settle the marks of a page's elements, which come in the order of their start tags after the root."""
+    _clear_anchored_sections(blocks)
     _add_up(elements, blocks)
     _clear_page_wrappers(elements)
     for element in elements[1:]:
@@ -144,6 +151,21 @@ def _name_words(tag: str, attributes: Mapping[str, str | None]) -> set[str]:
     return {word for words in split if words and words[0] not in QUALIFIERS for word in words}
 
 
+def _clear_anchored_sections(blocks: Sequence[Block]) -> None:
+    """Unmark sections whose id, like search-and-replace, only repeats their heading, if others are named so too."""
+
+    def letters(text: str) -> str:
+        return "".join(filter(str.isalpha, text.lower()))
+
+    headed = ((block.box.parent, block.text) for block in blocks if block.box.tag in HEADING_TAGS)
+    anchored = [section for section, heading in headed if section.id and letters(section.id) == letters(heading)]
+    outlines = {holder for section in anchored if not section.is_furniture for holder in (section, section.parent)}
+    for section in anchored:
+        if section.is_furniture_by_id_alone and section.parent in outlines:
+            section.is_furniture = False
+            outlines.add(section)
+
+
 def _add_up(elements: Sequence[Element], blocks: Sequence[Block]) -> None:
     for block in blocks:
         block.box.has_own_text = True

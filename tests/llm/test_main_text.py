@@ -93,6 +93,18 @@ def test_listings_tables_and_paragraphs_that_are_mostly_links_stay(spark, tree):
     assert extracted(spark, tree, [f"<article>{TITLE}{parts}{BODY}</article>"]) == [expected]
 
 
+def test_sections_named_after_their_headings_stay(spark, tree):
+    def section(heading, text, attributes=""):
+        return f'<section id="{heading.lower().replace(" ", "-")}" {attributes}><h2>{heading}</h2><p>{text}</section>'
+
+    parts = {"Legal background": prose(6, 30), "Early years": prose(7, 30), "Search and navigation": prose(8, 30)}
+    furniture = section("Comments", REMARK) + section("Newsletter", ASIDE, 'class="signup"')
+    article = f"<article>{TITLE}{''.join(map(section, parts, parts.values()))}{furniture}</article>"
+    lone = f"<article>{ARTICLE}{section('Share this', ASIDE)}</article>"
+    expected = [LINES[0], *(line for part in parts.items() for line in part)]
+    assert extracted(spark, tree, [article, lone]) == ["\n".join(expected), "\n".join(LINES)]
+
+
 def test_blocks_know_their_neighbours(spark):
     pages = frame(spark, [(1, '<p>aa <a href="/">bb</a></p><p>c d e</p>')], "page_id int, html string")
     features = ("words", "link_density", "previous_words", "previous_link_density", "next_words")
