@@ -5,8 +5,8 @@ document fails a rule when it lies far outside the quartiles of its own group. U
 fences reject nothing from a group that has no outliers.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -154,25 +154,50 @@ def judge(counted: DataFrame, thresholds: DataFrame, rules: Sequence[Rule] = RUL
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting finds them in n log n for any length."""
+    """How many words lie in a window that occurs twice or more. Sorting finds them in n log n for any length.
 
-    def window_at(first: Column) -> Column:
-        return F.concat_ws(" ", *(words[first + step] for step in range(REPEAT_WINDOW)))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    Only the windows whose hash repeats are spelled out and compared.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         until_next = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(until_next, F.lit(0), lambda total, length: total + length)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        in_repeats = bind(bind(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # A hash above its start in one number sorts much faster than a struct of the two.
+        packed = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), 32) + start)
+        suspects = _twins(packed, lambda entry: F.shiftright(entry, 32))
+        windows = F.transform(suspects, lambda entry: spelled_out(F.pmod(entry, F.lit(1 << 32)).cast("int")))
+        starts = F.sort_array(_twins(windows, lambda entry: entry["window"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), bind(starts, covered)).otherwise(0)
+
+    return F.when(F.size(words) > REPEAT_WINDOW, bind(_window_hashes(words), count)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash of each window. Every pass joins two neighbouring hashes, and so covers up to twice the words."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        left, right = (F.slice(hashes, first, F.size(hashes) - step) for first in (1, 1 + step))
+        return F.zip_with(left, right, lambda one, other: one.bitwiseXOR(F.shiftleft(other, step)))
+
+    hashes, width = F.transform(words, lambda word: F.hash(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = bind(hashes, partial(widened, step=step)), width + step
+    return hashes
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Entries must sort by their key first."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    all_windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(all_windows, count)).otherwise(0)
+    return bind(F.sort_array(entries), beside_their_like)

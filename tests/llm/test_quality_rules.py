@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from martwright.llm import quality_rules
 from martwright.llm.quality_rules import apply_quality_rules, with_text_counts
 from martwright.llm.quantiles import RELATIVE_ERROR, RESOLUTION, quantiles, sketch
 from tests.llm import plain
@@ -31,6 +33,13 @@ def test_counts_equal_brute_force(spark):
     assert "Python" not in final_plan(counted)
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_window_hashes", lambda words: F.array_repeat(F.lit(-1), F.size(words) - 7))
+    texts = [prose(1, 50), f"{prose(2, 9)} {prose(3, 20)} {prose(2, 9)}"]
+    counted = with_text_counts(frame(spark, zip(texts), "text string"))
+    assert [row.n_repeat_words for row in counted.collect()] == [0, 18]
+
+
 def test_the_base_rule_at_its_bounds(spark):
     twice = " ".join([prose(0, 15)] * 2)
     texts = [None, "", prose(1, 19), prose(1, 20), f"{twice} {prose(2, 70)}", f"{twice} {prose(2, 69)}"]
