@@ -20,18 +20,21 @@ LEGAL_STEMS = (
 # A line that begins with "License:" is normalised to these words.
 FIELD = "license field"
 
+# A sentence on what a work may be combined with names the licence of other works.
 _GRANTING_WORDS = (
-    "(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
+    "(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )(?<!previously )(?<!formerly )"
     "(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
     "|governed by|subject to the terms of|spdx license identifier)"
-    "(?: \\S+){0,12}? "
+    "(?<!combine .{0,80})(?: \\S+){0,12}? "
 )
 _GRANT = f"(?:{_GRANTING_WORDS}|{FIELD} (?:gnu )?)"
 _CC = f"(?:{_GRANT}(?:cc by|creative commons attribution)|creativecommons org licenses by)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv\\w*(?: works)?)"
+_DEDICATING_WORDS = "(?:is|are|been|hereby) (?:dedicated|released|placed)|hereby dedicates?(?: \\S+){0,20}?"
 _GFDL = "(?:free documentation license|gfdl)"
 _VERSION = "(?: public)?(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)? ?v? ?"
 _NUMBER = f"(?:{_VERSION}(\\d(?:\\.\\d)?))?"
+_EDITION = " version (\\d(?:\\.\\d)?)(?: \\d\\d?)? [a-z]+ \\d{4}"
 
 # Identifiers of known sentences. A pattern's one group, if it has one, is the version that the sentence names.
 SENTENCES = {
@@ -57,7 +60,15 @@ SENTENCES = {
     "APACHE_NOTICE": f"(?:{_GRANT}|licenses this file to you under the )apache(?: software)?{_VERSION}(\\d(?:\\.\\d)?)",
     "APACHE_COMPLIANCE": "you may not use this file except in compliance with the license",
     "APACHE_COPY": "you may obtain a copy of the license at",
-    "MPL_NOTICE": f"{_GRANT}(?:mozilla public license|mpl){_NUMBER}",
+    "APACHE_CREDIT": "the end user documentation included with the redistribution if any must include the following",
+    "APACHE_TERMS": "license shall mean the terms and conditions for use reproduction and distribution as defined by",
+    "APACHE_LICENSOR": "licensor shall mean the copyright owner or entity authorized by the copyright owner",
+    "PSF_PARTIES": "this license agreement is between the python software foundation",
+    "PSF_GRANT": "psf hereby grants licensee a nonexclusive royalty free world wide license",
+    "ARTISTIC_NOTICE": f"{_GRANT}artistic(?= license| \\d|$){_NUMBER}",
+    "ARTISTIC_INTENT": "the intent of this document is to state the conditions under which a package may be copied",
+    "MPL_NOTICE": f"(?:{_GRANT}|are subject to the )(?:mozilla public license|mpl){_NUMBER}",
+    "CDDL_NOTICE": f"{_GRANT}(?:common development and distribution license|cddl){_NUMBER}",
     "EPL_NOTICE": f"{_GRANT}(?:eclipse public license|epl){_NUMBER}",
     "AGPL_NOTICE": f"{_GRANT}(?:affero general public license|affero gpl|agpl){_NUMBER}",
     "LGPL_NOTICE": f"{_GRANT}(?:(?:lesser|library) (?:general public license|gpl)|lgpl){_NUMBER}",
@@ -65,6 +76,11 @@ SENTENCES = {
     "GFDL_NOTICE": f"(?:{_GRANT}|modify this document under the terms of the gnu ){_GFDL}{_NUMBER}",
     "OR_LATER": "(?<=\\d |license )or (?:at your option )?(?:any )?later",
     "GNU_AS_IS": "is distributed in the hope that it will be useful but without any warranty",
+    "AGPL_TITLE": f"gnu affero general public license{_EDITION}",
+    "LGPL_TITLE": f"gnu (?:lesser|library) general public license{_EDITION}",
+    "GPL_TITLE": f"gnu general public license(?: gpl)?{_EDITION}",
+    "GFDL_TITLE": f"gnu free documentation license{_EDITION}",
+    "GNU_VERBATIM": "everyone is permitted to copy and distribute verbatim copies of this license document",
     "CC_BY_NC_SA": f"{_CC}{_NC}{_SA}{_NUMBER}",
     "CC_BY_NC_ND": f"{_CC}{_NC}{_ND}{_NUMBER}",
     "CC_BY_NC": f"{_CC}{_NC}(?!(?:{_SA}|{_ND})\\b){_NUMBER}",
@@ -73,7 +89,7 @@ SENTENCES = {
     "CC_BY": f"{_CC}(?!(?:{_NC}|{_SA}|{_ND})\\b){_NUMBER}",
     "CC_ZERO": f"{_GRANT}(?:cc ?0|creative commons zero)|creativecommons org publicdomain zero",
     "UNLICENSE": f"free and unencumbered software released into the public domain|{_GRANT}unlicense",
-    "DEDICATION": "(?:is|are|been|hereby) (?:dedicated|released|placed) (?:in|into|to) the public domain",
+    "DEDICATION": f"(?:{_DEDICATING_WORDS}) (?:in|into|to) the public domain",
 }
 
 
@@ -92,6 +108,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("BSD-4-Clause", PERMISSIVE, ("BSD_GRANT", "BSD_SOURCE", "BSD_BINARY", "BSD_ADVERTISING", "BSD_ENDORSEMENT")),
     Rule("BSD-3-Clause", PERMISSIVE, ("BSD_GRANT", "BSD_SOURCE", "BSD_BINARY", "BSD_ENDORSEMENT")),
+    Rule("Apache-1.1", PERMISSIVE, ("BSD_GRANT", "BSD_SOURCE", "BSD_BINARY", "APACHE_CREDIT")),
     Rule("BSD-2-Clause", PERMISSIVE, ("BSD_GRANT", "BSD_SOURCE", "BSD_BINARY")),
     Rule("BSD{}-Clause", PERMISSIVE, ("BSD_NOTICE",)),
     Rule("MIT", PERMISSIVE, ("MIT_GRANT", "MIT_CONDITION")),
@@ -103,14 +120,23 @@ RULES = (
     Rule("Zlib", PERMISSIVE, ("ZLIB_GRANT", "ZLIB_ORIGIN")),
     Rule("BSL-1.0", PERMISSIVE, ("BOOST_NOTICE",)),
     Rule("Apache{}", PERMISSIVE, ("APACHE_NOTICE",)),
+    Rule("Apache-2.0", PERMISSIVE, ("APACHE_TERMS", "APACHE_LICENSOR")),
+    Rule("PSF-2.0", PERMISSIVE, ("PSF_PARTIES", "PSF_GRANT")),
+    Rule("Artistic{}", WEAK_COPYLEFT, ("ARTISTIC_NOTICE",)),
+    Rule("Artistic-1.0", WEAK_COPYLEFT, ("ARTISTIC_INTENT",)),
+    Rule("CDDL{}", WEAK_COPYLEFT, ("CDDL_NOTICE",)),
     Rule("MPL{}", WEAK_COPYLEFT, ("MPL_NOTICE",)),
     Rule("EPL{}", WEAK_COPYLEFT, ("EPL_NOTICE",)),
+    Rule("AGPL{}", COPYLEFT, ("AGPL_TITLE", "COPYRIGHT", "GNU_VERBATIM")),
     Rule("AGPL{}-or-later", COPYLEFT, ("AGPL_NOTICE", "OR_LATER")),
     Rule("AGPL{}", COPYLEFT, ("AGPL_NOTICE",)),
+    Rule("LGPL{}", WEAK_COPYLEFT, ("LGPL_TITLE", "COPYRIGHT", "GNU_VERBATIM")),
     Rule("LGPL{}-or-later", WEAK_COPYLEFT, ("LGPL_NOTICE", "OR_LATER")),
     Rule("LGPL{}", WEAK_COPYLEFT, ("LGPL_NOTICE",)),
+    Rule("GPL{}", COPYLEFT, ("GPL_TITLE", "COPYRIGHT", "GNU_VERBATIM")),
     Rule("GPL{}-or-later", COPYLEFT, ("GPL_NOTICE", "OR_LATER")),
     Rule("GPL{}", COPYLEFT, ("GPL_NOTICE",)),
+    Rule("GFDL{}", COPYLEFT, ("GFDL_TITLE", "COPYRIGHT", "GNU_VERBATIM")),
     Rule("GFDL{}-or-later", COPYLEFT, ("GFDL_NOTICE", "OR_LATER")),
     Rule("GFDL{}", COPYLEFT, ("GFDL_NOTICE",)),
     Rule("CC-BY-NC-SA{}", RESTRICTED, ("CC_BY_NC_SA",)),

@@ -27,8 +27,9 @@ def scan_licenses(
         license           the most restrictive of them, the first if several are; null if there is none
         license_category  that licence's category; else 'unknown' if there are such sentences, or 'none'
 
-    "All rights reserved" also heads many free licences, so it counts only where nothing else is granted. Null
-    and empty texts declare nothing. Rows are judged one by one and nothing is shuffled.
+    "All rights reserved" also heads many free licences, so it counts only where nothing else is granted. A
+    licence that is named both with and without a version is listed with it. Null and empty texts declare nothing.
+    Rows are judged one by one and nothing is shuffled.
     """
     identifiers = sentence_identifiers(F.col("text"), sentences)
     return with_fields(documents, bind(identifiers, lambda bound: _findings(bound, rules)), FINDINGS)
@@ -89,4 +90,9 @@ def _matches(identifiers: Column, rules: Sequence[Rule]) -> Column:
         rank, name = F.substring(outcome, 1, 1).cast("int"), F.substr(outcome, F.lit(2))
         return F.struct(rank.alias("rank"), name.alias("license"))
 
-    return F.transform(F.array_distinct(F.regexp_extract_all(with_minor_versions, F.lit("<([^>]+)>"), 1)), parsed)
+    def most_specific(outcomes: Column) -> Column:
+        families = F.transform(outcomes, lambda outcome: F.regexp_extract(outcome, r"(.+)-\d\.\d", 1))
+        return F.array_except(outcomes, families)
+
+    outcomes = F.regexp_extract_all(with_minor_versions, F.lit("<([^>]+)>"), 1)
+    return F.transform(bind(outcomes, most_specific), parsed)

@@ -29,11 +29,30 @@ ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software fo
 GNU = """# This program is free software; you can redistribute it and/or modify it under the terms of the GNU
 # {}General Public License as published by the Free Software Foundation; either version {} of the License, or
 # (at your option) any later version."""
+GNU_TEXT = """        GNU {} LICENSE
+           Version {}
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""
+GPL_TERMS = """It may be distributed under the terms of this General Public License. You have permission to link or
+combine any covered work with a work licensed under version 3 of the GNU Affero General Public License."""
+APACHE_TERMS = '"License" shall mean the terms and conditions for use, reproduction,\nand distribution as defined by. '
+APACHE_LICENSOR = '"Licensor" shall mean the copyright owner or entity authorized by\nthe copyright owner. '
+PSF_TEXT = """They make it possible to combine Python with other software that is released under the GPL.
+
+1. This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Licensee.
+
+2. PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce Python."""
 
 DECLARATIONS = {
     BSD_OPENING + BSD_SOURCE + BSD_BINARY: "BSD-2-Clause",
     BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAMES: "BSD-3-Clause",
     BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES: "BSD-4-Clause",
+    f"{BSD_OPENING}{BSD_SOURCE}{BSD_BINARY} * 3. The end-user documentation included with the redistribution, if any,"
+    " must include the following acknowledgment": "Apache-1.1",
+    "Ann hereby dedicates whatever copyright is held in this work to the public domain.": "LicenseRef-Public-Domain",
     MIT_GRANT + MIT_CONDITION + AS_IS: "MIT",
     MIT_GRANT + AS_IS: "MIT-0",
     f"{ISC_GRANT} is granted, provided that the above copyright notice and this permission notice appear in all"
@@ -42,6 +61,15 @@ DECLARATIONS = {
     GNU.format("", 2): "GPL-2.0-or-later",
     GNU.format("Lesser ", 2.1): "LGPL-2.1-or-later",
     GNU.format("Affero ", 3): "AGPL-3.0-or-later",
+    GNU_TEXT.format("GENERAL PUBLIC", "3, 29 June 2007") + GPL_TERMS: "GPL-3.0",
+    GNU_TEXT.format("LESSER GENERAL PUBLIC", "2.1, February 1999"): "LGPL-2.1",
+    GNU_TEXT.format("AFFERO GENERAL PUBLIC", "3, 19 November 2007"): "AGPL-3.0",
+    GNU_TEXT.format("Free Documentation", "1.3, 3 November 2008"): "GFDL-1.3",
+    APACHE_TERMS + APACHE_LICENSOR: "Apache-2.0",
+    PSF_TEXT: "PSF-2.0",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1. All Rights Reserved.": "MPL-1.1",
+    "# SPDX-License-Identifier: CDDL-1.0": "CDDL-1.0",
+    "Released under the Artistic License 2.0": "Artistic-2.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "Distributed under GPLv2+": "GPL-2.0-or-later",
     "Published under the GNU GPL.": "GPL",
@@ -68,6 +96,11 @@ DECLARATIONS = {
 NO_DECLARATIONS = [
     BSD_BINARY + BSD_SOURCE,
     MIT_CONDITION + MIT_GRANT,
+    APACHE_LICENSOR + APACHE_TERMS,
+    "The GNU General Public License, version 3, 29 June 2007, was long debated.",
+    "You may combine this with code that is licensed under the GPL.",
+    "The album was released under an artistic name.",
+    "It holds material that was previously distributed under the GPL.",
     f"{MIT_GRANT}This licence ends after a year. {MIT_CONDITION}",
     "This file is not licensed under the MIT License.",
     "License: our own, unlike the GPL",
