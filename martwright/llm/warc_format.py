@@ -28,6 +28,7 @@ TYPES_WITH_TARGET = ("response", "resource", "request", "revisit", "conversion",
 BLANK_LINE = b"\r\n\r\n"
 
 MAX_HEADER_BYTES = 32 << 20
+MAX_DICTIONARY_BYTES = 32 << 20
 # Spark and Arrow hold no larger binary value.
 MAX_BLOCK_BYTES = (1 << 31) - 1
 SEARCH_BYTES = 64 << 10
@@ -84,7 +85,7 @@ def find_splits(stream: BinaryIO, split_bytes: int) -> Iterator[Split]:
                 if _magic(_next_frame(stream)) == DICTIONARY_MAGIC:
                     dictionary_at = offset
             except _FAULTS:
-                _seek_data_frame(stream, offset + 1)
+                _seek_past_fault(stream, offset)
         yield Split(start, offset, in_force)
         start = offset
     if start < size:
@@ -115,7 +116,7 @@ def read_records(
                 yield offset, *parse_record(decompressor.read_to_iter(frame)), None
         except _FAULTS as fault:
             yield offset, None, None, str(fault)
-            _seek_data_frame(stream, offset + 1)
+            _seek_past_fault(stream, offset)
 
 
 def parse_record(chunks: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
@@ -192,7 +193,10 @@ def _magic(frame: bytes) -> int:
 def _with_dictionary(frame: bytes) -> zstandard.ZstdDecompressor:
     content = frame[8:]
     if content.startswith(zstandard.FRAME_HEADER):
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        chunks = zstandard.ZstdDecompressor().read_to_iter(content)
+        content = _gather(chunks, lambda held: len(held) > MAX_DICTIONARY_BYTES)
+    if len(content) > MAX_DICTIONARY_BYTES:
+        raise InvalidArchive("the dictionary is too large")
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 
 
@@ -226,8 +230,11 @@ def _next_frame(stream: BinaryIO) -> bytes | None:
     return b"".join(parts)
 
 
-def _seek_data_frame(stream: BinaryIO, offset: int) -> None:
-    """Move to the first magic number of a data frame from `offset` on, or else to the end of the archive."""
+def _seek_past_fault(stream: BinaryIO, offset: int) -> None:
+    """Move to the first magic number of a data frame after the faulty frame's own, or to the end of the archive."""
+    stream.seek(offset)
+    # A compressed dictionary is itself a data frame, after the eight bytes that open its skippable one.
+    offset += 9 if _magic(stream.read(4)) == DICTIONARY_MAGIC else 1
     while True:
         stream.seek(offset)
         window = stream.read(SEARCH_BYTES)

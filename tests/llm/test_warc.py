@@ -162,10 +162,15 @@ def test_the_record_after_a_long_gap_is_found(length):
     assert outcomes(b"x" * length + compress(RECORD)) == ["no Zstandard frame begins here", b"hello"]
 
 
-@pytest.mark.parametrize(("beginning", "fault"), [(RECORD, "Content-Length"), (b"WARC/1.1\r\n", "headers do not end")])
-def test_a_frame_that_inflates_is_refused_before_it_fills_the_memory(beginning, fault):
+@pytest.mark.parametrize(
+    ("beginning", "is_dictionary", "fault"),
+    [(RECORD, False, "Content-Length"), (b"WARC/1.1\r\n", False, "headers do not end"), (b"", True, "too large")],
+)
+def test_a_frame_that_inflates_is_refused_before_it_fills_the_memory(beginning, is_dictionary, fault):
     packer = zstandard.ZstdCompressor().compressobj()
     inflating = b"".join(map(packer.compress, [beginning, *[bytes(1 << 20)] * 512])) + packer.flush()
+    if is_dictionary:
+        inflating = struct.pack("<II", DICTIONARY_MAGIC, len(inflating)) + inflating
     tracemalloc.start()
     first, second = outcomes(inflating + compress(RECORD))
     _, peak = tracemalloc.get_traced_memory()
