@@ -92,28 +92,27 @@ def flatten_payload(events: DataFrame, attributes: Collection[str] = tuple(TEXT_
     attributes and an amount that is no double.
     """
     text, is_plain = F.col("event_payload"), F.col("_is_plain")
-    paths, exact = [TEXT_PATHS[name] for name in attributes], ExactJson(text)
+    paths, exact = {name: TEXT_PATHS[name] for name in attributes} | {"amount": VALUE_PATH}, ExactJson(text)
+    nodes = {f"_node_{name}": F.variant_get("_sealed", f"$.pair[0].{path}", "variant") for name, path in paths.items()}
 
-    def plain(path: str, data_type: str) -> Column:
-        return F.try_variant_get("_sealed", f"$.pair[0].{path}", data_type)
+    def kind(name: str) -> Column:
+        return F.coalesce(F.schema_of_variant(f"_node_{name}"), F.lit("VOID"))
 
-    def kind(path: str) -> Column:
-        return F.coalesce(F.schema_of_variant(plain(path, "variant")), F.lit("VOID"))
+    def value(name: str) -> Column:
+        exact_node = F.try_variant_get("_exact", f"$.{paths[name]}", "variant")
+        return F.when(is_plain, F.col(f"_node_{name}").cast("string")).otherwise(exact.text(exact_node))
 
-    def at(path: str) -> Column:
-        exact_node = F.try_variant_get("_exact", f"$.{path}", "variant")
-        return F.when(is_plain, plain(path, "string")).otherwise(exact.text(exact_node))
-
-    lossless = [kind(VALUE_PATH) != "DOUBLE", *(kind(path).isin("STRING", "VOID") for path in paths)]
+    lossless = [kind("amount") != "DOUBLE", *(kind(name).isin("STRING", "VOID") for name in attributes)]
     return (
         events.withColumn("_sealed", F.try_parse_json(_sealed(text, F.xxhash64(text))))
+        .withColumns(nodes)
         .withColumn("_is_plain", reduce(and_, lossless, _is_intact(F.col("_sealed"), F.xxhash64(text))))
         .withColumn("_exact", F.when(~is_plain, exact.document))
-        .withColumn("_amount", at(VALUE_PATH))
+        .withColumn("_amount", value("amount"))
         .select(
             *events.drop("event_payload").columns,
             (is_plain | F.col("_exact").isNotNull()).alias("payload_valid"),
-            *(at(path).alias(name) for name, path in zip(attributes, paths)),
+            *(value(name).alias(name) for name in attributes),
             _as_money(F.col("_amount")).alias("commerce_value"),
         )
     )
