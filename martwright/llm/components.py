@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.tasks import Batches, per_task
+from martwright.operators.joins import shuffled
 from martwright.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def at_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their roots."""
-    joined = rows.join(roots.toDF("_node", "_root"), F.col(column) == F.col("_node"), "left")
+    joined = rows.join(shuffled(roots.toDF("_node", "_root")), F.col(column) == F.col("_node"), "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_node", "_root")
 
 
@@ -45,7 +46,7 @@ def followed_by(roots: DataFrame, merged: DataFrame) -> DataFrame:
 
 def _flattened(parents: DataFrame) -> DataFrame:
     """Point every node of a forest at its root, by halving all paths until none is longer than one step."""
-    while not parents.join(parents.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+    while not parents.join(shuffled(parents.select(F.col("node").alias("root"))), "root", "left_semi").isEmpty():
         parents = materialize(at_root(parents, "root", parents))
     return parents
 

@@ -6,7 +6,8 @@
 3. Where a bucket still holds several groups, links between them may have been passed over. Exact prefix and
    bitmap filters pick the pairs of different groups that can be alike, and these are compared too.
 
-No bucket is capped or gathered in one task, and members of one group are never paired.
+No bucket is capped or gathered in one task, and members of one group are never paired. Only tables of ids that were
+counted are broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from martwright.llm.columns import uniform, unused_name
 from martwright.llm.components import at_root, connected_components, followed_by
 from martwright.llm.minhash import BITMAP_WORDS, SIGNATURE, Similarity, TensoredBands
 from martwright.llm.tasks import per_row, per_text
-from martwright.operators.joins import as_lookup, broadcast_if_few
+from martwright.operators.joins import as_lookup, broadcast_if_few, shuffled
 from martwright.sources.scratch import materialize
 
 PIVOTS_TRIED = 3
@@ -81,7 +82,7 @@ def _copies(signed: DataFrame) -> DataFrame:
     """(doc_id, digest, original) for the documents whose set a document with a smaller id has too."""
     sets = signed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
     copied = sets.where(F.col("original") != F.col("last"))
-    holders = signed.join(as_lookup(copied), "digest")
+    holders = signed.join(shuffled(as_lookup(copied)), "digest")
     return holders.where(F.col("doc_id") != F.col("original")).select("doc_id", "digest", "original")
 
 
@@ -93,7 +94,7 @@ def _pivot_pairs(signed: DataFrame) -> DataFrame:
     """
     halves = signed.select("doc_id", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    by_document = halves.join(as_lookup(shared), "half").groupBy("doc_id")
+    by_document = halves.join(shuffled(as_lookup(shared)), "half").groupBy("doc_id")
     with_shared = by_document.agg(F.collect_set("half").alias("halves"), F.sum("holders").alias("weight"))
 
     def collection(parity: int) -> Column:
@@ -107,7 +108,7 @@ def _pivot_pairs(signed: DataFrame) -> DataFrame:
         .select("doc_id", "weight", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = members.groupBy("bucket").agg(F.max_by("doc_id", "weight").alias("one"), F.count("*").alias("size"))
-    met = members.join(as_lookup(buckets.where(F.col("size") > 1)), "bucket")
+    met = members.join(shuffled(as_lookup(buckets.where(F.col("size") > 1))), "bucket")
     meetings = met.where(F.col("doc_id") != F.col("one")).groupBy("one", F.col("doc_id").alias("other")).count()
     place = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("count"), "one"))
     return meetings.select("one", "other", (place <= PIVOTS_TRIED).alias("is_tried"))
@@ -115,7 +116,8 @@ def _pivot_pairs(signed: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are alike. A pivot's text is joined last, when Spark can see its skew by the bytes."""
-    both = pairs.join(texts.toDF("other", "other_text"), "other").join(texts.toDF("one", "text"), "one")
+    with_other = pairs.join(shuffled(texts.toDF("other", "other_text")), "other")
+    both = with_other.join(shuffled(texts.toDF("one", "text")), "one")
     is_alike = per_row(pairs.sparkSession, similarity.holds, "boolean", "text", "other_text")
     return both.where(is_alike).select("one", "other")
 
@@ -125,7 +127,7 @@ def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     untried = pairs.where(~F.col("is_tried")).select("one", "one").distinct()
     members = at_root(pairs.select("one", "other").union(untried).withColumn("root", F.col("other")), "root", roots)
     pivots = members.groupBy("one").agg((F.min("root") != F.max("root")).alias("is_mixed"))
-    mixed = members.join(as_lookup(pivots.where("is_mixed")), "one")
+    mixed = members.join(shuffled(as_lookup(pivots.where("is_mixed"))), "one")
     return mixed.select(F.col("other").alias("doc_id"), "root").distinct()
 
 
@@ -140,13 +142,14 @@ def _possible_pairs(documents: DataFrame, similarity: Similarity) -> DataFrame:
     # With an array in place of these columns, the join's code would be too long for the JVM to compile.
     words = {f"bits_{word}": bitmap[word] for word in range(BITMAP_WORDS)}
     bitmaps = documents.withColumns(words).select("doc_id", "variant", *words)
-    entries = materialize(_in_cells(materialize(_prefixes(documents, similarity))).join(bitmaps, ["doc_id", "variant"]))
+    prefixes = materialize(_prefixes(documents, similarity))
+    entries = materialize(_in_cells(prefixes).join(shuffled(bitmaps), ["doc_id", "variant"]))
 
     smaller = entries.where("reach >= size").alias("a")
     larger = entries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells_to_visit") - 1))).alias("b")
     differences = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
     return (
-        larger.join(smaller, ["shingle", "cell"])
+        larger.join(shuffled(smaller), ["shingle", "cell"])
         .where("a.root != b.root AND (a.size < b.size OR a.size = b.size AND a.doc_id < b.doc_id)")
         .where("a.size <= b.reach AND b.size <= a.reach")
         .where(f"{100 + similarity.percent} * ({differences}) <= {100 - similarity.percent} * (a.size + b.size)")
@@ -168,8 +171,8 @@ def _in_cells(prefixes: DataFrame) -> DataFrame:
         F.ceil((F.sum("members") - F.max("members")) / CELL_DOCUMENTS).alias("other_cells"),
         F.min("least").alias("least"),
     )
-    contested = prefixes.join(as_lookup(shingles.where("other_cells > 0")), "shingle").where("least <= reach")
-    return contested.selectExpr(
+    contested = prefixes.join(shuffled(as_lookup(shingles.where("other_cells > 0"))), "shingle")
+    return contested.where("least <= reach").selectExpr(
         *prefixes.columns,
         "if(root = largest, other_cells + pmod(hash(doc_id), its_cells), pmod(hash(doc_id), other_cells)) AS cell",
         "if(root = largest, other_cells, other_cells + its_cells) AS cells_to_visit",
@@ -189,7 +192,7 @@ def _prefixes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("mixed"))
     commonest_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("holders"), "shingle")
     return (
-        held.join(as_lookup(spread.where("mixed")), "shingle")
+        held.join(shuffled(as_lookup(spread.where("mixed"))), "shingle")
         .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
         .where(100 * F.col("overlap") >= similarity.percent * F.col("size"))
         .withColumn("reach", F.expr(f"overlap * {100 + similarity.percent} div {similarity.percent} - size"))

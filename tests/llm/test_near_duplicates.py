@@ -6,14 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martwright.llm import near_duplicates
+from martwright.llm import components, near_duplicates
 from martwright.llm.components import connected_components
 from martwright.llm.minhash import Similarity, TensoredBands
 from martwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from martwright.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from martwright.sources.scratch import materialize
 from tests.llm import plain
 from tests.llm.plain import DOCUMENTS, ODD_TEXTS, edited, prose
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 
 def groups(spark, documents, length):
@@ -78,6 +79,16 @@ def test_comparisons_grow_linearly_with_large_groups(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+def test_nothing_is_broadcast_just_because_its_files_are_small(spark, setting, monkeypatch):
+    setting(MAX_BROADCAST_ROWS_SETTING, "-1")
+    plans = []
+    for module in (near_duplicates, components):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    documents = numbered([prose(1, 100), *(edited(prose(1, 100), seed, seed) for seed in range(9))])
+    assert groups(spark, documents, 2) == plain.near_duplicates(documents, 2)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_bands_meet_as_often_as_theory_says():
     bands, draw = TensoredBands(size=4, minhashes=5), np.random.default_rng(0)
     unions = draw.integers(0, 1 << 64, (2000, 100), np.uint64)
