@@ -9,7 +9,7 @@ from martwright.jobs import job
 from martwright.plans.drills import InterruptedTable
 from martwright.plans.orders.etl import MONTH_START_RUN, RETRIES, daily_runs, locked_mart, with_retries
 from martwright.plans.orders.mart import OrdersMart
-from martwright.sources.inputs import input_path, read_input
+from martwright.sources.inputs import read_input, require_input
 from martwright.sources.scratch import scratch_folder
 
 
@@ -30,7 +30,8 @@ def orders_etl_restart(
     stops = [_stop_at_orders, _stop_at_snapshot]
 
     def attempt(run_ts: datetime, previous_run_ts: datetime | None) -> None:
-        with locked_mart(spark, target, [input_path(data_dir, "src_orders")]) as mart:
+        require_input(spark, data_dir, "src_orders")
+        with locked_mart(spark, target, upstream=()) as mart:
             if run_ts == stopped_run_ts and stops:
                 stops.pop(0)(mart)
             mart.run(source, run_ts, previous_run_ts)

@@ -112,6 +112,11 @@ def test_the_drill_stops_twice_and_then_finishes_the_day(spark, small_dir, targe
     assert column(mart.run_log.read([day]), "mart_rows") == [mart.orders.read().count()]
 
 
+def test_the_drill_restarts_from_a_source_without_a_marker(spark, unmarked_dir):
+    mart = orders_etl_restart(spark, unmarked_dir, first_run_ts=RUN, days=2)
+    assert sorted(column(mart, "order_id")) == ["O1", "O2"]
+
+
 def test_a_day_without_orders_loses_its_snapshot_rows(spark, small_dir, target):
     orders, snapshot = read_input(spark, small_dir, "src_orders"), snapshot_table(spark, target)
     refresh_snapshot(snapshot, orders, date(2024, 5, 1))
