@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.plans.orders.backfill import orders_snapshot_backfill
 from martwright.plans.orders.changes import (
     CurrentOrders,
     SummarizedOrders,
@@ -117,6 +118,11 @@ def test_the_drill_restarts_from_a_source_without_a_marker(spark, unmarked_dir):
     assert sorted(column(mart, "order_id")) == ["O1", "O2"]
 
 
+def test_a_backfill_follows_loads_from_a_source_without_a_marker(spark, unmarked_dir):
+    snapshot = orders_snapshot_backfill(spark, unmarked_dir, RUN, days=1, first_day=RUN.date(), last_day=RUN.date())
+    assert snapshot.select("snapshot_date", "total_orders", "backfilled").collect() == [(RUN.date(), 2, True)]
+
+
 def test_a_day_without_orders_loses_its_snapshot_rows(spark, small_dir, target):
     orders, snapshot = read_input(spark, small_dir, "src_orders"), snapshot_table(spark, target)
     refresh_snapshot(snapshot, orders, date(2024, 5, 1))
