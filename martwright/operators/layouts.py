@@ -23,6 +23,7 @@ from martwright.sources.table import LOT, Layout, Table
 MAX_CLUSTER_COLUMNS = 4
 TARGET_FILE_BYTES = 256 << 20
 SMALLEST_FILE_BYTES = 4 << 20
+SORT_BYTES_PER_TASK = 128 << 20
 LOOKUP_PAGE_ROWS = 512
 LOOKUP_ROW_GROUP_BYTES = 16 << 20
 WRITERS_PER_VALUE = 8
@@ -37,6 +38,18 @@ def files_for(spark: SparkSession, size: int, at_least: int = 1) -> int:
     return max(math.ceil(size / TARGET_FILE_BYTES), to_fill_cores, at_least)
 
 
+def sortable_files(rows: DataFrame, max_rows: int) -> int:
+    """The fewest equal files of at most `max_rows` flat rows that a task can each sort in bounded memory.
+
+    The rows are measured, because a task sorts them uncompressed: eight bytes for each column, their text, and
+    some 32 bytes of overhead.
+    """
+    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    row_bytes = sum(lengths, F.lit(8 * len(rows.columns) + 32).cast("bigint"))
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return max(math.ceil(count / max_rows), math.ceil(size / SORT_BYTES_PER_TASK), 1)
+
+
 def with_lot(rows: DataFrame) -> DataFrame:
     """Add `LOT`, a pseudo-random number that, unlike `rand`, is the same when a lost task is run again.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import months_before
 from martwright.jobs import job
 from martwright.operators.history import is_open, reload_keyless, with_period
-from martwright.operators.layouts import clustered, for_lookups, with_lot
+from martwright.operators.layouts import clustered, for_lookups, sortable_files, with_lot
 from martwright.plans import REPORT_TS
 from martwright.plans.activity.variants import (
     ACTIVITY,
@@ -19,7 +19,6 @@ from martwright.plans.activity.variants import (
     INSTANT,
     MONTHS,
     Variant,
-    is_activity_since,
 )
 from martwright.sources.catalog import Database
 from martwright.sources.inputs import read_input
@@ -27,7 +26,7 @@ from martwright.sources.scratch import scratch_folder
 from martwright.sources.table import Table
 
 TABLE = "customer_analytics"
-# About 100 MB of Parquet.
+# An upper bound. A file gets fewer rows where so many would be too much for one task to sort.
 ROWS_PER_FILE = 10_000_000
 
 
@@ -135,11 +134,9 @@ def _activity(spark: SparkSession, data_dir: str, variant: Variant, run_ts: date
 def rebuild_activity(
     catalog: Database, data_dir: str, variant: Variant, run_ts: datetime, partition: str | None = None
 ) -> DataFrame:
-    """Replace the table, clustered by customer. The number of events decides how many equal files it gets."""
-    rows, files = _activity(catalog.spark, data_dir, variant, run_ts), None
-    if partition is None:
-        events = read_input(catalog.spark, data_dir, "raw_events").where(is_activity_since(variant.first_day(run_ts)))
-        files = events.count() // ROWS_PER_FILE + 1
+    """Replace the table, clustered by customer. The size of the joined rows decides how many equal files it gets."""
+    rows = _activity(catalog.spark, data_dir, variant, run_ts)
+    files = sortable_files(rows.select(*ACTIVITY.names), ROWS_PER_FILE) if partition is None else None
     layout = replace(clustered(["customer_id"], files, partition), options={"maxRecordsPerFile": 2 * ROWS_PER_FILE})
     catalog.replace_as(TABLE, rows, layout)
     return catalog.read(TABLE).select(*ACTIVITY.names)
