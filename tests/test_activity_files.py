@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.plans.activity.handover import activity_table_handover
-from martwright.plans.activity.tables import TABLE, customer_activity_clustered_months
+from martwright.plans.activity.tables import TABLE, customer_activity_clustered_months, customer_activity_days
 from martwright.sources.table import Table
 from tests.support import column, data_files, write_inputs
 
@@ -40,3 +40,7 @@ def test_a_table_that_is_handed_over_is_sorted_in_bounded_parts(spark, multiplyi
 
 def test_three_months_are_sorted_in_bounded_parts(spark, multiplying_dir):
     assert_clustered_in_bounded_files(customer_activity_clustered_months(spark, multiplying_dir))
+
+
+def test_ninety_days_are_sorted_in_bounded_parts(spark, multiplying_dir):
+    assert_clustered_in_bounded_files(customer_activity_days(spark, multiplying_dir))
