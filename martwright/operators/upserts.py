@@ -18,7 +18,8 @@ from martwright.operators.ranges import Periods, range_rule
 from martwright.sources.schemas import declare
 from martwright.sources.table import Layout, Mark, Table
 
-RECENT = "recent"
+# The partitions that hold batches until they are folded.
+UNFOLDED = RECENT, REMOVED = "recent", "removed"
 BATCH, IS_REMOVAL = "batch_no", "is_removal"
 BATCHES_PER_FOLD = 32
 
@@ -29,11 +30,15 @@ class Key:
 
     A null matches nothing, as in SQL, unless `null_safe`. With a `precedence`, the one greatest row of each key by
     these columns stays instead, whichever batch it came in.
+
+    A writer who looks up the rows that a batch replaces can promise `explicit_removals`: it passes them all as
+    `removed`. Their keys are then stored apart, and reads need no second pass over the batches to find them.
     """
 
     columns: Sequence[str]
     null_safe: bool = False
     precedence: Sequence[str] = ()
+    explicit_removals: bool = False
 
 
 class UpsertTable:
@@ -41,7 +46,7 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str | None, schema: StructType, key: Key, periods: Periods):
         self.spark, self.schema, self.key = spark, schema, key
-        layout = by_period(periods)
+        layout = _with_removals_apart(periods) if key.explicit_removals else by_period(periods)
         derive = F.when(F.col(BATCH) > 0, RECENT).otherwise(layout.derive.cast("string"))
         layout = replace(layout, derive=derive, description={**layout.description, "key": asdict(key)})
         self.stored = Table(spark, path, declare(*schema, **{BATCH: IntegerType(), IS_REMOVAL: BooleanType()}), layout)
@@ -68,8 +73,10 @@ class UpsertTable:
         if self.stored.is_empty:
             self.replace(batch, mark)
             return
-        number = self.partitions.count(RECENT) + 1
+        number = self.stored.loads_in(UNFOLDED) + 1
         changes = self._numbered(self._reduced(batch), number)
+        if removed is None and self.key.explicit_removals:
+            removed = batch
         if removed is not None:
             removals = self._numbered(removed.select(*self.key.columns), number, is_removal=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
@@ -79,19 +86,23 @@ class UpsertTable:
 
     def fold(self) -> Table:
         """Move the recent batches into their periods. Only the periods that lose a row are rewritten."""
-        if RECENT in self.partitions:
-            replaced = key_match(self.stored.read([RECENT]), self.key.columns, self.key.null_safe)
-            touched = [*replaced.partitions(self.stored), RECENT]
+        if self.stored.loads_in(UNFOLDED):
+            replaced = key_match(self.stored.read(UNFOLDED), self.key.columns, self.key.null_safe)
+            touched = [*replaced.partitions(self.stored), *UNFOLDED]
             self.stored.replace_partitions(touched, self._numbered(self.read(touched), 0))
         return self.stored
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        if RECENT not in self.partitions:
+        if not self.stored.loads_in(UNFOLDED):
             return rows.drop(BATCH, IS_REMOVAL)
         if self.key.precedence:
             return self._reduced(rows.drop(BATCH, IS_REMOVAL))
         keys, conditions = same_keys(self.key.columns, self.key.null_safe)
-        latest = self.stored.read([RECENT]).groupBy(*keys).agg(F.max(BATCH).alias("_latest"))
+        replacing = self.stored.read(UNFOLDED)
+        if self.key.explicit_removals:
+            # Parquet's statistics rule out the files without removals.
+            replacing = replacing.where(F.col(IS_REMOVAL))
+        latest = replacing.groupBy(*keys).agg(F.max(BATCH).alias("_latest"))
         remaining = Match(latest, [*conditions, F.col(BATCH) < F.col("_latest")]).others(rows)
         return remaining.where(~F.col(IS_REMOVAL)).drop(BATCH, IS_REMOVAL)
 
@@ -110,3 +121,15 @@ def open_table(spark: SparkSession, path: str) -> Table | UpsertTable:
         return table
     schema = declare(*(column for column in table.schema if column.name not in (BATCH, IS_REMOVAL)))
     return UpsertTable(spark, path, schema, Key(**table.layout.description["key"]), range_rule(table))
+
+
+def _with_removals_apart(periods: Periods) -> Layout:
+    """Removals get their own folder only after the shuffle. They compress so well that they would crowd a task."""
+    layout = by_period(periods)
+    folder = F.when(F.col(IS_REMOVAL), REMOVED).otherwise(F.col(layout.partition))
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        placed = layout.arrange(rows).withColumn(layout.partition, folder)
+        return placed.sortWithinPartitions(layout.partition, periods.column)
+
+    return replace(layout, arrange=arrange)

@@ -102,6 +102,10 @@ class Table:
         """The name of each folder's partition, so one that was added to occurs several times."""
         return list(map(_partition_name, self._folders))
 
+    def loads_in(self, partitions: Collection) -> int:
+        """How many writes have a folder in the given partitions."""
+        return len(set(map(_load_name, self._folders_of(partitions))))
+
     def create(self) -> "Table":
         """Store the table's declaration if it is new, so that readers find it before its first load."""
         if self._scan_schema is None:

@@ -108,15 +108,21 @@ def update_session_funnel(spark: SparkSession, landing: str, target: str, gap_mi
     measures = funnel_measures()
     to_parts = partial(session_parts, user="user_id", time="event_ts", measures=measures, gap_minutes=gap_minutes)
     events = flatten_payload(stream_input(spark, landing, "bi_raw_events").drop("event_id"), SESSION_ATTRIBUTES)
-    schema, key = declare(*to_parts(events).schema, funnel_stage=TEXT), Key(["user_id", START], null_safe=True)
+    schema = declare(*to_parts(events).schema, funnel_stage=TEXT)
+    key = Key(["user_id", START], null_safe=True, explicit_removals=True)
     sessions = UpsertTable(spark, f"{target}/sessions", schema, key, Periods(START, "week"))
 
+    def merged(parts: DataFrame) -> DataFrame:
+        return merge_parts(parts, "user_id", measures, gap_minutes).withColumn("funnel_stage", funnel_stage())
+
     def extend(batch: DataFrame, mark: str) -> None:
         if sessions.stored.has_reached(mark):
             return
+        if sessions.stored.is_empty:
+            sessions.upsert(merged(to_parts(batch)), mark)
+            return
         with cached(to_parts(batch)) as parts, cached(_in_reach(sessions.read(), parts, gap_minutes)) as reopened:
-            merged = merge_parts(reopened.drop("funnel_stage").unionByName(parts), "user_id", measures, gap_minutes)
-            sessions.upsert(merged.withColumn("funnel_stage", funnel_stage()), mark, removed=reopened)
+            sessions.upsert(merged(reopened.drop("funnel_stage").unionByName(parts)), mark, removed=reopened)
 
     catch_up(events, extend, target, [sessions.stored])
     return with_funnel_stage(sessions.read())
@@ -155,6 +161,6 @@ def _in_reach(sessions: DataFrame, parts: DataFrame, gap_minutes: int) -> DataFr
     users, same_user = same_keys(["user_id"], null_safe=True)
     spans = parts.groupBy(*users).agg((F.min(START) - reach).alias("_from"), (F.max(END) + reach).alias("_until"))
     # The bound for the whole batch adds nothing to the result, but lets the scan skip older files.
-    earliest = F.lit(spans.agg(F.min("_from").cast("string")).first()[0]).cast("timestamp_ntz")
+    earliest = F.lit(parts.agg((F.min(START) - reach).cast("string")).first()[0]).cast("timestamp_ntz")
     overlap = [F.col(END) >= F.col("_from"), F.col(START) <= F.col("_until")]
     return Match(spans, [*same_user, *overlap]).matching(sessions.where(F.col(END) >= earliest))

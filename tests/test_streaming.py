@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from martwright.plans import REPORT_DATE
 from martwright.sources.inputs import NotLanded, require_landed
 from martwright.streaming import clickstream, customers, orders, runner
-from tests.support import assert_matches_sql, at, bag, data_files, write_rows
+from tests.support import assert_matches_sql, at, bag, data_files, scan_metric, stored_rows, write_inputs, write_rows
 
 
 @pytest.mark.parametrize(
@@ -69,6 +69,32 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, target
     assert set(data_files(before)) < set(data_files(after))
 
 
+def test_reading_the_sessions_takes_each_stored_row_once(spark, small_dir, target, setting):
+    sessions = clickstream.stream_session_funnel(spark, small_dir, target)
+    setting("spark.sql.adaptive.enabled", "false")
+    assert scan_metric(sessions, "numOutputRows") == sum(stored_rows(f"{target}/sessions").values())
+
+
+def test_sessions_take_null_users_repeats_and_empty_deliveries(spark, tmp_path, target):
+    def event(user, time):
+        return {"user_id": user, "event_ts": time and at(f"2024-05-01 {time}")}
+
+    deliveries = [
+        [event("C1", None)],
+        [event(None, "10:00"), event(None, "10:00"), event("", "10:00"), event("C1", "10:00")],
+        [event("C2", "10:00")],
+        [],
+        [event(None, "09:45"), event("C1", "10:00"), event("C2", "10:20"), event(None, None)],
+    ]
+    arrived = []
+    for number, rows in enumerate(deliveries):
+        arrived += rows
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "bi_raw_events", rows)
+        sessions = clickstream.update_session_funnel(spark, str(tmp_path / "landing"), target)
+        so_far = write_inputs(tmp_path / f"inputs-{number}", bi_raw_events=arrived)
+        assert_matches_sql(clickstream.stream_session_funnel, sessions, so_far)
+
+
 def test_the_landing_stores_rows_unchanged_and_is_marked_only_when_complete(spark, tmp_path, target):
     # The payloads are made up; the second is cut off on purpose.
     event = {"event_id": "e1", "event_ts": at("2024-05-31"), "event_payload": '{ "a": 1 }'}

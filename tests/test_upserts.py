@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import IntegerType
 
 from martwright.operators.ranges import Periods
-from martwright.operators.upserts import RECENT, Key, UpsertTable
+from martwright.operators.upserts import RECENT, UNFOLDED, Key, UpsertTable
 from martwright.plans.orders.changes import merge_order_versions
 from martwright.plans.orders.etl import run_daily_orders
 from martwright.plans.storage.maintenance import compact_table, delete_rows, read_period, read_table
@@ -70,6 +70,22 @@ def test_removals_null_keys_and_the_regular_fold(spark, target, monkeypatch):
     assert table.partitions.count(RECENT) == 1
 
 
+def test_explicit_removals_continue_a_table_and_are_folded_with_it(spark, target, monkeypatch):
+    monkeypatch.setattr("martwright.operators.upserts.BATCHES_PER_FOLD", 4)
+    rows, late = partial(frame, spark, schema=SCHEMA), [("b", MAY, 5), (None, MAY, 6)]
+    table_of(spark, target, Key(["key"], null_safe=True)).upsert(rows([]), removed=rows(ROWS[:1]))
+    key = Key(["key"], null_safe=True, explicit_removals=True)
+    table = UpsertTable(spark, target, SCHEMA, key, Periods("day", "month"))
+
+    table.upsert(rows([]), removed=rows(ROWS[1:2]))
+    assert bag(table.read()) == bag(ROWS[2:])
+    table.upsert(rows(late))
+    assert bag(read_table(spark, target)) == bag([ROWS[2], *late])
+    assert bag(read_period(spark, target, JANUARY, date(2024, 6, 1))) == bag(late)
+    table.upsert(rows([]), removed=rows(ROWS[2:3]))
+    assert bag(table.read()) == bag(late) and not set(UNFOLDED) & set(table.partitions)
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, target):
     table = UpsertTable(spark, target, SCHEMA, Key(["key"], precedence=["value"]), Periods("day", "month"))
     newer, older = [("a", MAY, 2), ("b", None, 1)], [("a", MARCH, 1), ("a", MARCH, 0), ("b", MARCH, None)]
