@@ -5,6 +5,7 @@ a batch touches. Spark's state store would have to hold every event id and sessi
 watermark may close a day.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
 
@@ -26,7 +27,7 @@ from martwright.session import concurrently
 from martwright.sources.inputs import mark_landed, stream_input
 from martwright.sources.schemas import CLICKSTREAM, DATE, TEXT, declare
 from martwright.sources.scratch import cached, scratch_folder
-from martwright.sources.table import Table
+from martwright.sources.table import MAX_PARTITIONS, Table
 from martwright.streaming.runner import DELIVERIES, catch_up, replay
 
 # Rows that agree in these columns are deliveries of one event.
@@ -45,29 +46,38 @@ class ClickstreamLanding:
         """Store a batch whose unusable rows have an `outcome`. A table that has the batch already skips it."""
         with cached(checked):
             usable = checked.where("outcome IS NULL").drop("outcome")
+            # One row a day. A batch that reaches the limit is refused by `partitions_of`.
+            counts = _count_by_day(usable).limit(MAX_PARTITIONS + 1).toArrow()
+            arrived = self.events.spark.createDataFrame(counts).coalesce(1)
+            days = self.events.partitions_of(arrived.withColumnRenamed("event_date", "event_ts"))
             additions = {
-                self.events: self._first_deliveries(usable),
+                self.events: self._first_deliveries(usable, days),
                 self.quarantine: checked.where("outcome IS NOT NULL"),
-                self.arrivals: _count_by_day(usable),
+                self.arrivals: arrived,
             }
             steps = [partial(table.append_once, rows, mark) for table, rows in additions.items()]
             concurrently(self.events.spark, steps)
 
     def outcomes(self) -> DataFrame:
         """Rows per day and outcome. The usable rows that arrived but did not land were duplicates."""
-        landed = _count_by_day(self.events.read())
+        landed = self.events.folder_counts().selectExpr(
+            "event_date", "stack(2, 'landed', row_count, 'duplicate', -row_count) AS (outcome, row_count)"
+        )
         entries = (
-            landed.withColumn("outcome", F.lit("landed"))
-            .unionByName(self.arrivals.read().withColumn("outcome", F.lit("duplicate")))
-            .unionByName(landed.withColumns({"outcome": F.lit("duplicate"), "row_count": -F.col("row_count")}))
+            self.arrivals.read()
+            .withColumn("outcome", F.lit("duplicate"))
+            .unionByName(landed)
             .unionByName(_count_by_day(self.quarantine.read(), "outcome"))
         )
         totals = entries.groupBy("event_date", "outcome").agg(F.sum("row_count").alias("row_count"))
         return totals.where("row_count > 0")
 
-    def _first_deliveries(self, usable: DataFrame) -> DataFrame:
-        """One row for each event that has not landed yet. One grouping finds repeats both old and new."""
-        same_days = self.events.read(self.events.partitions_of(usable)).select(*EVENT_IDENTITY)
+    def _first_deliveries(self, usable: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+        """One row for each event that has not landed yet. One grouping finds repeats both old and new.
+
+        Given the `days` of the events, no other partition is searched.
+        """
+        same_days = self.events.read(days).select(*EVENT_IDENTITY)
         landed = key_match(usable, EVENT_IDENTITY, null_safe=True).matching(same_days)
         return (
             usable.select(*EVENT_IDENTITY, F.struct("event_type", "event_payload").alias("content"))

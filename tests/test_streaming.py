@@ -113,3 +113,28 @@ def test_the_landing_stores_rows_unchanged_and_is_marked_only_when_complete(spar
     assert dict(outcomes.drop("event_date").collect()) == {"landed": 1, "duplicate": 1, "bad_payload": 1}
     assert tables.events.read([REPORT_DATE]).collect() == [("e1", None, at("2024-05-31"), None, '{ "a": 1 }')]
     assert tables.quarantine.read().select("event_payload", "outcome").collect() == [('{ "a"', "bad_payload")]
+
+
+def test_landed_events_are_counted_without_reading_them(spark, tmp_path, target, setting):
+    events = [{"event_id": str(number), "event_ts": at("2024-05-31"), "event_payload": "{}"} for number in range(500)]
+    write_rows(tmp_path / "landing" / "events.parquet", "bi_raw_events", events)
+    setting("spark.sql.adaptive.enabled", "false")
+    settings = spark.conf.getAll
+    outcomes = clickstream.update_clickstream_landing(spark, str(tmp_path / "landing"), target)
+    files, arrivals = len(stored_rows(f"{target}/events")), sum(stored_rows(f"{target}/arrivals").values())
+    assert scan_metric(outcomes, "numOutputRows") == files + arrivals
+    assert outcomes.collect() == [(REPORT_DATE, "landed", 500)]
+    assert spark.conf.getAll == settings
+
+
+def test_the_landing_takes_nulls_repeats_far_days_and_empty_deliveries(spark, tmp_path, target):
+    event = {"event_id": "e1", "event_ts": at("2024-05-31 23:59:59"), "event_payload": "{}"}
+    far = [event | {"event_ts": at(day)} for day in ("0001-01-01", "1582-10-10", "1969-12-31 23:59", "9999-12-31")]
+    deliveries = [[], [event | {name: None} for name in event], [event, event, *far], [*far, event | {"user_id": ""}]]
+    arrived = []
+    for number, rows in enumerate(deliveries):
+        arrived += rows
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "bi_raw_events", rows)
+        outcomes = clickstream.update_clickstream_landing(spark, str(tmp_path / "landing"), target)
+        so_far = write_inputs(tmp_path / f"inputs-{number}", bi_raw_events=arrived)
+        assert_matches_sql(clickstream.stream_clickstream_landing, outcomes, so_far)
