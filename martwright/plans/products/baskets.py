Shuffle less in products_bought_together

Symptom: products_bought_together wrote 132 MB of shuffle and read 134 MB for 8 MB of order lines.
Evidence: The lines were shuffled four times (55 MB): to drop repeats, to size baskets, to collect them and to count them. Every pair was shuffled in both directions (48 MB).
Fix: One count per order gives sizes and total, and repeats go while baskets are collected. A pair is counted once and mirrored afterwards, in tasks of half the size. A product's pair with itself gives its popularity.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 493 -> 407 s, shuffle 1.55 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 2306 -> 1424 s, shuffle 10.23 -> 6.71 GB, spill 3.32 -> 0.03 GB, read 2.61 -> 1.12 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 1476 -> 671 MB; with hot keys, at 1 GB of input CPU 503 -> 409 s, shuffle 1.46 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.jobs import job
-from martwright.operators.joins import as_lookup
+from martwright.operators.joins import as_lookup, shuffled
+from martwright.session import smaller_tasks
 from martwright.sources.inputs import read_input
 from martwright.sources.scratch import materialize
 
@@ -12,27 +13,29 @@ PAIR = ("product_id", "companion_id")
 LARGEST_PAIRED_BASKET = 500
 
 
-def top_companions(baskets: DataFrame, top: int, largest_paired: int = LARGEST_PAIRED_BASKET) -> DataFrame:
-    """The exact `top` companions of each product, from distinct rows (order_id, product_id).
+def top_companions(
+    baskets: DataFrame, top: int, largest_paired: int = LARGEST_PAIRED_BASKET, with_totals: bool = False
+) -> DataFrame:
+    """The exact `top` companions of each product, from rows (order_id, product_id) that may repeat.
 
     Pairs are listed only within baskets of up to `largest_paired` products. Products that are in the very same
     larger baskets form a class, and those baskets are counted between classes. All members of a class then tie,
     so only its first few can rank without also sharing a small basket with the product.
+
+    `with_totals` adds the counts `product_baskets`, `companion_baskets` and `all_baskets`.
     """
-    large = materialize(baskets.groupBy("order_id").count().where(F.col("count") > largest_paired))
-    small = baskets.join(large, "order_id", "left_anti").groupBy("order_id")
-    pairs = (
-        small.agg(F.collect_list("product_id").alias("products"))
-        .select(F.explode("products").alias("product_id"), "products")
-        .select("product_id", F.explode("products").alias("companion_id"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("baskets_together"))
-    )
-    if not large.isEmpty():
-        pairs = _with_large_baskets(pairs, baskets.join(large, "order_id", "left_semi"), top)
-    best_first = Window.partitionBy("product_id").orderBy(F.desc("baskets_together"), "companion_id")
-    ranked = pairs.where("product_id <> companion_id").withColumn("companion_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("companion_rank") <= top)
+    line_counts = materialize(baskets.groupBy("order_id").count())
+    pairs = _candidate_pairs(baskets, line_counts, top, largest_paired)
+    # Each shuffled pair is ranked in both directions, so it becomes two rows in the task that reads it.
+    with smaller_tasks(baskets.sparkSession, factor=2):
+        ranked = materialize(_ranked(pairs, top))
+    companions = ranked.where("companion_rank > 0")
+    if not with_totals:
+        return companions.drop("product_baskets")
+    popularity = as_lookup(ranked.groupBy("product_id").max("product_baskets"))
+    # Both sides grow with the catalogue, so neither is broadcast.
+    companions = companions.join(shuffled(popularity.toDF("companion_id", "companion_baskets")), "companion_id")
+    return companions.withColumn("all_baskets", F.lit(line_counts.count()).cast("bigint"))
 
 
 @job
@@ -42,16 +45,64 @@ def products_bought_together(spark: SparkSession, data_dir: str, top: int = 5) -
     A basket is the distinct products that an order has with a positive quantity. Ties go to the smaller id.
     """
     lines = read_input(spark, data_dir, "raw_order_items").where("quantity > 0")
-    baskets = materialize(lines.select("order_id", "product_id").dropna().distinct())
-    popularity = as_lookup(baskets.groupBy("product_id").count())
-    all_baskets = baskets.agg(F.count_distinct("order_id")).scalar()
+    baskets = lines.select("order_id", "product_id").dropna()
     confidence = F.col("baskets_together") / F.col("product_baskets")
+    lift = confidence * F.col("all_baskets") / F.col("companion_baskets")
+    return top_companions(baskets, top, with_totals=True).select(
+        *PAIR,
+        "companion_rank",
+        "baskets_together",
+        "product_baskets",
+        "companion_baskets",
+        confidence.alias("confidence"),
+        lift.alias("lift"),
+    )
+
+
+def _candidate_pairs(lines: DataFrame, line_counts: DataFrame, top: int, largest_paired: int) -> DataFrame:
+    """`baskets_together` for all pairs that can rank, and for each product with itself."""
+    too_many = F.col("count") > largest_paired
+    long_orders = materialize(line_counts.where(too_many))
+    if long_orders.isEmpty():
+        return _all_pairs(lines)
+    # An order of many lines may still hold few products.
+    in_long = materialize(lines.join(long_orders, "order_id", "left_semi").distinct())
+    large = materialize(in_long.groupBy("order_id").count().where(too_many))
+    in_short = lines.join(long_orders, "order_id", "left_anti")
+    pairs = _all_pairs(in_short.unionByName(in_long.join(large, "order_id", "left_anti")))
+    if not large.isEmpty():
+        pairs = _with_large_baskets(pairs, in_long.join(large, "order_id", "left_semi"), top)
+    return pairs
+
+
+def _all_pairs(lines: DataFrame) -> DataFrame:
+    """Count the pairs in orders of few lines. Each is shuffled once, and only then given both its directions."""
+    counts = (
+        # Plain lines are smaller to shuffle than the sets that each task would make of them.
+        lines.repartition("order_id")
+        .groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("products"))
+        .select(F.explode("products").alias("low"), "products")
+        .select("low", F.explode("products").alias("high"))
+        .where("low <= high")
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("baskets_together"))
+    )
+    directed = counts.withColumn("product_id", F.explode(F.array_distinct(F.array("low", "high"))))
+    companion = F.when(F.col("product_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return directed.select("product_id", companion.alias("companion_id"), "baskets_together")
+
+
+def _ranked(pairs: DataFrame, top: int) -> DataFrame:
+    """The `top` pairs of each product. Its pair with itself, which counts all its baskets, comes first as rank 0."""
+    by_product = Window.partitionBy("product_id")
+    best_first = by_product.orderBy(F.expr("product_id <> companion_id"), F.desc("baskets_together"), "companion_id")
     return (
-        top_companions(baskets, top)
-        .join(popularity.toDF("product_id", "product_baskets"), "product_id")
-        .join(popularity.toDF("companion_id", "companion_baskets"), "companion_id")
-        .select(*PAIR, "companion_rank", "baskets_together", "product_baskets", "companion_baskets")
-        .withColumns({"confidence": confidence, "lift": confidence * all_baskets / F.col("companion_baskets")})
+        pairs.withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= top + 1)
+        .withColumn("companion_rank", F.col("place") - 1)
+        .withColumn("product_baskets", F.max("baskets_together").over(by_product))
+        .drop("place")
     )
 
 
@@ -72,5 +123,6 @@ def _with_large_baskets(pairs: DataFrame, in_large: DataFrame, top: int) -> Data
         .join(overlaps, ["own", "other"], "left")
         .withColumn("baskets_together", F.col("baskets_together") + F.coalesce("count", F.lit(0)))
     )
-    candidates = by_pair.select(*pairs.columns).union(by_class.select(*pairs.columns))
+    with_itself = members.select("product_id", F.col("product_id").alias("companion_id"), F.size("orders"))
+    candidates = by_pair.select(*pairs.columns).union(by_class.select(*pairs.columns)).union(with_itself)
     return candidates.groupBy(*PAIR).agg(F.max("baskets_together").alias("baskets_together"))

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The least and the most bytes up to which Spark merges shuffle partitions into one task.
+TASK_SIZES = (
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
 REQUIRED_SETTINGS = {
     # Stored timestamps carry no zone and mean UTC.
@@ -87,6 +92,23 @@ def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None
         spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, factor: int) -> Iterator[None]:
+    """Divide the session's `TASK_SIZES` for a block whose rows multiply by `factor` after a shuffle."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    own = {name: spark.conf.get(name, None) for name in TASK_SIZES}
+    try:
+        for name in TASK_SIZES:
+            spark.conf.set(name, max(in_bytes(spark.conf.get(name)) // factor, 1))
+        yield
+    finally:
+        for name, size in own.items():
+            if size is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, size)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

@@ -1,14 +1,17 @@
 """Totals are shared out to the cent, and companions are exact whatever the size of a basket."""
 
+import re
 from collections import defaultdict
 from fractions import Fraction
 
 import pytest
 
-from martwright.plans.products.baskets import top_companions
+from martwright.plans.products.baskets import LARGEST_PAIRED_BASKET, products_bought_together, top_companions
 from martwright.plans.products.facts import sales_fact_load
+from martwright.session import TASK_SIZES, smaller_tasks
 from martwright.sources.inputs import read_input
-from tests.support import assert_same_rows, bag, duck, frame
+from martwright.sources.scratch import materialize
+from tests.support import assert_matches_sql, assert_same_rows, bag, duck, final_plan, frame, write_inputs
 
 HEADERS = """
     SELECT DISTINCT ON (order_id) * FROM raw_orders WHERE order_id IS NOT NULL
@@ -59,3 +62,54 @@ def test_a_basket_of_the_whole_catalogue_is_never_paired(spark):
         ("P000002", 1, 3),
         ("P099999", 2, 1),
     ]
+
+
+def test_orders_are_shuffled_twice_and_pairs_in_one_direction(spark, small_dir, monkeypatch):
+    steps = []
+
+    def record(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("martwright.plans.products.baskets.materialize", record)
+    steps.append(products_bought_together(spark, small_dir))
+    plans = "".join(map(final_plan, steps))
+    assert plans.count("Exchange hashpartitioning(order_id") == 2
+    assert re.search(r"Filter .*low#\d+ <= high#", plans)
+    assert re.search("WindowGroupLimit .*Partial", plans)
+    assert "BroadcastExchange" not in plans
+
+
+@pytest.mark.parametrize("long_orders", [(), ("repeats",), ("repeats", "wide", "wider")])
+def test_companions_take_nulls_repeats_and_orders_of_any_length(spark, tmp_path, long_orders):
+    catalogue = [f"P{number}" for number in range(LARGEST_PAIRED_BASKET + 20)]
+    long = {"repeats": ["P1", "P7"] * LARGEST_PAIRED_BASKET, "wide": catalogue[10:] * 2, "wider": catalogue}
+    orders = {
+        "twice": ["P1", "P1", "P99", None],
+        "alone": ["P1"],
+        "lonely": ["Q"],
+        "no product": [None],
+        "": ["", "p1", "é", "P1"],
+        None: ["P1", "P2"],
+        **{name: long[name] for name in long_orders},
+    }
+    lines = [{"order_id": order, "product_id": product, "quantity": 1} for order in orders for product in orders[order]]
+    lines += [{"order_id": "alone", "product_id": "P2", "quantity": quantity} for quantity in (0, -1, None)]
+    folder = write_inputs(tmp_path, raw_order_items=lines)
+    assert_matches_sql(products_bought_together, products_bought_together(spark, folder), folder)
+
+
+def test_tasks_are_smaller_only_within_the_block(spark, setting):
+    for name in TASK_SIZES:
+        setting(name, "8m")
+    with pytest.raises(InterruptedError), smaller_tasks(spark, factor=2):
+        assert set(map(spark.conf.get, TASK_SIZES)) == {str(4 << 20)}
+        raise InterruptedError
+    assert set(map(spark.conf.get, TASK_SIZES)) == {"8m"}
+
+
+def test_a_task_size_that_was_left_to_spark_stays_unset(spark):
+    session, least = spark.newSession(), TASK_SIZES[0]
+    with smaller_tasks(session, factor=2):
+        assert session.conf.get(least, None) is not None
+    assert session.conf.get(least, None) is None
