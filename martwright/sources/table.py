@@ -145,8 +145,11 @@ class Table:
         """The partitions in which `rows` fall. A table without partitions counts as the one partition None."""
         if self.layout.partition is None:
             return [None]
-        values = self.layout.with_partition(rows).select(F.col(self.layout.partition).cast("string")).distinct()
-        if len(found := values.limit(MAX_PARTITIONS + 1).collect()) > MAX_PARTITIONS:
+        values = self.layout.with_partition(rows).select(F.col(self.layout.partition).cast("string"))
+        # Repeats among rows that this process already holds are dropped here, which saves a Spark job.
+        if not rows.isLocal():
+            values = values.distinct().limit(MAX_PARTITIONS + 1)
+        if len(found := dict.fromkeys(values.collect())) > MAX_PARTITIONS:
             raise ValueError(f"{self.layout.partition} has too many values to give each a folder")
         return [row[0] for row in found]
 

@@ -44,31 +44,28 @@ class ClickstreamLanding:
 
     def land(self, checked: DataFrame, mark: str) -> None:
         """Store a batch whose unusable rows have an `outcome`. A table that has the batch already skips it."""
+        spark = self.events.spark
         with cached(checked):
             usable = checked.where("outcome IS NULL").drop("outcome")
             # One row a day. A batch that reaches the limit is refused by `partitions_of`.
             counts = _count_by_day(usable).limit(MAX_PARTITIONS + 1).toArrow()
-            arrived = self.events.spark.createDataFrame(counts).coalesce(1)
-            days = self.events.partitions_of(arrived.withColumnRenamed("event_date", "event_ts"))
+            days = self.events.partitions_of(spark.createDataFrame(counts, ["event_ts", "row_count"]))
             additions = {
                 self.events: self._first_deliveries(usable, days),
                 self.quarantine: checked.where("outcome IS NOT NULL"),
-                self.arrivals: arrived,
+                self.arrivals: spark.createDataFrame(counts).coalesce(1),
             }
             steps = [partial(table.append_once, rows, mark) for table, rows in additions.items()]
-            concurrently(self.events.spark, steps)
+            concurrently(spark, steps)
 
     def outcomes(self) -> DataFrame:
         """Rows per day and outcome. The usable rows that arrived but did not land were duplicates."""
         landed = self.events.folder_counts().selectExpr(
             "event_date", "stack(2, 'landed', row_count, 'duplicate', -row_count) AS (outcome, row_count)"
         )
-        entries = (
-            self.arrivals.read()
-            .withColumn("outcome", F.lit("duplicate"))
-            .unionByName(landed)
-            .unionByName(_count_by_day(self.quarantine.read(), "outcome"))
-        )
+        arrived = self.arrivals.read().withColumn("outcome", F.lit("duplicate"))
+        unusable = self.quarantine.read().selectExpr("to_date(event_ts) AS event_date", "outcome", "1 AS row_count")
+        entries = arrived.unionByName(landed).unionByName(unusable)
         totals = entries.groupBy("event_date", "outcome").agg(F.sum("row_count").alias("row_count"))
         return totals.where("row_count > 0")
 
@@ -161,8 +158,8 @@ def stream_session_funnel(
     return replay(spark, data_dir, "bi_raw_events", update_session_funnel, target, deliveries)
 
 
-def _count_by_day(events: DataFrame, *keys: str) -> DataFrame:
-    return events.groupBy(F.to_date("event_ts").alias("event_date"), *keys).agg(F.count("*").alias("row_count"))
+def _count_by_day(events: DataFrame) -> DataFrame:
+    return events.groupBy(F.to_date("event_ts").alias("event_date")).agg(F.count("*").alias("row_count"))
 
 
 def _in_reach(sessions: DataFrame, parts: DataFrame, gap_minutes: int) -> DataFrame:

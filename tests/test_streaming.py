@@ -9,7 +9,17 @@ from pyspark.errors import StreamingQueryException
 from martwright.plans import REPORT_DATE
 from martwright.sources.inputs import NotLanded, require_landed
 from martwright.streaming import clickstream, customers, orders, runner
-from tests.support import assert_matches_sql, at, bag, data_files, scan_metric, stored_rows, write_inputs, write_rows
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    data_files,
+    final_plan,
+    scan_metric,
+    stored_rows,
+    write_inputs,
+    write_rows,
+)
 
 
 @pytest.mark.parametrize(
@@ -119,10 +129,12 @@ def test_landed_events_are_counted_without_reading_them(spark, tmp_path, target,
     events = [{"event_id": str(number), "event_ts": at("2024-05-31"), "event_payload": "{}"} for number in range(500)]
     write_rows(tmp_path / "landing" / "events.parquet", "bi_raw_events", events)
     setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.exchange.reuse", "false")
     settings = spark.conf.getAll
     outcomes = clickstream.update_clickstream_landing(spark, str(tmp_path / "landing"), target)
     files, arrivals = len(stored_rows(f"{target}/events")), sum(stored_rows(f"{target}/arrivals").values())
     assert scan_metric(outcomes, "numOutputRows") == files + arrivals
+    assert final_plan(outcomes).count("Exchange hashpartitioning") == 2
     assert outcomes.collect() == [(REPORT_DATE, "landed", 500)]
     assert spark.conf.getAll == settings
 

@@ -47,6 +47,18 @@ def test_partitions_of_any_name_can_be_emptied(spark, table):
     assert bag(table.read()) == bag([ROWS[0], ROWS[3]])
 
 
+def test_partitions_of_local_rows_are_found_without_a_job(spark, table):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", table.path)
+    try:
+        found = table.partitions_of(frame(spark, ROWS, SCHEMA))
+        assert table.partitions_of(frame(spark, [], SCHEMA)) == []
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(found, key=str) == sorted(table.partitions_of(table.read()), key=str) == [None, "a/b=c 100%", "north"]
+    assert context.statusTracker().getJobIdsForGroup(table.path) == []
+
+
 def test_a_write_that_fails_midway_changes_nothing(table):
     failing = F.when(F.col("key") == "c", F.raise_error("lost executor")).otherwise(0)
     with pytest.raises(Exception, match="lost executor"):
